@@ -1,26 +1,21 @@
-"""Recommending songs that a user has not heard yet.
+"""Recommending songs that a user has not heard yet, from what people of the same taste listen to.
 
-The model has a user pick an artist and then one of that artist's tracks:
-
-    score(user, track) = P(artist | user) * P(track | artist)
-
-The first factor is the artist's share of the tracks that the user has tried, blended with everybody's share;
-the second is the track's share of the artist's audience. Every user has a score for every track, but the best
-can be found exactly without computing them all. They are either among the most popular unheard tracks of an
-artist whom the user knows, or, since all other scores follow popularity, among the most popular of all.
+Users are clustered by the artists they play. A track's score for a user is the share of the user's taste group
+that has heard it, plus a little for its overall popularity. Every track thus has a score for every user, but
+the best can be read off two ranked lists, the group's and everybody's, without pairing all users and tracks.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.behaviour.events import song_starts
 from playmart.functions.epoch import MILLIS_PER_DAY, day_no
 from playmart.operators.joins import lookup_join
-from playmart.operators.ranking import number_rows, number_within, top_per_group
+from playmart.operators.ranking import number_rows, top_per_group
 from playmart.schema import TRACK, Table, fields
 from playmart.storage.scratch import materialize
 
@@ -28,45 +23,85 @@ RECOMMENDATIONS = Table(
     "recommendations", fields(user_id="bigint", position="int", artist="string", song="string", score="double")
 )
 
-# Everybody's taste weighs as much as this many tracks that the user has tried.
-PRIOR_TRACKS = 20.0
+# Everybody's taste is blended into each group's, with this part of an average group's weight.
+SMOOTHING = 0.1
 
+_EVERYBODY = 0
 _CHUNK = 10_000
 
 
-def recommend(events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
+def recommend(events: DataFrame, cutoff: date, count: int = 10, groups: int = 32) -> DataFrame:
     """Each user's ``count`` best unheard tracks, learned only from listens before the cutoff day."""
     training = song_starts(events).where(F.col("ts") < day_no(cutoff) * MILLIS_PER_DAY)
     heard = materialize(training.select(F.col("userid").alias("user_id"), *TRACK).distinct())
-    audiences = heard.groupBy(TRACK).agg(F.count("*").alias("audience"))
-    ranked = number_rows(audiences, "rank", [F.desc("audience"), *TRACK], first=1)
-    tracks = materialize(number_within(ranked, "artist_rank", ["artist"], F.expr(f"rank div {_CHUNK}"), ["rank"]))
-    artists = tracks.groupBy("artist").agg(F.sum("audience").alias("reach"), F.count("*").alias("repertoire"))
-    tastes = heard.groupBy("user_id", "artist").agg(F.count("*").alias("tried"))
-    users = heard.groupBy("user_id").agg(F.count("*").alias("all_tried"))
-
-    # A list that is longer by ``count`` than what the user has heard of it holds enough unheard tracks.
-    known = lookup_join(tastes, artists, "artist", "inner").withColumn("liking", F.col("tried") / F.col("reach"))
-    familiar = _count_to(known, "artist_rank", F.least(F.col("tried") + count, F.col("repertoire")))
-    popular = _count_to(users.withColumn("liking", F.lit(0.0)), "rank", F.col("all_tried") + count)
-    offer = ["user_id", *TRACK, "audience"]
-    offers = (
-        lookup_join(familiar, tracks, ["artist", "artist_rank"], "inner")
-        .select(*offer, "liking")
-        .unionByName(lookup_join(popular, tracks, "rank", "inner").select(*offer, "liking"))
-        .groupBy("user_id", *TRACK)
-        .agg(F.max("audience").alias("audience"), F.max("liking").alias("liking"))
-    )
-    prior = PRIOR_TRACKS / max(heard.count(), 1)
+    users = taste_groups(heard, groups)
+
+    in_group = lookup_join(heard, users, "user_id").groupBy("group", *TRACK).agg(F.count("*").alias("fans"))
+    overall = in_group.groupBy(TRACK).agg((F.sum("fans") * SMOOTHING / groups).alias("weight"))
+    group_lists = in_group.join(overall, TRACK).select("group", *TRACK, F.expr("fans + weight AS weight"))
+    lists = materialize(group_lists.unionByName(overall.withColumn("group", F.lit(_EVERYBODY))))
+    entries = number_rows(lists, "entry", ["group", F.desc("weight"), *TRACK])
+    extents = entries.groupBy("group").agg(F.min("entry").alias("top"), F.max("entry").alias("bottom"))
+
+    # A stretch of a list that is longer by ``count`` than all that a user has heard holds enough unheard tracks.
+    readers = users.withColumn("group", F.explode(F.array("group", F.lit(_EVERYBODY))))
+    enough = F.least(F.col("top") + F.col("tracks") + count - 1, F.col("bottom"))
+    wanted = _with_range(readers.join(F.broadcast(extents), "group"), "entry", F.col("top"), enough)
+    offers = lookup_join(wanted, entries, "entry", "inner").groupBy("user_id", *TRACK).agg(F.max("weight").alias("weight"))
     unheard = offers.join(heard, ["user_id", *TRACK], "left_anti")
-    weighed = unheard.withColumn("weight", F.col("audience") * (F.col("liking") + prior))
-    best = top_per_group(weighed, ["user_id"], [F.desc("weight"), *TRACK], count).join(users, "user_id")
-    score = F.col("weight") / (F.col("all_tried") + PRIOR_TRACKS)
-    return best.withColumn("score", score).select(RECOMMENDATIONS.columns)
+    best = top_per_group(unheard, ["user_id"], [F.desc("weight"), *TRACK], count)
+
+    sizes = users.groupBy("group").agg(F.count("*").alias("members"))
+    greatest_weight = F.col("members") + users.select(F.count("*")).scalar() * SMOOTHING / groups
+    scored = best.join(users, "user_id").join(F.broadcast(sizes), "group")
+    return scored.withColumn("score", F.col("weight") / greatest_weight).select(RECOMMENDATIONS.columns)
+
+
+def taste_groups(heard: DataFrame, groups: int, iterations: int = 2) -> DataFrame:
+    """Each user's ``group`` from 1 to ``groups``, and their number of ``tracks``.
+
+    This is hard expectation-maximisation for a mixture of multinomials over artists. The groups start as the
+    fans of the most heard artists. In each iteration a user moves to the group whose other members make the
+    user's own artists most likely.
+    """
+    tastes = materialize(heard.groupBy("user_id", "artist").agg(F.count("*").alias("tried")))
+    artists = tastes.groupBy("artist").agg(F.sum("tried").alias("reach"))
+    by_reach = [F.desc("reach"), "artist"]
+    seeds = artists.orderBy(by_reach).limit(groups).withColumn("group", F.row_number().over(Window.orderBy(by_reach)))
+    favourite = F.max(F.struct(F.col("tried") / F.col("reach"), "group"))["group"]
+    arbitrary = F.pmod(F.hash("user_id"), F.lit(groups)) + 1
+    users = materialize(
+        tastes.join(F.broadcast(seeds), "artist", "left")
+        .groupBy("user_id")
+        .agg(F.coalesce(favourite, arbitrary).alias("group"), F.sum("tried").alias("tracks"))
+    )
+    for _ in range(iterations):
+        users = materialize(_regroup(tastes, users, SMOOTHING / groups))
+    return users
+
+
+def _regroup(tastes: DataFrame, users: DataFrame, prior: float) -> DataFrame:
+    placed = lookup_join(tastes, users, "user_id", "inner")
+    # Both windows hold one row per group at most.
+    profiles = placed.groupBy("artist", "group").agg(F.sum("tried").alias("group_tried"))
+    profiles = profiles.withColumn("artist_prior", prior * F.sum("group_tried").over(Window.partitionBy("artist")))
+    totals = users.groupBy("group").agg(F.sum("tracks").alias("group_tracks"))
+    totals = totals.withColumn("total_prior", prior * F.sum("group_tracks").over(Window.partitionBy()))
+
+    def of_others(group_amount: str, own_amount: str) -> Column:
+        return F.expr(f"{group_amount} - IF(group = current, {own_amount}, 0)")
+
+    options = lookup_join(placed.withColumnRenamed("group", "current"), profiles, "artist", "inner")
+    evidence = F.sum(F.col("tried") * F.log1p(of_others("group_tried", "tried") / F.col("artist_prior")))
+    weighed = options.groupBy("user_id", "tracks", "current", "group").agg(evidence.alias("evidence"))
+    dilution = F.col("tracks") * F.log1p(of_others("group_tracks", "tracks") / F.col("total_prior"))
+    # Rounded, so that the order in which tasks happened to add up cannot decide a tie.
+    likeliest = F.max(F.struct(F.rint((F.col("evidence") - dilution) * 1e6), "group"))["group"]
+    return weighed.join(F.broadcast(totals), "group").groupBy("user_id", "tracks").agg(likeliest.alias("group"))
 
 
-def _count_to(rows: DataFrame, name: str, last: Column) -> DataFrame:
-    """Repeat each row with ``name`` from 1 to ``last``, in chunks, so that no single array gets large."""
-    chunks = rows.withColumn("_from", F.explode(F.sequence(F.lit(1), last, F.lit(_CHUNK))))
+def _with_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Repeat each row with ``name`` from ``first`` to ``last``, in chunks, so that no array gets large."""
+    chunks = rows.withColumn("_from", F.explode(F.sequence(first, last, F.lit(_CHUNK))))
     within = F.sequence(F.col("_from"), F.least(F.col("_from") + _CHUNK - 1, last))
     return chunks.withColumn(name, F.explode(within)).drop("_from")

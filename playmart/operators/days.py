@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.epoch import day_no
+
 # Beyond this many days a list saves little, and the jobs read whole tables instead.
 MAX_LISTED_DAYS = 2_000
 
@@ -32,5 +34,5 @@ def on_days(day: Column, days: Days) -> Column:
     """A filter that keeps the rows of these days."""
     if days is None:
         return F.lit(True)
-    listed = day.isin(sorted(filter(None, days)))
+    listed = F.unix_date(day).isin(sorted(map(day_no, filter(None, days))))
     return listed | day.isNull() if None in days else listed

@@ -63,15 +63,12 @@ def upsert_users(warehouse: Warehouse, events: DataFrame, load_id: str | None =
 
 def fullest_songs(records: DataFrame) -> DataFrame:
     """One row per song from undated records: the one with the greatest year, duration, title and artist."""
-    chosen = records.where("song_id IS NOT NULL").groupBy("song_id").agg(F.max(F.struct(_SONG_DETAILS)).alias("song"))
-    return chosen.select("song_id", "song.*")
+    return _greatest_per_song(records, "year", finite("duration"), "title", "artist_id")
 
 
 def newest_songs(records: DataFrame) -> DataFrame:
     """One row per song from delivered records: that of the file uploaded last, then of the greatest path."""
-    upload = F.struct("modified_at", "file_path", F.struct(_SONG_DETAILS).alias("song"))
-    chosen = records.where("song_id IS NOT NULL").groupBy("song_id").agg(F.max(upload).alias("upload"))
-    return chosen.select("song_id", "upload.song.*")
+    return _greatest_per_song(records, "modified_at", "file_path")
 
 
 def upsert_songs(warehouse: Warehouse, songs: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -132,6 +129,12 @@ def level_periods(events: DataFrame) -> DataFrame:
     )
 
 
+def _greatest_per_song(records: DataFrame, *rank: Column | str) -> DataFrame:
+    ranked = F.struct(*rank, F.struct(_SONG_DETAILS).alias("details"))
+    chosen = records.where("song_id IS NOT NULL").groupBy("song_id").agg(F.max(ranked).alias("winner"))
+    return chosen.select("song_id", "winner.details.*")
+
+
 def _action(details: Sequence[str]) -> Column:
     same = " AND ".join(f"winner.{name} <=> old.{name}" for name in details)
     return F.expr(f"CASE WHEN old IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END AS action")

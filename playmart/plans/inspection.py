@@ -1,4 +1,4 @@
-"""Looking at a warehouse after a load. Nothing here changes it."""
+"""Looking at a warehouse after a load: counts, definitions, sample rows and ad hoc SQL."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import union_all
 from playmart.operators.ranking import number_rows
 from playmart.schema import WAREHOUSE_TABLES, Table
+from playmart.storage.tables import LOAD_NO
 from playmart.storage.warehouse import Warehouse
 
 # The most rows of a preview that one task is asked to number.
@@ -22,6 +23,35 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def growth(warehouse: Warehouse, load_id: str) -> DataFrame:
+    """Per table: the ``rows_added`` by one load, and its ``row_count`` in all."""
+
+    def counts(table: Table) -> DataFrame:
+        stored = warehouse.table(table)
+        number = (stored.commit_of(load_id) or {}).get("number")
+        return stored.read_numbered().select(
+            F.lit(table.name).alias("table_name"),
+            F.count_if(F.col(LOAD_NO) == F.lit(number)).alias("rows_added"),
+            F.count("*").alias("row_count"),
+        )
+
+    return union_all(map(counts, WAREHOUSE_TABLES))
+
+
+def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run Spark SQL in which the seven tables go by their plain names."""
+    for stored in map(warehouse.table, WAREHOUSE_TABLES):
+        if stored.exists():
+            stored.publish()
+    catalog = warehouse.spark.catalog
+    previous = catalog.currentDatabase()
+    catalog.setCurrentDatabase(warehouse.database)
+    try:
+        return warehouse.spark.sql(statement)
+    finally:
+        catalog.setCurrentDatabase(previous)
+
+
 def describe(warehouse: Warehouse) -> DataFrame:
     """Columns and keys of the seven tables as recorded with them, and their ``row_count``."""
 

@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import colocation, dimensions, exports, incremental, inspection, matching, staging
+from playmart.plans import colocation, dimensions, exports, incremental, inspection, matching, nightly, staging
 from playmart.plans.load import store
 from playmart.plans.star import Star, songplays, times
 from playmart.schema import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAY, WAREHOUSE_TABLES, Table
 from playmart.session import run_together
 from playmart.sources.dataset import Dataset
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
 
@@ -93,12 +94,21 @@ def refresh_daily_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     history = Star.of_history(spark, data_dir)
     delivered = songplays(Dataset(spark, data_dir).log_delivery().good(), history.records)
-    incremental.count_daily_plays(warehouse, history.plays, "history")
-    incremental.refresh_daily_plays(warehouse, history.plays, delivered, "delivery")
+    known, delivered = run_together(spark, [partial(materialize, plays) for plays in (history.plays, delivered)])
+    incremental.count_daily_plays(warehouse, known, "history")
+    incremental.recount_days(warehouse, known.union(delivered).distinct(), delivered, "delivery")
     counts = warehouse.partitioned(incremental.DAILY_SONG_PLAYS).read()
     return counts.withColumn("refreshed", counts.counted_by == "delivery").drop("counted_by")
 
 
+def nightly_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, apply the delivered log and song files to it, and count what each table gained."""
+    warehouse, dataset = Warehouse.temporary(spark), Dataset(spark, data_dir)
+    nightly.start_from_history(warehouse, Star.of_history(spark, data_dir))
+    nightly.apply_delivery(warehouse, dataset.log_delivery(), dataset.song_delivery(), "delivery")
+    return inspection.growth(warehouse, "delivery")
+
+
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's latest details from the history, then merge the delivery into them."""
     warehouse = Warehouse.temporary(spark)

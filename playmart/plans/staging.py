@@ -50,7 +50,7 @@ def refused_records(deliveries: Sequence[Delivery]) -> DataFrame:
 
 def quarantine(warehouse: Warehouse, deliveries: Sequence[Delivery], load_id: str | None = None) -> DataFrame:
     """Store the refused records with their place, reason and text, and return them as stored."""
-    return warehouse.table(LOAD_ERRORS).append(refused_records(deliveries), load_id)
+    return warehouse.table(LOAD_ERRORS).append(refused_records(deliveries).hint("rebalance"), load_id)
 
 
 def stage(

@@ -85,4 +85,5 @@ def _long_tracks(rows: DataFrame, count_name: str) -> DataFrame:
     widths = {name: STAGING_EVENTS.widths[name] for name in TRACK}
     long = " OR ".join(f"octet_length({name}) >= {width - _MAX_SHORTFALL}" for name, width in widths.items())
     cut_track = F.struct(*(cut(name, width).alias(name) for name, width in widths.items()))
-    return rows.where(long).groupBy(TRACK).agg(F.count("*").alias(count_name)).withColumn("cut_track", cut_track)
+    counts = rows.dropna(subset=TRACK).where(long).groupBy(TRACK).agg(F.count("*").alias(count_name))
+    return counts.withColumn("cut_track", cut_track)

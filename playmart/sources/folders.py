@@ -20,6 +20,7 @@ RAW_TEXT = Table(
 # A file stream ignores files that are this much older than the newest one; the default is only a week.
 ANY_FILE_AGE = "36500d"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SCHEME_AND_HOST = r"^[A-Za-z][\w+.-]*:(//[^/]*)?"
 
 
@@ -51,10 +52,13 @@ class SourceFolder:
 
     def watch(self, spark: SparkSession, whole_files: bool, files_per_batch: int | None = None) -> DataFrame:
         """A stream of ``RAW_TEXT`` rows from the files that are there and those that land later."""
+        # Spark checks a batch's files with up to 10,000 tasks, one per file; starting those is the main cost.
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
         reader = spark.readStream.options(**_text_options(whole_files), maxFileAge=ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._with_origin(reader.format("text").load(self._pattern))
+        return self._with_origin(reader.format("text").load(self._pattern), whole_files)
 
     @property
     def _pattern(self) -> str:
@@ -66,9 +70,12 @@ class SourceFolder:
         if not self.exact and files.exists(self.root) and not files.any_match(self._pattern):
             return RAW_TEXT.empty(spark)
         reader = spark.read.options(**_text_options(whole_files))
-        return self._with_origin(reader.format("text").load(self._pattern))
+        return self._with_origin(reader.format("text").load(self._pattern), whole_files)
 
-    def _with_origin(self, scanned: DataFrame) -> DataFrame:
+    def _with_origin(self, scanned: DataFrame, whole_files: bool) -> DataFrame:
+        if whole_files:
+            # Left alone, Spark starts a task, and later writes a file, for every 32 of these tiny files.
+            scanned = scanned.coalesce(scanned.sparkSession.sparkContext.defaultParallelism)
         return scanned.select(
             self._relative_path(scanned.sparkSession).alias("file_path"),
             time_from_millis(F.unix_millis("_metadata.file_modification_time")).alias("modified_at"),

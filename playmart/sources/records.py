@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from playmart.functions.numbers import to_number
 from playmart.functions.text import cut
 from playmart.operators.joins import lookup_join
-from playmart.schema import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS, Field, Table
+from playmart.schema import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS, Table
 from playmart.sources.path_list import JsonPath, parse_path
 
 GOOD = "good"
@@ -93,37 +93,44 @@ def with_json_object(rows: DataFrame, text: Column, keys: Sequence[str] | None =
     seal = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":"'), seal, F.lit('"}]'))
     parsed = F.from_json(wrapped, T.ArrayType(element), _STRICT_JSON).cast(named)
-    # Filters are not pushed through a generator, so later ones cannot repeat the parse.
-    once = rows.select("*", F.inline(F.array(F.struct(parsed.alias("parsed"), seal.alias("seal")))))
+    once = _computed_once(rows, rows.columns, {"parsed": parsed, "seal": seal})
     whole = F.expr(f"IF(size(parsed) = 2 AND get(parsed, 1)['{end}'] = seal, get(parsed, 0), NULL)")
-    return once.withColumn("object", whole).drop("parsed", "seal")
+    return once.select(*rows.columns, whole.alias("object"))
 
 
 def _decode(raw: DataFrame, table: Table, paths: Sequence[JsonPath | None], truncate: bool) -> DataFrame:
-    origin = [name for name in raw.columns if name != "text"]
     keys = list(dict.fromkeys(path.key for path in paths if path))
     sent = {f"sent_{field.name}": _sent_value(path, keys) for field, path in zip(table.fields, paths)}
-    converted = (
-        with_json_object(raw, F.col("text"), keys)
-        .withColumns(sent)
-        .withColumns({field.name: _converted(field, truncate) for field in table.fields})
-    )
+    numbers = {field.name: to_number(f"sent_{field.name}", field.type) for field in table.fields if not field.width}
+    texts = {name: cut(f"sent_{name}", width) if truncate else F.col(f"sent_{name}") for name, width in table.widths.items()}
+    parsed = with_json_object(raw, F.col("text"), keys).withColumns({"is_object": F.isnotnull("object"), **sent})
+    with_texts = _computed_once(parsed, [*raw.columns, "is_object", *(f"sent_{name}" for name in numbers)], texts)
+    converted = _computed_once(with_texts, with_texts.columns, numbers)
 
-    numbers = [field.name for field in table.fields if field.type != "string"]
     bad_number = _first_failing({name: f"`{name}` IS NULL AND trim(sent_{name}) != ''" for name in numbers})
     widths = {} if truncate else table.widths
     too_long = _first_failing({name: f"octet_length(`{name}`) > {width}" for name, width in widths.items()})
     verdict = (
-        F.when(F.isnull("object"), F.when(F.col("text").rlike(r"[^ \t\r\n]"), NOT_OBJECT).otherwise(BLANK))
-        .when(bad_number.isNotNull(), BAD_NUMBER)
-        .when(too_long.isNotNull(), TOO_LONG)
-        .otherwise(GOOD)
+        F.when(~F.col("is_object"), F.when(F.col("text").rlike(r"[^ \t\r\n]"), NOT_OBJECT).otherwise(BLANK))
+        .when(F.isnull("column_name"), GOOD)
+        .when(F.col("column_name").isin(*numbers), BAD_NUMBER)
+        .otherwise(TOO_LONG)
     )
-    judged = converted.withColumns({"verdict": verdict, "column_name": F.coalesce(bad_number, too_long)})
+    judged = converted.withColumn("column_name", F.coalesce(bad_number, too_long)).withColumn("verdict", verdict)
+    origin = [name for name in raw.columns if name != "text"]
     raw_text = F.when(is_bad(), F.col("text")).alias("raw_text")
     return judged.select(*origin, "verdict", "column_name", raw_text, *table.columns)
 
 
+def _computed_once(rows: DataFrame, kept: Sequence[str], added: dict[str, Column]) -> DataFrame:
+    """A projection that the optimizer cannot merge into later steps, since it is written as a generator.
+
+    Merged, a later filter would parse each record again for every field that it mentions, and the generated
+    code would be one method too large for the JVM to compile.
+    """
+    return rows.select(*kept, F.inline(F.array(F.struct(*added.values()))).alias(*added))
+
+
 def _sent_value(path: JsonPath | None, keys: list[str]) -> Column:
     if path is None:
         return F.lit(None).cast("string")
@@ -131,13 +138,6 @@ def _sent_value(path: JsonPath | None, keys: list[str]) -> Column:
     return F.get_json_object(value, f"${path.steps}") if path.steps else value
 
 
-def _converted(field: Field, truncate: bool) -> Column:
-    sent = f"sent_{field.name}"
-    if field.type != "string":
-        return to_number(sent, field.type)
-    return cut(sent, field.width) if truncate else F.col(sent)
-
-
 def _first_failing(faults: dict[str, str]) -> Column:
     """The name of the first column whose SQL condition holds, or null."""
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
