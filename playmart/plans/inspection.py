@@ -13,6 +13,8 @@ from playmart.storage.warehouse import Warehouse
 
 # The most rows of a preview that one task is asked to number.
 _SMALL_PREVIEW = 10_000
+# The seven tables keep their times to the second.
+_PREVIEW_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
@@ -92,7 +94,7 @@ def preview(warehouse: Warehouse, limit: int | None = 10) -> DataFrame:
     def sample(table: Table) -> DataFrame:
         rows = warehouse.table(table).read_loads()
         rows = rows if limit is None else rows.limit(limit)
-        shown = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json"))
+        shown = rows.select(F.to_json(F.struct("*"), _PREVIEW_JSON).alias("row_json"))
         if limit is not None and limit <= _SMALL_PREVIEW:
             numbered = shown.coalesce(1).withColumn("row_no", F.monotonically_increasing_id().cast("int") + 1)
         else:

@@ -105,7 +105,7 @@ class JournaledTable(StoredTable):
         """Write the next load where no reader sees it, and return the number to commit it under."""
         self.create()
         number = self.journal.next_number()
-        self._write(self.table.conform(rows), self._folder(number))
+        self._write(self.table.conform(rows), number)
         return number
 
     def commit(self, number: int, load_id: str | None = None, **details: Any) -> None:
@@ -145,15 +145,15 @@ class JournaledTable(StoredTable):
             **{f"width.{name}": width for name, width in self.table.widths.items()},
         }
         listed = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in properties.items() if value)
-        self.spark.sql(f"{self._create_statement()} TBLPROPERTIES ({listed})")
+        self.spark.sql(f"CREATE TABLE {self.sql_name} {self._sql_definition()} TBLPROPERTIES ({listed})")
 
     def _folder(self, number: int) -> str:
         raise NotImplementedError
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.mode("overwrite").parquet(folder)
+    def _write(self, rows: DataFrame, number: int) -> None:
+        rows.write.mode("overwrite").parquet(self._folder(number))
 
-    def _create_statement(self) -> str:
+    def _sql_definition(self) -> str:
         raise NotImplementedError
 
     def _publish(self, numbers: range) -> None:
@@ -217,19 +217,22 @@ class AppendTable(JournaledTable):
     def _folder(self, number: int) -> str:
         return f"{self.path}/{LOAD_NO}={number}"
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, number: int) -> None:
         key = self.table.layout_key
         if key is None:
-            super()._write(self._with_ids(rows), folder)
+            super()._write(self._with_ids(rows), number)
             return
         # One shuffle partition per bucket gives few files; "rebalance" lets Spark split a hot bucket again.
         buckets = self.definition()["buckets"]
         rows = self._with_ids(rows.hint("rebalance", buckets, key))
-        # Spark buckets only what it saves as a table, so the load borrows a name while it is written.
+        # An insert shows its partition at once, so it goes through a second name for the same folder.
         draft = f"`{self.site.database}`.`{self.table.name}_draft_{uuid.uuid4().hex}`"
-        writer = rows.write.format("parquet").mode("overwrite").option("path", folder)
-        writer.bucketBy(buckets, key).sortBy(key).saveAsTable(draft)
-        self.spark.sql(f"DROP TABLE {draft}")
+        self.spark.sql(f"CREATE TABLE {draft} {self._sql_definition()}")
+        try:
+            insert = f"INSERT OVERWRITE {draft} PARTITION ({LOAD_NO} = {number}) SELECT * FROM {{rows}}"
+            rows.sparkSession.sql(insert, rows=rows)
+        finally:
+            self.spark.sql(f"DROP TABLE {draft}")
 
     def _with_ids(self, rows: DataFrame) -> DataFrame:
         """Fill the identity column with unique values above all stored ones; they have gaps.
@@ -250,14 +253,13 @@ class AppendTable(JournaledTable):
                 return greatest + 1
         return 0
 
-    def _create_statement(self) -> str:
+    def _sql_definition(self) -> str:
         stored = self.definition()
         key = stored["layout_key"]
         layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {stored['buckets']} BUCKETS" if key else ""
         return (
-            f"CREATE TABLE {self.sql_name} ({self.table.ddl}, {LOAD_NO} int) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({LOAD_NO}) {layout} "
-            f"LOCATION {_quoted(self.path)}"
+            f"({self.table.ddl}, {LOAD_NO} int) USING parquet OPTIONS (partitionOverwriteMode 'static') "
+            f"PARTITIONED BY ({LOAD_NO}) {layout} LOCATION {_quoted(self.path)}"
         )
 
     def _publish(self, numbers: range) -> None:
@@ -289,9 +291,8 @@ class SnapshotTable(JournaledTable):
     def _folder(self, number: int) -> str:
         return f"{self.path}/{'odd' if number % 2 else 'even'}"
 
-    def _create_statement(self) -> str:
-        location = _quoted(self._folder(len(self.journal.entries())))
-        return f"CREATE TABLE {self.sql_name} ({self.table.ddl}) USING parquet LOCATION {location}"
+    def _sql_definition(self) -> str:
+        return f"({self.table.ddl}) USING parquet LOCATION {_quoted(self._folder(len(self.journal.entries())))}"
 
     def _publish(self, numbers: range) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {_quoted(self._folder(numbers[-1]))}")

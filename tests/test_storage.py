@@ -38,7 +38,8 @@ def test_an_uncommitted_load_is_unseen_and_then_overwritten(spark, warehouse):
     table = warehouse.table(VALUES)
     table.append(values(spark, 1))
     table.write(values(spark, 2))
-    assert rows(table.read()) == rows(table.read_loads()) == rows(spark.table(table.sql_name)) == [(1,)]
+    assert rows(table.read()) == rows(table.read_loads()) == [(1,)]
+    assert spark.table(table.sql_name).toArrow().to_pylist() == [{"value": 1, "load_no": 1}]
     table.append(values(spark, 3))
     assert sorted(row for file in files_of(table) for row in rows(pq.ParquetFile(file).read())) == [(1,), (3,)]
 

@@ -107,7 +107,8 @@ def test_each_log_file_is_staged_once(spark, warehouse, tmp_path, awkward_data):
     for _ in range(2):
         loads.stream_staging(warehouse, sources, files_per_batch=5).awaitTermination()
     assert_same(warehouse.table(loads.STREAMED_EVENTS).read(), expected(awkward_data, "FROM delivered_events"))
-    assert_same(warehouse.table(LOAD_ERRORS).read(), expected(awkward_data, "FROM load_error_report"))
+    refused_lines = expected(awkward_data, "FROM load_error_report WHERE source = 'log'")
+    assert_same(warehouse.table(LOAD_ERRORS).read(), refused_lines)
 
 
 def test_the_streamed_warehouse_equals_one_load(spark, warehouse, tmp_path, awkward_data):
