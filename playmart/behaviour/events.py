@@ -14,9 +14,6 @@ SESSION = ["userid", "sessionid"]
 LISTEN = [*SESSION, "ts", *TRACK]
 EVENT_KEY = ["event_key_1", "event_key_2"]
 
-# The order of the listens within a session.
-LISTENING_ORDER = Timeline(SESSION, ties=TRACK)
-
 
 def is_song_start() -> Column:
     return F.col("page") == "NextSong"
@@ -51,3 +48,9 @@ def song_starts(events: DataFrame) -> DataFrame:
 def listens(events: DataFrame) -> DataFrame:
     """Each song that a user started in a session, once, with the greatest ``length`` reported for it."""
     return song_starts(events).groupBy(LISTEN).agg(F.max(finite("length")).alias("length"))
+
+
+def listens_with_next(events: DataFrame, columns: list[str]) -> DataFrame:
+    """``listens``, each with ``next``: these columns of the listen that follows it in its session, or null."""
+    starts = song_starts(events).select(*LISTEN, finite("length").alias("length"))
+    return Timeline(SESSION, ties=TRACK).with_next(starts, columns)

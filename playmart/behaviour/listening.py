@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.behaviour.events import LISTENING_ORDER, SESSION, listens, song_starts
+from playmart.behaviour.events import SESSION, listens, listens_with_next, song_starts
 from playmart.functions.epoch import SECONDS_PER_DAY, SECONDS_PER_HOUR, time_from_seconds, whole_seconds
 from playmart.operators.graphs import page_rank
 from playmart.operators.joins import lookup_join
@@ -19,8 +19,7 @@ NEXT_TRACK = ["next_artist", "next_song"]
 
 def track_transitions(events: DataFrame) -> DataFrame:
     """How often each track is directly followed by each other track within a session."""
-    moves = LISTENING_ORDER.with_next(listens(events).drop("length"), TRACK)
-    changes = moves.where("artist != next.artist OR song != next.song")
+    changes = listens_with_next(events, TRACK).where("artist != next.artist OR song != next.song")
     followed = changes.selectExpr(*TRACK, "next.artist AS next_artist", "next.song AS next_song")
     return followed.groupBy(*TRACK, *NEXT_TRACK).agg(F.count("*").alias("transitions"))
 
@@ -48,7 +47,7 @@ def skip_rates(events: DataFrame) -> DataFrame:
 
     A listen is judged only if its length is known and another listen follows it.
     """
-    judged = LISTENING_ORDER.with_next(listens(events), ["ts"]).where("length > 0 AND next IS NOT NULL")
+    judged = listens_with_next(events, ["ts"]).where("length > 0 AND next IS NOT NULL")
     half_millis = 500 * F.col("length")
     counts = judged.groupBy(TRACK).agg(
         F.count("*").alias("judged"), F.count_if(F.col("next.ts") - F.col("ts") < half_millis).alias("skipped")

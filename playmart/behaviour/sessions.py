@@ -32,7 +32,7 @@ def session_summary(events: DataFrame) -> DataFrame:
 def page_transitions(events: DataFrame) -> DataFrame:
     """How often each page leads to each other page, or to the end of the session, shown as a null page."""
     steps = events_with(events, "sessionid", "ts", "page").select("sessionid", "ts", "iteminsession", "page")
-    moves = Timeline(["sessionid"], ties=["iteminsession", "page"]).with_next(steps.distinct(), ["page"])
+    moves = Timeline(["sessionid"], ties=["iteminsession", "page"]).with_next(steps, ["page"])
     counts = moves.groupBy(F.col("page").alias("from_page"), F.col("next.page").alias("to_page")).agg(
         F.count("*").alias("transitions")
     )

@@ -3,6 +3,8 @@
 Users are clustered by the artists they play. A track's score for a user is the share of the user's taste group
 that has heard it, plus a little for its overall popularity. Every track thus has a score for every user, but
 the best can be read off two ranked lists, the group's and everybody's, without pairing all users and tracks.
+
+The only tables that are broadcast here have one row per group.
 """
 
 from __future__ import annotations
@@ -14,9 +16,11 @@ from pyspark.sql import functions as F
 
 from playmart.behaviour.events import song_starts
 from playmart.functions.epoch import MILLIS_PER_DAY, day_no
+from playmart.models.tracks import track_key, track_names
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import number_rows, top_per_group
-from playmart.schema import TRACK, Table, fields
+from playmart.schema import Table, fields
+from playmart.session import parallelism
 from playmart.storage.scratch import materialize
 
 RECOMMENDATIONS = Table(
@@ -33,27 +37,16 @@ _CHUNK = 10_000
 def recommend(events: DataFrame, cutoff: date, count: int = 10, groups: int = 32) -> DataFrame:
     """Each user's ``count`` best unheard tracks, learned only from listens before the cutoff day."""
     training = song_starts(events).where(F.col("ts") < day_no(cutoff) * MILLIS_PER_DAY)
-    heard = materialize(training.select(F.col("userid").alias("user_id"), *TRACK).distinct())
+    keyed = training.select(F.col("userid").alias("user_id"), F.xxhash64("artist").alias("artist"), track_key())
+    heard = materialize(keyed.distinct())
     users = taste_groups(heard, groups)
-
-    in_group = lookup_join(heard, users, "user_id").groupBy("group", *TRACK).agg(F.count("*").alias("fans"))
-    overall = in_group.groupBy(TRACK).agg((F.sum("fans") * SMOOTHING / groups).alias("weight"))
-    group_lists = in_group.join(overall, TRACK).select("group", *TRACK, F.expr("fans + weight AS weight"))
-    lists = materialize(group_lists.unionByName(overall.withColumn("group", F.lit(_EVERYBODY))))
-    entries = number_rows(lists, "entry", ["group", F.desc("weight"), *TRACK])
-    extents = entries.groupBy("group").agg(F.min("entry").alias("top"), F.max("entry").alias("bottom"))
-
-    # A stretch of a list that is longer by ``count`` than all that a user has heard holds enough unheard tracks.
-    readers = users.withColumn("group", F.explode(F.array("group", F.lit(_EVERYBODY))))
-    enough = F.least(F.col("top") + F.col("tracks") + count - 1, F.col("bottom"))
-    wanted = _with_range(readers.join(F.broadcast(extents), "group"), "entry", F.col("top"), enough)
-    offers = lookup_join(wanted, entries, "entry", "inner").groupBy("user_id", *TRACK).agg(F.max("weight").alias("weight"))
-    unheard = offers.join(heard, ["user_id", *TRACK], "left_anti")
-    best = top_per_group(unheard, ["user_id"], [F.desc("weight"), *TRACK], count)
+    offers = _top_of_lists(_weighted_lists(heard, users, groups), users, count)
+    unheard = offers.join(heard, ["user_id", "track"], "left_anti")
+    best = top_per_group(unheard, ["user_id"], [F.desc("weight"), "track"], count)
 
     sizes = users.groupBy("group").agg(F.count("*").alias("members"))
     greatest_weight = F.col("members") + users.select(F.count("*")).scalar() * SMOOTHING / groups
-    scored = best.join(users, "user_id").join(F.broadcast(sizes), "group")
+    scored = lookup_join(best.join(users, "user_id").join(F.broadcast(sizes), "group"), track_names(training), "track")
     return scored.withColumn("score", F.col("weight") / greatest_weight).select(RECOMMENDATIONS.columns)
 
 
@@ -80,6 +73,28 @@ def taste_groups(heard: DataFrame, groups: int, iterations: int = 2) -> DataFram
     return users
 
 
+def _weighted_lists(heard: DataFrame, users: DataFrame, groups: int) -> DataFrame:
+    """The ``weight`` of each track that a ``group`` has heard, and of every track for everybody."""
+    in_group = lookup_join(heard, users, "user_id").groupBy("group", "track").agg(F.count("*").alias("fans"))
+    overall = in_group.groupBy("track").agg((F.sum("fans") * SMOOTHING / groups).alias("weight"))
+    group_lists = in_group.join(overall, "track").selectExpr("group", "track", "fans + weight AS weight")
+    return materialize(group_lists.unionByName(overall.withColumn("group", F.lit(_EVERYBODY))))
+
+
+def _top_of_lists(lists: DataFrame, users: DataFrame, count: int) -> DataFrame:
+    """For each user, enough of their group's list and of everybody's to hold ``count`` unheard tracks.
+
+    A stretch that is longer by ``count`` than all that the user has heard is enough.
+    """
+    entries = number_rows(lists, "entry", ["group", F.desc("weight"), "track"])
+    extents = entries.groupBy("group").agg(F.min("entry").alias("top"), F.max("entry").alias("bottom"))
+    readers = users.withColumn("group", F.explode(F.array("group", F.lit(_EVERYBODY))))
+    enough = F.least(F.col("top") + F.col("tracks") + count - 1, F.col("bottom"))
+    wanted = _with_range(readers.join(F.broadcast(extents), "group"), "entry", F.col("top"), enough)
+    offered = lookup_join(wanted, entries, "entry", "inner")
+    return offered.groupBy("user_id", "track").agg(F.max("weight").alias("weight"))
+
+
 def _regroup(tastes: DataFrame, users: DataFrame, prior: float) -> DataFrame:
     placed = lookup_join(tastes, users, "user_id", "inner")
     # Both windows hold one row per group at most.
@@ -101,7 +116,8 @@ def _regroup(tastes: DataFrame, users: DataFrame, prior: float) -> DataFrame:
 
 
 def _with_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """Repeat each row with ``name`` from ``first`` to ``last``, in chunks, so that no array gets large."""
+    """Repeat each row with ``name`` from ``first`` to ``last``. A long range is spread over tasks in chunks."""
     chunks = rows.withColumn("_from", F.explode(F.sequence(first, last, F.lit(_CHUNK))))
+    spread = chunks.repartition(parallelism(rows.sparkSession), *chunks.columns)
     within = F.sequence(F.col("_from"), F.least(F.col("_from") + _CHUNK - 1, last))
-    return chunks.withColumn(name, F.explode(within)).drop("_from")
+    return spread.withColumn(name, F.explode(within)).drop("_from")

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.behaviour.events import LISTENING_ORDER, listens, song_starts
+from playmart.behaviour.events import SESSION, song_starts
+from playmart.models.tracks import track_key, track_names
 from playmart.operators.joins import lookup_join
 from playmart.operators.overlap import similar_sets
 from playmart.operators.ranking import top_per_group
+from playmart.operators.sequences import Timeline
 from playmart.schema import TRACK
 from playmart.storage.scratch import materialize
 
@@ -23,31 +25,39 @@ def similar_songs(events: DataFrame, count: int = 10, reach: int = 4, shrinkage:
     geometric mean of both tracks' total evidence keeps hits from being everyone's neighbour, and ``shrinkage``
     discounts pairs seen only once or twice. The work is linear in the listens, whatever a session's length.
     """
-    ahead = LISTENING_ORDER.with_following(listens(events).drop("length"), TRACK, reach)
-    near = ahead.select("userid", F.struct(TRACK).alias("track"), F.posexplode("following").alias("gap", "other"))
-    votes = (
-        near.where("track != other")
-        .groupBy("userid", F.least("track", "other").alias("a"), F.greatest("track", "other").alias("b"))
-        .agg((1 - F.min("gap") / reach).alias("vote"))
-    )
-    pairs = materialize(votes.groupBy("a", "b").agg(F.sum("vote").alias("evidence"), F.count("*").alias("listeners")))
-    directed = pairs.selectExpr("stack(2, a, b, b, a) AS (track, other)", "evidence", "listeners").select(
-        "track.*", "other.*", "evidence", "listeners"
-    ).toDF(*TRACK, *NEIGHBOUR, "evidence", "listeners")
-    totals = directed.groupBy(TRACK).agg(F.sum("evidence").alias("total"))
-    weighed = lookup_join(directed, totals, TRACK, "inner")
-    weighed = lookup_join(weighed, totals.toDF(*NEIGHBOUR, "other_total"), NEIGHBOUR, "inner")
+    starts = song_starts(events)
+    pairs = materialize(_close_pairs(starts, reach))
+    directed = pairs.selectExpr("stack(2, a, b, b, a) AS (track, other)", "evidence", "listeners")
+    totals = materialize(directed.groupBy("track").agg(F.sum("evidence").alias("total")))
+    weighed = lookup_join(lookup_join(directed, totals, "track"), totals.toDF("other", "other_total"), "other")
     evidence = F.col("evidence")
     similarity = evidence / F.sqrt(F.col("total") * F.col("other_total")) * evidence / (evidence + shrinkage)
-    nearest = top_per_group(weighed.withColumn("similarity", similarity), TRACK, [F.desc("similarity"), *NEIGHBOUR], count)
-    return nearest.select(*TRACK, "position", *NEIGHBOUR, "similarity", "listeners")
+    scored = weighed.select("track", "other", similarity.alias("similarity"), "listeners")
+    nearest = top_per_group(scored, ["track"], [F.desc("similarity"), "other"], count)
+
+    names = track_names(starts)
+    named = lookup_join(lookup_join(nearest, names, "track"), names.toDF("other", *NEIGHBOUR), "other")
+    return named.select(*TRACK, "position", *NEIGHBOUR, "similarity", "listeners")
 
 
 def similar_listeners(events: DataFrame, min_jaccard: float = 0.5, min_tracks: int = 5) -> DataFrame:
     """The pairs of users who play largely the same tracks. None is missed, and not all pairs are compared.
 
-    Tracks are told apart by a 64-bit hash, which only has to be unique among the tracks of two users.
+    Tracks are told apart by their keys, which only have to be unique among the tracks of two users.
     """
-    heard = song_starts(events).select(F.col("userid").alias("owner"), F.xxhash64(*TRACK).alias("token"))
+    heard = song_starts(events).select("userid", track_key()).toDF("owner", "token")
     pairs = similar_sets(heard.distinct(), min_jaccard, min_tracks)
     return pairs.toDF("user_a", "user_b", "shared_tracks", "jaccard")
+
+
+def _close_pairs(starts: DataFrame, reach: int) -> DataFrame:
+    """Track keys ``a`` < ``b`` played within ``reach`` of each other: the ``evidence``, and its ``listeners``."""
+    listens = starts.select(*SESSION, "ts", track_key()).distinct()
+    ahead = Timeline(SESSION, ties=["track"]).with_following(listens, ["track"], reach)
+    near = ahead.select("userid", "track", F.posexplode("following.track").alias("gap", "other"))
+    votes = (
+        near.where("track != other")
+        .groupBy("userid", F.least("track", "other").alias("a"), F.greatest("track", "other").alias("b"))
+        .agg((1 - F.min("gap") / reach).alias("vote"))
+    )
+    return votes.groupBy("a", "b").agg(F.sum("vote").alias("evidence"), F.count("*").alias("listeners"))

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, union_all
 from playmart.storage.scratch import materialize
 
+# This many PageRank iterations run as one job, which shuffles the edges once for all of them.
+ITERATIONS_PER_JOB = 5
+
+# A node with more outgoing edges than this is a hub, whose edges must not all go to one task.
+HUB_EDGES = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node that is not itself a root.
@@ -49,19 +57,45 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     ``nodes`` has a unique ``node`` column; ``edges`` has ``source``, ``target`` and ``weight``. A node without
     outgoing edges passes its score evenly to all nodes.
 
-    A score is kept as ``base + inflow``. The base is the same for all nodes: it is whatever part of the total
-    of 1 did not arrive along an edge, spread evenly. So only the inflows are stored between iterations.
+    Each iteration gives all nodes the same base amount: whatever part of the total of 1 did not arrive along an
+    edge. A score is therefore a weighted sum of what reaches the node along paths of 1, 2, 3... edges when
+    every node sends 1, and the weights are the earlier bases. Following one more edge is a plain join and sum
+    that needs no total over all nodes; the bases are worked out once, at the end.
     """
-    node_count = max(nodes.count(), 1)
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    edges = materialize(edges.withColumnRenamed("source", "node"))
+    totals = edges.groupBy("node").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
+    has_hub = not totals.where(F.col("degree") > HUB_EDGES).isEmpty()
     share = (damping * F.col("weight") / F.col("total")).alias("share")
-    shares = materialize(lookup_join(edges, totals, "source").select(F.col("source").alias("node"), "target", share))
-
-    inflows = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    score = F.lit(1 / node_count)
-    for _ in range(iterations):
-        sent = lookup_join(shares, inflows, "node").groupBy("target").agg(F.sum(score * F.col("share")))
-        inflows = materialize(sent.toDF("node", "inflow"))
-        base = inflows.select((1 - F.coalesce(F.sum("inflow"), F.lit(0.0))) / node_count).scalar()
-        score = base + F.coalesce("inflow", F.lit(0.0))
-    return nodes.join(inflows, "node", "left").select(*nodes.columns, score.alias("score"))
+    shares = materialize(lookup_join(edges, totals, "node").select("node", "target", share))
+
+    stored = [nodes.selectExpr("node", "0 AS length", "1d AS flow")]
+    for done in range(0, iterations, ITERATIONS_PER_JOB):
+        lengths = range(done + 1, min(done + ITERATIONS_PER_JOB, iterations) + 1)
+        latest = stored[-1].where(F.col("length") == done)
+        stored.append(materialize(union_all(_follow(shares, latest, lengths, has_hub))))
+    paths = union_all(stored)
+
+    # One row per path length.
+    arrived = dict(paths.groupBy("length").sum("flow").collect())
+    bases: list[float] = []
+    for _ in range(iterations + 1):
+        along_edges = sum(base * arrived.get(length, 0.0) for length, base in enumerate(bases, 1))
+        bases.insert(0, (1 - along_edges) / arrived.get(0, 1.0))
+    scores = paths.groupBy("node").agg(F.sum(F.lit(bases)[F.col("length")] * F.col("flow")).alias("score"))
+    return nodes.join(scores, "node").select(*nodes.columns, "score")
+
+
+def _follow(shares: DataFrame, flows: DataFrame, lengths: range, has_hub: bool) -> Iterator[DataFrame]:
+    """Pass the nodes' flows along one more edge for each of these path lengths.
+
+    Without a hub, flows meet their edges in the partitions in which they were summed, so a step is one shuffle.
+    """
+    # Saying what the joins would infer keeps a step's plan the same wherever it is used, so that it runs once.
+    shares = shares.where("node IS NOT NULL AND target IS NOT NULL")
+    for length in lengths:
+        if has_hub:
+            sent = lookup_join(shares, flows, "node", "inner")
+        else:
+            sent = shares.join(flows.hint("shuffle_hash"), "node")
+        flows = sent.groupBy("target").agg(F.expr("sum(flow * share)")).toDF("node", "flow")
+        yield flows.withColumn("length", F.lit(length))

@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The most 8-byte row hashes that are broadcast. They take about 100 MB in each executor.
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows whose key may be hot to a lookup that may be too large to broadcast.
@@ -30,6 +33,19 @@ def missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.alias("offered").join(stored.alias("stored"), F.expr(same), "left_anti")
 
 
+def resembling(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows that may equal one of ``rows``, which should be cached: all that do, and few others.
+
+    This spares a large table the shuffle when a small delivery is compared with it. If there are too many
+    ``rows`` to broadcast their hashes, every stored row is returned.
+    """
+    if rows.count() > MAX_BROADCAST_HASHES:
+        return stored
+    content = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in rows.schema))
+    hashes = F.broadcast(rows.select(content.alias("_hash")))
+    return stored.join(hashes, content == F.col("_hash"), "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 

@@ -1,8 +1,9 @@
-"""Window functions over time-ordered groups that may be too large for one task.
+"""Window functions over time-ordered groups, some of which may be too large for one task.
 
-A window partitioned by user or session sends a shared account's whole history to one task. Here every group
-is cut into slices of an hour. Almost all of the work happens inside the slices, and only a few rows from each
-slice meet again to carry results across the cuts. The results equal those of the plain window functions.
+A window partitioned by user or session sends a shared account's whole history to one task. So the groups are
+counted first. Ordinary ones take a plain window, behind a single shuffle. Large ones are cut into slices of
+time: almost all of their work happens inside the slices, and only a few rows from each slice meet again to
+carry results across the cuts. Either way the results equal those of the plain window functions.
 """
 
 from __future__ import annotations
@@ -16,59 +17,102 @@ from pyspark.sql import functions as F
 from playmart.functions.epoch import MILLIS_PER_HOUR
 from playmart.operators.ranking import number_within
 
+# With more large groups than this, they are not listed, and all groups are sliced.
+MAX_LISTED_GROUPS = 1_000
+
+# A slice is an hour, or as much less as keeps the busiest hour's slices to about this many rows.
+SLICE_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows with equal ``keys``, ordered by the epoch milliseconds in ``time`` and then by ``ties``.
 
-    Keys and times must not be null, and the order must be total within a group.
+    Keys and times must not be null. Rows that the order cannot tell apart are copies: they become one row,
+    with the greatest value of each further column. A group with more than ``large_group`` rows is sliced.
     """
 
     keys: Sequence[str]
     time: str = "ts"
     ties: Sequence[str] = ()
     slice_millis: int = MILLIS_PER_HOUR
+    large_group: int = 10_000
 
     def with_next(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``next``: a struct of these columns of the following row, null after the last."""
-        return self._with_neighbours(rows, columns, ["next"], backward=False)
+        return self._with_neighbours(rows, _Neighbours(columns, ["next"]))
 
     def with_previous(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``previous``: a struct of these columns of the preceding row, null before the first."""
-        return self._with_neighbours(rows, columns, ["previous"], backward=True)
+        return self._with_neighbours(rows, _Neighbours(columns, ["previous"], backward=True))
 
     def with_following(self, rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
         """Add ``following``: an array of structs of these columns of up to ``count`` following rows."""
         names = [f"_ahead_{distance}" for distance in range(count)]
-        ahead = self._with_neighbours(rows, columns, names, backward=False)
+        ahead = self._with_neighbours(rows, _Neighbours(columns, names))
         return ahead.withColumn("following", F.array_compact(F.array(*names))).drop(*names)
 
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the row's position in its group, from 1."""
-        return number_within(rows, name, self.keys, self._slice(), [self.time, *self.ties])
-
-    def _with_neighbours(
-        self, rows: DataFrame, columns: Sequence[str], names: list[str], backward: bool
-    ) -> DataFrame:
-        def leads(window: WindowSpec) -> dict[str, Column]:
-            value = F.struct(*columns)
-            return {name: F.lead(value, distance).over(window) for distance, name in enumerate(names, 1)}
-
-        inside = self._window("_slice", backward=backward)
-        marked = rows.withColumn("_slice", self._slice()).withColumns(
-            {**leads(inside), "_position": F.row_number().over(inside)}
-        )
-        near_start = F.col("_position") <= len(names)
-        near_end = F.isnull(names[-1])
+        """Add the row's position in its group, from 1. These rows must have no copies."""
+        return number_within(rows, name, self.keys, self._slice(self.slice_millis), [self.time, *self.ties])
+
+    def _with_neighbours(self, rows: DataFrame, wanted: _Neighbours) -> DataFrame:
+        group = F.xxhash64(*self.keys)
+        large = self._large_groups(rows, group)
+        if not large:
+            return self._whole(rows, wanted)
+        slice_millis = max(self.slice_millis * SLICE_ROWS // max(SLICE_ROWS, *large.values()), 1)
+        if len(large) > MAX_LISTED_GROUPS:
+            return self._sliced(rows, wanted, slice_millis)
+        is_large = group.isin(*large)
+        sliced = self._sliced(rows.where(is_large), wanted, slice_millis)
+        return self._whole(rows.where(~is_large), wanted).unionByName(sliced)
+
+    def _large_groups(self, rows: DataFrame, group: Column) -> dict[int, int]:
+        """The rows in the fullest slice of each large group, for one group more than can be listed."""
+        slices = rows.groupBy(group.alias("group"), self._slice(self.slice_millis)).count()
+        groups = slices.groupBy("group").agg(F.sum("count").alias("rows"), F.max("count").alias("fullest"))
+        large = groups.where(F.col("rows") > self.large_group).select("group", "fullest")
+        return dict(large.orderBy(F.desc("fullest")).limit(MAX_LISTED_GROUPS + 1).collect())
+
+    def _whole(self, rows: DataFrame, wanted: _Neighbours) -> DataFrame:
+        gathered = self._without_copies(rows.repartition(*self.keys))
+        return gathered.withColumns(wanted.over(self._window(wanted.backward)))
+
+    def _sliced(self, rows: DataFrame, wanted: _Neighbours, slice_millis: int) -> DataFrame:
+        # Copies are collapsed before anything is gathered, since they may be what makes a group large.
+        placed = self._without_copies(rows).withColumn("_slice", self._slice(slice_millis))
+        inside = self._window(wanted.backward, "_slice")
+        marked = placed.withColumns({**wanted.over(inside), "_position": F.row_number().over(inside)})
+        near_start = F.col("_position") <= len(wanted.names)
+        near_end = F.isnull(wanted.names[-1])
         # The rows near the end of a slice find their missing neighbours among the rows at the slices' edges.
         edges = marked.where(near_start | near_end).withColumn("_open", near_end)
-        bridged = edges.withColumns(leads(self._window(backward=backward))).where("_open")
-        result = [*rows.columns, *names]
+        bridged = edges.withColumns(wanted.over(self._window(wanted.backward))).where("_open")
+        result = [*rows.columns, *wanted.names]
         return marked.where(~near_end).select(result).unionByName(bridged.select(result))
 
-    def _slice(self) -> Column:
-        return F.expr(f"`{self.time}` div {self.slice_millis}")
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        identity = [*self.keys, self.time, *self.ties]
+        greatest = [F.max(name).alias(name) for name in rows.columns if name not in identity]
+        return rows.groupBy(identity).agg(*greatest).select(rows.columns) if greatest else rows.distinct()
 
-    def _window(self, *within: str, backward: bool = False) -> WindowSpec:
+    def _slice(self, millis: int) -> Column:
+        return F.expr(f"`{self.time}` div {millis}")
+
+    def _window(self, backward: bool, *within: str) -> WindowSpec:
         direction = F.desc if backward else F.asc
         return Window.partitionBy(*self.keys, *within).orderBy(*map(direction, [self.time, *self.ties]))
+
+
+@dataclass(frozen=True)
+class _Neighbours:
+    """New columns to add: the nth of ``names`` holds the ``columns`` of the row n places further on."""
+
+    columns: Sequence[str]
+    names: Sequence[str]
+    backward: bool = False
+
+    def over(self, window: WindowSpec) -> dict[str, Column]:
+        value = F.struct(*self.columns)
+        return {name: F.lead(value, distance).over(window) for distance, name in enumerate(self.names, 1)}

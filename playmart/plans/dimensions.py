@@ -115,8 +115,7 @@ def level_periods(events: DataFrame) -> DataFrame:
     Of several levels at one instant the greatest counts.
     """
     timeline = Timeline(["user_id"])
-    observed = events.select(F.col("userid").alias("user_id"), valid_millis("ts").alias("ts"), "level").dropna()
-    levels = observed.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
+    levels = events.select(F.col("userid").alias("user_id"), valid_millis("ts").alias("ts"), "level").dropna()
     changes = timeline.with_previous(levels, ["level"]).where("NOT level <=> previous.level").drop("previous")
     periods = timeline.with_next(timeline.with_position(materialize(changes), "version"), ["ts"])
     return periods.select(

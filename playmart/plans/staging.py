@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -16,10 +18,14 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join, union_all
 from playmart.schema import LOAD_ERRORS, STAGING_EVENTS, Table, fields
-from playmart.sources.records import BLANK, Delivery, is_bad
+from playmart.session import run_together
+from playmart.sources.records import BLANK, GOOD, Delivery, is_bad
 from playmart.storage.scratch import cached
 from playmart.storage.warehouse import Warehouse
 
+# Kept with every row that ``stage`` stores, though not columns of the staging tables.
+ORIGIN = fields(file_path="string", modified_at="timestamp_ntz")
+
 STAGED_FILES = Table(
     "staged_files",
     fields(file_path="string", rows_loaded="bigint", users="bigint", min_ts="bigint", max_ts="bigint"),
@@ -60,17 +66,27 @@ def stage(
     strict: bool = False,
     **details: Any,
 ) -> None:
-    """Append the good records of at most one delivery per staging table. Each is read and parsed once."""
+    """Append the good records of at most one delivery per staging table.
+
+    The JSON is read and parsed once and nothing is cached: all records are written out of sight, divided by
+    their verdict. The bad ones are then dealt with from there, before the good ones are committed.
+    """
     load_id = load_id or new_load_id()
     due = [delivery for delivery in deliveries if not warehouse.table(delivery.table).commit_of(load_id)]
     if not due:
         return
-    with cached(*(delivery.rows for delivery in due)):
-        if not strict:
-            quarantine(warehouse, due, load_id)
-        elif first := refused_records(due).orderBy("source", "file_path", "line_no").first():
-            raise BadRecordError(first)
-        warehouse.append_all({delivery.table: delivery.good() for delivery in due}, load_id, **details)
+    drafts, written = zip(*run_together(warehouse.spark, [partial(_write, warehouse, each) for each in due]))
+    if not strict:
+        quarantine(warehouse, written, load_id)
+    elif first := refused_records(written).orderBy("source", "file_path", "line_no").first():
+        raise BadRecordError(first)
+    for delivery, draft in zip(due, drafts):
+        warehouse.table(delivery.table).commit(draft, load_id, **details)
+
+
+def events_with_origin(warehouse: Warehouse) -> DataFrame:
+    """The staged events, each with the ``file_path`` that it came from; null if it came from no file."""
+    return warehouse.table(STAGING_EVENTS).read_loads(extra=ORIGIN).drop("modified_at")
 
 
 def stage_with_manifest(
@@ -78,15 +94,15 @@ def stage_with_manifest(
 ) -> DataFrame:
     """Stage log files, such as those under one prefix, and record and return what each file contributed."""
     load_id = load_id or new_load_id()
-    with cached(log.rows):
-        stage(warehouse, [log], load_id, strict)
-        contributions = log.good("file_path").groupBy("file_path").agg(
-            F.count("*").alias("rows_loaded"),
-            F.count_distinct("userid").alias("users"),
-            F.min("ts").alias("min_ts"),
-            F.max("ts").alias("max_ts"),
-        )
-        return warehouse.table(STAGED_FILES).append(contributions, load_id)
+    stage(warehouse, [log], load_id, strict)
+    staged = warehouse.table(STAGING_EVENTS).read_load(load_id, ORIGIN)
+    contributions = staged.groupBy("file_path").agg(
+        F.count("*").alias("rows_loaded"),
+        F.count_distinct("userid").alias("users"),
+        F.min("ts").alias("min_ts"),
+        F.max("ts").alias("max_ts"),
+    )
+    return warehouse.table(STAGED_FILES).append(contributions, load_id)
 
 
 def stage_clean_files(warehouse: Warehouse, log: Delivery) -> DataFrame:
@@ -111,6 +127,13 @@ def files_to_retry(warehouse: Warehouse) -> DataFrame:
     return tried.where("open").drop("open")
 
 
+def _write(warehouse: Warehouse, delivery: Delivery) -> tuple[Draft, Delivery]:
+    """Write a delivery to its table, uncommitted. Gives the draft, and the delivery as read back from it."""
+    target = warehouse.table(delivery.table)
+    draft = target.write_screened(delivery.rows, "verdict", GOOD)
+    return draft, replace(delivery, rows=target.read_screened(draft, delivery.rows.schema))
+
+
 def _judge_files(log: Delivery) -> DataFrame:
     counts = log.rows.groupBy("file_path").agg(
         F.count_if(F.col("verdict") != BLANK).alias("records"), F.count_if(is_bad()).alias("bad_records")

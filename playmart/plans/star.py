@@ -42,14 +42,18 @@ def play_requests(events: DataFrame) -> DataFrame:
     )
 
 
-def match_plays(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """The distinct plays of all requests and song records whose artist and title are exactly equal.
+def pair_with_songs(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """A play for each request and each song whose artist and title are exactly equal. Repeated requests stay.
 
     Repeated records are collapsed first, so a hit song's events are not multiplied only to be collapsed
     again. Spark broadcasts the catalogue while it is small, and otherwise splits hot songs adaptively.
     """
-    songs = catalogue(records, "song_id", "artist_id").distinct()
-    return requests.join(songs, TRACK).select(PLAY).distinct()
+    return requests.join(catalogue(records, "song_id", "artist_id").distinct(), TRACK).select(PLAY)
+
+
+def match_plays(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """The distinct plays that these requests and song records give."""
+    return pair_with_songs(requests, records).distinct()
 
 
 def songplays(events: DataFrame, records: DataFrame) -> DataFrame:
@@ -121,6 +125,19 @@ class Star:
         }
         return builders[table]()
 
+    def plays_with(self, *columns: str) -> DataFrame:
+        """These columns of every play, at less cost than selecting them from ``plays``.
+
+        The texts that are left out only serve to tell apart the plays of one user, session and second, so
+        64-bit hashes are shuffled in their place.
+        """
+        unread = schema.FACT_SONGPLAY.widths.keys() - columns
+
+        def slimmed(rows: DataFrame) -> DataFrame:
+            return rows.withColumns({name: F.xxhash64(name) for name in rows.columns if name in unread})
+
+        return match_plays(slimmed(play_requests(self.events)), slimmed(self.records)).select(*columns)
+
     @property
     def plays(self) -> DataFrame:
         return self.rows(schema.FACT_SONGPLAY)
@@ -151,3 +168,6 @@ class StoredStar(Star):
 
     def rows(self, table: Table) -> DataFrame:
         return self._warehouse.table(table).read_loads().select(table.given_columns)
+
+    def plays_with(self, *columns: str) -> DataFrame:
+        return self.plays.select(*columns)

@@ -20,7 +20,7 @@ _KEY = ["table_name", "key_column"]
 
 def key_counts(star: Star, table: Table, columns: Sequence[str]) -> DataFrame:
     """``row_count`` per ``key_column`` and ``key_value``, as text, for several columns in one pass."""
-    rows = star.rows(table)
+    rows = star.plays_with(*columns) if table == FACT_SONGPLAY else star.rows(table)
     # In each grouping set, the one column that is not aggregated away is the key.
     key_column = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
     counts = rows.groupingSets([[name] for name in columns], *columns).agg(

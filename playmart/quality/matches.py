@@ -58,7 +58,7 @@ def daily_reconciliation(star: Star) -> DataFrame:
         F.count("*").alias("events"), F.count_if(F.col("page") == "NextSong").alias("starts")
     )
     records = catalogue(star.records).groupBy(TRACK).agg(F.count("*").alias("records"))
-    plays = star.plays.select(F.to_date("start_time").alias("event_date"), F.lit(1).alias("plays"))
+    plays = star.plays_with("start_time").selectExpr("to_date(start_time) AS event_date", "1 AS plays")
     steps = events.join(records, TRACK, "left").unionByName(plays, allowMissingColumns=True)
     return steps.groupBy("event_date").agg(
         sum_or_zero("events").alias("event_rows"),

@@ -18,7 +18,7 @@ def plays_by_gender_level(star: Star) -> DataFrame:
     """Plays and listeners per gender and level. Matching users on their level too counts each play once."""
     account = ["user_id", "level"]
     genders = star.users.groupBy(account).agg(F.min("gender").alias("gender"))
-    played = star.plays.groupBy(account).agg(measures.plays())
+    played = star.plays_with(*account).groupBy(account).agg(measures.plays())
     groups = played.join(genders, account, "left").groupBy("gender", "level").agg(
         F.sum("plays").alias("plays"), F.count("user_id").alias("listeners")
     )
@@ -33,7 +33,8 @@ def plays_by_platform(star: Star) -> DataFrame:
         return F.when(found != "", found).otherwise("unknown")
 
     # User agents are taken apart once per user, not once per play.
-    devices = star.plays.groupBy("user_agent", "user_id").agg(measures.plays(), measures.paid_plays())
+    plays = star.plays_with("user_agent", "user_id", "level")
+    devices = plays.groupBy("user_agent", "user_id").agg(measures.plays(), measures.paid_plays())
     return devices.groupBy(part(BROWSER_PATTERN).alias("browser"), part(SYSTEM_PATTERN).alias("os")).agg(
         F.sum("plays").alias("plays"), F.sum("paid_plays").alias("paid_plays"), measures.listeners()
     )
@@ -46,7 +47,8 @@ def user_listening_summary(star: Star) -> DataFrame:
     gives the distinct counts, and those per artist give everything else.
     """
     facets = {"songs": "song_id", "artists": "artist_id", "sessions": "session_id", "active_days": "day"}
-    dated = star.plays.where("user_id IS NOT NULL").withColumn("day", F.to_date("start_time"))
+    plays = star.plays_with("user_id", "level", "song_id", "artist_id", "session_id", "start_time")
+    dated = plays.where("user_id IS NOT NULL").withColumn("day", F.to_date("start_time"))
     tallies = dated.groupingSets([["user_id", name] for name in facets.values()], "user_id", *facets.values()).agg(
         (F.grouping("artist_id") == 0).alias("per_artist"),
         measures.plays(),

@@ -13,7 +13,8 @@ from playmart.reports import measures
 
 def plays_by_artist(star: Star) -> DataFrame:
     """Plays, audience and the first and last play of every artist, played or not."""
-    played = star.plays.where("artist_id IS NOT NULL").groupBy("artist_id").agg(
+    plays = star.plays_with("artist_id", "song_id", "user_id", "level", "start_time")
+    played = plays.where("artist_id IS NOT NULL").groupBy("artist_id").agg(
         measures.plays(),
         measures.paid_plays(),
         measures.listeners(),
@@ -29,7 +30,7 @@ def plays_by_release_decade(star: Star) -> DataFrame:
     songs = star.songs.groupBy("song_id").agg(
         F.max("year").alias("year"), F.max(finite("duration")).alias("duration")
     )
-    played = star.plays.groupBy("song_id").agg(measures.plays())
+    played = star.plays_with("song_id").groupBy("song_id").agg(measures.plays())
     decade = F.when(F.col("year") > 0, _floor_to("year", 10)).alias("decade")
     seconds = sum_if(F.col("duration") > 0, F.col("plays") * F.col("duration"))
     return songs.join(played, "song_id", "left").groupBy(decade).agg(
@@ -45,7 +46,7 @@ def plays_by_artist_origin(star: Star, degrees: int = 5) -> DataFrame:
     on_earth = F.col("lattitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     place = F.min(F.when(on_earth, F.struct("lattitude", "longitude"))).alias("place")
     artists = star.artists.groupBy("artist_id").agg(place)
-    played = star.plays.groupBy("artist_id").agg(measures.plays())
+    played = star.plays_with("artist_id").groupBy("artist_id").agg(measures.plays())
     cell_lat = _floor_to("place.lattitude", degrees).alias("cell_lat")
     cell_lon = _floor_to("place.longitude", degrees).alias("cell_lon")
     return artists.join(played, "artist_id", "left").groupBy(cell_lat, cell_lon).agg(

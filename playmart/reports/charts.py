@@ -15,7 +15,8 @@ def top_songs(star: Star, size: int = 100) -> DataFrame:
     """The most played songs, with title, artist and audience."""
     song = ["song_id", "artist_id"]
     order = [F.desc("plays"), *song]
-    counts = star.plays.dropna(subset=song).groupBy(song).agg(measures.plays(), measures.listeners())
+    plays = star.plays_with(*song, "user_id").dropna(subset=song)
+    counts = plays.groupBy(song).agg(measures.plays(), measures.listeners())
     top = counts.orderBy(order).limit(size).withColumn("position", F.row_number().over(Window.orderBy(order)))
     titles = star.songs.groupBy(song).agg(F.min("title").alias("title"))
     named = top.join(titles, song, "left").join(measures.artist_names(star), "artist_id", "left")
@@ -25,7 +26,7 @@ def top_songs(star: Star, size: int = 100) -> DataFrame:
 def weekly_song_chart(star: Star, size: int = 10) -> DataFrame:
     """Each week's top songs, with their position a week earlier and their number of weeks in the chart."""
     week = week_start(F.to_date("start_time")).alias("week_start")
-    counts = star.plays.dropna(subset=["start_time", "song_id"]).groupBy(week, "song_id").agg(measures.plays())
+    counts = star.plays_with("start_time", "song_id").dropna().groupBy(week, "song_id").agg(measures.plays())
     chart = top_per_group(counts, ["week_start"], [F.desc("plays"), "song_id"], size)
     career = Window.partitionBy("song_id").orderBy("week_start")
     stayed = F.datediff("week_start", F.lag("week_start").over(career)) == 7
@@ -41,7 +42,7 @@ def weekly_song_chart(star: Star, size: int = 10) -> DataFrame:
 
 def top_artists_by_state(star: Star, size: int = 5) -> DataFrame:
     """The most played artists of each state, which is what follows the last comma of a listener's location."""
-    located = star.plays.where("artist_id IS NOT NULL AND contains(location, ',')")
+    located = star.plays_with("artist_id", "location").where("artist_id IS NOT NULL AND contains(location, ',')")
     in_state = located.withColumn("state", F.trim(F.substring_index("location", ",", -1))).where("state != ''")
     counts = in_state.groupBy("state", "artist_id").agg(measures.plays())
     top = top_with_share(counts, ["state"], "plays", ["artist_id"], size)

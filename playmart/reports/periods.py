@@ -17,7 +17,8 @@ from playmart.reports import measures
 
 def plays_by_weekday_hour(star: Star) -> DataFrame:
     """Plays, listeners and days with plays for each hour of the week."""
-    timed = star.plays.where("start_time IS NOT NULL").withColumns(calendar_parts("start_time"))
+    plays = star.plays_with("start_time", "user_id", "level")
+    timed = plays.where("start_time IS NOT NULL").withColumns(calendar_parts("start_time"))
     return timed.groupBy("weekday", "hour").agg(
         measures.plays(),
         measures.paid_plays(),
@@ -32,7 +33,8 @@ def plays_calendar_rollup(star: Star) -> DataFrame:
     Plays are first reduced to each day's users and each day's songs; only those are copied for every grain.
     """
     period = ["year", "month", "day"]
-    dated = star.plays.where("start_time IS NOT NULL").withColumn("date", F.to_date("start_time"))
+    plays = star.plays_with("start_time", "user_id", "song_id")
+    dated = plays.where("start_time IS NOT NULL").withColumn("date", F.to_date("start_time"))
     daily = dated.groupingSets([["date", "user_id"], ["date", "song_id"]], "date", "user_id", "song_id").agg(
         (F.grouping("user_id") == 0).alias("per_user"), measures.plays()
     )

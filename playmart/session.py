@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and a way to run several jobs on it at once."""
+"""The Spark session that the command line uses, and helpers for sizing and running work on any session."""
 
 from __future__ import annotations
 
@@ -29,6 +29,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster that differs in these settings. The caller's is not changed."""
+    other = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - other.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        other.conf.set(key, value)
+    return other
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return cores
+    # A cluster that grows on demand has few cores until it is given many tasks.
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones fill the cores a large one leaves."""
     if len(jobs) < 2:

@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.schema import STAGING_EVENTS, STAGING_SONGS
+from playmart.session import parallelism
 from playmart.sources.records import Delivery, decode_log, decode_songs
+from playmart.storage.filesystem import FileSystem
 
 LOG_EVENTS_SCHEMA = f"{STAGING_EVENTS.ddl}, log_date date"
 
+# Spark gives a scan task at least this much, which can be a hundred thousand packed JSON records.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -30,13 +35,13 @@ class Dataset:
 
     def log_lines(self) -> DataFrame:
         """The delivered log files: ``file_path``, ``line_no`` and ``text``."""
-        lines = self._read("log_lines", "file_path string, line_no bigint, line_text string")
-        return self._for_every_core(lines.withColumnRenamed("line_text", "text"), "file_path", "line_no")
+        lines = self._read_packed("log_lines", "file_path string, line_no bigint, line_text string")
+        return lines.withColumnRenamed("line_text", "text")
 
     def song_files(self) -> DataFrame:
         """The delivered song files: ``file_path``, ``modified_at`` and ``text``."""
-        files = self._read("song_files", "file_path string, modified_at timestamp_ntz, file_text string")
-        return self._for_every_core(files.withColumnRenamed("file_text", "text"), "file_path")
+        files = self._read_packed("song_files", "file_path string, modified_at timestamp_ntz, file_text string")
+        return files.withColumnRenamed("file_text", "text")
 
     def path_list(self) -> list[str | None]:
         """The JSON path of each staging column, None where the dataset names none."""
@@ -51,10 +56,17 @@ class Dataset:
     def song_delivery(self) -> Delivery:
         return decode_songs(self.song_files())
 
+    def _location(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._location(name))
+
+    def _read_packed(self, name: str, schema: str) -> DataFrame:
+        """Packed JSON is small on disk but slow to parse, so a table too small to occupy all cores is spread out.
 
-    def _for_every_core(self, packed: DataFrame, *key: str) -> DataFrame:
-        """Packed JSON is small on disk but slow to parse, so a scan with few splits is spread out first."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return packed.repartition(cores, *key) if 2 * packed.rdd.getNumPartitions() < cores else packed
+        Rows are spread by where they came from, which is every column but the last.
+        """
+        packed, cores = self._read(name, schema), parallelism(self.spark)
+        splits = FileSystem(self.spark, self.folder).size(self._location(name)) / _SMALLEST_SPLIT_BYTES
+        return packed.repartition(cores, *packed.columns[:-1]) if splits < cores / 2 else packed

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.epoch import time_from_millis
 from playmart.schema import Table, fields
+from playmart.session import parallelism, with_settings
 from playmart.storage.filesystem import FileSystem, escape_glob
 
 # ``block_start`` is the byte offset of the part of the file that a row was read from.
@@ -20,7 +21,6 @@ RAW_TEXT = Table(
 # A file stream ignores files that are this much older than the newest one; the default is only a week.
 ANY_FILE_AGE = "36500d"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SCHEME_AND_HOST = r"^[A-Za-z][\w+.-]*:(//[^/]*)?"
 
 
@@ -52,13 +52,11 @@ class SourceFolder:
 
     def watch(self, spark: SparkSession, whole_files: bool, files_per_batch: int | None = None) -> DataFrame:
         """A stream of ``RAW_TEXT`` rows from the files that are there and those that land later."""
-        # Spark checks a batch's files with up to 10,000 tasks, one per file; starting those is the main cost.
-        if spark.conf.get(_LISTING_TASKS, None) is None:
-            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        reader = spark.readStream.options(**_text_options(whole_files), maxFileAge=ANY_FILE_AGE)
+        reader = _session_for(spark, whole_files).readStream.options(**_text_options(whole_files))
+        reader = reader.option("maxFileAge", ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._with_origin(reader.format("text").load(self._pattern), whole_files)
+        return self._with_origin(reader.format("text").load(self._pattern))
 
     @property
     def _pattern(self) -> str:
@@ -69,13 +67,10 @@ class SourceFolder:
         files = FileSystem(spark, self.root)
         if not self.exact and files.exists(self.root) and not files.any_match(self._pattern):
             return RAW_TEXT.empty(spark)
-        reader = spark.read.options(**_text_options(whole_files))
-        return self._with_origin(reader.format("text").load(self._pattern), whole_files)
+        reader = _session_for(spark, whole_files).read.options(**_text_options(whole_files))
+        return self._with_origin(reader.format("text").load(self._pattern))
 
-    def _with_origin(self, scanned: DataFrame, whole_files: bool) -> DataFrame:
-        if whole_files:
-            # Left alone, Spark starts a task, and later writes a file, for every 32 of these tiny files.
-            scanned = scanned.coalesce(scanned.sparkSession.sparkContext.defaultParallelism)
+    def _with_origin(self, scanned: DataFrame) -> DataFrame:
         return scanned.select(
             self._relative_path(scanned.sparkSession).alias("file_path"),
             time_from_millis(F.unix_millis("_metadata.file_modification_time")).alias("modified_at"),
@@ -91,6 +86,17 @@ class SourceFolder:
         return F.substr(absolute, F.lit(len(root) + 2))
 
 
+def _session_for(spark: SparkSession, whole_files: bool) -> SparkSession:
+    """Whole files are tiny and many. Left alone, Spark starts a task to look up each one, and one to read every 32."""
+    if not whole_files:
+        return spark
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    return with_settings(spark, settings)
+
+
 def _text_options(whole_files: bool) -> dict[str, str | bool]:
     # Only a line feed ends a line: a carriage return is white space that JSON allows inside a record.
     return {"recursiveFileLookup": True, "wholetext": whole_files, "lineSep": "\n"}

@@ -49,18 +49,25 @@ class FileSystem:
 
     def write_new(self, path: str, content: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._path(f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
-        stream = self._hadoop.create(draft, False)
+        draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(content.encode("utf-8"))
         finally:
             stream.close()
-        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.rename(draft, path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is not in use."""
+        if self.exists(new_path) or not self._hadoop.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
+
+    def make_folder(self, folder: str) -> None:
+        self._hadoop.mkdirs(self._path(folder))
 
     def new_temporary_folder(self, parent: str, label: str) -> str:
         """Make a folder with an unused name that goes away when the application ends."""
         folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        self._hadoop.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._hadoop.deleteOnExit(self._path(folder))
         return self.qualified(folder)

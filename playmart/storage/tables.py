@@ -13,15 +13,17 @@ from __future__ import annotations
 
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from playmart.schema import Table
+from playmart.schema import Field, Table
 from playmart.storage.filesystem import FileSystem, escape_glob
 from playmart.storage.journal import Entry, Journal
 
@@ -39,6 +41,13 @@ def _quoted(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+class Draft(NamedTuple):
+    """A load that is written but not yet committed. Its ``folder`` is relative to the table's."""
+
+    number: int
+    folder: str
+
+
 @dataclass(frozen=True)
 class Site:
     """What the tables of one warehouse have in common."""
@@ -81,14 +90,16 @@ class StoredTable:
         definition = {**asdict(self.table), "buckets": self.site.buckets if self.table.layout_key else None}
         self.site.files.write_new(self._definition_file, json.dumps(definition, indent=2))
 
-    def _read_folders(self, *folders: str, **options: str) -> DataFrame:
+    def _read_folders(self, *folders: str, extra: tuple[Field, ...] = (), **options: str) -> DataFrame:
+        table = replace(self.table, fields=self.table.fields + extra)
         if not folders:
-            return self.table.empty(self.spark)
-        reader = self.spark.read.schema(self.table.ddl).options(**options)
-        return reader.parquet(*map(escape_glob, folders)).select(*self.table.columns)
+            return table.empty(self.spark)
+        rows = self.spark.read.schema(table.ddl).options(**options).parquet(*map(escape_glob, folders))
+        # Spark puts partition columns last.
+        return rows.select(*table.columns) if table.partition_by else rows
 
 
-class JournaledTable(StoredTable):
+class JournaledTable(StoredTable, ABC):
     """A table that changes by commits, and is listed in the Spark catalog for SQL users."""
 
     def __init__(self, site: Site, table: Table):
@@ -101,18 +112,17 @@ class JournaledTable(StoredTable):
         """The journal entry of a load, or None if it isn't committed."""
         return next((entry for entry in self.journal.entries() if entry["load_id"] == load_id), None)
 
-    def write(self, rows: DataFrame) -> int:
-        """Write the next load where no reader sees it, and return the number to commit it under."""
-        self.create()
-        number = self.journal.next_number()
-        self._write(self.table.conform(rows), number)
-        return number
+    def write(self, rows: DataFrame) -> Draft:
+        """Write the next load where no reader sees it."""
+        draft = self._next_draft()
+        self._write(self.table.conform(rows), draft)
+        return draft
 
-    def commit(self, number: int, load_id: str | None = None, **details: Any) -> None:
+    def commit(self, draft: Draft, load_id: str | None = None, **details: Any) -> None:
         """Make a written load part of the table. ``details`` are kept in its journal entry."""
         if self.site.audit:
-            self.site.audit(self.table, self._read_folders(self._folder(number)))
-        self.journal.record(number, load_id=load_id or uuid.uuid4().hex, **details)
+            self.site.audit(self.table, self._read_folders(f"{self.path}/{draft.folder}"))
+        self.journal.record(draft.number, folder=draft.folder, load_id=load_id or uuid.uuid4().hex, **details)
         self.publish()
 
     def publish(self) -> None:
@@ -122,15 +132,20 @@ class JournaledTable(StoredTable):
             self._register()
             self._published = []
         if committed != self._published:
-            self._publish(range(len(self._published) + 1, len(committed) + 1))
+            self._publish(committed[len(self._published) :])
             self._published = committed
 
+    def _next_draft(self) -> Draft:
+        self.create()
+        number = self.journal.next_number()
+        return Draft(number, self._folder(number))
+
     def _load(self, rows: DataFrame, load_id: str | None, **details: Any) -> int:
         if load_id and (earlier := self.commit_of(load_id)):
             return earlier["number"]
-        number = self.write(rows)
-        self.commit(number, load_id, **details)
-        return number
+        draft = self.write(rows)
+        self.commit(draft, load_id, **details)
+        return draft.number
 
     def _register(self) -> None:
         if self.spark.catalog.tableExists(self.sql_name):
@@ -147,17 +162,20 @@ class JournaledTable(StoredTable):
         listed = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in properties.items() if value)
         self.spark.sql(f"CREATE TABLE {self.sql_name} {self._sql_definition()} TBLPROPERTIES ({listed})")
 
-    def _folder(self, number: int) -> str:
-        raise NotImplementedError
+    def _write(self, rows: DataFrame, draft: Draft) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{draft.folder}")
 
-    def _write(self, rows: DataFrame, number: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(number))
+    @abstractmethod
+    def _folder(self, number: int) -> str:
+        """The subfolder that the load with this number is written to."""
 
+    @abstractmethod
     def _sql_definition(self) -> str:
-        raise NotImplementedError
+        """What follows the name in the table's CREATE TABLE statement."""
 
-    def _publish(self, numbers: range) -> None:
-        raise NotImplementedError
+    @abstractmethod
+    def _publish(self, commits: list[Entry]) -> None:
+        """Show these further commits in the catalog."""
 
 
 class AppendTable(JournaledTable):
@@ -167,6 +185,22 @@ class AppendTable(JournaledTable):
         """Add the rows, all or none, unless this load id is already committed. Returns them as stored."""
         return self.read_loads([self._load(rows, load_id, **details)])
 
+    def write_screened(self, records: DataFrame, column: str, accepted: str) -> Draft:
+        """Like ``write``, for records of which only those with the ``accepted`` value in ``column`` are to count.
+
+        All are stored in the same pass, in a subfolder per value, along with any columns that the table lacks.
+        """
+        number, folder = self._next_draft()
+        writer = records.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(column).parquet(f"{self.path}/{folder}")
+        draft = Draft(number, f"{folder}/{column}={accepted}")
+        self.site.files.make_folder(f"{self.path}/{draft.folder}")
+        return draft
+
+    def read_screened(self, draft: Draft, schema: StructType) -> DataFrame:
+        """All records that ``write_screened`` was given, accepted or not."""
+        return self.spark.read.schema(schema).parquet(escape_glob(f"{self.path}/{self._folder(draft.number)}"))
+
     def read(self) -> DataFrame:
         """The rows committed so far. Joins and groupings on the layout key need no shuffle."""
         return self.read_numbered().drop(LOAD_NO)
@@ -178,16 +212,19 @@ class AppendTable(JournaledTable):
         self.publish()
         return self.spark.table(self.sql_name).where(f"{LOAD_NO} <= {len(self._published)}")
 
-    def read_loads(self, numbers: Iterable[int] | None = None) -> DataFrame:
-        """The rows of some committed loads, or of all, with tasks sized by bytes rather than by bucket."""
-        if numbers is None:
-            numbers = range(1, self.journal.next_number())
-        return self._read_folders(*map(self._folder, numbers))
+    def read_loads(self, numbers: Iterable[int] | None = None, extra: tuple[Field, ...] = ()) -> DataFrame:
+        """The rows of some committed loads, or of all, with tasks sized by bytes rather than by bucket.
+
+        ``extra`` asks for further columns that ``write_screened`` stored; they are null in other loads.
+        """
+        folders = {entry["number"]: f"{self.path}/{entry['folder']}" for entry in self.journal.entries()}
+        wanted = folders if numbers is None else numbers
+        return self._read_folders(*(folders[number] for number in wanted), extra=extra)
 
-    def read_load(self, load_id: str) -> DataFrame:
+    def read_load(self, load_id: str, extra: tuple[Field, ...] = ()) -> DataFrame:
         """The rows that one load added; none if it isn't committed."""
         entry = self.commit_of(load_id)
-        return self.read_loads([entry["number"]] if entry else [])
+        return self.read_loads([entry["number"]] if entry else [], extra)
 
     def read_other_loads(self, load_id: str) -> DataFrame:
         """The rows of all committed loads but this one."""
@@ -215,24 +252,23 @@ class AppendTable(JournaledTable):
         self._published = None
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/{LOAD_NO}={number}"
+        return f"{LOAD_NO}={number}"
 
-    def _write(self, rows: DataFrame, number: int) -> None:
+    def _write(self, rows: DataFrame, draft: Draft) -> None:
         key = self.table.layout_key
         if key is None:
-            super()._write(self._with_ids(rows), number)
+            super()._write(self._with_ids(rows), draft)
             return
         # One shuffle partition per bucket gives few files; "rebalance" lets Spark split a hot bucket again.
-        buckets = self.definition()["buckets"]
-        rows = self._with_ids(rows.hint("rebalance", buckets, key))
+        rows = self._with_ids(rows.hint("rebalance", self.definition()["buckets"], key))
         # An insert shows its partition at once, so it goes through a second name for the same folder.
-        draft = f"`{self.site.database}`.`{self.table.name}_draft_{uuid.uuid4().hex}`"
-        self.spark.sql(f"CREATE TABLE {draft} {self._sql_definition()}")
+        alias = f"`{self.site.database}`.`{self.table.name}_draft_{uuid.uuid4().hex}`"
+        self.spark.sql(f"CREATE TABLE {alias} {self._sql_definition()}")
         try:
-            insert = f"INSERT OVERWRITE {draft} PARTITION ({LOAD_NO} = {number}) SELECT * FROM {{rows}}"
+            insert = f"INSERT OVERWRITE {alias} PARTITION ({LOAD_NO} = {draft.number}) SELECT * FROM {{rows}}"
             rows.sparkSession.sql(insert, rows=rows)
         finally:
-            self.spark.sql(f"DROP TABLE {draft}")
+            self.spark.sql(f"DROP TABLE {alias}")
 
     def _with_ids(self, rows: DataFrame) -> DataFrame:
         """Fill the identity column with unique values above all stored ones; they have gaps.
@@ -262,8 +298,9 @@ class AppendTable(JournaledTable):
             f"PARTITIONED BY ({LOAD_NO}) {layout} LOCATION {_quoted(self.path)}"
         )
 
-    def _publish(self, numbers: range) -> None:
-        partitions = " ".join(f"PARTITION ({LOAD_NO} = {number})" for number in numbers)
+    def _publish(self, commits: list[Entry]) -> None:
+        folders = {entry["number"]: _quoted(f"{self.path}/{entry['folder']}") for entry in commits}
+        partitions = " ".join(f"PARTITION ({LOAD_NO} = {number}) LOCATION {at}" for number, at in folders.items())
         self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {partitions}")
 
 
@@ -286,16 +323,18 @@ class SnapshotTable(JournaledTable):
     def read(self) -> DataFrame:
         """The current version. It stays readable during and after the next replacement, but no longer."""
         latest = self.journal.latest()
-        return self._read_folders(self._folder(latest["number"])) if latest else self.table.empty(self.spark)
+        return self._read_folders(f"{self.path}/{latest['folder']}") if latest else self.table.empty(self.spark)
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/{'odd' if number % 2 else 'even'}"
+        return "odd" if number % 2 else "even"
 
     def _sql_definition(self) -> str:
-        return f"({self.table.ddl}) USING parquet LOCATION {_quoted(self._folder(len(self.journal.entries())))}"
+        current = f"{self.path}/{self._folder(len(self.journal.entries()))}"
+        return f"({self.table.ddl}) USING parquet LOCATION {_quoted(current)}"
 
-    def _publish(self, numbers: range) -> None:
-        self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {_quoted(self._folder(numbers[-1]))}")
+    def _publish(self, commits: list[Entry]) -> None:
+        current = f"{self.path}/{commits[-1]['folder']}"
+        self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {_quoted(current)}")
 
 
 class PartitionedTable(StoredTable):

@@ -10,7 +10,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schema import Table
-from playmart.session import run_together
+from playmart.session import parallelism, run_together
 from playmart.storage.filesystem import FileSystem
 from playmart.storage.journal import Journal
 from playmart.storage.scratch import scratch_folder
@@ -40,8 +40,7 @@ class Warehouse:
         self.location = files.qualified(location)
         self.database = database or f"playmart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self.runs = Journal(files, f"{self.location}/_runs")
-        buckets = buckets or spark.sparkContext.defaultParallelism
-        self._site = Site(spark, files, self.location, self.database, buckets, audit)
+        self._site = Site(spark, files, self.location, self.database, buckets or parallelism(spark), audit)
         self._site.create_database()
         self._opened: dict[str, StoredTable] = {}
 
@@ -66,9 +65,9 @@ class Warehouse:
         """
         targets = [(self.table(table), rows) for table, rows in loads.items()]
         due = [(target, rows) for target, rows in targets if not target.commit_of(load_id)]
-        numbers = run_together(self.spark, [partial(target.write, rows) for target, rows in due])
-        for (target, _), number in zip(due, numbers):
-            target.commit(number, load_id, **details)
+        drafts = run_together(self.spark, [partial(target.write, rows) for target, rows in due])
+        for (target, _), draft in zip(due, drafts):
+            target.commit(draft, load_id, **details)
 
     def _open(self, kind: type[Kind], table: Table) -> Kind:
         if table.name not in self._opened:

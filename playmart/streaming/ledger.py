@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.days import Days, touched_days
-from playmart.operators.joins import missing_from
 from playmart.schema import Field, Table, fields
-from playmart.storage.scratch import cached
 from playmart.storage.warehouse import Warehouse
 
 
@@ -42,8 +40,15 @@ class Ledger:
 
     def admit(self, rows: DataFrame, batch_no: int) -> Admitted:
         """Store the distinct rows that no earlier batch brought. A repeat has the same ``day`` as its first."""
-        rows = rows.distinct()
-        with cached(rows):
-            days = touched_days(rows, "day")
-            self.write(missing_from(rows, self.read(days, before=batch_no)), batch_no)
+        days = touched_days(rows, "day")
+        self.admit_on(days, rows, batch_no)
         return Admitted(self.stored.read_days(days).where(F.col("batch_no") == batch_no).drop("batch_no"), days)
+
+    def admit_on(self, days: Days, rows: DataFrame, batch_no: int) -> None:
+        """``admit`` for rows that are known to lie on these days.
+
+        One aggregation drops both the repeats within the batch and those of earlier batches.
+        """
+        earlier = self.read(days, before=batch_no).withColumn("is_new", F.lit(False))
+        both = rows.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        self.write(both.groupBy(rows.columns).agg(F.every("is_new").alias("is_new")).where("is_new"), batch_no)

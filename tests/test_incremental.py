@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from playmart.operators import days
+from playmart.operators import days, joins
 from playmart.plans import dimensions, incremental, nightly
 from playmart.plans.star import Star, songplays, times
 from playmart.schema import DIM_SONGS, DIM_TIME, FACT_SONGPLAY, WAREHOUSE_TABLES
@@ -35,10 +35,11 @@ def parquet_files(folder):
     return {(file, file.stat().st_mtime_ns) for file in folder.rglob("*.parquet")}
 
 
-@pytest.fixture(params=["days listed", "too many days to list"])
+@pytest.fixture(params=["small delivery", "too large to list or broadcast"])
 def either_way(request, monkeypatch):
-    if request.param != "days listed":
+    if request.param != "small delivery":
         monkeypatch.setattr(days, "MAX_LISTED_DAYS", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
 
 
 def test_only_unseen_plays_are_appended_above_the_stored_ids(spark, warehouse, tmp_path, either_way):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playmart.operators import graphs, sequences
 from playmart.operators.days import with_adjacent
 from playmart.operators.edit_distance import near_pairs
 from playmart.operators.graphs import connected_components, page_rank
@@ -18,20 +19,35 @@ from playmart.operators.sequences import Timeline
 from tests.support import assert_same, frame, rows
 
 
+@pytest.fixture(params=["no group sliced", "large groups sliced", "all groups sliced"])
+def large_group(request, monkeypatch) -> int:
+    monkeypatch.setattr(sequences, "MAX_LISTED_GROUPS", 3)
+    monkeypatch.setattr(sequences, "SLICE_ROWS", 100)
+    return {"no group sliced": 10_000, "large groups sliced": 50, "all groups sliced": 0}[request.param]
+
+
 @pytest.mark.parametrize("slice_millis", [1, 7, 10_000])
-def test_a_sliced_timeline_equals_plain_windows(spark, slice_millis):
+def test_a_sliced_timeline_equals_plain_windows(spark, slice_millis, large_group):
     draw = random.Random(slice_millis)
-    steps = {(draw.choice([1, 1, 1, draw.randrange(30)]), draw.randrange(-60, 60), draw.choice([None, 1, 2])) for _ in range(250)}
-    given = frame(spark, "key ts tie", steps)
-    timeline, window = Timeline(["key"], ties=["tie"], slice_millis=slice_millis), Window.partitionBy("key").orderBy("ts", "tie")
-    step = ["ts", "tie"]
+    keys = [draw.choice([1, 1, 1, draw.randrange(30)]) for _ in range(250)]
+    steps = [(key, draw.randrange(-60, 60), draw.choice([None, 1, 2])) for key in keys]
+    repeated, given = (frame(spark, "key ts tie", some) for some in (steps, set(steps)))
+    timeline = Timeline(["key"], ties=["tie"], slice_millis=slice_millis, large_group=large_group)
+    step, window = ["ts", "tie"], Window.partitionBy("key").orderBy("ts", "tie")
     leads = [F.lead(F.struct(step), distance).over(window) for distance in (1, 2, 3)]
-    assert_same(as_json(timeline.with_next(given, step)), as_json(given, next=leads[0]))
-    assert_same(as_json(timeline.with_previous(given, step)), as_json(given, previous=F.lag(F.struct(step)).over(window)))
-    assert_same(as_json(timeline.with_following(given, step, 3)), as_json(given, following=F.array_compact(F.array(leads))))
+    previous, following = F.lag(F.struct(step)).over(window), F.array_compact(F.array(leads))
+    assert_same(as_json(timeline.with_next(repeated, step)), as_json(given, next=leads[0]))
+    assert_same(as_json(timeline.with_previous(repeated, step)), as_json(given, previous=previous))
+    assert_same(as_json(timeline.with_following(repeated, step, 3)), as_json(given, following=following))
     assert_same(as_json(timeline.with_position(given, "place")), as_json(given, place=F.row_number().over(window)))
 
 
+def test_copies_on_a_timeline_count_once_with_their_greatest_value(spark, large_group):
+    given = frame(spark, "key ts value", [(1, ts, value) for ts in (5, 9) for value in (None, ts, 1)] * 10)
+    found = Timeline(["key"], large_group=large_group).with_next(given, ["value"])
+    assert sorted(rows(found.select("value", "next.value"))) == [(5, 9), (9, None)]
+
+
 def as_json(given, **added):
     return given.withColumns(added).select(F.to_json(F.struct("*")).alias("row"))
 
@@ -53,7 +69,10 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
 
 
 @pytest.mark.parametrize("iterations", [0, 1, 7])
-def test_page_rank_follows_its_definition(spark, iterations):
+@pytest.mark.parametrize("hub_edges", [1, 1_000], ids=["with hubs", "without hubs"])
+def test_page_rank_follows_its_definition(spark, monkeypatch, iterations, hub_edges):
+    monkeypatch.setattr(graphs, "HUB_EDGES", hub_edges)
+    monkeypatch.setattr(graphs, "ITERATIONS_PER_JOB", 2)
     weights = {(0, 1): 3, (0, 2): 1, (1, 2): 1, (2, 0): 2, (2, 3): 2, (5, 3): 1}
     nodes = range(6)
     totals = {node: sum(weight for (source, _), weight in weights.items() if source == node) for node in nodes}
@@ -62,7 +81,8 @@ def test_page_rank_follows_its_definition(spark, iterations):
         flow = {(a, b): weights.get((a, b), 0) / totals[a] if totals[a] else 1 / 6 for a in nodes for b in nodes}
         scores = {b: 0.15 / 6 + 0.85 * sum(scores[a] * flow[a, b] for a in nodes) for b in nodes}
     edges = frame(spark, "source target weight", [(*edge, weight) for edge, weight in weights.items()])
-    assert dict(rows(page_rank(frame(spark, "node", zip(nodes)), edges, iterations, 0.85))) == pytest.approx(scores, rel=1e-12)
+    found = page_rank(frame(spark, "node", zip(nodes)), edges, iterations, 0.85)
+    assert dict(rows(found)) == pytest.approx(scores, rel=1e-12)
 
 
 def edit_distance(one: str, other: str) -> int:

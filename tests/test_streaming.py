@@ -13,8 +13,9 @@ from pyspark.errors import StreamingQueryException
 
 from playmart.plans import load
 from playmart.plans.dimensions import CURRENT_USERS
+from playmart.plans.staging import events_with_origin
 from playmart.plans.star import Star
-from playmart.schema import DIMENSIONS, FACT_SONGPLAY, LOAD_ERRORS
+from playmart.schema import DIMENSIONS, FACT_SONGPLAY, LOAD_ERRORS, STAGING_EVENTS
 from playmart.storage.tables import JournaledTable, PartitionedTable
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import activity, loads, spells
@@ -98,7 +99,7 @@ def test_each_log_file_is_staged_once(spark, warehouse, tmp_path, awkward_data):
     first, second = map(dict, shuffled_parts(delivered_files(awkward_data).items(), 2))
     sources = land(tmp_path / "landing", first)
     with pytest.raises(StreamingQueryException):
-        stopping = Warehouse(spark, warehouse.location, audit=stop_at(loads.STREAMED_EVENTS))
+        stopping = Warehouse(spark, warehouse.location, audit=stop_at(STAGING_EVENTS))
         loads.stream_staging(stopping, sources).awaitTermination()
     loads.stream_staging(warehouse, sources).awaitTermination()
     land(tmp_path / "landing", second)
@@ -106,7 +107,7 @@ def test_each_log_file_is_staged_once(spark, warehouse, tmp_path, awkward_data):
         os.utime(tmp_path / "landing" / name, (1e9, 1e9))
     for _ in range(2):
         loads.stream_staging(warehouse, sources, files_per_batch=5).awaitTermination()
-    assert_same(warehouse.table(loads.STREAMED_EVENTS).read(), expected(awkward_data, "FROM delivered_events"))
+    assert_same(events_with_origin(warehouse), expected(awkward_data, "FROM delivered_events"))
     refused_lines = expected(awkward_data, "FROM load_error_report WHERE source = 'log'")
     assert_same(warehouse.table(LOAD_ERRORS).read(), refused_lines)
 
