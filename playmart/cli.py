@@ -3,77 +3,25 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.behaviour import queries as behaviour_queries
 from playmart.config import Config, ConfigError, Sources
-from playmart.estimates import queries as estimate_queries
-from playmart.models import queries as model_queries
-from playmart.plans import exports, inspection, load, matching, nightly, staging
-from playmart.plans import queries as plan_queries
+from playmart.plans import exports, inspection, load, nightly, staging
 from playmart.plans.star import StoredStar
-from playmart.quality import columns, keys, matches
-from playmart.quality import queries as quality_queries
-from playmart.reports import audience, catalogue, charts, periods
-from playmart.reports import queries as report_queries
+from playmart.registry import ANALYSES, EVENT_STREAMS, FOLDER_STREAMS, PREDICTIONS, QUERIES, REPORTS
 from playmart.schema import LOAD_ERRORS
 from playmart.session import build_session
 from playmart.sources.inventory import source_inventory
 from playmart.storage.tables import TableConflict
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming import activity, loads, spells
 from playmart.streaming.runner import event_stream
 
-# Everything that can be computed from the seven stored tables.
-REPORTS = {
-    report.__name__: report
-    for report in (
-        charts.top_songs,
-        charts.weekly_song_chart,
-        charts.top_artists_by_state,
-        catalogue.plays_by_artist,
-        catalogue.plays_by_release_decade,
-        catalogue.plays_by_artist_origin,
-        audience.plays_by_gender_level,
-        audience.plays_by_platform,
-        audience.user_listening_summary,
-        periods.plays_by_weekday_hour,
-        periods.plays_calendar_rollup,
-        keys.primary_key_violations,
-        keys.link_check,
-        keys.layout_skew,
-        matches.join_fanout,
-        matches.unmatched_songs,
-        matches.daily_reconciliation,
-        columns.column_profile,
-        matching.resolved_plays,
-        exports.numbered_plays,
-    )
-}
-
-# Everything that runs on a dataset folder.
-QUERIES = {
-    name: query
-    for module in (plan_queries, quality_queries, report_queries, behaviour_queries, estimate_queries, model_queries)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
-
-FOLDER_STREAMS = {"staging": loads.stream_staging, "warehouse": loads.stream_warehouse}
-EVENT_STREAMS = {
-    "plays": loads.stream_plays,
-    "users": loads.stream_users,
-    "hourly": activity.stream_hourly_activity,
-    "trending": activity.stream_trending_songs,
-    "spells": spells.stream_spells,
-}
-
 
 class Commands:
     """One method per command. Its docstring is the command's help, and what it returns is shown or saved."""
@@ -153,6 +101,14 @@ class Commands:
         """Run a report or a check on the stored tables."""
         return REPORTS[self._options.name](StoredStar(self._warehouse()))
 
+    def analyse(self) -> DataFrame:
+        """Run an analysis, an estimate or a model on the staged events."""
+        return ANALYSES[self._options.name](StoredStar(self._warehouse()).events)
+
+    def predict(self) -> DataFrame:
+        """Learn from the staged events before a day, and predict what follows."""
+        return PREDICTIONS[self._options.name](StoredStar(self._warehouse()).events, self._options.cutoff)
+
     def sql(self) -> DataFrame:
         """Run a Spark SQL statement in which the seven tables go by their names."""
         return inspection.run_sql(self._warehouse(), self._options.statement)
@@ -227,6 +183,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.errors).add_argument("--files", action="store_true", help="list files instead of records")
     add(Commands.export)
     choose(add(Commands.report), list(REPORTS))
+    choose(add(Commands.analyse), list(ANALYSES))
+    predict = choose(add(Commands.predict), list(PREDICTIONS))
+    predict.add_argument("cutoff", type=date.fromisoformat, help="the first day not to learn from, as yyyy-mm-dd")
     add(Commands.sql).add_argument("statement")
     watch = choose(add(Commands.watch, reads_sources=True), list(FOLDER_STREAMS))
     stream = choose(add(Commands.stream), list(EVENT_STREAMS))

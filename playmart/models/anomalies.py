@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.behaviour.events import LISTEN, song_starts
-from playmart.functions.epoch import SECONDS_PER_HOUR, period_no
+from playmart.functions.epoch import SECONDS_PER_HOUR, period_no, utc_day
 from playmart.functions.numbers import finite
 from playmart.storage.scratch import materialize
 
@@ -47,12 +47,13 @@ def account_traits(events: DataFrame) -> DataFrame:
     ``peak_streams`` is the most hours of music started within one hour, and at least 1. A device is a user
     agent at a location.
     """
+    seconds = F.when(finite("length") > 0, F.least("length", F.lit(SECONDS_PER_HOUR)))
     heard = song_starts(events).groupBy(LISTEN).agg(
-        F.max(F.least(finite("length"), F.lit(SECONDS_PER_HOUR)) * (finite("length") > 0).cast("int")).alias("seconds"),
-        F.max(F.xxhash64("useragent", "location")).alias("device"),
+        F.max(seconds).alias("seconds"), F.max(F.xxhash64("useragent", "location")).alias("device")
     )
-    timed = heard.withColumn("hour", period_no("ts", SECONDS_PER_HOUR)).withColumn("day", F.floor(F.col("hour") / 24))
-    tallies = timed.groupingSets([["userid", "day", "hour"], ["userid", "day", "device"]], "userid", "day", "hour", "device").agg(
+    timed = heard.withColumns({"day": utc_day("ts"), "hour": period_no("ts", SECONDS_PER_HOUR)})
+    user_day = ["userid", "day"]
+    tallies = timed.groupingSets([[*user_day, "hour"], [*user_day, "device"]], *user_day, "hour", "device").agg(
         F.count("*").alias("listens"), F.sum("seconds").alias("seconds")
     )
     hourly = F.isnotnull("hour")

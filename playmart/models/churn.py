@@ -43,7 +43,8 @@ def predict_churn(events: DataFrame, cutoff: date, training_weeks: int = 4) -> D
 
 def describe_users(events: DataFrame, days: Sequence[date]) -> DataFrame:
     """Per day ``as_of`` and user active shortly before it: ``features`` from before, ``churned`` from after."""
-    daily = events_with(events, "userid", "ts").groupBy(F.col("userid").alias("user_id"), utc_day("ts").alias("day")).agg(
+    timed = events_with(events, "userid", "ts")
+    daily = timed.groupBy(F.col("userid").alias("user_id"), utc_day("ts").alias("day")).agg(
         F.max("ts").alias("last_ts"), F.bool_or(F.col("level").eqNullSafe("paid")).alias("paid")
     )
     viewed = daily.withColumn("as_of", F.explode(F.lit(list(days)))).withColumn("ago", F.datediff("as_of", "day"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.behaviour.events import listens
@@ -60,16 +60,18 @@ def forecast_listens(
     weighted = F.sum(F.col("count") * F.col("weight"))
     days = past.groupBy("day", "weekday", "weight").agg(F.sum("count").alias("count"))
     weekdays = days.groupBy("weekday").agg(weighted.alias("listens"), F.sum("weight").alias("days"))
-    day_shape = past.groupBy("hour").agg(F.try_divide(weighted, F.sum(weighted).over(Window.partitionBy())).alias("share"))
+    day_shape = past.groupBy("hour").agg(weighted.alias("in_hour"))
+    hour_share = F.try_divide("in_hour", past.select(weighted).scalar())
     # Each weekday borrows one day's worth of the overall mean, which also covers a weekday never seen.
     any_day = weekdays.select(F.try_divide(F.sum("listens"), F.sum("days"))).scalar()
     day_total = (F.zeroifnull("listens") + any_day) / (F.zeroifnull("days") + 1)
 
     horizon = events.sparkSession.range(hours).toDF("ahead").withColumns(calendar)
-    return horizon.join(weekdays, "weekday", "left").join(day_shape, "hour", "left").join(hourly, "ahead", "left").select(
+    learned = horizon.join(weekdays, "weekday", "left").join(day_shape, "hour", "left")
+    return learned.join(hourly, "ahead", "left").select(
         time_from_seconds((F.col("ahead") + 24 * day_no(cutoff)) * SECONDS_PER_HOUR).alias("hour_start"),
         F.zeroifnull("count").alias("actual"),
-        F.zeroifnull(day_total * F.col("share")).alias("forecast"),
+        F.zeroifnull(day_total * hour_share).alias("forecast"),
     )
 
 

@@ -1,0 +1,5 @@
+-- The history's star tables, against those of the history and the delivery together. A delivery only adds rows.
+SELECT table_name, row_count - rows_added AS actual_rows, row_count AS wanted_rows, rows_added AS missing_rows,
+       0::BIGINT AS surplus_rows
+FROM nightly_delivery
+WHERE NOT starts_with(table_name, 'staging_')

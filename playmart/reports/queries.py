@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.star import Star
-from playmart.reports import audience, catalogue, charts, periods
+from playmart.reports import audience, catalogue, charts, payouts, periods
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,8 @@ def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listeners and songs per day, month and year, and in all."""
     return periods.plays_calendar_rollup(Star.of_history(spark, data_dir))
+
+
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's monthly share of subscription income, pro rata and user-centric."""
+    return payouts.artist_payout_shares(Star.of_history(spark, data_dir))

@@ -55,7 +55,7 @@ class Delivery:
 
 
 def is_bad() -> Column:
-    return ~F.col("verdict").isin(GOOD, BLANK)
+    return F.expr(f"verdict NOT IN ('{GOOD}', '{BLANK}')")
 
 
 def decode_log(lines: DataFrame, path_list: Sequence[str | None], truncate: bool = True) -> Delivery:
@@ -75,7 +75,7 @@ def decode_songs(files: DataFrame, truncate: bool = True) -> Delivery:
     return Delivery("song", STAGING_SONGS, _decode(files, STAGING_SONGS, paths, truncate))
 
 
-def with_json_object(rows: DataFrame, text: Column, keys: Sequence[str] | None = None) -> DataFrame:
+def with_json_object(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Add ``object``: the top-level values of ``text``, as text; null unless it is exactly one JSON object.
 
     With ``keys`` it is a struct of their values, named ``v0``, ``v1`` and so on; without, a map of all.
@@ -90,51 +90,66 @@ def with_json_object(rows: DataFrame, text: Column, keys: Sequence[str] | None =
         element, end = T.StructType([T.StructField(key, T.StringType()) for key in [*keys, _END_KEY]]), "seal"
         # Renamed by position, since keys may differ only in case and Spark's field lookup ignores case.
         named = f"array<struct<{''.join(f'v{index}: string, ' for index in range(len(keys)))}seal: string>>"
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":"'), seal, F.lit('"}]'))
+    seal = F.xxhash64("text").cast("string")
+    wrapped = F.concat(F.lit("["), "text", F.lit(f',{{"{_END_KEY}":"'), seal, F.lit('"}]'))
     parsed = F.from_json(wrapped, T.ArrayType(element), _STRICT_JSON).cast(named)
-    once = _computed_once(rows, rows.columns, {"parsed": parsed, "seal": seal})
     whole = F.expr(f"IF(size(parsed) = 2 AND get(parsed, 1)['{end}'] = seal, get(parsed, 0), NULL)")
-    return once.select(*rows.columns, whole.alias("object"))
+    return _computed_once(rows, {"parsed": parsed, "seal": seal}).withColumn("object", whole).drop("parsed", "seal")
 
 
 def _decode(raw: DataFrame, table: Table, paths: Sequence[JsonPath | None], truncate: bool) -> DataFrame:
+    """Each row's origin, its verdict and the table's columns. Only a bad record keeps its text."""
+    judged = _with_verdict(_with_values(_with_sent_text(raw, table, paths), table, truncate), table, truncate)
+    origin = [name for name in raw.columns if name != "text"]
+    kept = judged.withColumn("raw_text", F.when(is_bad(), F.col("text")))
+    return kept.selectExpr(*origin, "verdict", "column_name", "raw_text", *table.columns)
+
+
+def _with_sent_text(raw: DataFrame, table: Table, paths: Sequence[JsonPath | None]) -> DataFrame:
+    """Add ``is_object``, and for each column ``sent_<column>``: its value in the record, as text."""
     keys = list(dict.fromkeys(path.key for path in paths if path))
-    sent = {f"sent_{field.name}": _sent_value(path, keys) for field, path in zip(table.fields, paths)}
+    sent = {f"sent_{name}": _sent_value(path, keys) for name, path in zip(table.columns, paths)}
+    return with_json_object(raw, keys).withColumns({"is_object": F.isnotnull("object"), **sent})
+
+
+def _with_values(sent: DataFrame, table: Table, truncate: bool) -> DataFrame:
+    """Add the table's columns. A number that doesn't convert is null."""
+
+    def text(name: str) -> Column:
+        return cut(f"sent_{name}", table.widths[name]) if truncate else F.col(f"sent_{name}")
+
     numbers = {field.name: to_number(f"sent_{field.name}", field.type) for field in table.fields if not field.width}
-    texts = {name: cut(f"sent_{name}", width) if truncate else F.col(f"sent_{name}") for name, width in table.widths.items()}
-    parsed = with_json_object(raw, F.col("text"), keys).withColumns({"is_object": F.isnotnull("object"), **sent})
-    with_texts = _computed_once(parsed, [*raw.columns, "is_object", *(f"sent_{name}" for name in numbers)], texts)
-    converted = _computed_once(with_texts, with_texts.columns, numbers)
+    return _computed_once(_computed_once(sent, {name: text(name) for name in table.widths}), numbers)
 
+
+def _with_verdict(converted: DataFrame, table: Table, truncate: bool) -> DataFrame:
+    """Add ``verdict``, and ``column_name``: the first number at fault, or else the first text."""
+    numbers = [name for name in table.columns if name not in table.widths]
+    uncut = {} if truncate else table.widths
     bad_number = _first_failing({name: f"`{name}` IS NULL AND trim(sent_{name}) != ''" for name in numbers})
-    widths = {} if truncate else table.widths
-    too_long = _first_failing({name: f"octet_length(`{name}`) > {width}" for name, width in widths.items()})
-    verdict = (
-        F.when(~F.col("is_object"), F.when(F.col("text").rlike(r"[^ \t\r\n]"), NOT_OBJECT).otherwise(BLANK))
-        .when(F.isnull("column_name"), GOOD)
-        .when(F.col("column_name").isin(*numbers), BAD_NUMBER)
-        .otherwise(TOO_LONG)
-    )
-    judged = converted.withColumn("column_name", F.coalesce(bad_number, too_long)).withColumn("verdict", verdict)
-    origin = [name for name in raw.columns if name != "text"]
-    raw_text = F.when(is_bad(), F.col("text")).alias("raw_text")
-    return judged.select(*origin, "verdict", "column_name", raw_text, *table.columns)
+    too_long = _first_failing({name: f"octet_length(`{name}`) > {width}" for name, width in uncut.items()})
+    verdict = rf"""
+        CASE WHEN NOT is_object THEN IF(text RLIKE r'[^ \t\r\n]', '{NOT_OBJECT}', '{BLANK}')
+             WHEN bad_number IS NOT NULL THEN '{BAD_NUMBER}'
+             WHEN too_long IS NOT NULL THEN '{TOO_LONG}'
+             ELSE '{GOOD}' END AS verdict"""
+    faults = converted.withColumns({"bad_number": bad_number, "too_long": too_long})
+    return faults.selectExpr("*", verdict, "coalesce(bad_number, too_long) AS column_name")
 
 
-def _computed_once(rows: DataFrame, kept: Sequence[str], added: dict[str, Column]) -> DataFrame:
-    """A projection that the optimizer cannot merge into later steps, since it is written as a generator.
+def _computed_once(rows: DataFrame, added: dict[str, Column]) -> DataFrame:
+    """Add columns in a way that the optimizer cannot merge into later steps, namely through a generator.
 
     Merged, a later filter would parse each record again for every field that it mentions, and the generated
     code would be one method too large for the JVM to compile.
     """
-    return rows.select(*kept, F.inline(F.array(F.struct(*added.values()))).alias(*added))
+    return rows.select("*", F.inline(F.array(F.struct(*added.values()))).alias(*added))
 
 
 def _sent_value(path: JsonPath | None, keys: list[str]) -> Column:
     if path is None:
         return F.lit(None).cast("string")
-    value = F.col(f"object.v{keys.index(path.key)}")
+    value = F.expr(f"object.v{keys.index(path.key)}")
     return F.get_json_object(value, f"${path.steps}") if path.steps else value
 
 

@@ -79,7 +79,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         if luck < 0.3:
             fields[draw.choice(numeric)] = draw.choice(NUMBER_TEXTS)
         elif luck < 0.4:
-            fields[draw.choice(["TS", 'quo"te\\', "é", ""])] = draw.choice([{"ts": "x"}, ["{"], False, "true", None, 1])
+            stray = draw.choice([{"ts": "x"}, ["{"], False, "true", None, 1])
+            fields[draw.choice(["TS", 'quo"te\\', "é", ""])] = stray
         return json.dumps(fields, ensure_ascii=draw.random() < 0.5)
 
     def as_log_line(row: dict) -> str:

@@ -170,11 +170,16 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
     """Equal columns, types and rows, in any order. Doubles may differ by the order in which they were summed."""
     actual, wanted = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, wanted))
     assert list(zip(actual.column_names, actual.schema.types)) == list(zip(wanted.column_names, wanted.schema.types))
-    got, want = (Counter(tuple("NaN" if cell != cell else cell for cell in row) for row in rows(side)) for side in (actual, wanted))
+    got, want = _counted(actual), _counted(wanted)
     extra, missing = (sorted(left.elements(), key=_without_doubles) for left in (got - want, want - got))
     assert len(extra) == len(missing) and all(map(_close, extra, missing)), f"extra {extra[:3]}, missing {missing[:3]}"
 
 
+def _counted(table: pa.Table) -> Counter:
+    """Copies of each row. NaN is spelt out, because it doesn't equal itself."""
+    return Counter(tuple("NaN" if cell != cell else cell for cell in row) for row in rows(table))
+
+
 def _without_doubles(row: tuple) -> str:
     return repr([cell for cell in row if not isinstance(cell, float)])
 

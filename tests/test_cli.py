@@ -51,6 +51,9 @@ def test_from_an_empty_folder_to_reports(run):
     assert "|fact_songplay|1|2|" in run("deliver", "day-2", "--log-prefix", "later/log", "--song-prefix", "later/song")
     assert "|staging_events|3|2|" in run("status")
     assert "|2|SB|AR1|Beta|BandA|1|1|" in run("report", "top_songs")
+    assert "|fact_songplay|2|2|0|0|" in run("report", "staging_drift")
+    assert "|2018-11-01|1|1|1|1|" in run("analyse", "active_users")
+    assert "|10|true|0.5|" in run("predict", "churn", "2018-11-02")
     assert '"title":"Beta"' in run("preview")
     assert "|Beta|" in run("sql", "SELECT max(title) FROM fact_songplay JOIN dim_songs USING (song_id)")
 

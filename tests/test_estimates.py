@@ -17,7 +17,8 @@ def test_artist_listeners(spark, data_dir):
         SELECT artist, count(*), count(DISTINCT userid) FROM log_events
         WHERE page = 'NextSong' AND artist IS NOT NULL AND userid IS NOT NULL GROUP BY 1"""
     assert sorted(rows(queries.approx_artist_listeners(spark, data_dir))) == [
-        (artist, count, pytest.approx(users, rel=0.05, abs=1)) for artist, count, users in sorted(rows(expected(data_dir, exact)))
+        (artist, count, pytest.approx(users, rel=0.05, abs=1))
+        for artist, count, users in sorted(rows(expected(data_dir, exact)))
     ]
 
 
@@ -49,7 +50,8 @@ def test_session_quantiles(spark, data_dir):
         ) GROUP BY 1"""
     durations = dict(rows(expected(data_dir, exact)))
     found = rows(queries.approx_session_quantiles(spark, data_dir))
-    assert sorted(row[:2] for row in found) == [(tier, percent) for tier in sorted(durations) for percent in (50, 90, 99)]
+    asked = [(tier, percent) for tier in sorted(durations) for percent in (50, 90, 99)]
+    assert sorted(row[:2] for row in found) == asked
     for tier, percent, count, duration in found:
         assert count == len(durations[tier])
         positions = [position for position, value in enumerate(durations[tier], 1) if value == duration]

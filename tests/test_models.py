@@ -79,7 +79,8 @@ def test_churn_scores_rank_users_better_than_recency(spark, data, data_dir):
 
 @every_dataset
 def test_segments_are_tighter_than_grouping_by_the_busiest_quarter(spark, data, data_dir):
-    shares = ", ".join(f"avg((hour(start_time) // 6 = {number})::INT) AS {name}" for number, name in enumerate(rhythms.SHARES))
+    quarters = enumerate(rhythms.SHARES)
+    shares = ", ".join(f"avg((hour(start_time) // 6 = {number})::INT) AS {name}" for number, name in quarters)
     exact = f"SELECT userid AS user_id, {shares} FROM listens GROUP BY 1 HAVING count(*) >= 10"
     found = queries.listener_segments(spark, data_dir).toArrow()
     assert_same(found.drop_columns("segment"), expected(data_dir, exact))
@@ -109,9 +110,8 @@ def test_the_forecast_beats_repeating_last_week(spark, data, data_dir):
 )
 def test_nothing_from_the_cutoff_on_is_learned_from(spark, sample_data, model, outcome):
     events = Dataset(spark, sample_data).log_events()
-    whole, past = (
-        sorted(rows(model(log, queries.DEFAULT_CUTOFF).drop(*outcome))) for log in (events, events.where(f"ts < {CUTOFF}"))
-    )
+    logs = (events, events.where(f"ts < {CUTOFF}"))
+    whole, past = (sorted(rows(model(log, queries.DEFAULT_CUTOFF).drop(*outcome))) for log in logs)
     assert whole == [(*row, pytest.approx(score)) for *row, score in past]
 
 
@@ -153,7 +153,8 @@ def test_planted_bots_and_shared_accounts_are_flagged_and_people_are_not(spark):
         for home in range(8)
         for step in range(2)
     ]
-    flagged = dict(rows(anomalies.abnormal_accounts(events_frame(spark, log)).where("flagged").select("user_id", "main_trait")))
+    accounts = anomalies.abnormal_accounts(events_frame(spark, log))
+    flagged = dict(rows(accounts.where("flagged").select("user_id", "main_trait")))
     assert flagged.keys() == {500, 501} and flagged[501] == "devices_per_day"
 
 

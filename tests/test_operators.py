@@ -99,7 +99,8 @@ def edit_distance(one: str, other: str) -> int:
 def test_near_pairs_misses_none(spark, limit):
     draw = random.Random(limit)
     sought, offered = (
-        {(draw.randrange(2), "".join(draw.choices("ab🎶", k=draw.randrange(10)))) for _ in range(250)} for _ in range(2)
+        {(draw.randrange(2), "".join(draw.choices("ab🎶", k=draw.randrange(10)))) for _ in range(250)}
+        for _ in range(2)
     )
     distances = ((key, a, b, edit_distance(a, b)) for key, a in sought for other_key, b in offered if key == other_key)
     labelled = frame(spark, "key text", offered).withColumn("found", F.col("text"))
@@ -129,14 +130,18 @@ def test_giant_groups_are_not_squared(spark):
 @pytest.mark.parametrize("threshold, tile_size", [(0.5, 256), (0.5, 5), (0.3, 16), (0.8, 16)])
 def test_similar_sets_misses_none(spark, threshold, tile_size):
     draw = random.Random(9)
-    sets = [{0, *draw.sample(range(14), draw.randrange(12)), *draw.sample(range(999), draw.randrange(2))} for _ in range(120)]
+    sets = [
+        {0, *draw.sample(range(14), draw.randrange(12)), *draw.sample(range(999), draw.randrange(2))}
+        for _ in range(120)
+    ]
     members = frame(spark, "owner token", [(owner, token) for owner, tokens in enumerate(sets) for token in tokens])
     measured = [
         (a, b, len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if min(len(one), len(other)) >= 3
     ]
-    assert sorted(rows(similar_sets(members, threshold, 3, tile_size))) == [pair for pair in measured if pair[3] >= threshold]
+    found = similar_sets(members, threshold, 3, tile_size)
+    assert sorted(rows(found)) == [pair for pair in measured if pair[3] >= threshold]
 
 
 def test_adjacent_days_stay_within_the_calendar():

@@ -39,14 +39,16 @@ def test_a_record_must_be_exactly_one_json_object(spark):
 
 def test_the_first_failing_column_is_reported_with_the_unchanged_text(spark):
     text = '{"userId": "x", "status": "OK"} '
-    assert rows(decode_log(lines_frame(spark, [text]), PATH_LIST).bad()) == [("log", "f", 1, "bad_number", "status", text)]
+    refused = decode_log(lines_frame(spark, [text]), PATH_LIST).bad()
+    assert rows(refused) == [("log", "f", 1, "bad_number", "status", text)]
 
 
 def test_the_path_list_decides_which_key_fills_which_column(spark):
     paths = ["$['song']", "$['Song']", "$.who.names[1]", "not a path", *PATH_LIST[4:]]
     record = json.dumps({"song": "lower", "Song": "upper", "who": {"names": ["a", "b"]}, "gender": "F"})
     staged = decode_log(lines_frame(spark, [record]), paths).good()
-    assert rows(staged.select("artist", "auth", "firstname", "gender", "song")) == [("lower", "upper", "b", None, "lower")]
+    filled = staged.select("artist", "auth", "firstname", "gender", "song")
+    assert rows(filled) == [("lower", "upper", "b", None, "lower")]
 
 
 def test_a_path_list_of_the_wrong_length_is_refused(spark):
@@ -97,7 +99,9 @@ def test_an_unused_prefix_is_empty_but_a_missing_root_or_file_is_an_error(spark,
 
 
 def test_line_numbers_hold_when_files_are_split_or_compressed(spark, tmp_path):
-    lines = [f"broken {number}" if number % 37 == 0 else "" if number % 5 == 0 else log_line() for number in range(1, 400)]
+    lines = [
+        f"broken {number}" if number % 37 == 0 else "" if number % 5 == 0 else log_line() for number in range(1, 400)
+    ]
     sources = land(tmp_path, {"log_data/a.json": lines, "log_data/b.json": lines[:40]})
     (tmp_path / "log_data/c.json.gz").write_bytes(gzip.compress("\n".join(lines[:80]).encode()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "15000", "spark.sql.files.openCostInBytes": "0"}):
@@ -122,4 +126,5 @@ def test_both_readers_of_whole_files_agree(spark, tmp_path):
     uploaded = millis("2018-03-11T02:30") / 1000
     os.utime(tmp_path / "song_data/A/B/C/D/e.json", (uploaded, uploaded))
     assert_same(songs.files(spark).drop("block_start"), read_files(spark, songs))
-    assert rows(read_files(spark, songs).drop("file_path")) == [(datetime(2018, 3, 11, 2, 30), '{\r\n"title": "é"}\n\n')]
+    contents = read_files(spark, songs).drop("file_path")
+    assert rows(contents) == [(datetime(2018, 3, 11, 2, 30), '{\r\n"title": "é"}\n\n')]

@@ -36,11 +36,16 @@ from tests.support import (
     without_ids,
 )
 
+
+def reader_of(table):
+    return lambda warehouse: warehouse.snapshot(table).read().drop("action")
+
+
 EVENT_STREAMS = {
     "songplays": (loads.stream_plays, loads.streamed_plays),
-    "current_users": (loads.stream_users, lambda warehouse: warehouse.snapshot(CURRENT_USERS).read().drop("action")),
-    "hourly_activity": (activity.stream_hourly_activity, lambda warehouse: warehouse.snapshot(activity.HOURLY_ACTIVITY).read()),
-    "trending_songs": (activity.stream_trending_songs, lambda warehouse: warehouse.snapshot(activity.TRENDING_SONGS).read()),
+    "current_users": (loads.stream_users, reader_of(CURRENT_USERS)),
+    "hourly_activity": (activity.stream_hourly_activity, reader_of(activity.HOURLY_ACTIVITY)),
+    "trending_songs": (activity.stream_trending_songs, reader_of(activity.TRENDING_SONGS)),
     "listening_spells": (spells.stream_spells, spells.current_spells),
 }
 
