@@ -20,12 +20,15 @@ TRAITS = ["listens_per_day", "hours_per_day", "peak_streams", "devices_per_day"]
 _NINETIETH_PERCENTILE = 1.2816
 # Traits are compared as logarithms. Where nearly all accounts are alike, a quarter more is still ordinary.
 _LEAST_SPREAD = 0.25
+# Every account is taken to have had this many ordinary days besides, so one long evening flags nobody.
+_ORDINARY_DAYS = 2
 
 
 def abnormal_accounts(events: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Every account's traits, its ``anomaly_score``, the trait behind that score, and whether it is ``flagged``.
 
-    The score is the most standard deviations by which any trait exceeds its median.
+    The score is the most standard deviations by which any trait exceeds its median, discounted for accounts
+    with few active days.
     """
     accounts = materialize(account_traits(events))
     norms = accounts.select(*(F.percentile_approx(F.log(trait), [0.5, 0.9]) for trait in TRAITS)).first()
@@ -33,7 +36,9 @@ def abnormal_accounts(events: DataFrame, threshold: float = 3.5) -> DataFrame:
     def excess(trait: str, norm: list[float] | None) -> Column:
         median, high = norm or (0.0, 0.0)
         spread = max((high - median) / _NINETIETH_PERCENTILE, _LEAST_SPREAD)
-        return F.struct(((F.log(trait) - median) / spread).alias("score"), F.lit(trait).alias("trait"))
+        confidence = F.col("active_days") / (F.col("active_days") + _ORDINARY_DAYS)
+        score = confidence * (F.log(trait) - median) / spread
+        return F.struct(score.alias("score"), F.lit(trait).alias("trait"))
 
     worst = F.greatest(*map(excess, TRAITS, norms))
     return accounts.withColumns(

@@ -12,6 +12,9 @@ from playmart.functions.epoch import day_no
 # Beyond this many days a list saves little, and the jobs read whole tables instead.
 MAX_LISTED_DAYS = 2_000
 
+# Times outside these years come from broken clocks. With missing ones they share month 0, and so one folder.
+PLAUSIBLE_YEARS = range(2000, 2100)
+
 # None stands for "any day". Inside the set, None is the day of rows without a time.
 Days = set[date | None] | None
 
@@ -36,3 +39,14 @@ def on_days(day: Column, days: Days) -> Column:
         return F.lit(True)
     listed = F.unix_date(day).isin(sorted(map(day_no, filter(None, days))))
     return listed | day.isNull() if None in days else listed
+
+
+def month_key(time: Column | str) -> Column:
+    """The month under which a time is filed, as the number yyyymm."""
+    plausible = F.year(time).between(PLAUSIBLE_YEARS[0], PLAUSIBLE_YEARS[-1])
+    return F.when(plausible, F.year(time) * 100 + F.month(time)).otherwise(0)
+
+
+def month_keys(days: set[date | None]) -> set[int]:
+    """The values that ``month_key`` has on these days."""
+    return {day.year * 100 + day.month if day and day.year in PLAUSIBLE_YEARS else 0 for day in days}

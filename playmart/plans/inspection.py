@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import union_all
 from playmart.operators.ranking import number_rows
 from playmart.schema import WAREHOUSE_TABLES, Table
+from playmart.session import run_together
 from playmart.storage.tables import LOAD_NO
 from playmart.storage.warehouse import Warehouse
 
-# The most rows of a preview that one task is asked to number.
+# The most rows of a table that a preview fetches directly.
 _SMALL_PREVIEW = 10_000
 # The seven tables keep their times to the second.
 _PREVIEW_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
@@ -92,13 +96,19 @@ def preview(warehouse: Warehouse, limit: int | None = 10) -> DataFrame:
     """Any ``limit`` rows of each of the seven tables, or all for None, as numbered JSON objects."""
 
     def sample(table: Table) -> DataFrame:
-        rows = warehouse.table(table).read_loads()
-        rows = rows if limit is None else rows.limit(limit)
-        shown = rows.select(F.to_json(F.struct("*"), _PREVIEW_JSON).alias("row_json"))
+        shown = warehouse.table(table).read_loads().select(F.to_json(F.struct("*"), _PREVIEW_JSON).alias("row_json"))
         if limit is not None and limit <= _SMALL_PREVIEW:
-            numbered = shown.coalesce(1).withColumn("row_no", F.monotonically_increasing_id().cast("int") + 1)
+            numbered = _first_rows(shown, limit)
         else:
             numbered = number_rows(shown, "row_no", first=1)
-        return numbered.select(F.lit(table.name).alias("table_name"), "row_no", "row_json")
+            numbered = numbered if limit is None else numbered.where(F.col("row_no") <= limit)
+        return numbered.selectExpr(f"'{table.name}' AS table_name", "row_no", "row_json")
+
+    return union_all(run_together(warehouse.spark, [partial(sample, table) for table in WAREHOUSE_TABLES]))
+
 
-    return union_all(map(sample, WAREHOUSE_TABLES))
+def _first_rows(shown: DataFrame, count: int) -> DataFrame:
+    """``take`` stops at the first files that have enough rows, where ``limit`` would start a task on every file."""
+    texts = pa.array([row.row_json for row in shown.take(count)], pa.string())
+    numbers = pa.array(range(1, len(texts) + 1), pa.int32())
+    return shown.sparkSession.createDataFrame(pa.table({"row_no": numbers, "row_json": texts}))

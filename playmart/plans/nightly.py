@@ -10,11 +10,11 @@ from functools import partial
 
 from playmart.estimates.audience import add_daily_audience
 from playmart.plans.dimensions import fullest_songs, newest_songs, upsert_songs, upsert_users
-from playmart.plans.incremental import count_daily_plays, merge_delivery, recount_days
+from playmart.plans.incremental import count_daily_plays, merge_delivery, recount_load
 from playmart.plans.load import store
 from playmart.plans.staging import ORIGIN
 from playmart.plans.star import Star, StoredStar
-from playmart.schema import FACT_SONGPLAY, STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_TABLES
+from playmart.schema import STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_TABLES
 from playmart.session import run_together
 from playmart.sources.records import Delivery
 from playmart.storage.warehouse import Warehouse
@@ -49,11 +49,10 @@ def apply_delivery(warehouse: Warehouse, log: Delivery, songs: Delivery, deliver
     merge_delivery(warehouse, [log, songs], delivery_id)
     events = warehouse.table(STAGING_EVENTS).read_load(delivery_id)
     records = warehouse.table(STAGING_SONGS).read_load(delivery_id, ORIGIN)
-    fact = warehouse.table(FACT_SONGPLAY)
     steps = [
         partial(upsert_users, warehouse, events, delivery_id),
         partial(upsert_songs, warehouse, newest_songs(records), delivery_id),
-        partial(recount_days, warehouse, fact.read_loads(), fact.read_load(delivery_id), delivery_id),
+        partial(recount_load, warehouse, delivery_id),
         partial(add_daily_audience, warehouse, events, delivery_id),
     ]
     run_together(warehouse.spark, steps)

@@ -21,7 +21,8 @@ class Table:
     """What a stored table looks like.
 
     ``primary_key`` is declared but never enforced. Rows are distributed and sorted by ``layout_key``.
-    ``identity`` names a column that is generated on insert. ``partition_by`` divides the table into folders.
+    ``identity`` names a column that is generated on insert. ``partition_by`` divides the table into folders,
+    and ``month_of`` divides each of its loads by the month of a time column.
     """
 
     name: str
@@ -30,6 +31,7 @@ class Table:
     layout_key: str | None = None
     identity: str | None = None
     partition_by: tuple[str, ...] = ()
+    month_of: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -124,6 +126,7 @@ FACT_SONGPLAY = Table(
     ),
     layout_key="artist_id",
     identity="songplay_id",
+    month_of="start_time",
 )
 
 DIM_USERS = Table(

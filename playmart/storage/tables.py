@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any, NamedTuple
@@ -23,11 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmart.operators.days import month_key
 from playmart.schema import Field, Table
 from playmart.storage.filesystem import FileSystem, escape_glob
 from playmart.storage.journal import Entry, Journal
 
+# Partition columns of an ``AppendTable``. SQL users see them after the table's own columns.
 LOAD_NO = "load_no"
+MONTH = "month_key"
+
+# The months of one bucket are written by up to this many tasks, before hot ones are split further.
+_TASKS_PER_BUCKET = 4
 
 # Called with a table and the rows written for it, before they are committed. Raising stops the load.
 Audit = Callable[[Table, DataFrame], None]
@@ -94,7 +100,8 @@ class StoredTable:
         table = replace(self.table, fields=self.table.fields + extra)
         if not folders:
             return table.empty(self.spark)
-        rows = self.spark.read.schema(table.ddl).options(**options).parquet(*map(escape_glob, folders))
+        reader = self.spark.read.schema(table.ddl).options(recursiveFileLookup=not table.partition_by, **options)
+        rows = reader.parquet(*map(escape_glob, folders))
         # Spark puts partition columns last.
         return rows.select(*table.columns) if table.partition_by else rows
 
@@ -185,6 +192,13 @@ class AppendTable(JournaledTable):
         """Add the rows, all or none, unless this load id is already committed. Returns them as stored."""
         return self.read_loads([self._load(rows, load_id, **details)])
 
+    def commit(self, draft: Draft, load_id: str | None = None, **details: Any) -> None:
+        """Also notes where generated ids go on, so that the next load need not look at this one."""
+        if self.table.identity:
+            [greatest] = self._read_folders(f"{self.path}/{draft.folder}").agg(F.max(self.table.identity)).first()
+            details["next_id"] = self._next_id() if greatest is None else greatest + 1
+        super().commit(draft, load_id, **details)
+
     def write_screened(self, records: DataFrame, column: str, accepted: str) -> Draft:
         """Like ``write``, for records of which only those with the ``accepted`` value in ``column`` are to count.
 
@@ -210,7 +224,7 @@ class AppendTable(JournaledTable):
         if not self.exists():
             return self.table.empty(self.spark).withColumn(LOAD_NO, F.lit(0))
         self.publish()
-        return self.spark.table(self.sql_name).where(f"{LOAD_NO} <= {len(self._published)}")
+        return self.spark.table(self.sql_name).where(f"{LOAD_NO} <= {len(self._published)}").drop(MONTH)
 
     def read_loads(self, numbers: Iterable[int] | None = None, extra: tuple[Field, ...] = ()) -> DataFrame:
         """The rows of some committed loads, or of all, with tasks sized by bytes rather than by bucket.
@@ -230,6 +244,17 @@ class AppendTable(JournaledTable):
         """The rows of all committed loads but this one."""
         return self.read_loads(entry["number"] for entry in self.journal.entries() if entry["load_id"] != load_id)
 
+    def read_months(self, months: Mapping[int, set[int]]) -> DataFrame:
+        """The rows of some months of each load, given by its number. Undivided loads are read whole."""
+        folders = [
+            folder
+            for entry in self.journal.entries()
+            if months.get(entry["number"])
+            for month, folder in self._month_folders(entry).items()
+            if month is None or month in months[entry["number"]]
+        ]
+        return self._read_folders(*folders)
+
     def has_bucket_over(self, limit_bytes: int) -> bool:
         """Whether the files of one bucket, which a bucketed read gives to one task, exceed this size."""
         if not self.exists() or self.site.files.size(self.path) <= limit_bytes:
@@ -255,20 +280,28 @@ class AppendTable(JournaledTable):
         return f"{LOAD_NO}={number}"
 
     def _write(self, rows: DataFrame, draft: Draft) -> None:
-        key = self.table.layout_key
-        if key is None:
+        if self.table.layout_key is None:
             super()._write(self._with_ids(rows), draft)
             return
-        # One shuffle partition per bucket gives few files; "rebalance" lets Spark split a hot bucket again.
-        rows = self._with_ids(rows.hint("rebalance", self.definition()["buckets"], key))
         # An insert shows its partition at once, so it goes through a second name for the same folder.
         alias = f"`{self.site.database}`.`{self.table.name}_draft_{uuid.uuid4().hex}`"
         self.spark.sql(f"CREATE TABLE {alias} {self._sql_definition()}")
         try:
-            insert = f"INSERT OVERWRITE {alias} PARTITION ({LOAD_NO} = {draft.number}) SELECT * FROM {{rows}}"
-            rows.sparkSession.sql(insert, rows=rows)
+            partition = f"{LOAD_NO} = {draft.number}" + (f", {MONTH}" if self.table.month_of else "")
+            insert = f"INSERT OVERWRITE {alias} PARTITION ({partition}) BY NAME SELECT * FROM {{rows}}"
+            rows.sparkSession.sql(insert, rows=self._with_ids(self._distributed(rows)))
         finally:
             self.spark.sql(f"DROP TABLE {alias}")
+        self.site.files.make_folder(f"{self.path}/{draft.folder}")
+
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        """Gather the rows of each file to be written. "rebalance" lets Spark split a hot bucket again."""
+        key, buckets = self.table.layout_key, self.definition()["buckets"]
+        if not self.table.month_of:
+            return rows.hint("rebalance", buckets, key)
+        bucket = F.pmod(F.hash(key), F.lit(buckets))
+        filed = rows.withColumns({MONTH: month_key(self.table.month_of), "_bucket": bucket})
+        return filed.hint("rebalance", buckets * _TASKS_PER_BUCKET, MONTH, "_bucket").drop("_bucket")
 
     def _with_ids(self, rows: DataFrame) -> DataFrame:
         """Fill the identity column with unique values above all stored ones; they have gaps.
@@ -278,30 +311,39 @@ class AppendTable(JournaledTable):
         """
         if self.table.identity is None:
             return rows
-        ids = F.monotonically_increasing_id() + self._first_free_id()
-        return rows.withColumn(self.table.identity, ids).select(*self.table.columns)
+        ids = F.monotonically_increasing_id() + self._next_id()
+        return rows.withColumn(self.table.identity, ids)
 
-    def _first_free_id(self) -> int:
-        # Ids rise from load to load, so the newest load that has rows holds the greatest.
-        for entry in reversed(self.journal.entries()):
-            greatest = self.read_loads([entry["number"]]).agg(F.max(self.table.identity)).first()[0]
-            if greatest is not None:
-                return greatest + 1
-        return 0
+    def _next_id(self) -> int:
+        latest = self.journal.latest()
+        return latest["next_id"] if latest else 0
 
     def _sql_definition(self) -> str:
         stored = self.definition()
         key = stored["layout_key"]
         layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {stored['buckets']} BUCKETS" if key else ""
+        partitions = f"{LOAD_NO} int, {MONTH} int" if self.table.month_of else f"{LOAD_NO} int"
         return (
-            f"({self.table.ddl}, {LOAD_NO} int) USING parquet OPTIONS (partitionOverwriteMode 'static') "
-            f"PARTITIONED BY ({LOAD_NO}) {layout} LOCATION {_quoted(self.path)}"
+            f"({self.table.ddl}) USING parquet OPTIONS (partitionOverwriteMode 'static') "
+            f"PARTITIONED BY ({partitions}) {layout} LOCATION {_quoted(self.path)}"
         )
 
     def _publish(self, commits: list[Entry]) -> None:
-        folders = {entry["number"]: _quoted(f"{self.path}/{entry['folder']}") for entry in commits}
-        partitions = " ".join(f"PARTITION ({LOAD_NO} = {number}) LOCATION {at}" for number, at in folders.items())
-        self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {partitions}")
+        added = []
+        for entry in commits:
+            for month, folder in self._month_folders(entry).items():
+                partition = f"{LOAD_NO} = {entry['number']}" + ("" if month is None else f", {MONTH} = {month}")
+                added.append(f"PARTITION ({partition}) LOCATION {_quoted(folder)}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {' '.join(added)}")
+
+    def _month_folders(self, commit: Entry) -> dict[int | None, str]:
+        """A load's folder for each month, or its only folder under None if the table isn't divided."""
+        folder = f"{self.path}/{commit['folder']}"
+        if not self.table.month_of:
+            return {None: folder}
+        names = (name for name in self.site.files.children(folder) if name.startswith(f"{MONTH}="))
+        return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
 
 class SnapshotTable(JournaledTable):

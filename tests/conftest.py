@@ -13,7 +13,7 @@ from tests.support import write_dataset
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """The time zone is one with clock changes, to show that no result depends on it."""
+    """The time zone is one with clock changes, to show that no result depends on it. A task gets two attempts."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
@@ -21,7 +21,7 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -62,6 +62,16 @@ def test_loads_of_other_days_are_not_read(spark, warehouse, tmp_path):
     assert incremental.append_unseen(table, times(events_frame(spark, [event(ts=FRIDAY)]))).count() == 1
 
 
+def test_other_months_are_not_read_even_if_every_load_has_broken_clocks(spark, warehouse, tmp_path):
+    fact, reset_clock = warehouse.table(FACT_SONGPLAY), 5000
+    fact.append(plays_at(spark, millis("2018-11-05"), MONDAY, reset_clock, None))
+    # The test spoils this file on purpose: opening it would fail the next load.
+    [november] = tmp_path.rglob("month_key=201811/*.parquet")
+    november.write_bytes(b"unreadable")
+    added = incremental.append_unseen(fact, plays_at(spark, MONDAY, TUESDAY, reset_clock, None))
+    assert [start.day for (start,) in rows(added.select("start_time"))] == [15]
+
+
 def test_events_wait_until_their_song_arrives(spark, warehouse):
     events = events_frame(spark, [event(song=title) for title in ("Alpha", "Beta", "Gamma", None)])
     incremental.hold_unmatched(warehouse, events, songs_frame(spark, [song()]))
