@@ -19,7 +19,7 @@ from playmart.functions.epoch import MILLIS_PER_DAY, day_no
 from playmart.models.tracks import track_key, track_names
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import number_rows, top_per_group
-from playmart.schema import Table, fields
+from playmart.schema import TRACK, Table, fields
 from playmart.session import parallelism
 from playmart.storage.scratch import materialize
 
@@ -42,11 +42,13 @@ def recommend(events: DataFrame, cutoff: date, count: int = 10, groups: int = 32
     users = taste_groups(heard, groups)
     offers = _top_of_lists(_weighted_lists(heard, users, groups), users, count)
     unheard = offers.join(heard, ["user_id", "track"], "left_anti")
-    best = top_per_group(unheard, ["user_id"], [F.desc("weight"), "track"], count)
+    chosen = top_per_group(unheard, ["user_id"], [F.desc("weight"), "track"], count)
+    named = lookup_join(chosen, track_names(training), "track")
+    best = top_per_group(named, ["user_id"], [F.desc("weight"), *TRACK], count)
 
     sizes = users.groupBy("group").agg(F.count("*").alias("members"))
     greatest_weight = F.col("members") + users.select(F.count("*")).scalar() * SMOOTHING / groups
-    scored = lookup_join(best.join(users, "user_id").join(F.broadcast(sizes), "group"), track_names(training), "track")
+    scored = best.join(users, "user_id").join(F.broadcast(sizes), "group")
     return scored.withColumn("score", F.col("weight") / greatest_weight).select(RECOMMENDATIONS.columns)
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import colocation, dimensions, exports, incremental, inspection, matching, nightly, staging
 from playmart.plans.load import store
-from playmart.plans.star import Star, songplays, times
+from playmart.plans.star import Star, match_plays, play_requests, times
 from playmart.schema import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAY, WAREHOUSE_TABLES, Table
 from playmart.session import run_together
 from playmart.sources.dataset import Dataset
@@ -69,14 +70,13 @@ def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's plays as batch 1, and the delivery's new plays as batch 2."""
     history = Star.of_history(spark, data_dir)
-    delivered = songplays(Dataset(spark, data_dir).log_delivery().good(), history.records)
-    return _extended(history, FACT_SONGPLAY, delivered)
+    return _extended(history, FACT_SONGPLAY, partial(_delivered_plays, spark, data_dir))
 
 
 def extend_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's seconds as batch 1, and the delivery's new seconds as batch 2."""
-    delivered = times(Dataset(spark, data_dir).log_delivery().good())
-    return _extended(Star.of_history(spark, data_dir), DIM_TIME, delivered)
+    dataset = Dataset(spark, data_dir)
+    return _extended(Star.of_history(spark, data_dir), DIM_TIME, lambda: times(dataset.log_delivery().good()))
 
 
 def backfill_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +92,13 @@ def backfill_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's daily plays per song, then recount the days that the delivery touches."""
     warehouse = Warehouse.temporary(spark)
-    history = Star.of_history(spark, data_dir)
-    delivered = songplays(Dataset(spark, data_dir).log_delivery().good(), history.records)
-    known, delivered = run_together(spark, [partial(materialize, plays) for plays in (history.plays, delivered)])
-    incremental.count_daily_plays(warehouse, known, "history")
+
+    def count_history() -> DataFrame:
+        plays = materialize(Star.of_history(spark, data_dir).plays)
+        incremental.count_daily_plays(warehouse, plays, "history")
+        return plays
+
+    known, delivered = run_together(spark, [count_history, partial(_delivered_plays, spark, data_dir)])
     incremental.recount_days(warehouse, known.union(delivered).distinct(), delivered, "delivery")
     counts = warehouse.partitioned(incremental.DAILY_SONG_PLAYS).read()
     return counts.withColumn("refreshed", counts.counted_by == "delivery").drop("counted_by")
@@ -162,8 +165,16 @@ def _stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return Warehouse.temporary(spark).table(table).append(Star.of_history(spark, data_dir).rows(table))
 
 
-def _extended(history: Star, table: Table, delivered: DataFrame) -> DataFrame:
-    stored = Warehouse.temporary(delivered.sparkSession).table(table)
-    stored.append(history.rows(table))
+def _delivered_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Judging by the packed text, Spark takes the decoded events for far smaller than they are, and broadcasts them.
+    requests = materialize(play_requests(Dataset(spark, data_dir).log_delivery().good()))
+    return match_plays(requests, Star.of_history(spark, data_dir).records)
+
+
+def _extended(history: Star, table: Table, prepare_delivery: Callable[[], DataFrame]) -> DataFrame:
+    """Store the history's rows while the delivery is prepared, then add those of its rows that are new."""
+    spark = history.events.sparkSession
+    stored = Warehouse.temporary(spark).table(table)
+    _, delivered = run_together(spark, [partial(stored.append, history.rows(table)), prepare_delivery])
     incremental.append_unseen(stored, delivered)
     return stored.read_numbered().withColumnRenamed("load_no", "batch_no")
