@@ -21,6 +21,9 @@ RAW_TEXT = Table(
 # A file stream ignores files that are this much older than the newest one; the default is only a week.
 ANY_FILE_AGE = "36500d"
 
+# Spark logs a stack trace when it is given a pattern, so up to this many matches are given by name instead.
+_MAX_NAMED_PATHS = 100
+
 _SCHEME_AND_HOST = r"^[A-Za-z][\w+.-]*:(//[^/]*)?"
 
 
@@ -60,15 +63,20 @@ class SourceFolder:
 
     @property
     def _pattern(self) -> str:
-        return escape_glob(f"{self.root.rstrip('/')}/{self.prefix}") + ("" if self.exact else "*")
+        start = escape_glob(f"{self.root.rstrip('/')}/{self.prefix}")
+        if self.exact:
+            return start
+        return start + ("[^_.]*" if start.endswith("/") else "*")
 
     def _read(self, spark: SparkSession, whole_files: bool) -> DataFrame:
-        # A prefix under which nothing has landed yet is an empty delivery; a missing root or file is an error.
         files = FileSystem(spark, self.root)
-        if not self.exact and files.exists(self.root) and not files.any_match(self._pattern):
+        found = files.matches(self._pattern, _MAX_NAMED_PATHS + 1)
+        # A prefix under which nothing has landed yet is an empty delivery; a missing root or file is an error.
+        if not found and not self.exact and files.exists(self.root):
             return RAW_TEXT.empty(spark)
+        paths = list(map(escape_glob, found)) if 0 < len(found) <= _MAX_NAMED_PATHS else self._pattern
         reader = _session_for(spark, whole_files).read.options(**_text_options(whole_files))
-        return self._with_origin(reader.format("text").load(self._pattern))
+        return self._with_origin(reader.format("text").load(paths))
 
     def _with_origin(self, scanned: DataFrame) -> DataFrame:
         return scanned.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -27,8 +28,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def any_match(self, pattern: str) -> bool:
-        return bool(self._hadoop.globStatus(self._path(pattern)))
+    def matches(self, pattern: str, at_most: int) -> list[str]:
+        """The first paths that match a glob pattern."""
+        found = self._hadoop.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString() for entry in islice(found, at_most)]
 
     def children(self, folder: str) -> list[str]:
         """Names of the entries of a folder; none if the folder is absent."""

@@ -2,7 +2,6 @@ import random
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from playmart.functions.epoch import calendar_parts, start_time, utc_day, week_start
 from playmart.functions.numbers import to_number

@@ -90,6 +90,13 @@ def test_a_prefix_is_plain_text_and_need_not_end_at_a_folder(spark, tmp_path):
         assert sorted(rows(found.select("file_path"))) == sorted(zip(inside))
 
 
+def test_uploads_in_progress_are_not_read(spark, tmp_path):
+    files = {f"log_data/{name}.json": [log_line()] for name in ("done", "_uploading/part", ".partial")}
+    logs = land(tmp_path, files).logs
+    for prefix in ("log_data", "log_data/"):
+        assert rows(logs.with_prefix(prefix).lines(spark).select("file_path")) == [("log_data/done.json",)]
+
+
 def test_an_unused_prefix_is_empty_but_a_missing_root_or_file_is_an_error(spark, tmp_path):
     logs = land(tmp_path, {}).logs
     assert logs.lines(spark).isEmpty()
