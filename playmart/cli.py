@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -158,10 +158,6 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--song-prefix", help="read the song files under this prefix instead")
         return command
 
-    def choose(command: argparse.ArgumentParser, names: Sequence[str]) -> argparse.ArgumentParser:
-        command.add_argument("name", choices=names, metavar="NAME", help="one of: %(choices)s")
-        return command
-
     add(Commands.rebuild)
     full_load = add(Commands.load, reads_sources=True)
     full_load.add_argument("--archived-songs", action="store_true", help="read songs from the archive")
@@ -182,21 +178,29 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.status)
     add(Commands.errors).add_argument("--files", action="store_true", help="list files instead of records")
     add(Commands.export)
-    choose(add(Commands.report), list(REPORTS))
-    choose(add(Commands.analyse), list(ANALYSES))
-    predict = choose(add(Commands.predict), list(PREDICTIONS))
+    _choose(add(Commands.report), REPORTS)
+    _choose(add(Commands.analyse), ANALYSES)
+    predict = _choose(add(Commands.predict), PREDICTIONS)
     predict.add_argument("cutoff", type=date.fromisoformat, help="the first day not to learn from, as yyyy-mm-dd")
     add(Commands.sql).add_argument("statement")
-    watch = choose(add(Commands.watch, reads_sources=True), list(FOLDER_STREAMS))
-    stream = choose(add(Commands.stream), list(EVENT_STREAMS))
+    watch = _choose(add(Commands.watch, reads_sources=True), FOLDER_STREAMS)
+    stream = _choose(add(Commands.stream), EVENT_STREAMS)
     stream.add_argument("events", help="the folder to watch")
     for command in (watch, stream):
         command.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
         command.add_argument("--files-per-batch", type=int, help="the most files to take into one batch")
-    choose(add(Commands.query), list(QUERIES)).add_argument("data", help="the dataset folder")
+    _choose(add(Commands.query), QUERIES).add_argument("data", help="the dataset folder")
     return parser
 
 
+def _choose(command: argparse.ArgumentParser, jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    """Let a command take the name of one of these jobs, and say in its help what each of them does."""
+    command.add_argument("name", choices=list(jobs), metavar="NAME", help="one of the names below")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+    return command
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
     options = build_parser().parse_args(arguments)

@@ -1,8 +1,11 @@
 """An exact join on edit distance that doesn't compare all pairs.
 
-A text cut into ``k + 1`` segments keeps at least one of them intact through ``k`` edits, close to where it
-was. So texts are joined on equal segments, and only those pairs are measured. See Li, Deng, Wang and Feng,
-"Pass-Join: A Partition-based Method for Similarity Joins" (2011).
+Of any ``k + 1`` segments of a text, at least one stays intact through ``k`` edits, close to where it was. So
+texts are joined on equal segments, and only those pairs are measured. See Li, Deng, Wang and Feng, "Pass-Join:
+A Partition-based Method for Similarity Joins" (2011).
+
+A long text is cut into more segments than that and offers only its rarest. Otherwise texts made from one
+template, such as the titles of a series, would all meet on the part that they share.
 """
 
 from __future__ import annotations
@@ -12,6 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup_join
+from playmart.operators.ranking import top_per_group
+
+# A long text is cut into segments of at least this many characters; longer ones, if there would be too many.
+SEGMENT_LENGTH = 6
+MAX_SEGMENTS = 16
+
 
 def near_pairs(
     sought: DataFrame, offered: DataFrame, equal: Sequence[str], text: str, max_distance: int
@@ -21,37 +31,49 @@ def near_pairs(
     Gives the columns of ``sought``, the further columns of ``offered``, and ``distance`` in code points.
     A pair appears once for every way in which it was found, so aggregate the result.
     """
-    segments = max_distance + 1
-    indexed = offered.withColumnRenamed(text, "_other").selectExpr(
-        "*", "length(_other) AS _length", f"explode(sequence(0, {max_distance})) AS _segment"
-    )
-    places = ", ".join(f"struct({place})" for place in _places(max_distance))
-    probes = sought.selectExpr("*", f"inline(array({places})) AS (_longer, _segment, _shift)").withColumn(
-        "_length", F.length(text) - F.col("_longer")
-    )
-
-    start = f"(_length * _segment div {segments})"
-    size = f"(_length * (_segment + 1) div {segments} - {start})"
-    indexed = indexed.withColumn("_piece", F.expr(f"substring(_other, int({start}) + 1, int({size}))"))
-    probes = probes.where(f"_length >= 0 AND {start} + _shift >= 0").withColumn(
-        "_piece", F.expr(f"substring(`{text}`, int({start}) + _shift + 1, int({size}))")
-    )
-
-    candidates = probes.join(indexed, [*equal, "_length", "_segment", "_piece"])
+    candidates = candidate_pairs(sought, offered, equal, text, max_distance)
     measured = candidates.withColumn("distance", F.levenshtein(text, "_other", max_distance))
     further = [name for name in offered.columns if name not in sought.columns]
     return measured.where("distance >= 0").select(*sought.columns, *further, "distance")
 
 
-def _places(max_distance: int) -> list[str]:
-    """Where to look: how much longer the sought text is, which segment is intact, and how far it moved.
+def candidate_pairs(
+    sought: DataFrame, offered: DataFrame, equal: Sequence[str], text: str, max_distance: int
+) -> DataFrame:
+    """The pairs that ``near_pairs`` has to measure, with the offered text as ``_other``."""
+    needed = max_distance + 1
+    place = [*equal, "_length", "_segment", "_piece"]
+    sized = offered.withColumnRenamed(text, "_other").selectExpr("*", "length(_other) AS _length", "0 AS _shift")
+    segments = _with_segments(sized, "_other", needed)
+    spare = segments.where(F.col("_segments") > needed).distinct()
+    counted = lookup_join(spare, spare.groupBy(place).agg(F.count("*").alias("_texts")), place)
+    rarest = top_per_group(counted, sized.columns, ["_texts", "_segment"], needed).select(segments.columns)
+    index = segments.where(F.col("_segments") == needed).unionByName(rarest).drop("_shift", "_segments")
+    return _probes(sought, text, max_distance).join(index, place)
 
-    Some intact segment has no more edits before it than segments, and the remaining edits after it.
-    """
-    return [
-        f"{longer}, {segment}, {shift}"
-        for longer in range(-max_distance, max_distance + 1)
-        for segment in range(max_distance + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(longer - shift) <= max_distance - segment
-    ]
+
+def _probes(sought: DataFrame, text: str, max_distance: int) -> DataFrame:
+    """Each piece of a sought text that could be an intact segment of a near text of some ``_length``."""
+    reach = range(-max_distance, max_distance + 1)
+    # By how much the sought text can have grown before and after the intact segment.
+    growth = ", ".join(
+        f"struct({before}, {after})" for before in reach for after in reach if abs(before) + abs(after) <= max_distance
+    )
+    grown = sought.selectExpr("*", f"inline(array({growth})) AS (_shift, _after)")
+    sized = grown.withColumn("_length", F.length(text) - F.col("_shift") - F.col("_after")).where("_length >= 0")
+    # Where all segments are offered, some intact one has no more edits on either side of it than segments.
+    enough = f"abs(_shift) <= _segment AND abs(_after) <= {max_distance} - _segment"
+    return _with_segments(sized, text, max_distance + 1).where(f"_segments > {max_distance + 1} OR ({enough})")
+
+
+def _with_segments(rows: DataFrame, text: str, at_least: int) -> DataFrame:
+    """One row per ``_segment`` of a text of ``_length``, with the ``_piece`` of ``text`` that lies ``_shift`` on."""
+    start = "int(_length * _segment div _segments)"
+    end = "int(_length * (_segment + 1) div _segments)"
+    count = f"greatest(least(_length div {SEGMENT_LENGTH}, {MAX_SEGMENTS}), {at_least})"
+    return (
+        rows.selectExpr("*", f"{count} AS _segments")
+        .selectExpr("*", "explode(sequence(0, _segments - 1)) AS _segment")
+        .where(f"{start} + _shift >= 0")
+        .selectExpr("*", f"substring(`{text}`, {start} + _shift + 1, {end} - {start}) AS _piece")
+    )

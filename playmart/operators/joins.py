@@ -19,7 +19,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     Spark still broadcasts a lookup that it finds to be small. Otherwise adaptive execution can split a hot
     key between tasks, but only if the join has shuffles of its own on both sides and nothing after it relies
     on its partitioning, which an aggregation on the same key, before or after, would undo. Joining on a hash
-    of the key as well keeps the join's shuffles apart from theirs.
+    of the key as well keeps the join's shuffles apart from theirs; the key must therefore have the same
+    types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lane = F.hash(*keys)

@@ -17,6 +17,7 @@ def top_songs(star: Star, size: int = 100) -> DataFrame:
     order = [F.desc("plays"), *song]
     plays = star.plays_with(*song, "user_id").dropna(subset=song)
     counts = plays.groupBy(song).agg(measures.plays(), measures.listeners())
+    # Each task keeps its own best rows, so only ``size`` rows reach the window.
     top = counts.orderBy(order).limit(size).withColumn("position", F.row_number().over(Window.orderBy(order)))
     titles = star.songs.groupBy(song).agg(F.min("title").alias("title"))
     named = top.join(titles, song, "left").join(measures.artist_names(star), "artist_id", "left")

@@ -1,6 +1,7 @@
 """The command line, used as an operator would. The records, broken ones included, are made up."""
 
 import json
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -76,6 +77,13 @@ def test_a_missing_setting_is_named(run, tmp_path):
     assert "needs'location'inits[warehouse]section" in run("rebuild", status=1)
 
 
+@pytest.mark.parametrize("command", ["report", "analyse", "predict", "watch", "stream", "query"])
+def test_help_describes_the_names_on_offer(capsys, command):
+    with pytest.raises(SystemExit):
+        cli.main([command, "--help"])
+    assert re.search(r"^\w+\n    [A-Z].*\.$", capsys.readouterr().out, re.MULTILINE)
+
+
 def test_the_example_files_are_usable(spark):
     sources = Config(spark, str(REPOSITORY / "playmart.example.ini")).sources()
     assert read_path_list(spark, str(REPOSITORY / sources.path_list)) == PATH_LIST

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators import graphs, sequences
 from playmart.operators.days import with_adjacent
-from playmart.operators.edit_distance import near_pairs
+from playmart.operators.edit_distance import candidate_pairs, near_pairs
 from playmart.operators.graphs import connected_components, page_rank
 from playmart.operators.overlap import co_occurring, similar_sets
 from playmart.operators.ranking import number_rows
@@ -108,6 +108,24 @@ def test_near_pairs_misses_none(spark, limit):
     assert set(rows(result)) == {pair for pair in distances if pair[-1] <= limit}
 
 
+def test_titles_from_one_template_are_found_without_all_meeting(spark):
+    draw = random.Random(3)
+
+    def mistyped(title: str) -> str:
+        for _ in range(2):
+            at = draw.randrange(len(title))
+            title = title[:at] + draw.choice(["", "#"]) + title[at + draw.randrange(2) :]
+        return title
+
+    themes = ("".join(draw.choices("abcdefghijklmnop", k=18)) for _ in range(1000))
+    titles = [f"Variations for Orchestra on a Theme by {theme}, First Movement" for theme in themes]
+    sought = frame(spark, "meant text", enumerate(map(mistyped, titles)))
+    offered = frame(spark, "found text", enumerate(titles))
+    found = near_pairs(sought, offered, [], "text", 2).select("meant", "found")
+    assert set(rows(found)) == {(number, number) for number in range(len(titles))}
+    assert candidate_pairs(sought, offered, [], "text", 2).count() < 10 * len(titles)
+
+
 @pytest.mark.parametrize("min_shared, tile_size", [(3, 4), (3, 1000), (1, 4), (2, 9)])
 def test_co_occurrence_is_exact_however_large_the_groups(spark, min_shared, tile_size):
     draw = random.Random(5)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, resembling
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import Timeline
 from playmart.plans import colocation
@@ -69,6 +69,11 @@ def test_a_hot_session_is_ordered_by_many_tasks(hot):
     assert max(count for _, count in rows(moves.groupBy("task").agg(F.count("next")))) < ROWS / 10
 
 
+def test_a_small_delivery_leaves_most_of_a_large_table_unshuffled(hot):
+    candidates = resembling(hot.events, hot.events.where("ts < 10 * 61001"))
+    assert "hashpartitioning" not in executed_plan(candidates) and candidates.count() == 10
+
+
 def test_top_rows_are_chosen_before_the_shuffle(hot):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(top_per_group(hot.events, ["userid"], ["ts"], 3)))
 
