@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from playmart.functions.epoch import time_from_millis
 from playmart.schema import Table, fields
@@ -24,6 +25,7 @@ ANY_FILE_AGE = "36500d"
 # Spark logs a stack trace when it is given a pattern, so up to this many matches are given by name instead.
 _MAX_NAMED_PATHS = 100
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^[A-Za-z][\w+.-]*:(//[^/]*)?"
 
 
@@ -55,11 +57,10 @@ class SourceFolder:
 
     def watch(self, spark: SparkSession, whole_files: bool, files_per_batch: int | None = None) -> DataFrame:
         """A stream of ``RAW_TEXT`` rows from the files that are there and those that land later."""
-        reader = _session_for(spark, whole_files).readStream.options(**_text_options(whole_files))
-        reader = reader.option("maxFileAge", ANY_FILE_AGE)
+        reader = _session_for(spark, whole_files).readStream.option("maxFileAge", ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._with_origin(reader.format("text").load(self._pattern))
+        return self._scan(reader, self._pattern, whole_files)
 
     @property
     def _pattern(self) -> str:
@@ -75,15 +76,21 @@ class SourceFolder:
         if not found and not self.exact and files.exists(self.root):
             return RAW_TEXT.empty(spark)
         paths = list(map(escape_glob, found)) if 0 < len(found) <= _MAX_NAMED_PATHS else self._pattern
-        reader = _session_for(spark, whole_files).read.options(**_text_options(whole_files))
-        return self._with_origin(reader.format("text").load(paths))
-
-    def _with_origin(self, scanned: DataFrame) -> DataFrame:
+        return self._scan(_session_for(spark, whole_files).read, paths, whole_files)
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str], whole_files: bool) -> DataFrame:
+        if whole_files:
+            # The text source can read whole files too, but takes several times as long to open each.
+            reader, content = reader.format("binaryFile").schema(_BINARY_FILE), "content"
+        else:
+            # Only a line feed ends a line: a carriage return is white space that JSON allows inside a record.
+            reader, content = reader.format("text").option("lineSep", "\n"), "value"
+        scanned = reader.option("recursiveFileLookup", True).load(paths)
         return scanned.select(
             self._relative_path(scanned.sparkSession).alias("file_path"),
             time_from_millis(F.unix_millis("_metadata.file_modification_time")).alias("modified_at"),
             F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("value").alias("text"),
+            F.col(content).cast("string").alias("text"),
         )
 
     def _relative_path(self, spark: SparkSession) -> Column:
@@ -103,8 +110,3 @@ def _session_for(spark: SparkSession, whole_files: bool) -> SparkSession:
         "spark.sql.files.openCostInBytes": "64k",
     }
     return with_settings(spark, settings)
-
-
-def _text_options(whole_files: bool) -> dict[str, str | bool]:
-    # Only a line feed ends a line: a carriage return is white space that JSON allows inside a record.
-    return {"recursiveFileLookup": True, "wholetext": whole_files, "lineSep": "\n"}

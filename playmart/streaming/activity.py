@@ -1,4 +1,4 @@
-"""Live hourly counts and song charts. A batch recounts just the hours and windows in which it has news."""
+"""Live hourly counts and song charts. A batch recounts just the hours and windows of the days it touches."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.behaviour.events import EVENT_KEY, LISTEN, is_error, is_song_start, keyed_events, song_starts
 from playmart.functions.epoch import SECONDS_PER_DAY, SECONDS_PER_HOUR, period_no, time_from_seconds, utc_day
-from playmart.operators.days import with_adjacent
-from playmart.operators.joins import lookup_join
+from playmart.operators.days import Days, on_days, touched_days, with_adjacent
 from playmart.operators.ranking import top_per_group
 from playmart.schema import TRACK, Table, fields
 from playmart.storage.warehouse import Warehouse
@@ -45,10 +44,10 @@ def stream_hourly_activity(warehouse: Warehouse, events: DataFrame, interval: st
     ledger, table = Ledger(warehouse, HOURLY_EVENTS), warehouse.snapshot(HOURLY_ACTIVITY)
 
     def handle(batch: Batch) -> None:
-        news = ledger.admit(batch.rows, batch.number)
-        changed = lookup_join(ledger.read(news.days), news.rows.select("hour").distinct(), "hour", "left_semi")
+        days = touched_days(batch.rows, "day")
+        ledger.admit(batch.rows, days, batch.number)
         hour_start = time_from_seconds(F.col("hour") * SECONDS_PER_HOUR).alias("hour_start")
-        counts = changed.groupBy("hour", "level").agg(
+        counts = ledger.read(days).groupBy("hour", "level").agg(
             hour_start,
             F.count("*").alias("events"),
             F.count_if("is_song").alias("song_events"),
@@ -76,16 +75,24 @@ def stream_trending_songs(
     ledger, table = Ledger(warehouse, TRENDING_LISTENS), warehouse.snapshot(TRENDING_SONGS)
 
     def handle(batch: Batch) -> None:
-        slide = period_no("ts", SLIDE_SECONDS).alias("slide")
-        window = F.explode(F.sequence(F.col("slide") - SLIDES_PER_WINDOW + 1, "slide")).alias("window")
-        news = ledger.admit(batch.rows, batch.number)
-        changed = news.rows.select(slide).distinct().select(window)
-        # Listens are counted per slide first, so that only counts are copied into the overlapping windows.
-        per_slide = ledger.read(with_adjacent(news.days)).groupBy(slide, *TRACK).count().select("*", window)
-        in_changed = lookup_join(per_slide, changed, "window", "left_semi")
-        counts = in_changed.groupBy("window", *TRACK).agg(F.sum("count").alias("listens"))
-        charts = top_per_group(counts, ["window"], [F.desc("listens"), *TRACK], size)
-        window_start = time_from_seconds(F.col("window") * SLIDE_SECONDS)
-        table.replace_groups(charts.withColumn("window_start", window_start), "window_start", batch.load_id)
+        days = touched_days(batch.rows, "day")
+        ledger.admit(batch.rows, days, batch.number)
+        counts = _window_counts(ledger.read(with_adjacent(days)), days)
+        charts = top_per_group(counts, ["window_start"], [F.desc("listens"), *TRACK], size)
+        table.replace_groups(charts, "window_start", batch.load_id)
 
     return start(song_starts(events).select(*LISTEN, utc_day("ts").alias("day")), handle, table, "trending", interval)
+
+
+def _window_counts(listens: DataFrame, days: Days) -> DataFrame:
+    """Each track's ``listens`` in every window that overlaps one of the days.
+
+    Listens are counted per slide first. A track's few counts are then brought together, so that they can be
+    copied into the overlapping windows and added up without the copies being shuffled.
+    """
+    per_slide = listens.groupBy(period_no("ts", SLIDE_SECONDS).alias("slide"), *TRACK).count().repartition(*TRACK)
+    copies = per_slide.withColumn("first", F.explode(F.sequence(F.col("slide") - SLIDES_PER_WINDOW + 1, "slide")))
+    begins = F.col("first") * SLIDE_SECONDS
+    first_day, last_day = (utc_day(second * 1_000) for second in (begins, begins + SECONDS_PER_DAY - 1))
+    touched = copies.where(on_days(first_day, days) | on_days(last_day, days))
+    return touched.groupBy(time_from_seconds(begins).alias("window_start"), *TRACK).agg(F.sum("count").alias("listens"))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.days import Days, touched_days
+from playmart.operators.days import Days
 from playmart.schema import Field, Table, fields
 from playmart.storage.warehouse import Warehouse
 
@@ -17,13 +15,6 @@ def ledger_table(name: str, columns: tuple[Field, ...]) -> Table:
     return Table(name, columns + fields(day="date", batch_no="bigint"), partition_by=("day", "batch_no"))
 
 
-class Admitted(NamedTuple):
-    """The rows that a batch added, and the days that the batch touched."""
-
-    rows: DataFrame
-    days: Days
-
-
 class Ledger:
     """What a stream has seen so far. A replayed batch overwrites its own partitions and no others."""
 
@@ -35,17 +26,15 @@ class Ledger:
         rows = self.stored.read_days(days)
         return (rows if before is None else rows.where(F.col("batch_no") < before)).drop("batch_no")
 
+    def read_batch(self, days: Days, batch_no: int) -> DataFrame:
+        """The rows that one batch added on these days."""
+        return self.stored.read_days(days).where(F.col("batch_no") == batch_no).drop("batch_no")
+
     def write(self, rows: DataFrame, batch_no: int) -> None:
         self.stored.replace_partitions(rows.withColumn("batch_no", F.lit(batch_no)))
 
-    def admit(self, rows: DataFrame, batch_no: int) -> Admitted:
-        """Store the distinct rows that no earlier batch brought. A repeat has the same ``day`` as its first."""
-        days = touched_days(rows, "day")
-        self.admit_on(days, rows, batch_no)
-        return Admitted(self.stored.read_days(days).where(F.col("batch_no") == batch_no).drop("batch_no"), days)
-
-    def admit_on(self, days: Days, rows: DataFrame, batch_no: int) -> None:
-        """``admit`` for rows that are known to lie on these days.
+    def admit(self, rows: DataFrame, days: Days, batch_no: int) -> None:
+        """Store the distinct rows that no earlier batch brought. The rows must all lie on these days.
 
         One aggregation drops both the repeats within the batch and those of earlier batches.
         """

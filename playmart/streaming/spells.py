@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.behaviour.events import EVENT_KEY, is_song_start, keyed_events
 from playmart.functions.epoch import MILLIS_PER_HOUR, time_from_millis, utc_day
-from playmart.operators.days import with_adjacent
+from playmart.operators.days import touched_days, with_adjacent
 from playmart.schema import fields
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.ledger import Ledger, ledger_table
@@ -38,10 +38,11 @@ def stream_spells(warehouse: Warehouse, events: DataFrame, interval: str | None
     seen, spells = Ledger(warehouse, SPELL_EVENTS), Ledger(warehouse, SPELL_CHANGES)
 
     def handle(batch: Batch) -> None:
-        news = seen.admit(batch.rows, batch.number)
-        days = None if news.days is None else with_adjacent(news.days) | {None}
-        nearby = _net(spells.read(days, before=batch.number)).select(SPELL)
-        merged = _join_close(nearby.unionByName(_fragments(news.rows)))
+        days = touched_days(batch.rows, "day")
+        seen.admit(batch.rows, days, batch.number)
+        around = None if days is None else with_adjacent(days) | {None}
+        nearby = _net(spells.read(around, before=batch.number)).select(SPELL)
+        merged = _join_close(nearby.unionByName(_fragments(seen.read_batch(days, batch.number))))
         changes = _net(merged.withColumn("change", F.lit(1)).unionByName(nearby.withColumn("change", F.lit(-1))))
         filed_under = F.when(F.col("last_ts") - F.col("first_ts") <= _LONG_SPELL_MILLIS, utc_day("first_ts"))
         spells.write(changes.withColumn("day", filed_under), batch.number)
