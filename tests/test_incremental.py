@@ -1,5 +1,6 @@
 """Deliveries into stored tables: each can be repeated, or stopped and restarted, with the same outcome."""
 
+import json
 from datetime import date
 
 import pytest
@@ -16,6 +17,8 @@ from tests.support import (
     event,
     events_frame,
     expected,
+    land,
+    log_line,
     millis,
     rows,
     song,
@@ -106,6 +109,20 @@ def test_a_late_event_does_not_displace_a_newer_one(spark, warehouse):
     assert upsert(ts=MONDAY) == [("paid", FRIDAY, MONDAY, "unchanged")]
 
 
+def test_a_song_sent_again_before_its_stopped_delivery_is_retried_still_finds_its_plays(spark, warehouse, tmp_path):
+    def deliver(target, name, files):
+        sources = land(tmp_path / name, files)
+        incremental.merge_delivery(target, [sources.log_delivery(spark), sources.song_delivery(spark)], name)
+
+    late_song = {"song_data/a.json": json.dumps(song())}
+    deliver(warehouse, "monday", {"log_data/a.json": [log_line()]})
+    with pytest.raises(Stop):
+        deliver(Warehouse(spark, warehouse.location, audit=stop_at(FACT_SONGPLAY)), "tuesday", late_song)
+    for name in ("wednesday", "tuesday"):
+        deliver(warehouse, name, late_song)
+    assert warehouse.table(FACT_SONGPLAY).read().count() == 1
+
+
 def test_a_retried_nightly_job_leaves_what_one_load_of_everything_would(spark, warehouse, awkward_data):
     dataset = Dataset(spark, awkward_data)
     nightly.start_from_history(warehouse, Star.of_history(spark, awkward_data))
