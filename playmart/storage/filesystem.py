@@ -50,12 +50,12 @@ class FileSystem:
         finally:
             stream.close()
 
-    def write_new(self, path: str, content: str) -> None:
+    def write_new(self, path: str, content: str | bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
         stream = self._hadoop.create(self._path(draft), False)
         try:
-            stream.write(content.encode("utf-8"))
+            stream.write(content.encode("utf-8") if isinstance(content, str) else content)
         finally:
             stream.close()
         self.rename(draft, path)
