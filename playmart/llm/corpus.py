@@ -62,15 +62,6 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def bounded_sample(rows: DataFrame, key: Column, at_most: int) -> DataFrame:
-    """A repeatable sample for fitting a model: all rows if there are few, else those whose key hashes low.
-
-    The rows are thinned where they are read, so no task keeps a sample of its own and nothing is sorted.
-    """
-    share = at_most / max(rows.count(), 1)
-    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < share * (1 << 40))
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, which defaults to the environment's ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

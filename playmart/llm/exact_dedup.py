@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.corpus import doc_id, whole_text
+from playmart.llm.selection import survivors
 from playmart.operators.joins import lookup_join
 from playmart.schema import Table, fields
 from playmart.storage.scratch import materialize
@@ -60,10 +61,8 @@ class DigestIndex:
 
     def drop_copies(self, docs: DataFrame, load_id: str | None = None) -> DataFrame:
         """Admit a delivery and return the rows that stay, with all their columns. A repeated row stays once."""
-        kept = self.admit(docs, load_id).where("kept").select(F.struct("doc_id", "digest").alias("key")).distinct()
-        key = F.struct(doc_id(), text_digest().alias("digest")).alias("key")
-        keyed = docs.select(key, F.struct("*").alias("doc"))
-        return keyed.join(kept.hint("shuffle_hash"), "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
+        verdicts = self.admit(docs, load_id).select(F.struct("doc_id", "digest").alias("key"), "kept")
+        return survivors(docs, F.struct(doc_id(), text_digest().alias("digest")), verdicts)
 
     def _stored(self) -> DataFrame:
         return self._table.read().hint("merge")

@@ -5,14 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import sharding
-from playmart.llm.corpus import Corpus, doc_id, whole_text
+from playmart.llm import lm_scoring, packing, sharding, toxicity
+from playmart.llm.corpus import Corpus, doc_id, in_fold, tokenizer_file, whole_text
 from playmart.llm.exact_dedup import DigestIndex
 from playmart.llm.line_dedup import remove_boilerplate
+from playmart.llm.main_text import BlockLabeller
+from playmart.llm.near_dedup import near_duplicate_classes
+from playmart.llm.neighbours import ForestIndex
+from playmart.llm.sampled_pieces import PieceSampler
 from playmart.storage.scratch import materialize, scratch_folder
 from playmart.storage.warehouse import Warehouse
 
 SHARDS = 40
+NEIGHBOURS, QUERY_STRIDE = 20, 20
+SEQUENCE_TOKENS, END_ID = 1024, 2
+BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
+# The documents that each model does not learn from, as a fold and the number of folds.
+LANGUAGE_HOLD_OUT, TOXICITY_HOLD_OUT = (2, 7), (1, 3)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, by a block labeller trained on a sample of them."""
+    pages = Corpus(spark, folder).pages()
+    texts = pages.select("page_id", "url", BlockLabeller.train(pages).main_text(spark).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,12 +37,71 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return remove_boilerplate(Corpus(spark, folder).documents().select("doc_id", "source", "text"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_classes(Corpus(spark, folder).documents())
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Admit all documents to a new digest index, and name the one that stays for each."""
     verdicts = DigestIndex(Warehouse.temporary(spark)).admit(Corpus(spark, folder).documents())
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under models that learn from six sevenths of them."""
+    docs, held_out = Corpus(spark, folder).documents(), in_fold(*LANGUAGE_HOLD_OUT)
+    model = lm_scoring.train(docs.where(~held_out))
+    return lm_scoring.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 1,024 tokens."""
+    return pack_documents(Corpus(spark, folder).documents())
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    pieces = packing.cut_pieces(docs, tokenizer_file(BYTE_VOCABULARY), SEQUENCE_TOKENS, END_ID)
+    return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether decoding it gives a text with the same hash."""
+    sampler = PieceSampler(spark, tokenizer_file(PIECE_VOCABULARY))
+    docs = Corpus(spark, folder).documents().select(doc_id(), whole_text().alias("text"))
+    encoded = docs.select("doc_id", sampler.encode().alias("ids"), F.xxhash64("text").alias("text_hash"))
+    lossless = F.xxhash64(sampler.decode()) == F.col("text_hash")
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), lossless.alias("lossless"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, by a model that sees two thirds of the labels."""
+    corpus = Corpus(spark, folder)
+    docs = corpus.documents()
+    score = toxicity.train(docs, training_labels(corpus)).score(spark)
+    scored = docs.select(doc_id(), in_fold(*TOXICITY_HOLD_OUT).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def training_labels(corpus: Corpus) -> DataFrame:
+    return corpus.labels().where(~in_fold(*TOXICITY_HOLD_OUT))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all embeddings, and find the 20 largest inner products for those whose id is divisible by 20."""
+    vectors = Corpus(spark, folder).embeddings()
+    return ForestIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
+
+
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard, of 40 with nearly equal bytes, and in ``slot`` its place there."""
     measured = sharding.measure(Corpus(spark, folder).documents())
