@@ -16,7 +16,10 @@ _NOT_IN_WORDS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
 class Hits(NamedTuple):
-    """An entry for each ``text`` and ``term`` in it, both as places: its ``uses``, and how many distinct ``forms``."""
+    """An entry for each ``text`` and ``term`` in it, both as places: its ``uses``, and how many distinct ``forms``.
+
+    For each text there is also its number of words, and of words that match any term.
+    """
 
     terms: pa.Array
     text: np.ndarray
@@ -24,6 +27,7 @@ class Hits(NamedTuple):
     uses: np.ndarray
     forms: np.ndarray
     words_per_text: np.ndarray
+    matches_per_text: np.ndarray
 
 
 def find_terms(texts: pa.Array, terms: pa.Array | None = None) -> Hits:
@@ -36,13 +40,15 @@ def find_terms(texts: pa.Array, terms: pa.Array | None = None) -> Hits:
 
     word = encoded.indices.to_numpy()
     matters = (terms_of_word.max(axis=0) >= 0)[word]
-    text_words, uses = np.unique(words.text_of()[matters] << 32 | word[matters], return_counts=True)
+    text = words.text_of()[matters]
+    text_words, uses = np.unique(text << 32 | word[matters], return_counts=True)
     term = terms_of_word[:, text_words & 0xFFFFFFFF]
     _, owner = np.nonzero(term >= 0)
     keys = (text_words[owner] >> 32) << 32 | term[term >= 0]
     text_terms, entry, forms = np.unique(keys, return_inverse=True, return_counts=True)
     uses = np.bincount(entry, uses[owner], len(text_terms))
-    return Hits(terms, text_terms >> 32, text_terms & 0xFFFFFFFF, uses, forms, words.per_text)
+    matches = np.bincount(text, minlength=len(texts))
+    return Hits(terms, text_terms >> 32, text_terms & 0xFFFFFFFF, uses, forms, words.per_text, matches)
 
 
 def _terms_of(words: pa.Array) -> pa.Array:

@@ -32,6 +32,9 @@ PATTERNS = {
     "exclaiming": r"[!?]{3,}",
 }
 
+# Voters on all lexicons together: at least so many words must match, and at least this share of the text's words.
+_INTENSITIES = {"repeated": (2, 0.0), "dense": (2, 0.005)}
+
 _MINED_LEXICONS = 5
 
 
@@ -45,10 +48,10 @@ def mined_lexicons(terms: Iterable[str]) -> dict[str, list[str]]:
 
 
 class Panel:
-    """Lexicon and pattern voters, of which there may be 63."""
+    """Voters by lexicon, pattern and intensity, of which there may be 63."""
 
     def __init__(self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str]):
-        self.names = [*lexicons, *patterns]
+        self.names = [*lexicons, *patterns, *_INTENSITIES]
         if len(self.names) > 63:
             raise ValueError("A ballot has room for 63 voters")
         voters_of: dict[str, int] = {}
@@ -65,4 +68,7 @@ class Panel:
         np.bitwise_or.at(ballots, hits.text, self._voters_of_term[hits.term])
         for voter, pattern in self._patterns.items():
             ballots[pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)] |= 1 << voter
+        for name, (matches, share) in _INTENSITIES.items():
+            intense = hits.matches_per_text >= np.maximum(matches, share * hits.words_per_text)
+            ballots[intense] |= 1 << self.names.index(name)
         return ballots
