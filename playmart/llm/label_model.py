@@ -1,8 +1,8 @@
 """A generative model of how noisy voters respond to a hidden label of 0 or 1.
 
-Given the label, each voter fires at a rate that also depends on one other voter, its parent. The parents form the tree
-that captures the most of the voters' correlation (Chow and Liu, 1968), so voters that repeat each other are not counted
-twice. Rates, tree and hidden labels are estimated together by expectation maximisation, from nothing but the number of
+Given the label, each voter fires at a rate that may also depend on one other voter, its parent. The parents form trees
+that capture the most of the voters' correlation (Chow and Liu, 1968), so voters that repeat each other are not counted
+twice. Rates, trees and hidden labels are estimated together by expectation maximisation, from nothing but the number of
 texts with each combination of votes. See Ratner et al., "Data Programming" (2016).
 """
 
@@ -16,12 +16,15 @@ UNKNOWN = -1
 
 # Before any data: the share of texts with label 1, and how often a voter fires under each label.
 _PRIOR_SHARE, _PRIOR_RATES = 0.1, np.array([0.005, 0.3])
-_ITERATIONS = 30
+_ITERATIONS = 200
+
+# Two voters are tied if one explains this much of the other's entropy. Weaker ties would explain away the label itself.
+_MIN_DEPENDENCE = 0.1
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[label, voter, vote of its parent]`` is the chance that the voter fires. The root's parent is -1."""
+    """``rates[label, voter, vote of its parent]`` is the chance that the voter fires. A root's parent is -1."""
 
     share: float
     parents: np.ndarray
@@ -36,7 +39,7 @@ class LabelModel:
             belief = np.where(labels == UNKNOWN, model.posterior(ballots), labels)
             texts = np.stack([counts * (1 - belief), counts * belief])
             together = np.stack([_pair_counts(votes, of_label) for of_label in texts])
-            parents = _heaviest_tree(_mutual_information(together[:, :voters, :, :voters]).sum(axis=0))
+            parents = _heaviest_trees(_mutual_information(together[:, :voters, :, :voters]).sum(axis=0))
             silent, fired = together[:, np.arange(voters), :, parents].transpose(2, 1, 0, 3)
             rates = (fired + _PRIOR_RATES[:, None, None]) / (silent + fired + 1)
             model = cls((texts[1].sum() + _PRIOR_SHARE) / (counts.sum() + 1), parents, rates)
@@ -60,7 +63,7 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _votes(ballots: np.ndarray, voters: int) -> np.ndarray:
-    """A column per voter, and a last one that is always silent and serves as the root's parent."""
+    """A column per voter, and a last one that is always silent and serves as the roots' parent."""
     return ballots[:, None] >> np.arange(voters + 1) & 1
 
 
@@ -78,11 +81,12 @@ def _mutual_information(together: np.ndarray) -> np.ndarray:
     return (together * np.log(together / apart)).sum((2, 4))
 
 
-def _heaviest_tree(gains: np.ndarray) -> np.ndarray:
-    """Each node's parent in the maximum spanning tree that grows from node 0."""
+def _heaviest_trees(gains: np.ndarray) -> np.ndarray:
+    """Each node's parent in the maximum spanning forest of the strong ties. The diagonal holds the entropies."""
+    is_strong = gains > _MIN_DEPENDENCE * np.minimum.outer(gains.diagonal(), gains.diagonal()) + 1
     parents, joined = np.full(len(gains), -1), np.arange(len(gains)) == 0
     while not joined.all():
-        crossing = np.where(joined[:, None] & ~joined, gains, -np.inf)
+        crossing = np.where(joined[:, None] & ~joined, gains * is_strong, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], joined[child] = parent, True
+        parents[child], joined[child] = parent if is_strong[parent, child] else -1, True
     return parents

@@ -28,7 +28,7 @@ _MARKS, _WORD_BUCKETS = 192, 128
 # Longer pages are labelled like any other, but would slow training down.
 _MAX_TRAINING_BYTES, _MAX_TRAINING_BLOCKS = 1 << 17, 300
 
-_LAYOUTS, _STEPS, _PAGES_PER_STEP = 1500, 400, 32
+_LAYOUTS, _STEPS, _PAGES_PER_STEP = 2000, 400, 32
 _SLICE_BYTES = 1 << 19
 
 
@@ -67,11 +67,14 @@ class BlockLabeller:
 
     def extract(self, sources: pa.Array) -> pa.Array:
         pages = [Page(source) for source in sources.to_pylist()]
-        inputs = _inputs(pages, self.marks)
-        verdicts = np.split(lstm.log_odds(self.weights, inputs) > 0, offsets_of(inputs.lengths)[1:-1])
-        kept = (compress(page.blocks, is_main) for page, is_main in zip(pages, verdicts))
+        kept = (compress(page.blocks, is_main) for page, is_main in zip(pages, self.label(pages)))
         return pa.array(["\n".join(block.text for block in blocks) for blocks in kept], pa.string())
 
+    def label(self, pages: Sequence[Page]) -> list[np.ndarray]:
+        """For each page, whether each of its blocks is main text."""
+        inputs = _inputs(pages, self.marks)
+        return np.split(lstm.log_odds(self.weights, inputs) > 0, offsets_of(inputs.lengths)[1:-1])
+
 
 def _inputs(pages: Sequence[Page], marks: dict[str, int]) -> lstm.Inputs:
     blocks = [block for page in pages for block in page.blocks]

@@ -57,7 +57,9 @@ class Layouts:
             if named and random.random() < 0.2:
                 body += self._furniture(list(FURNITURE), 1, named)
         holders = [*LANDMARKS * 4, *CONTENT_NAMES, None, None] if named else [None, "<div>", *NEUTRAL_NAMES]
-        parts = [*before, *self._wrapped(body, random.choice(holders)), *after]
+        for holder in random.choices(holders, k=random.choice([1, 1, 2, 3])):
+            body = self._wrapped(body, holder)
+        parts = [*before, *body, *after]
         parts = self._wrapped(parts, random.choice([None, None, None, "<div>", random.choice(NEUTRAL_NAMES)]))
         if random.random() < 0.8:
             parts = self._wrapped(self._wrapped(parts, "<body>"), "<html>")
@@ -70,7 +72,9 @@ class Layouts:
         for kind in self._random.choices(kinds, k=self._random.randint(0, at_most)):
             if named:
                 filling = self._random.choice([self._links, self._teasers, self._remark, self._paragraph])
-                parts += self._wrapped([(filling(), False)], self._random.choice(FURNITURE[kind]))
+                # Comments and teasers are often marked up as little articles.
+                inner = self._random.choice([None, None, None, "<article>", self._random.choice(CONTENT_NAMES)])
+                parts += self._wrapped(self._wrapped([(filling(), False)], inner), self._random.choice(FURNITURE[kind]))
             elif filling := {"menu": self._links, "sidebar": self._teasers, "footer": self._remark}.get(kind):
                 parts += self._wrapped([(filling(), False)], "<div>")
         return parts
@@ -93,6 +97,8 @@ class Layouts:
             return f"<{tag}>{''.join(f'<li>{self._text(20)}</li>' for _ in range(random.randint(1, 4)))}</{tag}>"
         if kind < 0.22:
             return f"<table><tr><th>{self._text(3)}</th><td>{self._text(8)}</td></tr></table>"
+        if kind < 0.26:
+            return f"{self._text(200)}<hr>"
         link = f" <a>{self._text(4)}</a> {self._text(30)}" * (random.random() < 0.2)
         tag = "p" if kind < 0.9 else random.choice(["div", "section", "blockquote", "pre", "figcaption", "dd"])
         return f"<{tag}>{self._text(200)}{link}</{tag}>"
