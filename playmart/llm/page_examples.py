@@ -48,6 +48,9 @@ class Layouts:
 
     def draw(self) -> Example:
         random = self._random
+        if random.random() < 0.05:
+            fragment = Page(random.choice(["", "<html><body>"]) + random.choice([self._text(200), self._paragraph()]))
+            return fragment, [True] * len(fragment.blocks)
         named = random.random() < 0.85
         before = self._furniture(["header", "menu", "menu", "notice", "advert", "form", "sidebar"], 4, named)
         after = self._furniture(["comments", "sidebar", "menu", "advert", "form", "notice", "footer"], 4, named)
