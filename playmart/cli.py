@@ -12,16 +12,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.config import Config, ConfigError, Sources
-from playmart.plans import exports, inspection, load, nightly, staging
+from playmart.operators.joins import literal_rows
+from playmart.plans import dimensions, exports, inspection, load, maintenance, nightly, staging
 from playmart.plans.star import StoredStar
 from playmart.registry import ANALYSES, EVENT_STREAMS, FOLDER_STREAMS, PREDICTIONS, QUERIES, REPORTS
-from playmart.schema import LOAD_ERRORS
+from playmart.schema import EVENTS_BY_TRACK, LOAD_ERRORS, LOADED_TRACKS, WAREHOUSE_TABLES
 from playmart.session import build_session
 from playmart.sources.inventory import source_inventory
 from playmart.storage.tables import TableConflict
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.runner import event_stream
 
+_COMPACTABLE = {table.name: table for table in (*WAREHOUSE_TABLES, EVENTS_BY_TRACK, LOADED_TRACKS)}
+
 
 class Commands:
     """One method per command. Its docstring is the command's help, and what it returns is shown or saved."""
@@ -44,6 +47,11 @@ class Commands:
             return inspection.growth(warehouse, load.load_deliveries(warehouse, deliveries, self._options.strict))
         return inspection.growth(warehouse, load.load(warehouse, sources, self._options.strict))
 
+    def insert(self) -> DataFrame:
+        """Append what all of staging gives to the five star tables, without reading a source file."""
+        warehouse = self._warehouse()
+        return inspection.growth(warehouse, load.fill_star(warehouse))
+
     def derive(self) -> None:
         """Fill the derived tables that 'deliver' maintains from the seven tables, once after a full load."""
         nightly.derive_tables(self._warehouse(), staging.new_load_id())
@@ -52,7 +60,7 @@ class Commands:
         """Add a delivery without repeating stored star rows, and update the derived tables. Safe to retry."""
         warehouse, sources, name = self._warehouse(), self._sources(), self._options.name
         nightly.apply_delivery(warehouse, sources.log_delivery(self._spark), sources.song_delivery(self._spark), name)
-        return inspection.growth(warehouse, name)
+        return nightly.delivery_growth(warehouse, name)
 
     def stage_logs(self) -> DataFrame:
         """Append log files to staging_events only, and show what each file gave."""
@@ -65,6 +73,31 @@ class Commands:
         """Append song files to staging_songs only."""
         staging.stage(self._warehouse(), [self._sources().song_delivery(self._spark)], strict=self._options.strict)
 
+    def compact(self) -> None:
+        """Merge the loads of tables into few large files, and name the replaced folders that are left to delete."""
+        maintenance.compact(self._warehouse(), [_COMPACTABLE[name] for name in self._options.table or _COMPACTABLE])
+        self.leftovers()
+
+    def withdraw(self) -> DataFrame:
+        """Take log files back out of staging and the star tables, and count the rows that remain."""
+        warehouse, files = self._warehouse(), list(zip(self._options.log_files))
+        maintenance.withdraw_log_files(warehouse, literal_rows(self._spark, files, ["file_path"]))
+        return inspection.row_counts(warehouse)
+
+    def anonymise(self) -> None:
+        """Erase users' personal data but keep their plays. Delete the folders that this names to complete it."""
+        maintenance.anonymise_users(self._warehouse(), self._spark.read.parquet(self._options.users))
+        self.leftovers()
+
+    def leftovers(self) -> None:
+        """Name the folders of replaced and unfinished loads, one per line. No table needs them."""
+        for folder in self._warehouse().leftovers():
+            print(folder)
+
+    def users(self) -> DataFrame:
+        """Show each user's current name and level, with the latest changes from 'stream users'."""
+        return dimensions.current_users(self._warehouse())
+
     def trial(self) -> DataFrame:
         """Rehearse the whole load on one log file and one song file, in a temporary warehouse."""
         warehouse = Warehouse.temporary(self._spark)
@@ -93,9 +126,10 @@ class Commands:
         return staging.files_to_retry(warehouse) if self._options.files else warehouse.table(LOAD_ERRORS).read()
 
     def export(self) -> None:
-        """Write the plays with their attributes to plays_wide, by year and month."""
+        """Write the plays with their attributes to plays_wide, by year and month, and name its folder."""
         warehouse = self._warehouse()
         exports.export_plays(warehouse, StoredStar(warehouse))
+        print(warehouse.partitioned(exports.PLAYS_WIDE).data_folder)
 
     def report(self) -> DataFrame:
         """Run a report or a check on the stored tables."""
@@ -161,12 +195,18 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.rebuild)
     full_load = add(Commands.load, reads_sources=True)
     full_load.add_argument("--archived-songs", action="store_true", help="read songs from the archive")
+    add(Commands.insert)
     add(Commands.derive)
     add(Commands.deliver, reads_sources=True).add_argument("name", help="a name for this delivery, such as its date")
     log_policy = add(Commands.stage_logs, reads_sources=True).add_mutually_exclusive_group()
     log_policy.add_argument("--by-file", action="store_true", help="keep out the files that have a bad record")
     for command in (full_load, log_policy, add(Commands.stage_songs, reads_sources=True)):
         command.add_argument("--strict", action="store_true", help="fail, adding nothing, if any record is bad")
+    add(Commands.compact).add_argument("--table", action="append", choices=_COMPACTABLE, help="default: all")
+    add(Commands.withdraw).add_argument("log_files", nargs="+", help="paths relative to the log root")
+    add(Commands.anonymise).add_argument("users", help="a Parquet table with a user_id column")
+    add(Commands.leftovers)
+    add(Commands.users)
     trial = add(Commands.trial, reads_sources=True)
     trial.add_argument("log_file", help="path relative to the log root")
     trial.add_argument("song_file", help="path relative to the song root")
@@ -208,7 +248,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("playmart").setLevel(logging.INFO)
     try:
         result = options.run(Commands(spark or build_session(options.master), options))
-    except (ConfigError, TableConflict, staging.BadRecordError) as error:
+    except (ConfigError, TableConflict, load.UnfinishedLoad, staging.BadRecordError) as error:
         print(f"playmart: {error}", file=sys.stderr)
         return 1
     if result is not None and options.output:

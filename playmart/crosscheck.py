@@ -42,5 +42,5 @@ def completed(select: str) -> str:
                 include_for(definitions[used])
                 ordered[used] = f"{used} AS (\n{definitions[used]})"
 
-    include_for(select)
+    include_for(select := _CUT_CALL.sub(_CUT_BODY, select))
     return "WITH " + ",\n".join([*ordered.values(), f"result AS (\n{select}\n)"]) + "\nSELECT * FROM result"

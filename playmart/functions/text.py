@@ -15,14 +15,16 @@ def cut(column: str, width: int | str) -> Column:
     ``width + 1`` bytes, all but the last also end within ``width``.
     """
     begun = f"length(CAST(substring(CAST(`{column}` AS binary), 1, {width} + 1) AS string))"
-    return F.expr(f"IF(octet_length(`{column}`) > {width}, left(`{column}`, {begun} - 1), `{column}`)")
+    # With the test inside the call, Spark sees that only null gives null, and pushes such filters to the scan.
+    return F.expr(f"substr(`{column}`, 1, IF(octet_length(`{column}`) > {width}, {begun} - 1, {width}))")
 
 
 def folded(text: Column | str) -> Column:
     """The text in Unicode NFC and lower case, with no spaces at its ends and single ones inside.
 
-    Spark has no Unicode normalisation, so this runs in Python, in Arrow batches. Apply it to distinct values.
+    Spark has no Unicode normalisation, so texts that aren't ASCII go to Python. Apply it to distinct values.
     """
+    text = F.col(text) if isinstance(text, str) else text
 
     @F.udf("string", useArrow=True)
     def fold(value):
@@ -31,5 +33,7 @@ def folded(text: Column | str) -> Column:
         words = unicodedata.normalize("NFC", value).lower().split(" ")
         return " ".join(word for word in words if word)
 
+    is_ascii = F.octet_length(text) == F.length(text)
     # Marked so that the optimizer does not copy the call into the filters that it infers from joins.
-    return fold.asNondeterministic()(text)
+    others = fold.asNondeterministic()(F.when(~is_ascii, text))
+    return F.when(is_ascii, F.trim(F.regexp_replace(F.lower(text), " +", " "))).otherwise(others)

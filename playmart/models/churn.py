@@ -25,7 +25,10 @@ ABSENCE_DAYS = 14
 
 
 def predict_churn(events: DataFrame, cutoff: date, training_weeks: int = 4) -> DataFrame:
-    """For each recently active user: ``churn_score`` as of the cutoff day, and whether they then ``churned``."""
+    """For each recently active user: ``churn_score`` as of the cutoff day, and whether they then ``churned``.
+
+    The classifier is fitted on all users as they stood on ``training_weeks`` earlier days, a week apart.
+    """
     earlier = [cutoff - timedelta(days=ABSENCE_DAYS, weeks=week) for week in range(training_weeks)]
     described = materialize(describe_users(events, [cutoff, *earlier]))
     examples = described.withColumns({"features": array_to_vector("features"), "label": F.expr("double(churned)")})

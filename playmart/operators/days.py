@@ -2,43 +2,46 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections import Counter
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import day_no
 
-# Beyond this many days a list saves little, and the jobs read whole tables instead.
-MAX_LISTED_DAYS = 2_000
-
-# Times outside these years come from broken clocks. With missing ones they share month 0, and so one folder.
+# Times outside these years come from broken clocks. With missing ones they are filed under no day and in month 0,
+# so however scattered they are, they take one folder, and no list of days is longer than a century.
 PLAUSIBLE_YEARS = range(2000, 2100)
+_FIRST_DAY, _LAST_DAY = date(PLAUSIBLE_YEARS[0], 1, 1), date(PLAUSIBLE_YEARS[-1], 12, 31)
+
+# Days as ``filing_day`` gives them.
+Days = Collection[date | None]
+
 
-# None stands for "any day". Inside the set, None is the day of rows without a time.
-Days = set[date | None] | None
+def filing_day(day: Column | str) -> Column:
+    """The day under which a date is filed: itself, or null if it isn't plausible."""
+    day = F.col(day) if isinstance(day, str) else day
+    return F.when(day.between(_FIRST_DAY, _LAST_DAY), day)
 
 
-def touched_days(rows: DataFrame, day: Column | str) -> Days:
-    """The distinct values of ``day``, or None if there are too many to list."""
-    found = rows.select(day).distinct().limit(MAX_LISTED_DAYS + 1).collect()
-    return {row[0] for row in found} if len(found) <= MAX_LISTED_DAYS else None
+def touched_days(rows: DataFrame, day: Column | str) -> Counter[date | None]:
+    """The days under which the rows are filed, with the number of rows for each."""
+    return Counter(dict(rows.groupBy(filing_day(day)).count().collect()))
 
 
-def with_adjacent(days: Days) -> Days:
-    """The days together with the one before and the one after each."""
-    if days is None:
-        return None
-    ordinals = {day.toordinal() + step for day in days if day for step in (-1, 1)}
-    return days | {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
+def with_adjacent(days: Days) -> set[date | None]:
+    """The days together with those under which the day before and the day after each are filed."""
+    near = {day + timedelta(step) for day in days if day for step in (-1, 0, 1)}
+    filed = {day if day.year in PLAUSIBLE_YEARS else None for day in near}
+    return filed | {None, _FIRST_DAY, _LAST_DAY} if None in days else filed
 
 
 def on_days(day: Column, days: Days) -> Column:
-    """A filter that keeps the rows of these days."""
-    if days is None:
-        return F.lit(True)
+    """A filter that keeps the rows filed under these days."""
     listed = F.unix_date(day).isin(sorted(map(day_no, filter(None, days))))
-    return listed | day.isNull() if None in days else listed
+    return listed | filing_day(day).isNull() if None in days else listed
 
 
 def month_key(time: Column | str) -> Column:
@@ -47,6 +50,6 @@ def month_key(time: Column | str) -> Column:
     return F.when(plausible, F.year(time) * 100 + F.month(time)).otherwise(0)
 
 
-def month_keys(days: set[date | None]) -> set[int]:
+def month_keys(days: Days) -> set[int]:
     """The values that ``month_key`` has on these days."""
-    return {day.year * 100 + day.month if day and day.year in PLAUSIBLE_YEARS else 0 for day in days}
+    return {day.year * 100 + day.month if day else 0 for day in days}

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The most 8-byte row hashes that are broadcast. They take about 100 MB in each executor.
@@ -34,19 +34,36 @@ def missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.alias("offered").join(stored.alias("stored"), F.expr(same), "left_anti")
 
 
-def resembling(stored: DataFrame, rows: DataFrame) -> DataFrame:
+def marked_if_in(rows: DataFrame, keys: DataFrame, mark: str) -> DataFrame:
+    """Add whether each row equals one of the distinct ``keys`` in all of their columns, with nulls equal."""
+    key = F.struct(*keys.columns).alias("_key")
+    joined = lookup_join(rows.select("*", key), keys.select(key, F.lit(True).alias(mark)), "_key")
+    return joined.select(*rows.columns, F.col(mark).isNotNull().alias(mark))
+
+
+def resembling(stored: DataFrame, rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """The stored rows that may equal one of ``rows``, which should be cached: all that do, and few others.
 
-    This spares a large table the shuffle when a small delivery is compared with it. If there are too many
-    ``rows`` to broadcast their hashes, every stored row is returned.
+    This spares a large table the shuffle when a small delivery is compared with it. If there are too many ``rows``
+    to broadcast their hashes, every stored row is returned. They are counted unless ``at_most`` bounds their number.
     """
-    if rows.count() > MAX_BROADCAST_HASHES:
+    if (rows.count() if at_most is None else at_most) > MAX_BROADCAST_HASHES:
         return stored
     content = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in rows.schema))
     hashes = F.broadcast(rows.select(content.alias("_hash")))
     return stored.join(hashes, content == F.col("_hash"), "left_semi")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: list[str], tiles: Column, spread_by: str) -> DataFrame:
+    """An inner join salted by each key's own size: left rows pick one of its tiles, right rows visit all."""
+    count = F.ceil(tiles)
+    picked = left.withColumn("_tile", F.pmod(F.xxhash64(spread_by), count))
+    visiting = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), count - 1)))
+    # The join gives far more rows than it takes, so its input must not be merged into a few small partitions.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return picked.repartition(partitions, *on, "_tile").join(visiting, [*on, "_tile"]).drop("_tile")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.schema import DIM_ARTISTS, DIM_SONGS, FACT_SONGPLAY, Table
+from playmart.schema import DIM_ARTISTS, DIM_SONGS, FACT_SONGPLAY
 from playmart.storage.warehouse import Warehouse
 
 ARTIST_TABLES = (FACT_SONGPLAY, DIM_SONGS, DIM_ARTISTS)
@@ -17,14 +17,19 @@ MAX_BUCKET_BYTES = 8 << 30
 def artist_totals(warehouse: Warehouse, max_bucket_bytes: int = MAX_BUCKET_BYTES) -> DataFrame:
     """Each dimension row of a played artist, with the artist's plays and song rows.
 
-    Counting and joining happen bucket by bucket, with no shuffle. A table in which one artist has made a
-    bucket too large is read in even splits instead, and then only its counts move.
+    Counting and joining happen bucket by bucket, with no shuffle. Only a bucket that a hit artist has made too large
+    for one task is read in even splits instead, and then just its counts move.
     """
-
-    def read(table: Table) -> DataFrame:
-        stored = warehouse.table(table)
-        return stored.read_loads() if stored.has_bucket_over(max_bucket_bytes) else stored.read()
-
-    plays = read(FACT_SONGPLAY).groupBy("artist_id").agg(F.count("*").alias("plays"))
-    songs = read(DIM_SONGS).groupBy("artist_id").agg(F.count("*").alias("song_rows"))
-    return read(DIM_ARTISTS).join(plays, "artist_id").join(songs, "artist_id", "left").fillna({"song_rows": 0})
+    stored = [warehouse.table(table) for table in ARTIST_TABLES]
+    alike = len({table.definition()["buckets"] for table in stored if table.exists()}) == 1
+    if not alike:
+        return _totals(*(table.read_loads() for table in stored))
+    hot = {bucket for table in stored for bucket in table.buckets_over(max_bucket_bytes)}
+    in_place = _totals(*(table.read(without_buckets=hot) for table in stored))
+    return in_place.union(_totals(*(table.read_loads(buckets=hot) for table in stored))) if hot else in_place
+
+
+def _totals(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    played = plays.groupBy("artist_id").agg(F.count("*").alias("plays"))
+    listed = songs.groupBy("artist_id").agg(F.count("*").alias("song_rows"))
+    return artists.join(played, "artist_id").join(listed, "artist_id", "left").fillna({"song_rows": 0})

@@ -11,17 +11,18 @@ from playmart.functions.epoch import time_from_millis, valid_millis
 from playmart.functions.numbers import finite
 from playmart.operators.sequences import Timeline
 from playmart.plans.star import artist_mentions
-from playmart.schema import DIM_ARTISTS, DIM_SONGS, DIM_USERS, Table, fields
+from playmart.schema import DIM_ARTISTS, DIM_SONGS, DIM_USERS, ORIGIN, Table, fields
 from playmart.storage.scratch import materialize
+from playmart.storage.tables import LOAD_NO
 from playmart.storage.warehouse import Warehouse
 
+_USER_VERSION = DIM_USERS.fields + fields(as_of_ts="bigint", first_seen_ts="bigint")
+
 # ``action`` says what the latest upsert did to the row: 'inserted', 'updated' or 'unchanged'.
-CURRENT_USERS = Table(
-    "current_users",
-    DIM_USERS.fields + fields(as_of_ts="bigint", first_seen_ts="bigint", action="string"),
-    primary_key="user_id",
-)
-CURRENT_SONGS = Table("current_songs", DIM_SONGS.fields + fields(action="string"), primary_key="song_id")
+CURRENT_USERS = Table("current_users", _USER_VERSION + fields(action="string"), primary_key="user_id")
+CURRENT_SONGS = Table("current_songs", DIM_SONGS.fields + fields(action="string") + ORIGIN, primary_key="song_id")
+# What streams have learnt about users since ``current_users`` was last written.
+USER_CHANGES = Table("user_changes", _USER_VERSION)
 MERGED_ARTISTS = Table("merged_artists", DIM_ARTISTS.fields + fields(variants="bigint"), primary_key="artist_id")
 USER_LEVEL_HISTORY = Table(
     "user_level_history",
@@ -38,6 +39,10 @@ USER_LEVEL_HISTORY = Table(
 # In the order in which they break ties; the greatest wins and null is lowest.
 _USER_DETAILS = ["level", "last_name", "first_name", "gender"]
 _SONG_DETAILS = ["year", "duration", "title", "artist_id"]
+_SONG_VERSION = ["modified_at", "file_path"]
+
+# When so many batches of changes have piled up, they are merged with each other or into ``current_users``.
+_BATCHES_PER_FOLD = 16
 
 
 def upsert_users(warehouse: Warehouse, events: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -45,39 +50,61 @@ def upsert_users(warehouse: Warehouse, events: DataFrame, load_id: str | None =
 
     A user's details come from their latest event ever seen, so an event that arrives late changes nothing.
     """
-    table = warehouse.snapshot(CURRENT_USERS)
-    version = F.struct("as_of_ts", *_USER_DETAILS)
-    stored = table.read().select("user_id", version.alias("old"), F.col("first_seen_ts").alias("old_first"))
-    # Reducing the log to each user's few spellings is a hash aggregation; only those few are then compared.
-    spellings = (
-        events.where("userid IS NOT NULL")
-        .withColumnsRenamed({"userid": "user_id", "firstname": "first_name", "lastname": "last_name"})
-        .groupBy("user_id", *_USER_DETAILS)
-        .agg(F.max(valid_millis("ts")).alias("as_of_ts"), F.min(valid_millis("ts")).alias("first"))
-    )
-    delivered = spellings.groupBy("user_id").agg(F.max(version).alias("new"), F.min("first").alias("new_first"))
-    merged = stored.join(delivered, "user_id", "full").withColumn("winner", F.greatest("old", "new"))
-    first_seen = F.least("old_first", "new_first").alias("first_seen_ts")
-    return table.replace(merged.select("user_id", "winner.*", first_seen, _action(_USER_DETAILS)), load_id)
+    return _merge_users(warehouse, _user_versions(events), load_id)
+
+
+def note_users(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
+    """Like ``upsert_users``, at a cost that follows the events: only their users are written, as changes.
+
+    The changes are folded into ``current_users`` once they have grown to a quarter of its size.
+    """
+    changes = warehouse.table(USER_CHANGES)
+    changes.append(_user_versions(events), load_id)
+    if len(changes.parts()) < _BATCHES_PER_FOLD:
+        return
+    if 4 * changes.size() < warehouse.snapshot(CURRENT_USERS).size():
+        changes.rewrite(lambda rows: _latest_versions(rows, F.max(LOAD_NO).alias(LOAD_NO)))
+    else:
+        _merge_users(warehouse, _latest_versions(changes.read_loads()))
+        changes.rewrite(lambda rows: rows.limit(0))
+
+
+def current_users(warehouse: Warehouse) -> DataFrame:
+    """One row per user, with the changes that are not folded in yet."""
+    folded = warehouse.snapshot(CURRENT_USERS).read().drop("action")
+    return _latest_versions(folded.unionByName(warehouse.table(USER_CHANGES).read_loads()))
+
+
+def forget_users(warehouse: Warehouse, users: DataFrame) -> None:
+    """Delete the users in ``user_id`` from ``current_users`` and its pending changes."""
+    warehouse.table(USER_CHANGES).rewrite(lambda rows: rows.join(users, "user_id", "left_anti"))
+    if (table := warehouse.snapshot(CURRENT_USERS)).exists():
+        table.replace(table.read().join(users, "user_id", "left_anti"))
+        table.sweep()
 
 
 def fullest_songs(records: DataFrame) -> DataFrame:
     """One row per song from undated records: the one with the greatest year, duration, title and artist."""
-    return _greatest_per_song(records, "year", finite("duration"), "title", "artist_id")
+    undated = records.withColumns({field.name: F.lit(None).cast(field.type) for field in ORIGIN})
+    return _greatest_per_song(undated, "year", finite("duration"), "title", "artist_id")
 
 
 def newest_songs(records: DataFrame) -> DataFrame:
     """One row per song from delivered records: that of the file uploaded last, then of the greatest path."""
-    return _greatest_per_song(records, "modified_at", "file_path")
+    return _greatest_per_song(records, *_SONG_VERSION)
 
 
 def upsert_songs(warehouse: Warehouse, songs: DataFrame, load_id: str | None = None) -> DataFrame:
-    """Merge one row per song into ``current_songs``, each replacing the stored row whole; return the table."""
-    table = warehouse.snapshot(CURRENT_SONGS)
-    stored = table.read().select("song_id", F.struct(_SONG_DETAILS).alias("old"))
-    delivered = songs.select("song_id", F.struct(_SONG_DETAILS).alias("new"))
-    merged = stored.join(delivered, "song_id", "full").withColumn("winner", F.coalesce("new", "old"))
-    return table.replace(merged.select("song_id", "winner.*", _action(_SONG_DETAILS)), load_id)
+    """Merge one row per song into ``current_songs``, and return the table without the files that rows came from.
+
+    A row replaces the stored one whole, unless that came from a newer file. So deliveries may be retried in any order.
+    """
+    table, version = warehouse.snapshot(CURRENT_SONGS), F.struct(*_SONG_VERSION, *_SONG_DETAILS)
+    stored = table.read().select("song_id", version.alias("old"))
+    merged = stored.join(songs.select("song_id", version.alias("new")), "song_id", "full")
+    is_stale = F.expr("(new.modified_at, new.file_path) < (old.modified_at, old.file_path)")
+    merged = merged.withColumn("winner", F.when(is_stale, F.col("old")).otherwise(F.coalesce("new", "old")))
+    return table.replace(merged.select("song_id", "winner.*", _action(_SONG_DETAILS)), load_id).drop(*_SONG_VERSION)
 
 
 def merged_artists(records: DataFrame) -> DataFrame:
@@ -128,8 +155,34 @@ def level_periods(events: DataFrame) -> DataFrame:
     )
 
 
+def _user_versions(events: DataFrame) -> DataFrame:
+    # Reducing the log to each user's few spellings is a hash aggregation; only those few are then compared.
+    spellings = (
+        events.where("userid IS NOT NULL")
+        .withColumnsRenamed({"userid": "user_id", "firstname": "first_name", "lastname": "last_name"})
+        .groupBy("user_id", *_USER_DETAILS)
+        .agg(F.max(valid_millis("ts")).alias("as_of_ts"), F.min(valid_millis("ts")).alias("first_seen_ts"))
+    )
+    return _latest_versions(spellings)
+
+
+def _latest_versions(versions: DataFrame, *further: Column) -> DataFrame:
+    winner = F.max(F.struct("as_of_ts", *_USER_DETAILS))
+    details = (winner[name].alias(name) for name in USER_CHANGES.columns[1:-1])
+    return versions.groupBy("user_id").agg(*details, F.min("first_seen_ts").alias("first_seen_ts"), *further)
+
+
+def _merge_users(warehouse: Warehouse, versions: DataFrame, load_id: str | None = None) -> DataFrame:
+    table, version = warehouse.snapshot(CURRENT_USERS), F.struct("as_of_ts", *_USER_DETAILS)
+    stored = table.read().select("user_id", version.alias("old"), F.col("first_seen_ts").alias("old_first"))
+    delivered = versions.select("user_id", version.alias("new"), F.col("first_seen_ts").alias("new_first"))
+    merged = stored.join(delivered, "user_id", "full").withColumn("winner", F.greatest("old", "new"))
+    first_seen = F.least("old_first", "new_first").alias("first_seen_ts")
+    return table.replace(merged.select("user_id", "winner.*", first_seen, _action(_USER_DETAILS)), load_id)
+
+
 def _greatest_per_song(records: DataFrame, *rank: Column | str) -> DataFrame:
-    ranked = F.struct(*rank, F.struct(_SONG_DETAILS).alias("details"))
+    ranked = F.struct(*rank, F.struct(*_SONG_DETAILS, *_SONG_VERSION).alias("details"))
     chosen = records.where("song_id IS NOT NULL").groupBy("song_id").agg(F.max(ranked).alias("winner"))
     return chosen.select("song_id", "winner.details.*")
 

@@ -76,4 +76,4 @@ def archive_songs(warehouse: Warehouse, songs: SourceFolder) -> DataFrame:
 def archived_songs(warehouse: Warehouse) -> Delivery:
     """The archive as a delivery, which loads exactly like the folder it was packed from."""
     archive = warehouse.partitioned(SONG_ARCHIVE).read()
-    return decode_songs(archive.selectExpr("file_path", "modified_at", "file_text AS text"))
+    return decode_songs(archive.selectExpr("file_path", "modified_at", "file_text AS text"), place=SONG_ARCHIVE.name)

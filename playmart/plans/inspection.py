@@ -15,8 +15,6 @@ from playmart.session import run_together
 from playmart.storage.tables import LOAD_NO
 from playmart.storage.warehouse import Warehouse
 
-# The most rows of a table that a preview fetches directly.
-_SMALL_PREVIEW = 10_000
 # The seven tables keep their times to the second.
 _PREVIEW_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
@@ -35,7 +33,7 @@ def growth(warehouse: Warehouse, load_id: str) -> DataFrame:
     def counts(table: Table) -> DataFrame:
         stored = warehouse.table(table)
         number = (stored.commit_of(load_id) or {}).get("number")
-        return stored.read_numbered().select(
+        return stored.read_traced().select(
             F.lit(table.name).alias("table_name"),
             F.count_if(F.col(LOAD_NO) == F.lit(number)).alias("rows_added"),
             F.count("*").alias("row_count"),
@@ -97,18 +95,14 @@ def preview(warehouse: Warehouse, limit: int | None = 10) -> DataFrame:
 
     def sample(table: Table) -> DataFrame:
         shown = warehouse.table(table).read_loads().select(F.to_json(F.struct("*"), _PREVIEW_JSON).alias("row_json"))
-        if limit is not None and limit <= _SMALL_PREVIEW:
-            numbered = _first_rows(shown, limit)
-        else:
-            numbered = number_rows(shown, "row_no", first=1)
-            numbered = numbered if limit is None else numbered.where(F.col("row_no") <= limit)
+        numbered = number_rows(shown, "row_no", first=1) if limit is None else _first_rows(shown, limit)
         return numbered.selectExpr(f"'{table.name}' AS table_name", "row_no", "row_json")
 
     return union_all(run_together(warehouse.spark, [partial(sample, table) for table in WAREHOUSE_TABLES]))
 
 
 def _first_rows(shown: DataFrame, count: int) -> DataFrame:
-    """``take`` stops at the first files that have enough rows, where ``limit`` would start a task on every file."""
-    texts = pa.array([row.row_json for row in shown.take(count)], pa.string())
-    numbers = pa.array(range(1, len(texts) + 1), pa.int32())
-    return shown.sparkSession.createDataFrame(pa.table({"row_no": numbers, "row_json": texts}))
+    """A limit that is fetched stops at the first files that have enough rows; within a plan it would open all."""
+    first = shown.limit(count).toArrow()
+    numbers = pa.array(range(1, first.num_rows + 1), pa.int32())
+    return shown.sparkSession.createDataFrame(first.append_column("row_no", numbers))

@@ -21,7 +21,7 @@ def resolved_plays(star: Star) -> DataFrame:
     Where several songs share an artist and title, the one whose duration is nearest to the length that the
     player reported wins. That choice is made once per track and length, not once per event.
     """
-    started = (
+    started = materialize(
         star.events.where("page = 'NextSong'")
         .groupBy(valid_millis("ts").alias("ts"), "userid", "sessionid", *TRACK)
         # NaN stands for an unknown length, because unlike null it can be joined on.
@@ -30,11 +30,8 @@ def resolved_plays(star: Star) -> DataFrame:
     editions = catalogue(star.records, "song_id", "artist_id", "duration").where("song_id IS NOT NULL").distinct()
     distance = F.abs(finite("duration") - finite("length"))
     preference = F.struct(distance.isNull(), distance, "song_id", F.isnull("artist_id"), "artist_id")
-    reported = star.events.where("page = 'NextSong'").select(
-        *TRACK, F.coalesce(finite("length"), F.lit(float("nan"))).alias("length")
-    )
     choices = (
-        lookup_join(reported.distinct(), editions, TRACK, "inner")
+        lookup_join(started.select(*TRACK, "length").distinct(), editions, TRACK, "inner")
         .groupBy(*TRACK, "length")
         .agg(F.min(preference).alias("best"), F.count_distinct("song_id").alias("candidates"))
     )

@@ -8,17 +8,31 @@ from __future__ import annotations
 
 from functools import partial
 
-from playmart.estimates.audience import add_daily_audience
-from playmart.plans.dimensions import fullest_songs, newest_songs, upsert_songs, upsert_users
-from playmart.plans.incremental import count_daily_plays, merge_delivery, recount_load
+from pyspark.sql import DataFrame
+
+from playmart.estimates.audience import DAILY_AUDIENCE, add_daily_audience
+from playmart.operators.joins import union_all
+from playmart.plans.dimensions import (
+    CURRENT_SONGS,
+    CURRENT_USERS,
+    fullest_songs,
+    newest_songs,
+    upsert_songs,
+    upsert_users,
+)
+from playmart.plans.incremental import DAILY_SONG_PLAYS, count_daily_plays, merge_delivery, recount_load
+from playmart.plans.inspection import growth
 from playmart.plans.load import store
-from playmart.plans.staging import ORIGIN
 from playmart.plans.star import Star, StoredStar
-from playmart.schema import STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_TABLES
+from playmart.plans.track_index import index_events
+from playmart.schema import ORIGIN, STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_TABLES, Table, fields
 from playmart.session import run_together
 from playmart.sources.records import Delivery
 from playmart.storage.warehouse import Warehouse
 
+# The derived tables' rows when each delivery was first attempted.
+SIZES_BEFORE = Table("sizes_before_delivery", fields(table_name="string", row_count="bigint"))
+
 _HISTORY = "history"
 
 
@@ -29,13 +43,14 @@ def start_from_history(warehouse: Warehouse, history: Star) -> None:
 
 
 def derive_tables(warehouse: Warehouse, load_id: str) -> None:
-    """Work the seven stored tables into the derived ones, as is needed once after a full load."""
+    """Work the seven stored tables into the derived ones and the track index, as is needed once after a full load."""
     star = StoredStar(warehouse)
     steps = [
         partial(upsert_users, warehouse, star.events, load_id),
         partial(upsert_songs, warehouse, fullest_songs(star.records), load_id),
         partial(count_daily_plays, warehouse, star.plays, load_id),
         partial(add_daily_audience, warehouse, star.events, load_id),
+        partial(index_events, warehouse),
     ]
     run_together(warehouse.spark, steps)
 
@@ -46,6 +61,7 @@ def apply_delivery(warehouse: Warehouse, log: Delivery, songs: Delivery, deliver
     Name the delivery after its files, for example by their date. Running the same ``delivery_id`` again only
     does the steps that are not committed yet, so a scheduler may retry the job freely.
     """
+    warehouse.table(SIZES_BEFORE).append(_derived_sizes(warehouse), delivery_id)
     merge_delivery(warehouse, [log, songs], delivery_id)
     events = warehouse.table(STAGING_EVENTS).read_load(delivery_id)
     records = warehouse.table(STAGING_SONGS).read_load(delivery_id, ORIGIN)
@@ -56,3 +72,18 @@ def apply_delivery(warehouse: Warehouse, log: Delivery, songs: Delivery, deliver
         partial(add_daily_audience, warehouse, events, delivery_id),
     ]
     run_together(warehouse.spark, steps)
+
+
+def delivery_growth(warehouse: Warehouse, delivery_id: str) -> DataFrame:
+    """``rows_added`` and ``row_count`` of all eleven tables. The derived ones count from when the delivery began."""
+    before = warehouse.table(SIZES_BEFORE).read_load(delivery_id).toDF("table_name", "rows_before")
+    derived = _derived_sizes(warehouse).join(before, "table_name")
+    return growth(warehouse, delivery_id).union(derived.selectExpr("table_name", "row_count - rows_before", "row_count"))
+
+
+def _derived_sizes(warehouse: Warehouse) -> DataFrame:
+    snapshots = map(warehouse.snapshot, (CURRENT_USERS, CURRENT_SONGS, DAILY_AUDIENCE))
+    return union_all(
+        stored.read().selectExpr(f"'{stored.table.name}' AS table_name", "count(*) AS row_count")
+        for stored in (*snapshots, warehouse.partitioned(DAILY_SONG_PLAYS))
+    )

@@ -7,7 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import colocation, dimensions, exports, incremental, inspection, matching, nightly, staging
+from playmart.plans import (
+    colocation,
+    dimensions,
+    exports,
+    incremental,
+    inspection,
+    maintenance,
+    matching,
+    nightly,
+    staging,
+)
 from playmart.plans.load import store
 from playmart.plans.star import Star, match_plays, play_requests, times
 from playmart.schema import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAY, WAREHOUSE_TABLES, Table
@@ -109,7 +119,7 @@ def nightly_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, dataset = Warehouse.temporary(spark), Dataset(spark, data_dir)
     nightly.start_from_history(warehouse, Star.of_history(spark, data_dir))
     nightly.apply_delivery(warehouse, dataset.log_delivery(), dataset.song_delivery(), "delivery")
-    return inspection.growth(warehouse, "delivery")
+    return nightly.delivery_growth(warehouse, "delivery")
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +171,14 @@ def gapless_songplay_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.numbered_plays(Star.of_history(spark, data_dir))
 
 
+def anonymise_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, erase the users who have been away for over 30 days, and give the fact table."""
+    warehouse = Warehouse.temporary(spark)
+    store(warehouse, Star.of_history(spark, data_dir), WAREHOUSE_TABLES)
+    maintenance.anonymise_users(warehouse, maintenance.lapsed_users(Dataset(spark, data_dir).log_events()))
+    return warehouse.table(FACT_SONGPLAY).read_loads()
+
+
 def _stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return Warehouse.temporary(spark).table(table).append(Star.of_history(spark, data_dir).rows(table))
 

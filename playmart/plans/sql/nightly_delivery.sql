@@ -16,6 +16,14 @@ WITH events AS (
     ('dim_artists', (SELECT count(*) FROM dim_artists), (
         SELECT count(DISTINCT (artist_id, artist_name, artist_location, artist_latitude, artist_longitude))
         FROM songs WHERE artist_id IS NOT NULL)),
-    ('dim_time', (SELECT count(*) FROM dim_time), (SELECT count(DISTINCT start_time) FROM events))
+    ('dim_time', (SELECT count(*) FROM dim_time), (SELECT count(DISTINCT start_time) FROM events)),
+    ('current_users', (SELECT count(DISTINCT user_id) FROM dim_users), (SELECT count(DISTINCT userid) FROM events)),
+    ('current_songs', (SELECT count(DISTINCT song_id) FROM dim_songs), (SELECT count(DISTINCT song_id) FROM songs)),
+    ('daily_audience',
+        (SELECT count(DISTINCT start_time::DATE) FROM timed_history WHERE page = 'NextSong' AND userid IS NOT NULL),
+        (SELECT count(DISTINCT start_time::DATE) FROM events WHERE page = 'NextSong' AND userid IS NOT NULL)),
+    ('daily_song_plays',
+        (SELECT count(DISTINCT start_time::DATE || song_id) FROM songplays),
+        (SELECT count(DISTINCT start_time::DATE || song_id) FROM events JOIN songs ON song = title AND artist = artist_name))
 )
 SELECT table_name, later - earlier AS rows_added, later AS row_count FROM sizes

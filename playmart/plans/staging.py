@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -17,15 +16,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join, union_all
-from playmart.schema import LOAD_ERRORS, STAGING_EVENTS, Table, fields
+from playmart.schema import LOAD_ERRORS, ORIGIN, STAGING_EVENTS, STAGING_TABLES, Table, fields
 from playmart.session import run_together
 from playmart.sources.records import BLANK, GOOD, Delivery, is_bad
-from playmart.storage.scratch import cached
+from playmart.storage.scratch import materialize
+from playmart.storage.tables import LOAD_NO, AppendTable
 from playmart.storage.warehouse import Warehouse
 
-# Kept with every row that ``stage`` stores, though not columns of the staging tables.
-ORIGIN = fields(file_path="string", modified_at="timestamp_ntz")
-
 STAGED_FILES = Table(
     "staged_files",
     fields(file_path="string", rows_loaded="bigint", users="bigint", min_ts="bigint", max_ts="bigint"),
@@ -50,13 +47,10 @@ def new_load_id() -> str:
     return uuid.uuid4().hex
 
 
-def refused_records(deliveries: Sequence[Delivery]) -> DataFrame:
-    return union_all(delivery.bad() for delivery in deliveries)
-
-
 def quarantine(warehouse: Warehouse, deliveries: Sequence[Delivery], load_id: str | None = None) -> DataFrame:
     """Store the refused records with their place, reason and text, and return them as stored."""
-    return warehouse.table(LOAD_ERRORS).append(refused_records(deliveries).hint("rebalance"), load_id)
+    refused = union_all(delivery.bad() for delivery in deliveries)
+    return warehouse.table(LOAD_ERRORS).append(refused.hint("rebalance"), load_id)
 
 
 def stage(
@@ -68,20 +62,36 @@ def stage(
 ) -> None:
     """Append the good records of at most one delivery per staging table.
 
-    The JSON is read and parsed once and nothing is cached: all records are written out of sight, divided by
-    their verdict. The bad ones are then dealt with from there, before the good ones are committed.
+    The JSON is read and parsed once and nothing is cached: all records are written out of sight, divided by their
+    verdict. The bad ones are listed from there, and only from an attempt whose good ones were committed, so the two
+    account for the same files even if more land between a stop and the restart.
     """
     load_id = load_id or new_load_id()
+    settle_errors(warehouse)
     due = [delivery for delivery in deliveries if not warehouse.table(delivery.table).commit_of(load_id)]
-    if not due:
-        return
-    drafts, written = zip(*run_together(warehouse.spark, [partial(_write, warehouse, each) for each in due]))
-    if not strict:
-        quarantine(warehouse, written, load_id)
-    elif first := refused_records(written).orderBy("source", "file_path", "line_no").first():
-        raise BadRecordError(first)
-    for delivery, draft in zip(due, drafts):
-        warehouse.table(delivery.table).commit(draft, load_id, **details)
+    targets = [warehouse.table(delivery.table) for delivery in due]
+    writes = [partial(target.write_screened, delivery.rows, "verdict", GOOD) for target, delivery in zip(targets, due)]
+    written = list(zip(targets, run_together(warehouse.spark, writes), map(_screening, due)))
+    if strict and written:
+        refused = union_all(_refused(target, draft.folder, screening) for target, draft, screening in written)
+        if first := refused.orderBy("source", "file_path", "line_no").first():
+            for target, draft, _ in written:
+                target.discard(draft)
+            raise BadRecordError(first)
+    for target, draft, screening in written:
+        target.commit(draft, load_id, screening=None if strict else screening, **details)
+    settle_errors(warehouse, load_id)
+
+
+def settle_errors(warehouse: Warehouse, load_id: str | None = None) -> None:
+    """Add to ``load_errors`` what the latest load of each staging table refused, unless that is done."""
+    errors = warehouse.table(LOAD_ERRORS)
+    latest = ((stored, stored.journal.latest()) for stored in map(warehouse.table, STAGING_TABLES))
+    screened = [(stored, last["folder"], last["screening"]) for stored, last in latest if last and last.get("screening")]
+    settled = {folder for entry in errors.journal.entries() for folder in entry.get("settles", ())}
+    if due := [load for load in screened if load[1] not in settled]:
+        refused = union_all(_refused(*load) for load in due).hint("rebalance")
+        errors.commit(errors.write(refused), load_id, settles=[folder for _, folder, _ in due])
 
 
 def events_with_origin(warehouse: Warehouse) -> DataFrame:
@@ -112,26 +122,36 @@ def stage_clean_files(warehouse: Warehouse, log: Delivery) -> DataFrame:
     another call.
     """
     load_id = new_load_id()
-    with cached(log.rows):
-        undecided = _judge_files(log).join(_accepted(_verdicts_in_force(warehouse)), "file_path", "left_anti")
-        verdicts = warehouse.table(FILE_VERDICTS).append(undecided, load_id)
-        clean = lookup_join(log.good("file_path"), _accepted(verdicts), "file_path", "left_semi")
-        warehouse.table(STAGING_EVENTS).append(clean, load_id)
+    settle_errors(warehouse)
+    log = Delivery(log.source, log.table, materialize(log.rows))
+    undecided = _judge_files(log).join(_accepted(_verdicts_in_force(warehouse)), "file_path", "left_anti")
+    verdicts = warehouse.table(FILE_VERDICTS).append(undecided, load_id)
+    origin = [field.name for field in ORIGIN if field.name in log.rows.columns]
+    clean = lookup_join(log.good(*origin), verdicts.where("status = 'loaded'"), "file_path", "left_semi")
+    warehouse.table(STAGING_EVENTS).append(clean, load_id)
     return verdicts
 
 
 def files_to_retry(warehouse: Warehouse) -> DataFrame:
-    """The files that ``stage_clean_files`` has refused and not staged since."""
-    history = _verdicts_in_force(warehouse).groupBy("file_path")
-    tried = history.agg(F.count("*").alias("attempts"), F.every(F.col("status") == "failed").alias("open"))
-    return tried.where("open").drop("open")
+    """The files that ``stage_clean_files`` has refused, or that were withdrawn, and has not staged since."""
+    return _verdicts_in_force(warehouse).where("status != 'loaded'").drop("status")
+
+
+def reopen_files(warehouse: Warehouse, files: DataFrame) -> None:
+    """Let ``stage_clean_files`` take the files named in ``file_path`` again."""
+    if warehouse.table(FILE_VERDICTS).exists():
+        known = _accepted(_verdicts_in_force(warehouse)).join(files, "file_path", "left_semi")
+        nothing = dict.fromkeys(("records", "bad_records", "rows_loaded"), F.lit(0))
+        warehouse.table(FILE_VERDICTS).append(known.withColumns({**nothing, "status": F.lit("withdrawn")}), final=True)
 
 
-def _write(warehouse: Warehouse, delivery: Delivery) -> tuple[Draft, Delivery]:
-    """Write a delivery to its table, uncommitted. Gives the draft, and the delivery as read back from it."""
-    target = warehouse.table(delivery.table)
-    draft = target.write_screened(delivery.rows, "verdict", GOOD)
-    return draft, replace(delivery, rows=target.read_screened(draft, delivery.rows.schema))
+def _screening(delivery: Delivery) -> dict[str, str]:
+    """What it takes to read a delivery's refused records back, in a form that a journal can hold."""
+    return {"source": delivery.source, "columns": delivery.rows.drop(*delivery.table.columns).schema.toDDL()}
+
+
+def _refused(stored: AppendTable, folder: str, screening: dict[str, str]) -> DataFrame:
+    return Delivery(screening["source"], stored.table, stored.read_screened(folder, screening["columns"])).bad()
 
 
 def _judge_files(log: Delivery) -> DataFrame:
@@ -146,10 +166,15 @@ def _judge_files(log: Delivery) -> DataFrame:
 
 
 def _verdicts_in_force(warehouse: Warehouse) -> DataFrame:
-    """Verdicts are committed before the rows they admit; those of a load that stopped in between are void."""
-    staged = {entry["load_id"] for entry in warehouse.table(STAGING_EVENTS).journal.entries()}
-    verdicts = warehouse.table(FILE_VERDICTS)
-    return verdicts.read_loads(entry["number"] for entry in verdicts.journal.entries() if entry["load_id"] in staged)
+    """Each judged file's latest ``status`` and its ``attempts``.
+
+    Verdicts are committed before the rows they admit; those of a load that stopped in between are void.
+    """
+    verdicts, staged = warehouse.table(FILE_VERDICTS), warehouse.table(STAGING_EVENTS)
+    valid = [part["number"] for part in verdicts.parts() if part.get("final") or staged.commit_of(part["load_id"])]
+    return verdicts.read_traced(valid).groupBy("file_path").agg(
+        F.max_by("status", LOAD_NO).alias("status"), F.count_if(F.col("status") != "withdrawn").alias("attempts")
+    )
 
 
 def _accepted(verdicts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks on what the sources send: drifting JSON keys, and events that come late, twice or never."""
+"""Checks on what the sources send: drifting JSON keys, and events that come late or twice."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.behaviour.events import EVENT_KEY, events_with, keyed_events
+from playmart.behaviour.events import EVENT_KEY, keyed_events
 from playmart.functions.epoch import utc_day
 from playmart.schema import STAGING_SONGS
 from playmart.sources.path_list import parse_path
@@ -46,28 +46,6 @@ def lateness(events: DataFrame) -> DataFrame:
     )
 
 
-def lost_events(events: DataFrame) -> DataFrame:
-    """Per day on which sessions began: how many of their events never reached the log.
-
-    The app numbers a session's events from 0, so each number that is absent below the greatest is a lost
-    event. Events lost from the very end of a session leave no trace. Undated sessions share a null day.
-    """
-    numbered = events_with(events, "sessionid").where("iteminsession >= 0")
-    sessions = numbered.groupBy("sessionid").agg(
-        F.min("ts").alias("began"),
-        F.count_distinct("iteminsession").alias("received"),
-        (F.max("iteminsession").cast("bigint") + 1).alias("sent"),
-    )
-    lost = F.col("sent") - F.col("received")
-    return sessions.groupBy(utc_day("began").alias("session_date")).agg(
-        F.count("*").alias("sessions"),
-        F.count_if(lost > 0).alias("incomplete_sessions"),
-        F.sum("sent").alias("events_sent"),
-        F.sum(lost).alias("events_lost"),
-        (F.sum(lost) / F.sum("sent")).alias("loss_rate"),
-    )
-
-
 def _keys_of(raw: DataFrame, source: str, mapped: Sequence[str]) -> DataFrame:
     # Parsed as text, "1" and 1 look alike. So every JSON string, key or value, first gets an "s" put in front,
     # after which the first character of a value tells its type.

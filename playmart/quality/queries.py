@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.star import Star
-from playmart.quality import arrivals, columns, drift, identities, keys, matches
+from playmart.quality import arrivals, columns, completeness, identities, keys, matches
 from playmart.sources.dataset import Dataset
-from playmart.storage.scratch import materialize
 
 
 def json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,16 +21,8 @@ def late_and_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lost_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events of each day's sessions never reached the log."""
-    return arrivals.lost_events(Dataset(spark, data_dir).log_events())
-
-
-def star_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the history's star tables are behind once the delivery is staged."""
-    dataset, history = Dataset(spark, data_dir), Star.of_history(spark, data_dir)
-    events = history.events.unionByName(materialize(dataset.log_delivery().good()))
-    records = history.records.unionByName(materialize(dataset.song_delivery().good()))
-    return drift.star_differences(history, Star(events, records))
+    """How many events of each day's sessions arrived damaged, and how many never reached the log."""
+    return completeness.lost_events(Dataset(spark, data_dir).log_events())
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

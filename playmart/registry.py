@@ -15,7 +15,7 @@ from playmart.models import anomalies, churn, recommendations, rhythms, similari
 from playmart.models import queries as model_queries
 from playmart.plans import dimensions, exports, matching
 from playmart.plans import queries as plan_queries
-from playmart.quality import arrivals, columns, drift, keys, matches
+from playmart.quality import columns, completeness, drift, keys, matches
 from playmart.quality import queries as quality_queries
 from playmart.reports import audience, catalogue, charts, payouts, periods
 from playmart.reports import queries as report_queries
@@ -74,7 +74,7 @@ ANALYSES = _by_name(
     listening.artist_pairs,
     listening.concurrency_peaks,
     dimensions.level_periods,
-    arrivals.lost_events,
+    completeness.lost_events,
     audience_estimates.artist_listeners,
     distributions.session_quantiles,
     distributions.heavy_songs,

@@ -14,12 +14,16 @@ from playmart.reports import measures
 def plays_by_artist(star: Star) -> DataFrame:
     """Plays, audience and the first and last play of every artist, played or not."""
     plays = star.plays_with("artist_id", "song_id", "user_id", "level", "start_time")
-    played = plays.where("artist_id IS NOT NULL").groupBy("artist_id").agg(
-        measures.plays(),
-        measures.paid_plays(),
-        measures.listeners(),
-        F.count_distinct("song_id").alias("songs_played"),
-        *measures.play_span(),
+    facets = [["artist_id", "song_id"], ["artist_id", "user_id"]]
+    tallies = plays.where("artist_id IS NOT NULL").groupingSets(facets, "artist_id", "song_id", "user_id").agg(
+        (F.grouping("song_id") == 0).alias("per_song"), measures.plays(), measures.paid_plays(), *measures.play_span()
+    )
+    played = tallies.groupBy("artist_id").agg(
+        *(sum_if(F.col("per_song"), name).alias(name) for name in ("plays", "paid_plays")),
+        F.count("user_id").alias("listeners"),
+        F.count("song_id").alias("songs_played"),
+        F.min("first_play").alias("first_play"),
+        F.max("last_play").alias("last_play"),
     )
     counts = ["plays", "paid_plays", "listeners", "songs_played"]
     return measures.artist_names(star).join(played, "artist_id", "left").fillna(0, counts)

@@ -22,7 +22,8 @@ class Table:
 
     ``primary_key`` is declared but never enforced. Rows are distributed and sorted by ``layout_key``.
     ``identity`` names a column that is generated on insert. ``partition_by`` divides the table into folders,
-    and ``month_of`` divides each of its loads by the month of a time column.
+    and ``month_of`` divides each of its loads by the month of a time column. ``origin`` fields say where a row came
+    from; they are stored with it, but are not columns of the table.
     """
 
     name: str
@@ -32,6 +33,7 @@ class Table:
     identity: str | None = None
     partition_by: tuple[str, ...] = ()
     month_of: str | None = None
+    origin: tuple[Field, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -70,6 +72,8 @@ def fields(**types: str) -> tuple[Field, ...]:
     return tuple(Field(name, type_name) for name, type_name in types.items())
 
 
+ORIGIN = fields(file_path="string", modified_at="timestamp_ntz")
+
 # Column names, types, byte widths and keys of the seven warehouse tables.
 STAGING_EVENTS = Table(
     "staging_events",
@@ -93,6 +97,7 @@ STAGING_EVENTS = Table(
         text("useragent", 256),
         Field("userid", "bigint"),
     ),
+    origin=ORIGIN,
 )
 
 STAGING_SONGS = Table(
@@ -109,6 +114,7 @@ STAGING_SONGS = Table(
         Field("duration", "double"),
         Field("year", "int"),
     ),
+    origin=ORIGIN,
 )
 
 FACT_SONGPLAY = Table(
@@ -200,3 +206,19 @@ LOAD_ERRORS = Table(
         raw_text="string",
     ),
 )
+
+# The staged events that name a song, filed by a hash of their track, and the tracks in each load of that table.
+_REQUEST = {*TRACK, "ts", "userid", "level", "sessionid", "location", "useragent"}
+EVENTS_BY_TRACK = Table(
+    "events_by_track",
+    fields(track_key="bigint") + tuple(field for field in STAGING_EVENTS.fields if field.name in _REQUEST),
+    layout_key="track_key",
+    origin=fields(file_path="string"),
+)
+LOADED_TRACKS = Table("loaded_tracks", fields(track_key="bigint", filed_in="int"), layout_key="track_key")
+
+# The source files that the streams have taken on although Spark's file source passes over their names.
+HIDDEN_FILES = Table("hidden_files", fields(is_song="boolean") + ORIGIN)
+
+# These only describe what is staged, and are dropped with it.
+STAGING_COMPANIONS = (EVENTS_BY_TRACK, LOADED_TRACKS, HIDDEN_FILES)

@@ -39,6 +39,11 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return other
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one Spark process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy."""
     cores = spark.sparkContext.defaultParallelism

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playmart.functions.epoch import time_from_millis
+from playmart.operators.joins import literal_rows
 from playmart.schema import Table, fields
 from playmart.session import parallelism, with_settings
+from playmart.sources import inventory
 from playmart.storage.filesystem import FileSystem, escape_glob
 
 # ``block_start`` is the byte offset of the part of the file that a row was read from.
@@ -28,13 +30,17 @@ _MAX_NAMED_PATHS = 100
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^[A-Za-z][\w+.-]*:(//[^/]*)?"
 
+# Spark's readers pass over a file if any name on its path starts like this.
+_HIDDEN = r"(^|/)[_.]"
+_UNREADABLE = "Not loaded: on this file system, names that start with an underscore or a dot cannot be read."
+
 
 @dataclass(frozen=True)
 class SourceFolder:
     """The files, at any depth, whose path relative to ``root`` starts with ``prefix``.
 
-    The prefix need not end at a folder. With ``exact`` it names one file. As always in Spark, names that
-    start with ``_`` or ``.`` are bookkeeping and not data.
+    The prefix need not end at a folder. With ``exact`` it names one file. Only the names in
+    ``inventory.BOOKKEEPING`` are not data.
     """
 
     root: str
@@ -56,20 +62,59 @@ class SourceFolder:
         return self._read(spark, whole_files=True)
 
     def watch(self, spark: SparkSession, whole_files: bool, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of ``RAW_TEXT`` rows from the files that are there and those that land later."""
+        """A stream of ``RAW_TEXT`` rows from the files that are there and those that land later, hidden ones aside."""
         reader = _session_for(spark, whole_files).readStream.option("maxFileAge", ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._scan(reader, self._pattern, whole_files)
+        # Spark does read below a hidden folder that the prefix names.
+        return self._scan(reader, self._pattern, whole_files).where(F.lit(not re.search(_HIDDEN, self.prefix)))
+
+    def hidden_files(self, spark: SparkSession) -> DataFrame | None:
+        """``file_path`` and ``modified_at`` of the files that Spark's readers pass over, or None if there are none."""
+        if not (names := self._hidden_names(FileSystem(spark, self.root))):
+            return None
+        if inventory.reachable_by_arrow(spark, self):
+            return inventory.list_files(spark, self).where(F.col("file_path").rlike(_HIDDEN)).drop("size_bytes")
+        unknown = F.lit(None).cast("timestamp_ntz")
+        return literal_rows(spark, list(zip(names)), ["file_path"]).withColumn("modified_at", unknown)
+
+    def read_hidden(self, listed: DataFrame, whole_files: bool) -> DataFrame:
+        """``RAW_TEXT`` rows of such files. If tasks can't open them, each gives one record that loads will refuse."""
+        if inventory.reachable_by_arrow(listed.sparkSession, self):
+            texts = inventory.read_listed(listed, self.root, whole_files)
+        else:
+            texts = listed.withColumn("text", F.lit(_UNREADABLE))
+        return RAW_TEXT.conform(texts.withColumn("block_start", F.lit(0)))
+
+    @property
+    def place(self) -> str:
+        return f"{self.root.rstrip('/')}/{self.prefix}"
 
     @property
     def _pattern(self) -> str:
-        start = escape_glob(f"{self.root.rstrip('/')}/{self.prefix}")
+        start = escape_glob(self.place)
         if self.exact:
             return start
         return start + ("[^_.]*" if start.endswith("/") else "*")
 
+    def _hidden_names(self, files: FileSystem) -> list[str]:
+        """The topmost hidden files and folders, found by one pattern for each level of the tree."""
+        level = escape_glob(self.place) + ("" if self.exact else "*")
+        found, skipped = files.matches(level), len(files.qualified(self.root).rstrip("/")) + 1
+        while not self.exact and files.matches(f"{level}/*", 1):
+            found += files.matches(f"{level}/[_.]*")
+            level += "/[^_.]*"
+        paths = (path[skipped:] for path in found if re.search(_HIDDEN, path[skipped:]))
+        return [path for path in paths if not any(re.fullmatch(inventory.BOOKKEEPING, n) for n in path.split("/"))]
+
     def _read(self, spark: SparkSession, whole_files: bool) -> DataFrame:
+        hidden = self.hidden_files(spark)
+        if hidden is None:
+            return self._read_visible(spark, whole_files)
+        others = self.read_hidden(hidden, whole_files)
+        return others if re.search(_HIDDEN, self.prefix) else self._read_visible(spark, whole_files).union(others)
+
+    def _read_visible(self, spark: SparkSession, whole_files: bool) -> DataFrame:
         files = FileSystem(spark, self.root)
         found = files.matches(self._pattern, _MAX_NAMED_PATHS + 1)
         # A prefix under which nothing has landed yet is an empty delivery; a missing root or file is an error.

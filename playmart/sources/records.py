@@ -34,12 +34,14 @@ _END_KEY = "end of record"
 class Delivery:
     """Decoded text of one source, bound for one staging table.
 
-    ``rows`` has one row per line or file: where it came from, its ``verdict`` and the table's columns.
+    ``rows`` has one row per line or file: where it came from, its ``verdict`` and the table's columns. ``place`` says
+    where the text was read, so that a restart can tell whether it is given the same.
     """
 
     source: str
     table: Table
     rows: DataFrame
+    place: str = ""
 
     def good(self, *origin: str) -> DataFrame:
         """The rows to stage, followed by the named columns of their origin, such as ``file_path``."""
@@ -58,21 +60,21 @@ def is_bad() -> Column:
     return F.expr(f"verdict NOT IN ('{GOOD}', '{BLANK}')")
 
 
-def decode_log(lines: DataFrame, path_list: Sequence[str | None], truncate: bool = True) -> Delivery:
+def decode_log(lines: DataFrame, path_list: Sequence[str | None], truncate: bool = True, place: str = "") -> Delivery:
     """Decode log lines; the nth path of the list fills the nth staging column."""
     if len(path_list) != len(STAGING_EVENTS.fields):
         raise ValueError(f"The path list has {len(path_list)} paths for {len(STAGING_EVENTS.fields)} columns")
     if "line_no" not in lines.columns:
         lines = lines.withColumn("scan_position", F.monotonically_increasing_id())
     paths = [parse_path(path) for path in path_list]
-    return Delivery("log", STAGING_EVENTS, _decode(lines, STAGING_EVENTS, paths, truncate))
+    return Delivery("log", STAGING_EVENTS, _decode(lines, STAGING_EVENTS, paths, truncate), place)
 
 
-def decode_songs(files: DataFrame, truncate: bool = True) -> Delivery:
+def decode_songs(files: DataFrame, truncate: bool = True, place: str = "") -> Delivery:
     """Decode song files; each is one record, whose keys are the staging column names."""
     paths = [JsonPath(name) for name in STAGING_SONGS.columns]
     files = files.withColumn("line_no", F.lit(1).cast("bigint"))
-    return Delivery("song", STAGING_SONGS, _decode(files, STAGING_SONGS, paths, truncate))
+    return Delivery("song", STAGING_SONGS, _decode(files, STAGING_SONGS, paths, truncate), place)
 
 
 def with_json_object(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:

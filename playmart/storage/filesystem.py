@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from itertools import islice
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made under unused names. The library removes no others.
+_own_folders: set[str] = set()
+
+# Not every file system refuses to rename onto an existing file, so this process's threads take turns.
+_renaming = threading.Lock()
+
 
 def escape_glob(path: str) -> str:
     """The glob pattern that matches exactly this path. Spark's readers take every path as a pattern."""
@@ -28,8 +35,8 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def matches(self, pattern: str, at_most: int) -> list[str]:
-        """The first paths that match a glob pattern."""
+    def matches(self, pattern: str, at_most: int | None = None) -> list[str]:
+        """The paths that match a glob pattern, or the first of them."""
         found = self._hadoop.globStatus(self._path(pattern)) or []
         return [entry.getPath().toString() for entry in islice(found, at_most)]
 
@@ -62,15 +69,31 @@ class FileSystem:
 
     def rename(self, path: str, new_path: str) -> None:
         """Give a file or folder a name that is not in use."""
-        if self.exists(new_path) or not self._hadoop.rename(self._path(path), self._path(new_path)):
-            raise FileExistsError(new_path)
+        with _renaming:
+            if self.exists(new_path) or not self._hadoop.rename(self._path(path), self._path(new_path)):
+                raise FileExistsError(new_path)
 
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 
-    def new_temporary_folder(self, parent: str, label: str) -> str:
-        """Make a folder with an unused name that goes away when the application ends."""
-        folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    def new_folder(self, parent: str, label: str) -> str:
+        """Make a folder whose name is the label and a random part."""
+        folder = self.qualified(f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
         self.make_folder(folder)
+        _own_folders.add(folder)
+        return folder
+
+    def new_temporary_folder(self, parent: str, label: str) -> str:
+        """A ``new_folder`` that goes away when the application ends."""
+        folder = self.new_folder(parent, label)
         self._hadoop.deleteOnExit(self._path(folder))
-        return self.qualified(folder)
+        return folder
+
+    def own_folders(self, parent: str) -> list[str]:
+        """What ``new_folder`` has made in this process directly under a qualified path."""
+        return [folder for folder in _own_folders.copy() if folder.rpartition("/")[0] == parent]
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that ``new_folder`` has made in this process. Any other path is a ``KeyError``."""
+        _own_folders.remove(folder)
+        self._hadoop.delete(self._path(folder), True)

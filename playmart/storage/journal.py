@@ -12,7 +12,10 @@ Entry = dict[str, Any]
 
 
 class Journal:
-    """One JSON file per entry, numbered from 1. Writing the file is what makes the entry happen."""
+    """One JSON file per entry, numbered from 1. Writing the file is what makes the entry happen.
+
+    An entry recorded with ``base=True`` supersedes all before it, which are then no longer read.
+    """
 
     def __init__(self, files: FileSystem, folder: str):
         self._files = files
@@ -20,11 +23,17 @@ class Journal:
         self._entries: list[Entry] = []
 
     def entries(self) -> list[Entry]:
-        """All entries, oldest first. Known ones are not read again unless the journal was started anew."""
-        if self._entries and self._read(len(self._entries)) != self._entries[-1]:
-            self._entries = []
-        while entry := self._read(len(self._entries) + 1):
-            self._entries.append(entry)
+        """The entries from the latest base on. Known ones are not read again unless the journal was started anew."""
+        known = self._entries
+        if known and self._read(known[-1]["number"]) != known[-1]:
+            known = []
+        seen, newer = known[-1]["number"] if known else 0, []
+        for number in range(self._last_number(seen), seen, -1):
+            newer.append(self._read(number))
+            if newer[-1].get("base"):
+                known = []
+                break
+        self._entries = known + newer[::-1]
         return list(self._entries)
 
     def latest(self) -> Entry | None:
@@ -32,13 +41,22 @@ class Journal:
         return entries[-1] if entries else None
 
     def next_number(self) -> int:
-        return len(self.entries()) + 1
+        return (self.latest() or {"number": 0})["number"] + 1
 
     def record(self, number: int, **details: Any) -> None:
         """Add the entry with this number; raises ``FileExistsError`` if another writer has taken it."""
         entry = {"number": number, "at": datetime.now(timezone.utc).isoformat(), **details}
         self._files.write_new(self._file(number), json.dumps(entry))
 
+    def _last_number(self, present: int) -> int:
+        """Found with strides that double and then halve, so without listing the folder."""
+        stride = 1
+        while self._files.exists(self._file(present + stride)):
+            present, stride = present + stride, 2 * stride
+        while stride := stride // 2:
+            present += stride * self._files.exists(self._file(present + stride))
+        return present
+
     def _read(self, number: int) -> Entry | None:
         path = self._file(number)
         return json.loads(self._files.read_text(path)) if self._files.exists(path) else None

@@ -3,29 +3,27 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.session import is_local
 from playmart.storage.filesystem import FileSystem, escape_glob
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     parent = _shared_folder(spark)
-    return FileSystem(spark, parent).new_temporary_folder(parent, label)
+    return FileSystem(spark, parent).new_temporary_folder(parent, f"playmart-{label}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,10 +32,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but later steps can also prune columns, and the optimizer
     chooses joins by the true size of the rows rather than by an estimate.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    return _stored_in(scratch_folder(rows.sparkSession, "step"), rows)
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` until ``done``. Each state is materialized, and removed as soon as the next one is."""
+    spark = state.sparkSession
+    state = _stored_in(folder := scratch_folder(spark, "state"), state)
+    while not done(state):
+        spent, folder = folder, scratch_folder(spark, "state")
+        state = _stored_in(folder, step(state))
+        FileSystem(spark, spent).remove_own(spent)
+    return state
 
 
 @contextmanager
@@ -49,3 +55,8 @@ def cached(*frames: DataFrame) -> Iterator[None]:
     finally:
         for frame in ours:
             frame.unpersist()
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(f"{folder}/rows"))

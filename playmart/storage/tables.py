@@ -1,35 +1,40 @@
 """Stored tables, by the way in which they change.
 
-* ``AppendTable`` grows by one partition per load.
+* ``AppendTable`` grows by one part per load, and can have parts rewritten or merged.
 * ``SnapshotTable`` is replaced as a whole.
 * ``PartitionedTable`` is a plain Parquet folder whose partitions are replaced one by one.
 
-The first two write their rows out of sight and then commit them in a journal, under a load id. A load that
-stopped before its commit is invisible and is overwritten by the next one; a load id that is already committed
-is skipped. So any job can simply be run again after a failure. Each table takes one writer at a time.
+Each attempt at a change writes a folder of its own under ``_parts``, where readers of the table's path don't look,
+and then commits it in a journal, under a load id. A load id that is already committed is skipped, so any job can
+simply be run again after a failure. Of two writers that overlap, the second to commit fails and changes nothing.
+
+Folders that are no longer needed are removed by the process that wrote them. Those of other processes are never
+removed, only listed by ``leftovers``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playmart.operators.days import month_key
-from playmart.schema import Field, Table
+from playmart.schema import Field, Table, fields
 from playmart.storage.filesystem import FileSystem, escape_glob
 from playmart.storage.journal import Entry, Journal
 
-# Partition columns of an ``AppendTable``. SQL users see them after the table's own columns.
+# What SQL users see after the own columns of an ``AppendTable``: the load that brought a row, the commit that wrote
+# its file, and its month.
 LOAD_NO = "load_no"
+PART_NO = "part_no"
 MONTH = "month_key"
 
 # The months of one bucket are written by up to this many tasks, before hot ones are split further.
@@ -47,6 +52,10 @@ def _quoted(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _bucket_of_file(path: str) -> Column:
+    return F.regexp_extract(path, r"_(\d+)\.[^/]*$", 1).cast("int")
+
+
 class Draft(NamedTuple):
     """A load that is written but not yet committed. Its ``folder`` is relative to the table's."""
 
@@ -62,7 +71,7 @@ class Site:
     files: FileSystem
     location: str
     database: str
-    buckets: int
+    buckets: int | None
     audit: Audit | None = None
 
     def create_database(self) -> None:
@@ -70,14 +79,16 @@ class Site:
 
 
 class StoredTable:
-    """A folder that holds a table's definition beside its rows, so that any session can open it."""
+    """A folder that holds a table's definition and journal beside its rows, so that any session can open it."""
 
     def __init__(self, site: Site, table: Table):
         self.site = site
         self.spark = site.spark
         self.table = table
         self.path = f"{site.location}/{table.name}"
+        self.journal = Journal(site.files, f"{self.path}/_commits")
         self._definition_file = f"{self.path}/_table.json"
+        self._parts_folder = f"{self.path}/_parts"
 
     def exists(self) -> bool:
         return self.site.files.exists(self._definition_file)
@@ -93,9 +104,46 @@ class StoredTable:
         names = self.site.files.children(self.path)
         if any(name != "_SUCCESS" and not name.startswith(".") for name in names):
             raise TableConflict(f"{self.path} holds files that are not a warehouse table")
+        if self.table.layout_key and not self.site.buckets:
+            raise ValueError(f"Set 'buckets' to create {self.table.name} on a cluster; the table keeps that number")
         definition = {**asdict(self.table), "buckets": self.site.buckets if self.table.layout_key else None}
         self.site.files.write_new(self._definition_file, json.dumps(definition, indent=2))
 
+    def parts(self) -> list[Entry]:
+        """The commits whose folders make up the table now, oldest first."""
+        entries = self.journal.entries()
+        replaced = {number for entry in entries for number in entry.get("replaces", ())}
+        return [entry for entry in entries if entry["number"] not in replaced]
+
+    def size(self) -> int:
+        """The bytes of the committed parts."""
+        return sum(self.site.files.size(self._folder_of(part)) for part in self.parts())
+
+    def leftovers(self) -> list[str]:
+        """The folders of replaced parts and of attempts that can no longer be committed. They are safe to delete."""
+        names = self.site.files.children(self._parts_folder)
+        return self._spent([f"{self._parts_folder}/{name}" for name in names], self.journal.next_number())
+
+    def sweep(self, before: int | None = None) -> None:
+        """Remove those of the ``leftovers`` that this process wrote, or only those for commits before the given one."""
+        own = self.site.files.own_folders(self._parts_folder)
+        for folder in self._spent(own, before or self.journal.next_number()):
+            self.site.files.remove_own(folder)
+
+    def _spent(self, folders: list[str], before: int) -> list[str]:
+        live = {part["folder"].split("/")[1] for part in self.parts()}
+        named = ((folder, folder.rpartition("/")[2]) for folder in folders)
+        return sorted(folder for folder, name in named if name not in live and int(name.partition("-")[0]) < before)
+
+    def _next_draft(self) -> Draft:
+        self.create()
+        number = self.journal.next_number()
+        folder = self.site.files.new_folder(self._parts_folder, str(number))
+        return Draft(number, folder.removeprefix(f"{self.path}/"))
+
+    def _folder_of(self, part: Entry) -> str:
+        return f"{self.path}/{part['folder']}"
+
     def _read_folders(self, *folders: str, extra: tuple[Field, ...] = (), **options: str) -> DataFrame:
         table = replace(self.table, fields=self.table.fields + extra)
         if not folders:
@@ -107,45 +155,56 @@ class StoredTable:
 
 
 class JournaledTable(StoredTable, ABC):
-    """A table that changes by commits, and is listed in the Spark catalog for SQL users."""
+    """A table that changes only by commits, and is listed in the Spark catalog for SQL users."""
 
     def __init__(self, site: Site, table: Table):
         super().__init__(site, table)
         self.sql_name = f"`{site.database}`.`{table.name}`"
-        self.journal = Journal(site.files, f"{self.path}/_commits")
         self._published: list[Entry] | None = None
 
     def commit_of(self, load_id: str) -> Entry | None:
-        """The journal entry of a load, or None if it isn't committed."""
-        return next((entry for entry in self.journal.entries() if entry["load_id"] == load_id), None)
+        """The journal entry of a load, even one that has since been merged or replaced; None if there is none."""
+        entries = self.journal.entries()
+        found = next((entry for entry in entries if entry["load_id"] == load_id), None)
+        if found is None and entries and entries[0]["number"] > 1 and self.site.files.exists(self._receipt(load_id)):
+            return json.loads(self.site.files.read_text(self._receipt(load_id)))
+        return found
 
     def write(self, rows: DataFrame) -> Draft:
         """Write the next load where no reader sees it."""
-        draft = self._next_draft()
-        self._write(self.table.conform(rows), draft)
-        return draft
+        return self._write(rows, self._next_draft())
+
+    def discard(self, draft: Draft) -> None:
+        """Remove a draft that will not be committed."""
+        self.site.files.remove_own(f"{self._parts_folder}/{draft.folder.split('/')[1]}")
 
     def commit(self, draft: Draft, load_id: str | None = None, **details: Any) -> None:
-        """Make a written load part of the table. ``details`` are kept in its journal entry."""
+        """Make a written load part of the table. ``details`` are kept in its journal entry.
+
+        Raises ``FileExistsError`` if another writer has committed since the draft was begun.
+        """
         if self.site.audit:
             self.site.audit(self.table, self._read_folders(f"{self.path}/{draft.folder}"))
+        for entry in self.journal.entries() if details.get("base") else ():
+            if not self.site.files.exists(receipt := self._receipt(entry["load_id"])):
+                self.site.files.write_new(receipt, json.dumps(entry))
         self.journal.record(draft.number, folder=draft.folder, load_id=load_id or uuid.uuid4().hex, **details)
         self.publish()
 
     def publish(self) -> None:
         """Bring the catalog up to date with the journal; a catalog without a metastore starts empty."""
-        committed = self.journal.entries()
-        if self._published is None or self._published != committed[: len(self._published)]:
-            self._register()
-            self._published = []
-        if committed != self._published:
-            self._publish(committed[len(self._published) :])
-            self._published = committed
-
-    def _next_draft(self) -> Draft:
-        self.create()
-        number = self.journal.next_number()
-        return Draft(number, self._folder(number))
+        parts, shown = self.parts(), self._published
+        if shown is None or shown != parts[: len(shown)]:
+            if not self._register():
+                self._withdraw_other_than(parts)
+            shown = []
+        if parts != shown:
+            self._publish(parts[len(shown) :])
+        self._published = parts
+
+    def _receipt(self, load_id: str) -> str:
+        """Where the entry of a superseded load is kept, so that a retry finds it without reading the whole journal."""
+        return f"{self.path}/_receipts/{hashlib.sha256(load_id.encode()).hexdigest()}.json"
 
     def _load(self, rows: DataFrame, load_id: str | None, **details: Any) -> int:
         if load_id and (earlier := self.commit_of(load_id)):
@@ -154,12 +213,13 @@ class JournaledTable(StoredTable, ABC):
         self.commit(draft, load_id, **details)
         return draft.number
 
-    def _register(self) -> None:
+    def _register(self) -> bool:
+        """List the table in the catalog, and say whether it is new there."""
         if self.spark.catalog.tableExists(self.sql_name):
             known = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name} ('table_folder')").collect()
             if known[0]["value"] != self.path:
                 raise TableConflict(f"The catalog's {self.sql_name} is not the table at {self.path}")
-            return
+            return False
         properties = {
             "table_folder": self.path,
             "primary_key": self.table.primary_key,
@@ -167,26 +227,27 @@ class JournaledTable(StoredTable, ABC):
             **{f"width.{name}": width for name, width in self.table.widths.items()},
         }
         listed = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in properties.items() if value)
-        self.spark.sql(f"CREATE TABLE {self.sql_name} {self._sql_definition()} TBLPROPERTIES ({listed})")
+        self.spark.sql(f"CREATE TABLE {self.sql_name} {self._sql_definition(self.path)} TBLPROPERTIES ({listed})")
+        return True
 
-    def _write(self, rows: DataFrame, draft: Draft) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{draft.folder}")
+    def _withdraw_other_than(self, parts: list[Entry]) -> None:
+        """Take out of the catalog whatever ``_publish`` would not replace."""
 
     @abstractmethod
-    def _folder(self, number: int) -> str:
-        """The subfolder that the load with this number is written to."""
+    def _write(self, rows: DataFrame, draft: Draft) -> Draft:
+        """Fill the draft's folder, and name the folder in it that holds the rows."""
 
     @abstractmethod
-    def _sql_definition(self) -> str:
+    def _sql_definition(self, location: str) -> str:
         """What follows the name in the table's CREATE TABLE statement."""
 
     @abstractmethod
-    def _publish(self, commits: list[Entry]) -> None:
-        """Show these further commits in the catalog."""
+    def _publish(self, parts: list[Entry]) -> None:
+        """Show these further parts in the catalog."""
 
 
 class AppendTable(JournaledTable):
-    """A table with one ``load_no`` partition per load, bucketed and sorted by its layout key."""
+    """A table that is bucketed and sorted by its layout key. Each row keeps its ``load_no`` and origin for good."""
 
     def append(self, rows: DataFrame, load_id: str | None = None, **details: Any) -> DataFrame:
         """Add the rows, all or none, unless this load id is already committed. Returns them as stored."""
@@ -194,10 +255,32 @@ class AppendTable(JournaledTable):
 
     def commit(self, draft: Draft, load_id: str | None = None, **details: Any) -> None:
         """Also notes where generated ids go on, so that the next load need not look at this one."""
-        if self.table.identity:
+        if self.table.identity and "next_id" not in details:
             [greatest] = self._read_folders(f"{self.path}/{draft.folder}").agg(F.max(self.table.identity)).first()
             details["next_id"] = self._next_id() if greatest is None else greatest + 1
         super().commit(draft, load_id, **details)
+        self.sweep()
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], loads: Collection[int] | None = None) -> None:
+        """Replace the parts that hold these loads, or all, by one part with what ``change`` makes of their rows.
+
+        ``change`` gets the rows with their ids, origin and ``load_no``, and must return those columns. One commit
+        switches from the old parts to the new, so a stop loses and doubles nothing.
+        """
+        if not self._parts_holding(loads):
+            return
+        draft, old = self._next_draft(), self._parts_holding(loads)
+        rows = self._read_folders(*map(self._folder_of, old), extra=self._bookkeeping)
+        draft = self._store(self._distributed(change(rows).select(rows.columns)), draft)
+        spans = [self._span(part) for part in old]
+        details = {"loads": [min(span[0] for span in spans), max(span[-1] for span in spans)]}
+        details |= {"base": True} if old == self.parts() else {"replaces": [part["number"] for part in old]}
+        self.commit(draft, next_id=self._next_id(), progress=self.progress(), **details)
+
+    def compact(self) -> None:
+        """Merge all parts into one, with few large files. Opening the table then reads a single journal entry."""
+        if len(self.journal.entries()) > 1:
+            self.rewrite(lambda rows: rows if self.table.layout_key else rows.hint("rebalance"))
 
     def write_screened(self, records: DataFrame, column: str, accepted: str) -> Draft:
         """Like ``write``, for records of which only those with the ``accepted`` value in ``column`` are to count.
@@ -205,64 +288,81 @@ class AppendTable(JournaledTable):
         All are stored in the same pass, in a subfolder per value, along with any columns that the table lacks.
         """
         number, folder = self._next_draft()
-        writer = records.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(column).parquet(f"{self.path}/{folder}")
-        draft = Draft(number, f"{folder}/{column}={accepted}")
+        records.withColumn(LOAD_NO, F.lit(number)).write.partitionBy(column).parquet(f"{self.path}/{folder}/rows")
+        draft = Draft(number, f"{folder}/rows/{column}={accepted}")
         self.site.files.make_folder(f"{self.path}/{draft.folder}")
         return draft
 
-    def read_screened(self, draft: Draft, schema: StructType) -> DataFrame:
-        """All records that ``write_screened`` was given, accepted or not."""
-        return self.spark.read.schema(schema).parquet(escape_glob(f"{self.path}/{self._folder(draft.number)}"))
+    def read_screened(self, folder: str, columns: str) -> DataFrame:
+        """All records that ``write_screened`` was given for a draft's or a commit's folder, accepted or not."""
+        return self.spark.read.schema(columns).parquet(escape_glob(f"{self.path}/{folder.rpartition('/')[0]}"))
 
-    def read(self) -> DataFrame:
+    def read(self, without_buckets: Collection[int] = ()) -> DataFrame:
         """The rows committed so far. Joins and groupings on the layout key need no shuffle."""
-        return self.read_numbered().drop(LOAD_NO)
+        return self.read_numbered(without_buckets).drop(LOAD_NO)
 
-    def read_numbered(self) -> DataFrame:
+    def read_numbered(self, without_buckets: Collection[int] = ()) -> DataFrame:
         """Like ``read``, with the number of the load that brought each row."""
         if not self.exists():
             return self.table.empty(self.spark).withColumn(LOAD_NO, F.lit(0))
         self.publish()
-        return self.spark.table(self.sql_name).where(f"{LOAD_NO} <= {len(self._published)}").drop(MONTH)
-
-    def read_loads(self, numbers: Iterable[int] | None = None, extra: tuple[Field, ...] = ()) -> DataFrame:
+        last = max((part["number"] for part in self._published), default=0)
+        rows = self.spark.table(self.sql_name).where(f"{LOAD_NO} <= {last}")
+        if without_buckets:
+            rows = rows.where(~_bucket_of_file("_metadata.file_name").isin(*without_buckets))
+        return rows.drop(PART_NO, MONTH)
+
+    def read_loads(
+        self, numbers: Collection[int] | None = None, extra: tuple[Field, ...] = (), buckets: Collection[int] = ()
+    ) -> DataFrame:
         """The rows of some committed loads, or of all, with tasks sized by bytes rather than by bucket.
 
-        ``extra`` asks for further columns that ``write_screened`` stored; they are null in other loads.
+        ``extra`` asks for origin columns too. If ``buckets`` are named, the files of the others are not opened.
         """
-        folders = {entry["number"]: f"{self.path}/{entry['folder']}" for entry in self.journal.entries()}
-        wanted = folders if numbers is None else numbers
-        return self._read_folders(*(folders[number] for number in wanted), extra=extra)
+        parts = self._parts_holding(numbers)
+        options = {"pathGlobFilter": f"*_{{{','.join(f'{bucket:05d}' for bucket in buckets)}}}.*"} if buckets else {}
+        if numbers is None or all(len(self._span(part)) == 1 for part in parts):
+            return self._read_folders(*map(self._folder_of, parts), extra=extra, **options)
+        rows = self._read_folders(*map(self._folder_of, parts), extra=self._bookkeeping, **options)
+        wanted = rows.where(f"{LOAD_NO} IN ({', '.join(map(str, numbers))})")
+        return wanted.select(*self.table.columns, *(field.name for field in extra))
 
     def read_load(self, load_id: str, extra: tuple[Field, ...] = ()) -> DataFrame:
         """The rows that one load added; none if it isn't committed."""
         entry = self.commit_of(load_id)
         return self.read_loads([entry["number"]] if entry else [], extra)
 
-    def read_other_loads(self, load_id: str) -> DataFrame:
-        """The rows of all committed loads but this one."""
-        return self.read_loads(entry["number"] for entry in self.journal.entries() if entry["load_id"] != load_id)
+    def read_traced(self, numbers: Collection[int] | None = None) -> DataFrame:
+        """Like ``read_loads``, with each row's origin and ``load_no``."""
+        return self.read_loads(numbers, self._bookkeeping)
+
+    def progress(self) -> int:
+        """How far a table that follows another has come, as the ``progress`` detail of its loads says."""
+        return (self.journal.latest() or {}).get("progress", 0)
 
     def read_months(self, months: Mapping[int, set[int]]) -> DataFrame:
-        """The rows of some months of each load, given by its number. Undivided loads are read whole."""
+        """The rows of some months of each part, given by its number. Undivided parts are read whole."""
         folders = [
             folder
-            for entry in self.journal.entries()
-            if months.get(entry["number"])
-            for month, folder in self._month_folders(entry).items()
-            if month is None or month in months[entry["number"]]
+            for part in self.parts()
+            if months.get(part["number"])
+            for month, folder in self._month_folders(part).items()
+            if month is None or month in months[part["number"]]
         ]
         return self._read_folders(*folders)
 
-    def has_bucket_over(self, limit_bytes: int) -> bool:
-        """Whether the files of one bucket, which a bucketed read gives to one task, exceed this size."""
-        if not self.exists() or self.site.files.size(self.path) <= limit_bytes:
-            return False
-        files = self.spark.read.format("binaryFile").load(escape_glob(self.path))
-        bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)
-        sizes = files.groupBy(bucket).agg(F.sum("length").alias("bytes"))
-        return not sizes.where(F.col("bytes") > limit_bytes).isEmpty()
+    def bucket(self) -> Column:
+        """The bucket that holds the rows with a value of the layout key."""
+        return F.pmod(F.hash(self.table.layout_key), F.lit(self.definition()["buckets"]))
+
+    def buckets_over(self, limit_bytes: int) -> set[int]:
+        """The buckets whose files, which a bucketed read gives to one task, exceed this size."""
+        if self.size() <= limit_bytes:
+            return set()
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([escape_glob(self._folder_of(part)) for part in self.parts()])
+        sizes = files.groupBy(_bucket_of_file("path")).agg(F.sum("length"))
+        return {bucket for bucket, size in sizes.collect() if size > limit_bytes}
 
     def drop(self) -> None:
         """Drop the table with its rows, its journal and the progress of the streams that fill it."""
@@ -276,31 +376,51 @@ class AppendTable(JournaledTable):
         self.spark.sql(f"DROP TABLE {self.sql_name}")
         self._published = None
 
-    def _folder(self, number: int) -> str:
-        return f"{LOAD_NO}={number}"
-
-    def _write(self, rows: DataFrame, draft: Draft) -> None:
+    @property
+    def _bookkeeping(self) -> tuple[Field, ...]:
+        return self.table.origin + fields(**{LOAD_NO: "int"})
+
+    @staticmethod
+    def _span(part: Entry) -> range:
+        """The loads whose rows a part may hold."""
+        first, last = part.get("loads", [part["number"]] * 2)
+        return range(first, last + 1)
+
+    def _parts_holding(self, loads: Collection[int] | None) -> list[Entry]:
+        wanted = None if loads is None else set(loads)
+        return [part for part in self.parts() if wanted is None or not wanted.isdisjoint(self._span(part))]
+
+    def _write(self, rows: DataFrame, draft: Draft) -> Draft:
+        unknown = {field.name: F.lit(None) for field in self.table.origin if field.name not in rows.columns}
+        stored = replace(self.table, fields=self.table.fields + self._bookkeeping)
+        traced = stored.conform(rows.withColumns({**unknown, LOAD_NO: F.lit(draft.number)}))
+        return self._store(self._with_ids(self._distributed(traced)), draft)
+
+    def _store(self, rows: DataFrame, draft: Draft) -> Draft:
+        written = Draft(draft.number, f"{draft.folder}/{PART_NO}={draft.number}")
         if self.table.layout_key is None:
-            super()._write(self._with_ids(rows), draft)
-            return
-        # An insert shows its partition at once, so it goes through a second name for the same folder.
+            rows.write.parquet(f"{self.path}/{written.folder}")
+            return written
+        # Only a catalog table can be written in buckets, so the draft's folder is one for a moment.
         alias = f"`{self.site.database}`.`{self.table.name}_draft_{uuid.uuid4().hex}`"
-        self.spark.sql(f"CREATE TABLE {alias} {self._sql_definition()}")
+        self.spark.sql(f"CREATE TABLE {alias} {self._sql_definition(f'{self.path}/{draft.folder}', self.table.origin)}")
         try:
-            partition = f"{LOAD_NO} = {draft.number}" + (f", {MONTH}" if self.table.month_of else "")
-            insert = f"INSERT OVERWRITE {alias} PARTITION ({partition}) BY NAME SELECT * FROM {{rows}}"
-            rows.sparkSession.sql(insert, rows=self._with_ids(self._distributed(rows)))
+            partition = f"{PART_NO} = {draft.number}" + (f", {MONTH}" if self.table.month_of else "")
+            insert = f"INSERT INTO {alias} PARTITION ({partition}) BY NAME SELECT * FROM {{rows}}"
+            rows.sparkSession.sql(insert, rows=rows)
         finally:
             self.spark.sql(f"DROP TABLE {alias}")
-        self.site.files.make_folder(f"{self.path}/{draft.folder}")
+        self.site.files.make_folder(f"{self.path}/{written.folder}")
+        return written
 
     def _distributed(self, rows: DataFrame) -> DataFrame:
-        """Gather the rows of each file to be written. "rebalance" lets Spark split a hot bucket again."""
-        key, buckets = self.table.layout_key, self.definition()["buckets"]
+        """Gather the rows of each bucket's file. "rebalance" lets Spark split a hot bucket again."""
+        if self.table.layout_key is None:
+            return rows
+        buckets = self.definition()["buckets"]
         if not self.table.month_of:
-            return rows.hint("rebalance", buckets, key)
-        bucket = F.pmod(F.hash(key), F.lit(buckets))
-        filed = rows.withColumns({MONTH: month_key(self.table.month_of), "_bucket": bucket})
+            return rows.hint("rebalance", buckets, self.table.layout_key)
+        filed = rows.withColumns({MONTH: month_key(self.table.month_of), "_bucket": self.bucket()})
         return filed.hint("rebalance", buckets * _TASKS_PER_BUCKET, MONTH, "_bucket").drop("_bucket")
 
     def _with_ids(self, rows: DataFrame) -> DataFrame:
@@ -315,31 +435,37 @@ class AppendTable(JournaledTable):
         return rows.withColumn(self.table.identity, ids)
 
     def _next_id(self) -> int:
-        latest = self.journal.latest()
-        return latest["next_id"] if latest else 0
+        return (self.journal.latest() or {}).get("next_id", 0)
 
-    def _sql_definition(self) -> str:
+    def _sql_definition(self, location: str, extra: tuple[Field, ...] = ()) -> str:
         stored = self.definition()
         key = stored["layout_key"]
         layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {stored['buckets']} BUCKETS" if key else ""
-        partitions = f"{LOAD_NO} int, {MONTH} int" if self.table.month_of else f"{LOAD_NO} int"
+        partitions = f"{PART_NO} int, {MONTH} int" if self.table.month_of else f"{PART_NO} int"
+        columns = replace(self.table, fields=self.table.fields + extra).ddl
         return (
-            f"({self.table.ddl}) USING parquet OPTIONS (partitionOverwriteMode 'static') "
-            f"PARTITIONED BY ({partitions}) {layout} LOCATION {_quoted(self.path)}"
+            f"({columns}, {LOAD_NO} int) USING parquet OPTIONS (partitionOverwriteMode 'static') "
+            f"PARTITIONED BY ({partitions}) {layout} LOCATION {_quoted(location)}"
         )
 
-    def _publish(self, commits: list[Entry]) -> None:
+    def _publish(self, parts: list[Entry]) -> None:
         added = []
-        for entry in commits:
-            for month, folder in self._month_folders(entry).items():
-                partition = f"{LOAD_NO} = {entry['number']}" + ("" if month is None else f", {MONTH} = {month}")
+        for part in parts:
+            for month, folder in self._month_folders(part).items():
+                partition = f"{PART_NO} = {part['number']}" + ("" if month is None else f", {MONTH} = {month}")
                 added.append(f"PARTITION ({partition}) LOCATION {_quoted(folder)}")
         if added:
             self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {' '.join(added)}")
 
-    def _month_folders(self, commit: Entry) -> dict[int | None, str]:
-        """A load's folder for each month, or its only folder under None if the table isn't divided."""
-        folder = f"{self.path}/{commit['folder']}"
+    def _withdraw_other_than(self, parts: list[Entry]) -> None:
+        live = {f"{PART_NO}={part['number']}" for part in parts}
+        listed = (row[0].split("/") for row in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect())
+        if stale := [f"PARTITION ({', '.join(values)})" for values in listed if values[0] not in live]:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {', '.join(stale)}")
+
+    def _month_folders(self, part: Entry) -> dict[int | None, str]:
+        """A part's folder for each month, or its only folder under None if the table isn't divided."""
+        folder = self._folder_of(part)
         if not self.table.month_of:
             return {None: folder}
         names = (name for name in self.site.files.children(folder) if name.startswith(f"{MONTH}="))
@@ -347,7 +473,7 @@ class AppendTable(JournaledTable):
 
 
 class SnapshotTable(JournaledTable):
-    """A table with two folders that take turns: readers use one while the next version fills the other."""
+    """A table of which each commit is a whole new version."""
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Make these the table's rows, unless this load id is already committed, and return the table.
@@ -357,71 +483,65 @@ class SnapshotTable(JournaledTable):
         self._load(rows, load_id)
         return self.read()
 
-    def replace_groups(self, rows: DataFrame, key: str, load_id: str | None = None) -> None:
-        """Replace the stored rows that share a value of ``key`` with the new ones, and keep the others."""
-        kept = self.read().join(rows.select(key), key, "left_anti")
-        self.replace(kept.unionByName(self.table.conform(rows)), load_id)
+    def commit(self, draft: Draft, load_id: str | None = None, **details: Any) -> None:
+        super().commit(draft, load_id, base=True, **details)
+        self.sweep(before=max(draft.number - 1, 1))
 
     def read(self) -> DataFrame:
         """The current version. It stays readable during and after the next replacement, but no longer."""
-        latest = self.journal.latest()
-        return self._read_folders(f"{self.path}/{latest['folder']}") if latest else self.table.empty(self.spark)
+        return self._read_folders(*map(self._folder_of, self.parts()))
 
-    def _folder(self, number: int) -> str:
-        return "odd" if number % 2 else "even"
+    def _write(self, rows: DataFrame, draft: Draft) -> Draft:
+        written = Draft(draft.number, f"{draft.folder}/rows")
+        self.table.conform(rows).write.parquet(f"{self.path}/{written.folder}")
+        return written
 
-    def _sql_definition(self) -> str:
-        current = f"{self.path}/{self._folder(len(self.journal.entries()))}"
-        return f"({self.table.ddl}) USING parquet LOCATION {_quoted(current)}"
+    def _sql_definition(self, location: str) -> str:
+        return f"({self.table.ddl}) USING parquet LOCATION {_quoted(location)}"
 
-    def _publish(self, commits: list[Entry]) -> None:
-        current = f"{self.path}/{commits[-1]['folder']}"
-        self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {_quoted(current)}")
+    def _publish(self, parts: list[Entry]) -> None:
+        self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {_quoted(self._folder_of(parts[-1]))}")
 
 
 class PartitionedTable(StoredTable):
-    """A Parquet folder divided by ``Table.partition_by``, which any Parquet reader can open.
-
-    A write that stops midway is repaired by repeating it, so its rows must not be derived from the partitions
-    that it replaces.
-    """
+    """A table whose ``data_folder`` is divided by ``Table.partition_by``, and can be opened by any Parquet reader."""
 
     # The folder name under which Spark files a null partition value.
     _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
     @property
     def data_folder(self) -> str:
-        return f"{self.path}/data"
+        return self._folder_of(self.journal.latest() or {"folder": "data"})
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make these the table's only rows, and return them as stored."""
-        self._overwrite(rows, "static")
+        """Make these the table's only rows, and return them as stored. A stop leaves the earlier rows in place."""
+        number, folder = self._next_draft()
+        self._write_partitions(rows, f"{self.path}/{folder}/data", "static")
+        self.journal.record(number, folder=f"{folder}/data", base=True)
+        self.sweep()
         return self.read()
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur among the rows; the files of the others are not touched."""
-        self._overwrite(rows, "dynamic")
+        """Replace the partitions that occur among the rows; the files of the others are not touched.
 
-    def read(self) -> DataFrame:
-        if not self.site.files.exists(self.data_folder):
-            return self.table.empty(self.spark)
-        return self._read_folders(self.data_folder)
+        A write that stops midway is repaired by repeating it, so its rows must not be derived from those partitions.
+        """
+        self.create()
+        self._write_partitions(rows, self.data_folder, "dynamic")
 
-    def read_days(self, days: Iterable[date | None] | None) -> DataFrame:
-        """The rows of some days, or of all for None, without listing the files of other days.
+    def read(self) -> DataFrame:
+        folder = self.data_folder
+        return self._read_folders(folder) if self.site.files.exists(folder) else self.table.empty(self.spark)
 
-        The day is the table's first partition column.
-        """
-        if days is None:
-            return self.read()
+    def read_days(self, days: Iterable[date | None]) -> DataFrame:
+        """The rows of some days, without listing the files of others. The day is the first partition column."""
+        folder = self.data_folder
         wanted = {f"{self.table.partition_by[0]}={day or self._NULL_PARTITION}" for day in days}
-        present = sorted(wanted.intersection(self.site.files.children(self.data_folder)))
-        folders = (f"{self.data_folder}/{name}" for name in present)
-        return self._read_folders(*folders, basePath=self.data_folder)
+        present = sorted(wanted.intersection(self.site.files.children(folder)))
+        return self._read_folders(*(f"{folder}/{name}" for name in present), basePath=folder)
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        self.create()
+    def _write_partitions(self, rows: DataFrame, folder: str, mode: str) -> None:
         columns = self.table.partition_by
         # A small partition becomes one file, and a large one is split between tasks.
         writer = self.table.conform(rows).hint("rebalance", *columns).write.partitionBy(*columns)
-        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.data_folder)
+        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(folder)

@@ -10,7 +10,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schema import Table
-from playmart.session import parallelism, run_together
+from playmart.session import is_local, parallelism, run_together
 from playmart.storage.filesystem import FileSystem
 from playmart.storage.journal import Journal
 from playmart.storage.scratch import scratch_folder
@@ -23,7 +23,8 @@ class Warehouse:
     """Opens the tables under ``location``.
 
     ``database`` is the name under which SQL sees them; by default it is derived from the location.
-    ``buckets`` applies to tables created from now on and defaults to the number of cores in the cluster.
+    ``buckets`` applies to tables created from now on. It should follow the size of the data, so it defaults to the
+    number of cores only on a single machine.
     ``audit`` may inspect each load before it is committed, and stop it by raising.
     """
 
@@ -40,14 +41,15 @@ class Warehouse:
         self.location = files.qualified(location)
         self.database = database or f"playmart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self.runs = Journal(files, f"{self.location}/_runs")
-        self._site = Site(spark, files, self.location, self.database, buckets or parallelism(spark), audit)
+        buckets = buckets or (parallelism(spark) if is_local(spark) else None)
+        self._site = Site(spark, files, self.location, self.database, buckets, audit)
         self._site.create_database()
         self._opened: dict[str, StoredTable] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared scratch folder, which lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), buckets=parallelism(spark))
 
     def table(self, table: Table) -> AppendTable:
         return self._open(AppendTable, table)
@@ -69,6 +71,11 @@ class Warehouse:
         for (target, _), draft in zip(due, drafts):
             target.commit(draft, load_id, **details)
 
+    def leftovers(self) -> list[str]:
+        """The folders that none of the tables needs any more, left by processes that have ended."""
+        found = (StoredTable(self._site, Table(name, ())) for name in sorted(self._site.files.children(self.location)))
+        return [folder for table in found if table.exists() for folder in table.leftovers()]
+
     def _open(self, kind: type[Kind], table: Table) -> Kind:
         if table.name not in self._opened:
             self._opened[table.name] = kind(self._site, table)

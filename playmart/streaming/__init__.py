@@ -2,8 +2,8 @@
 
 Events can arrive any number of days late and must still count, so no watermark could ever release state.
 The streams therefore hold none: what they need to remember is in stored tables, of which each batch reads
-only the days that it touches. Every write is keyed by its batch, so a batch that is replayed after a failure
-neither loses nor doubles anything.
+only the days that it touches, and shuffles only the rows that concern it. Every write is keyed by its batch, so
+a batch that is replayed after a failure neither loses nor doubles anything.
 
 Each job returns its running query. With no ``interval`` it works off what has landed and then stops.
 """

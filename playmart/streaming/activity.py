@@ -1,4 +1,4 @@
-"""Live hourly counts and song charts. A batch recounts just the hours and windows of the days it touches."""
+"""Live hourly counts and song charts. A batch adds what its new events change, and recounts nothing."""
 
 from __future__ import annotations
 
@@ -8,23 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.behaviour.events import EVENT_KEY, LISTEN, is_error, is_song_start, keyed_events, song_starts
 from playmart.functions.epoch import SECONDS_PER_DAY, SECONDS_PER_HOUR, period_no, time_from_seconds, utc_day
-from playmart.operators.days import Days, on_days, touched_days, with_adjacent
+from playmart.functions.numbers import sum_or_zero
+from playmart.operators.days import filing_day, touched_days, with_adjacent
+from playmart.operators.joins import resembling
 from playmart.operators.ranking import top_per_group
 from playmart.schema import TRACK, Table, fields
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.ledger import Ledger, ledger_table
 from playmart.streaming.runner import Batch, start
 
-HOURLY_ACTIVITY = Table(
-    "hourly_activity",
-    fields(hour_start="timestamp_ntz", level="string")
-    + fields(events="bigint", song_events="bigint", error_events="bigint", users="bigint"),
-)
+_HOUR = fields(hour_start="timestamp_ntz", level="string")
+_COUNTS = ("events", "song_events", "error_events", "users")
+HOURLY_ACTIVITY = Table("hourly_activity", _HOUR + fields(**dict.fromkeys(_COUNTS, "bigint")))
 HOURLY_EVENTS = ledger_table(
     "hourly_activity_events",
-    fields(**dict.fromkeys(EVENT_KEY, "bigint"))
-    + fields(hour="bigint", level="string", userid="bigint", is_song="boolean", is_error="boolean"),
+    _HOUR + fields(**dict.fromkeys([*EVENT_KEY, "userid"], "bigint"), is_song="boolean", is_error="boolean"),
 )
+HOURLY_USERS = ledger_table("hourly_activity_users", _HOUR + fields(userid="bigint"))
 
 TRENDING_SONGS = Table(
     "trending_songs",
@@ -33,6 +33,9 @@ TRENDING_SONGS = Table(
 TRENDING_LISTENS = ledger_table(
     "trending_songs_listens", fields(userid="bigint", sessionid="bigint", ts="bigint", artist="string", song="string")
 )
+TRENDING_TALLIES = ledger_table(
+    "trending_songs_tallies", fields(slide="bigint", artist="string", song="string", listens="bigint")
+)
 
 # Charts cover a day and begin every six hours.
 SLIDE_SECONDS = 6 * SECONDS_PER_HOUR
@@ -41,25 +44,22 @@ SLIDES_PER_WINDOW = SECONDS_PER_DAY // SLIDE_SECONDS
 
 def stream_hourly_activity(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep exact counts of events, songs, errors and users per hour and level. Repeats count once."""
-    ledger, table = Ledger(warehouse, HOURLY_EVENTS), warehouse.snapshot(HOURLY_ACTIVITY)
+    seen, present = Ledger(warehouse, HOURLY_EVENTS), Ledger(warehouse, HOURLY_USERS)
+    table = warehouse.snapshot(HOURLY_ACTIVITY)
 
     def handle(batch: Batch) -> None:
         days = touched_days(batch.rows, "day")
-        ledger.admit(batch.rows, days, batch.number)
-        hour_start = time_from_seconds(F.col("hour") * SECONDS_PER_HOUR).alias("hour_start")
-        counts = ledger.read(days).groupBy("hour", "level").agg(
-            hour_start,
-            F.count("*").alias("events"),
-            F.count_if("is_song").alias("song_events"),
-            F.count_if("is_error").alias("error_events"),
-            F.count_distinct("userid").alias("users"),
-        )
-        table.replace_groups(counts, "hour_start", batch.load_id)
+        new_events = seen.admit(batch.rows, days, batch.number)
+        new_users = present.admit(new_events.select("day", "hour_start", "level", "userid"), days, batch.number)
+        gains = new_events.selectExpr("*", "1 AS events", "int(is_song) song_events", "int(is_error) error_events")
+        gains = gains.unionByName(new_users.withColumn("users", F.lit(1)), allowMissingColumns=True)
+        hours = table.read().unionByName(gains.select(HOURLY_ACTIVITY.columns)).groupBy("hour_start", "level")
+        table.replace(hours.agg(*(sum_or_zero(name).alias(name) for name in _COUNTS)), batch.load_id)
 
     marks = keyed_events(events, "ts").select(
         *EVENT_KEY,
-        utc_day("ts").alias("day"),
-        period_no("ts", SECONDS_PER_HOUR).alias("hour"),
+        filing_day(utc_day("ts")).alias("day"),
+        time_from_seconds(period_no("ts", SECONDS_PER_HOUR) * SECONDS_PER_HOUR).alias("hour_start"),
         "level",
         "userid",
         is_song_start().alias("is_song"),
@@ -71,28 +71,34 @@ def stream_hourly_activity(warehouse: Warehouse, events: DataFrame, interval: st
 def stream_trending_songs(
     warehouse: Warehouse, events: DataFrame, interval: str | None = None, size: int = 10
 ) -> StreamingQuery:
-    """Keep the most heard tracks of every sliding 24-hour window. A listen counts once, however late."""
-    ledger, table = Ledger(warehouse, TRENDING_LISTENS), warehouse.snapshot(TRENDING_SONGS)
+    """Keep the most heard tracks of every sliding 24-hour window. A listen counts once, however late.
+
+    Counts only rise, so a new chart consists of tracks that were on the old one or that the batch brought.
+    """
+    seen, tallies = Ledger(warehouse, TRENDING_LISTENS), Ledger(warehouse, TRENDING_TALLIES)
+    table = warehouse.snapshot(TRENDING_SONGS)
 
     def handle(batch: Batch) -> None:
         days = touched_days(batch.rows, "day")
-        ledger.admit(batch.rows, days, batch.number)
-        counts = _window_counts(ledger.read(with_adjacent(days)), days)
-        charts = top_per_group(counts, ["window_start"], [F.desc("listens"), *TRACK], size)
-        table.replace_groups(charts, "window_start", batch.load_id)
+        new = seen.admit(batch.rows, days, batch.number).withColumn("slide", period_no("ts", SLIDE_SECONDS))
+        tallies.write(new.groupBy("day", "slide", *TRACK).agg(F.count("*").alias("listens")), batch.number)
+        risen = resembling(tallies.read(with_adjacent(days)), tallies.read_batch(days, batch.number).select(TRACK))
+        # A window that reaches beyond the days read is undercounted, but the batch has not changed it.
+        contenders = table.read().drop("position").unionByName(_window_counts(risen))
+        counts = contenders.groupBy("window_start", *TRACK).agg(F.max("listens").alias("listens"))
+        table.replace(top_per_group(counts, ["window_start"], [F.desc("listens"), *TRACK], size), batch.load_id)
 
-    return start(song_starts(events).select(*LISTEN, utc_day("ts").alias("day")), handle, table, "trending", interval)
+    listens = song_starts(events).select(*LISTEN, filing_day(utc_day("ts")).alias("day"))
+    return start(listens, handle, table, "trending", interval)
 
 
-def _window_counts(listens: DataFrame, days: Days) -> DataFrame:
-    """Each track's ``listens`` in every window that overlaps one of the days.
+def _window_counts(tallies: DataFrame) -> DataFrame:
+    """Each track's ``listens`` in every window that holds one of the tallied slides.
 
-    Listens are counted per slide first. A track's few counts are then brought together, so that they can be
-    copied into the overlapping windows and added up without the copies being shuffled.
+    A track's few tallies are brought together first, so that they can be copied into the overlapping windows and
+    added up without the copies being shuffled.
     """
-    per_slide = listens.groupBy(period_no("ts", SLIDE_SECONDS).alias("slide"), *TRACK).count().repartition(*TRACK)
-    copies = per_slide.withColumn("first", F.explode(F.sequence(F.col("slide") - SLIDES_PER_WINDOW + 1, "slide")))
-    begins = F.col("first") * SLIDE_SECONDS
-    first_day, last_day = (utc_day(second * 1_000) for second in (begins, begins + SECONDS_PER_DAY - 1))
-    touched = copies.where(on_days(first_day, days) | on_days(last_day, days))
-    return touched.groupBy(time_from_seconds(begins).alias("window_start"), *TRACK).agg(F.sum("count").alias("listens"))
+    first_slides = F.explode(F.sequence(F.col("slide") - SLIDES_PER_WINDOW + 1, "slide"))
+    copies = tallies.repartition(*TRACK).withColumn("first", first_slides)
+    window_start = time_from_seconds(F.col("first") * SLIDE_SECONDS).alias("window_start")
+    return copies.groupBy(window_start, *TRACK).agg(F.sum("listens").alias("listens"))

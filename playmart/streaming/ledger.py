@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.days import Days
+from playmart.operators.joins import resembling
 from playmart.schema import Field, Table, fields
 from playmart.storage.warehouse import Warehouse
 
 
 def ledger_table(name: str, columns: tuple[Field, ...]) -> Table:
-    """A table of these columns, divided by the ``day`` of each row and the batch that wrote it."""
+    """A table of these columns, divided by the ``day`` under which each row is filed and the batch that wrote it."""
     return Table(name, columns + fields(day="date", batch_no="bigint"), partition_by=("day", "batch_no"))
 
 
@@ -21,9 +24,9 @@ class Ledger:
     def __init__(self, warehouse: Warehouse, table: Table):
         self.stored = warehouse.partitioned(table)
 
-    def read(self, days: Days = None, before: int | None = None) -> DataFrame:
-        """The rows of these days, from all batches or from those before the given one."""
-        rows = self.stored.read_days(days)
+    def read(self, days: Days | None = None, before: int | None = None) -> DataFrame:
+        """The rows of these days or of all, from all batches or from those before the given one."""
+        rows = self.stored.read() if days is None else self.stored.read_days(days)
         return (rows if before is None else rows.where(F.col("batch_no") < before)).drop("batch_no")
 
     def read_batch(self, days: Days, batch_no: int) -> DataFrame:
@@ -33,11 +36,13 @@ class Ledger:
     def write(self, rows: DataFrame, batch_no: int) -> None:
         self.stored.replace_partitions(rows.withColumn("batch_no", F.lit(batch_no)))
 
-    def admit(self, rows: DataFrame, days: Days, batch_no: int) -> None:
-        """Store the distinct rows that no earlier batch brought. The rows must all lie on these days.
+    def admit(self, rows: DataFrame, days: Counter, batch_no: int) -> DataFrame:
+        """Store and return the distinct rows that no earlier batch brought. ``days`` bounds the rows on each day.
 
-        One aggregation drops both the repeats within the batch and those of earlier batches.
+        The stored rows are sifted by the batch's hashes where they are read, so only likely repeats join the one
+        aggregation that drops both those and the repeats within the batch.
         """
-        earlier = self.read(days, before=batch_no).withColumn("is_new", F.lit(False))
-        both = rows.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        earlier = resembling(self.read(days, before=batch_no), rows, at_most=days.total())
+        both = rows.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         self.write(both.groupBy(rows.columns).agg(F.every("is_new").alias("is_new")).where("is_new"), batch_no)
+        return self.read_batch(days, batch_no)

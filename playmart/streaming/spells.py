@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.behaviour.events import EVENT_KEY, is_song_start, keyed_events
 from playmart.functions.epoch import MILLIS_PER_HOUR, time_from_millis, utc_day
-from playmart.operators.days import touched_days, with_adjacent
+from playmart.operators.days import filing_day, touched_days, with_adjacent
+from playmart.operators.joins import resembling
 from playmart.schema import fields
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.ledger import Ledger, ledger_table
@@ -39,16 +40,20 @@ def stream_spells(warehouse: Warehouse, events: DataFrame, interval: str | None
 
     def handle(batch: Batch) -> None:
         days = touched_days(batch.rows, "day")
-        seen.admit(batch.rows, days, batch.number)
-        around = None if days is None else with_adjacent(days) | {None}
-        nearby = _net(spells.read(around, before=batch.number)).select(SPELL)
-        merged = _join_close(nearby.unionByName(_fragments(seen.read_batch(days, batch.number))))
+        new = seen.admit(batch.rows, days, batch.number)
+        stored = spells.read(with_adjacent(days) | {None}, before=batch.number)
+        nearby = _net(resembling(stored, new.select("user_id"), at_most=days.total())).select(SPELL)
+        merged = _join_close(nearby.unionByName(_fragments(new)))
         changes = _net(merged.withColumn("change", F.lit(1)).unionByName(nearby.withColumn("change", F.lit(-1))))
         filed_under = F.when(F.col("last_ts") - F.col("first_ts") <= _LONG_SPELL_MILLIS, utc_day("first_ts"))
-        spells.write(changes.withColumn("day", filed_under), batch.number)
+        spells.write(changes.withColumn("day", filing_day(filed_under)), batch.number)
 
     marks = keyed_events(events, "userid", "ts").select(
-        *EVENT_KEY, utc_day("ts").alias("day"), F.col("userid").alias("user_id"), "ts", is_song_start().alias("is_song")
+        *EVENT_KEY,
+        filing_day(utc_day("ts")).alias("day"),
+        F.col("userid").alias("user_id"),
+        "ts",
+        is_song_start().alias("is_song"),
     )
     return start(marks, handle, spells.stored, "spells", interval)
 

@@ -12,11 +12,12 @@ from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """The time zone is one with clock changes, to show that no result depends on it. A task gets two attempts."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

@@ -59,6 +59,20 @@ def test_from_an_empty_folder_to_reports(run):
     assert "|Beta|" in run("sql", "SELECT max(title) FROM fact_songplay JOIN dim_songs USING (song_id)")
 
 
+def test_upkeep_of_a_warehouse_that_was_filled_step_by_step(run, tmp_path):
+    run("stage-logs")
+    run("stage-logs", "--log-prefix", "later/log")
+    run("stage-songs")
+    assert "|fact_songplay|1|1|" in run("insert")
+    assert "_parts" not in run("compact") + run("leftovers")
+    assert "|staging_events|1|" in run("withdraw", "later/log.json")
+    run("derive")
+    assert "|10|Ann|Lee|" in run("users")
+    pq.write_table(pa.table({"user_id": [10]}), tmp_path / "users.parquet")
+    run("anonymise", str(tmp_path / "users.parquet"))
+    assert "Ann" not in run("preview") + run("users")
+
+
 def test_streaming_plays_against_the_staged_songs(spark, run, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(pa.Table.from_pylist([event()], DATASET_SCHEMAS["log_events"]), tmp_path / "inbox/a.parquet")

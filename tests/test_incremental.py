@@ -4,11 +4,12 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.operators import days, joins
-from playmart.plans import dimensions, incremental, nightly
+from playmart.plans import dimensions, incremental, maintenance, nightly, track_index
 from playmart.plans.star import Star, songplays, times
-from playmart.schema import DIM_SONGS, DIM_TIME, FACT_SONGPLAY, WAREHOUSE_TABLES
+from playmart.schema import DIM_SONGS, DIM_TIME, EVENTS_BY_TRACK, FACT_SONGPLAY, STAGING_EVENTS, WAREHOUSE_TABLES
 from playmart.sources.dataset import Dataset
 from playmart.storage.warehouse import Warehouse
 from tests.support import (
@@ -38,10 +39,18 @@ def parquet_files(folder):
     return {(file, file.stat().st_mtime_ns) for file in folder.rglob("*.parquet")}
 
 
-@pytest.fixture(params=["small delivery", "too large to list or broadcast"])
+def deliver(warehouse, folder, name, files, job=None):
+    sources = land(folder / name, files)
+    deliveries = sources.log_delivery(warehouse.spark), sources.song_delivery(warehouse.spark)
+    if job:
+        job(warehouse, *deliveries, name)
+    else:
+        incremental.merge_delivery(warehouse, deliveries, name)
+
+
+@pytest.fixture(params=["small delivery", "too large to broadcast"])
 def either_way(request, monkeypatch):
     if request.param != "small delivery":
-        monkeypatch.setattr(days, "MAX_LISTED_DAYS", 0)
         monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
 
 
@@ -75,6 +84,33 @@ def test_other_months_are_not_read_even_if_every_load_has_broken_clocks(spark, w
     assert [start.day for (start,) in rows(added.select("start_time"))] == [15]
 
 
+def test_thousands_of_broken_dates_cause_no_read_of_other_months(spark, warehouse):
+    fact, broken = warehouse.table(FACT_SONGPLAY), range(0, -3000 * 86_400_000, -86_400_000)
+    fact.append(plays_at(spark, millis("2018-11-05"), MONDAY, *broken[:1000]))
+    delivery = plays_at(spark, TUESDAY, *broken)
+    touched = days.touched_days(delivery, F.to_date("start_time"))
+    assert touched == {date(2019, 1, 15): 1, None: 3000}
+    assert not any("201811" in file for file in incremental.stored_on(fact, touched).inputFiles())
+    assert incremental.append_unseen(fact, delivery).count() == 2001
+
+
+def test_a_late_song_reads_only_the_load_and_bucket_that_have_its_events(spark, warehouse, tmp_path):
+    for day in range(1, 6):
+        events = [event(song=f"Song {number} of day {day}") for number in range(50)]
+        warehouse.table(STAGING_EVENTS).append(events_frame(spark, events))
+        track_index.index_events(warehouse)
+    late = song(title="Song 7 of day 2")
+    found = track_index.filed_events(warehouse, events_frame(spark, [event(song=late["title"])]))
+    [needed] = found.inputFiles()
+    # The test spoils all other files of earlier events on purpose: opening one would fail the delivery.
+    for table in (STAGING_EVENTS, EVENTS_BY_TRACK):
+        for file, _ in parquet_files(tmp_path / "warehouse" / table.name):
+            if not needed.endswith(file.name):
+                file.write_bytes(b"unreadable")
+    deliver(warehouse, tmp_path, "late", {"song_data/a.json": json.dumps(late)})
+    assert warehouse.table(FACT_SONGPLAY).read().count() == 1
+
+
 def test_events_wait_until_their_song_arrives(spark, warehouse):
     events = events_frame(spark, [event(song=title) for title in ("Alpha", "Beta", "Gamma", None)])
     incremental.hold_unmatched(warehouse, events, songs_frame(spark, [song()]))
@@ -110,19 +146,26 @@ def test_a_late_event_does_not_displace_a_newer_one(spark, warehouse):
 
 
 def test_a_song_sent_again_before_its_stopped_delivery_is_retried_still_finds_its_plays(spark, warehouse, tmp_path):
-    def deliver(target, name, files):
-        sources = land(tmp_path / name, files)
-        incremental.merge_delivery(target, [sources.log_delivery(spark), sources.song_delivery(spark)], name)
-
     late_song = {"song_data/a.json": json.dumps(song())}
-    deliver(warehouse, "monday", {"log_data/a.json": [log_line()]})
+    deliver(warehouse, tmp_path, "monday", {"log_data/a.json": [log_line()]})
     with pytest.raises(Stop):
-        deliver(Warehouse(spark, warehouse.location, audit=stop_at(FACT_SONGPLAY)), "tuesday", late_song)
-    for name in ("wednesday", "tuesday"):
-        deliver(warehouse, name, late_song)
+        deliver(Warehouse(spark, warehouse.location, audit=stop_at(FACT_SONGPLAY)), tmp_path, "tuesday", late_song)
+    deliver(warehouse, tmp_path, "wednesday", late_song)
+    maintenance.compact(warehouse, [*WAREHOUSE_TABLES, EVENTS_BY_TRACK])
+    deliver(warehouse, tmp_path, "tuesday", late_song)
     assert warehouse.table(FACT_SONGPLAY).read().count() == 1
 
 
+def test_a_retried_delivery_does_not_undo_a_later_correction(spark, warehouse, tmp_path):
+    old, corrected = ({"song_data/a.json": json.dumps(song(title=title))} for title in ("Old", "Corrected"))
+    with pytest.raises(Stop):
+        stopping = Warehouse(spark, warehouse.location, audit=stop_at(dimensions.CURRENT_SONGS))
+        deliver(stopping, tmp_path, "tuesday", old, nightly.apply_delivery)
+    for name, files in (("wednesday", corrected), ("tuesday", old)):
+        deliver(warehouse, tmp_path, name, files, nightly.apply_delivery)
+    assert rows(warehouse.snapshot(dimensions.CURRENT_SONGS).read().select("title")) == [("Corrected",)]
+
+
 def test_a_retried_nightly_job_leaves_what_one_load_of_everything_would(spark, warehouse, awkward_data):
     dataset = Dataset(spark, awkward_data)
     nightly.start_from_history(warehouse, Star.of_history(spark, awkward_data))
@@ -138,7 +181,8 @@ def test_a_retried_nightly_job_leaves_what_one_load_of_everything_would(spark, w
     for table in WAREHOUSE_TABLES[2:]:
         assert_same(warehouse.table(table).read().select(table.given_columns), whole.rows(table))
     for table, relation in {dimensions.CURRENT_USERS: "upsert_users", dimensions.CURRENT_SONGS: "upsert_songs"}.items():
-        assert_same(warehouse.snapshot(table).read().drop("first_seen_ts"), expected(awkward_data, f"FROM {relation}"))
+        wanted = expected(awkward_data, f"FROM {relation}")
+        assert_same(warehouse.snapshot(table).read().select(wanted.column_names), wanted)
     daily = whole.plays.selectExpr("date(start_time) AS play_date", "song_id").dropna().groupBy("play_date", "song_id")
     stored = warehouse.partitioned(incremental.DAILY_SONG_PLAYS).read()
     assert_same(stored.selectExpr("play_date", "song_id", "plays AS count"), daily.count())

@@ -82,11 +82,13 @@ def test_the_fact_build_reads_only_the_columns_it_needs(spark, sample_data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(Star.of_history(spark, sample_data).plays)
     assert sorted(len(read.split(",")) for read in re.findall(r"ReadSchema: struct<(.*)>", plan)) == [4, 8]
+    assert "PushedFilters: [IsNotNull(artist), IsNotNull(song)]" in plan
 
 
-def test_the_artist_join_needs_no_shuffle_unless_a_bucket_is_too_large(spark, warehouse, sample_data):
+def test_the_artist_join_shuffles_only_the_counts_of_buckets_that_are_too_large(spark, warehouse, sample_data):
     store(warehouse, Star.of_history(spark, sample_data), colocation.ARTIST_TABLES)
     in_place, split = colocation.artist_totals(warehouse), colocation.artist_totals(warehouse, max_bucket_bytes=50_000)
     assert "Exchange" not in executed_plan(in_place)
-    assert "Exchange" in executed_plan(split)
+    ordinary, hot = re.split(r"\n   \+- ", executed_plan(split))
+    assert "Exchange" not in ordinary and "Bucketed: true" in ordinary and "Exchange" in hot
     assert_same(split, in_place)

@@ -90,11 +90,28 @@ def test_a_prefix_is_plain_text_and_need_not_end_at_a_folder(spark, tmp_path):
         assert sorted(rows(found.select("file_path"))) == sorted(zip(inside))
 
 
-def test_uploads_in_progress_are_not_read(spark, tmp_path):
-    files = {f"log_data/{name}.json": [log_line()] for name in ("done", "_uploading/part", ".partial")}
-    logs = land(tmp_path, files).logs
-    for prefix in ("log_data", "log_data/"):
-        assert rows(logs.with_prefix(prefix).lines(spark).select("file_path")) == [("log_data/done.json",)]
+def test_only_bookkeeping_and_uploads_in_progress_are_passed_over(spark, tmp_path):
+    data = ["a.json", "_b.json", ".c.json", "_/B/d.json", "2019/_e/f.json", "2019/01/02/03/_g.json"]
+    others = ["_SUCCESS", "_temporary/0/part", "_/_temporary/part", "2019/.a.json.crc", "h.json._COPYING_"]
+    logs = land(tmp_path, {f"log_data/{name}": [name, "", "\r"] for name in data + others}).logs
+    for folder in (logs, logs.with_prefix("log_data/")):
+        found = rows(folder.lines(spark).select("file_path", "text"))
+        assert sorted(found) == sorted((f"log_data/{name}", line) for name in data for line in (name, "", "\r"))
+    for listing in (list_files(spark, logs), read_files(spark, logs), logs.files(spark)):
+        assert sorted(rows(listing.select("file_path"))) == sorted((f"log_data/{name}",) for name in data)
+    assert logs.single_file("log_data/_b.json").lines(spark).count() == 3
+    assert logs.with_prefix("log_data/_").lines(spark).count() == 6
+
+
+def test_a_hidden_file_is_refused_with_its_line_or_as_a_whole_if_tasks_cannot_open_it(spark, tmp_path, monkeypatch):
+    sources = land(tmp_path, {"log_data/a.json": ["{}", "{}", "broken"], "log_data/_b.json": ["{}", "broken"]})
+
+    def refused():
+        return sorted(rows(sources.log_delivery(spark).bad().select("file_path", "line_no")))
+
+    assert refused() == [("log_data/_b.json", 2), ("log_data/a.json", 3)]
+    monkeypatch.setattr("playmart.sources.inventory._ARROW_SCHEMES", ())
+    assert refused() == [("log_data/_b.json", 1), ("log_data/a.json", 3)]
 
 
 def test_an_unused_prefix_is_empty_but_a_missing_root_or_file_is_an_error(spark, tmp_path):

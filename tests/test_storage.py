@@ -5,10 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from playmart.schema import Table, fields, text
-from playmart.storage.scratch import materialize
+from playmart.storage import filesystem
+from playmart.storage.filesystem import FileSystem
+from playmart.storage.scratch import iterate, materialize
 from playmart.storage.tables import TableConflict
 from playmart.storage.warehouse import Warehouse
-from tests.support import Stop, frame, rows, settings, stop_at
+from tests.support import Stop, assert_same, executed_plan, frame, rows, settings, stop_at
 
 NOTES = Table("notes", fields(id="bigint", key="bigint") + (text("note", 5),), "key", layout_key="key", identity="id")
 VALUES = Table("plain_values", fields(value="bigint"))
@@ -34,14 +36,14 @@ def test_a_load_id_is_applied_once(spark, warehouse):
     assert sorted(rows(table.read())) == [(1,), (2,)]
 
 
-def test_an_uncommitted_load_is_unseen_and_then_overwritten(spark, warehouse):
+def test_an_uncommitted_load_is_unseen_and_then_removed(spark, warehouse):
     table = warehouse.table(VALUES)
     table.append(values(spark, 1))
     table.write(values(spark, 2))
     assert rows(table.read()) == rows(table.read_loads()) == [(1,)]
-    assert spark.table(table.sql_name).toArrow().to_pylist() == [{"value": 1, "load_no": 1}]
+    assert spark.table(table.sql_name).toArrow().to_pylist() == [{"value": 1, "load_no": 1, "part_no": 1}]
     table.append(values(spark, 3))
-    assert sorted(row for file in files_of(table) for row in rows(pq.ParquetFile(file).read())) == [(1,), (3,)]
+    assert sorted(row for file in files_of(table) for row in rows(pq.ParquetFile(file).read(["value"]))) == [(1,), (3,)]
 
 
 def test_a_reader_keeps_the_state_that_it_opened(spark, warehouse):
@@ -130,7 +132,87 @@ def test_partitions_are_replaced_one_by_one(spark, warehouse):
     assert set(rows(some)) == {(second, 4), (None, 3)} and len(some.inputFiles()) == 2
 
 
+def test_a_stop_while_a_partitioned_table_is_replaced_keeps_the_earlier_rows(spark, warehouse):
+    table, earlier = warehouse.partitioned(DAYS), frame(spark, "day value", [(date(2019, 1, 1), 1)])
+    table.replace(earlier)
+    with pytest.raises(Exception, match="stands for a crash"):
+        table.replace(spark.range(9).selectExpr("current_date AS day", "assert_true(id < 8, 'stands for a crash') value"))
+    assert rows(table.read()) == rows(earlier)
+
+
+def test_of_two_interleaved_writers_the_second_to_commit_fails_and_can_retry(spark, warehouse):
+    one, other = warehouse.table(VALUES), Warehouse(spark, warehouse.location).table(VALUES)
+    first, second = one.write(values(spark, 1)), other.write(values(spark, 2))
+    one.commit(first)
+    with pytest.raises(FileExistsError):
+        other.commit(second)
+    assert rows(one.read()) == [(1,)]
+    other.append(values(spark, 2))
+    assert sorted(rows(one.read())) == [(1,), (2,)] and len(files_of(one)) == 2
+
+
+def test_interleaved_writers_of_a_snapshot_do_not_mix(spark, warehouse):
+    one, other = warehouse.snapshot(VALUES), Warehouse(spark, warehouse.location).snapshot(VALUES)
+    first, _ = one.write(values(spark, 1)), other.write(values(spark, 2))
+    one.commit(first)
+    assert rows(other.read()) == [(1,)]
+
+
+def test_compaction_keeps_rows_ids_buckets_and_loads_and_survives_a_stop(spark, tmp_path):
+    location = str(tmp_path / "warehouse")
+    table = Warehouse(spark, location, buckets=3).table(NOTES)
+    loaded = [sorted(rows(table.append(notes(spark, 60), f"load {number}"))) for number in range(5)]
+    before, earlier_reader = table.read_numbered().toArrow(), table.read_numbered()
+    with pytest.raises(Stop):
+        Warehouse(spark, location, audit=stop_at(NOTES)).table(NOTES).compact()
+    assert_same(table.read_numbered(), before)
+    for _ in range(2):
+        table.compact()
+        assert_same(table.read_numbered(), before)
+    assert_same(earlier_reader, before)
+    assert len(files_of(table)) == 3 and "Exchange" not in executed_plan(table.read().groupBy("key").count())
+    assert sorted(rows(table.append(notes(spark, 1), "load 2"))) == loaded[2]
+    assert rows(table.append(notes(spark, 1)))[0][0] > max(before["id"].to_pylist())
+
+
+def test_opening_a_compacted_table_reads_one_entry_however_many_loads_it_had(spark, warehouse, monkeypatch):
+    table = warehouse.table(VALUES)
+    for _ in range(12):
+        table.append(values(spark, 7))
+    table.compact()
+    opened, read_text = [], FileSystem.read_text
+    monkeypatch.setattr(FileSystem, "read_text", lambda files, path: opened.append(path) or read_text(files, path))
+    assert rows(Warehouse(spark, warehouse.location).table(VALUES).read_loads()) == [(7,)] * 12
+    assert len(opened) == len(files_of(table)) == 1
+
+
+def test_files_of_another_process_are_listed_but_never_removed(spark, warehouse, monkeypatch):
+    table = warehouse.table(VALUES)
+    for number in (1, 2):
+        table.append(values(spark, number))
+    monkeypatch.setattr(filesystem, "_own_folders", set())
+    table.compact()
+    table.write(values(spark, 3))
+    assert len(files_of(table)) == 4 and sorted(rows(table.read())) == [(1,), (2,)]
+    assert [folder.rpartition("/")[2][:2] for folder in warehouse.leftovers()] == ["1-", "2-"]
+
+
+def test_a_cluster_must_be_told_the_number_of_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("playmart.storage.warehouse.is_local", lambda _: False)
+    with pytest.raises(ValueError, match="buckets"):
+        Warehouse(spark, str(tmp_path)).table(NOTES).create()
+
+
 def test_scratch_files_go_to_the_configured_checkpoint_folder(spark):
     [file] = materialize(spark.range(3).coalesce(1)).inputFiles()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert folder.removeprefix("file:") in file
+    assert spark.conf.get("spark.checkpoint.dir").removeprefix("file:") in file
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    states = []
+    last = iterate(
+        spark.range(1),
+        lambda state: state.selectExpr("id + 1 AS id"),
+        lambda state: states.extend(state.inputFiles()) or state.first().id == 3,
+    )
+    assert {file for file in states if Path(file.removeprefix("file://")).exists()} == set(last.inputFiles())

@@ -5,14 +5,15 @@ import os
 import random
 from datetime import datetime
 from functools import partial
+from itertools import takewhile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from playmart.plans import load
-from playmart.plans.dimensions import CURRENT_USERS
+from playmart.plans import dimensions, load
 from playmart.plans.staging import events_with_origin
 from playmart.plans.star import Star
 from playmart.schema import DIMENSIONS, FACT_SONGPLAY, LOAD_ERRORS, STAGING_EVENTS
@@ -26,24 +27,26 @@ from tests.support import (
     assert_same,
     delivered_files,
     event,
+    events_frame,
     expected,
     land,
     log_line,
     millis,
     rows,
     song,
+    songs_frame,
     stop_at,
     without_ids,
 )
 
 
 def reader_of(table):
-    return lambda warehouse: warehouse.snapshot(table).read().drop("action")
+    return lambda warehouse: warehouse.snapshot(table).read()
 
 
 EVENT_STREAMS = {
     "songplays": (loads.stream_plays, loads.streamed_plays),
-    "current_users": (loads.stream_users, reader_of(CURRENT_USERS)),
+    "current_users": (loads.stream_users, dimensions.current_users),
     "hourly_activity": (activity.stream_hourly_activity, reader_of(activity.HOURLY_ACTIVITY)),
     "trending_songs": (activity.stream_trending_songs, reader_of(activity.TRENDING_SONGS)),
     "listening_spells": (spells.stream_spells, spells.current_spells),
@@ -100,6 +103,57 @@ def test_a_late_event_joins_spells_that_began_days_before(spark, warehouse, tmp_
     assert deliver("late", half_hours[189:191]) == deliver("empty", []) == [(datetime(2019, 1, 1, 10), 200)]
 
 
+def shuffled_rows(spark, job) -> int:
+    """The rows that all stages of a job write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        store, everything = context.statusStore(), spark._jvm.java.util.ArrayList()
+        return store.stageList(everything, False, False, getattr(store, "stageList$default$4")(), everything)
+
+    spark.range(1).count()
+    last_before = stages().head().stageId()
+    job()
+    newest_first = stages()
+    ours = takewhile(lambda stage: stage.stageId() > last_before, map(newest_first.apply, range(newest_first.size())))
+    return sum(stage.shuffleWriteRecords() for stage in ours)
+
+
+@pytest.mark.parametrize("relation", EVENT_STREAMS)
+def test_a_batch_of_one_event_does_not_move_its_whole_day(spark, warehouse, tmp_path, relation):
+    job, _ = EVENT_STREAMS[relation]
+    if job is loads.stream_plays:
+        job = partial(job, records=songs_frame(spark, [song(title=f"Song {number}") for number in range(1000)]))
+
+    def deliver(name, numbers):
+        events = [event(userid=n, song=f"Song {n % 1000}", ts=millis("2019-01-01T10:00") + n) for n in numbers]
+        (tmp_path / "inbox").mkdir(exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(events, DATASET_SCHEMAS["log_events"]), tmp_path / f"inbox/{name}.parquet")
+        job(warehouse, event_stream(spark, str(tmp_path / "inbox"))).awaitTermination()
+
+    assert shuffled_rows(spark, partial(deliver, "day", range(3000))) >= 3000
+    assert shuffled_rows(spark, partial(deliver, "one", [3000])) < 200
+
+
+@pytest.mark.parametrize("stored_users", [1, 50_000], ids=["into the table", "with each other"])
+def test_changed_users_are_folded_now_and_then(spark, warehouse, monkeypatch, stored_users):
+    monkeypatch.setattr(dimensions, "_BATCHES_PER_FOLD", 3)
+    template = events_frame(spark, [event(ts=5)])
+    dimensions.upsert_users(warehouse, template.withColumn("userid", F.expr(f"explode(sequence(1L, {stored_users}))")))
+    for ts, level in [(7, "paid"), (3, "free"), (6, "free"), (4, "free")]:
+        dimensions.note_users(warehouse, events_frame(spark, [event(userid=1, ts=ts, level=level)]), str(ts))
+    assert len(warehouse.table(dimensions.USER_CHANGES).parts()) == 2
+    assert warehouse.snapshot(dimensions.CURRENT_USERS).journal.latest()["number"] == (2 if stored_users == 1 else 1)
+    assert rows(dimensions.current_users(warehouse).where("user_id = 1")) == [(1, "Ann", "Lee", "F", "paid", 7, 3)]
+
+
+def test_files_with_hidden_names_are_streamed_once(warehouse, tmp_path):
+    for files in ({"log_data/_b.json": [log_line(), "broken"]}, {"song_data/_/B/x.json": json.dumps(song())}, {}):
+        loads.stream_warehouse(warehouse, land(tmp_path / "landing", files)).awaitTermination()
+    assert [warehouse.table(table).read().count() for table in (STAGING_EVENTS, FACT_SONGPLAY, LOAD_ERRORS)] == [1] * 3
+
+
 def test_each_log_file_is_staged_once(spark, warehouse, tmp_path, awkward_data):
     first, second = map(dict, shuffled_parts(delivered_files(awkward_data).items(), 2))
     sources = land(tmp_path / "landing", first)
