@@ -5,7 +5,8 @@ texts are joined on equal segments, and only those pairs are measured. See Li, D
 A Partition-based Method for Similarity Joins" (2011).
 
 A long text is cut into more segments than that and offers only its rarest. Otherwise texts made from one
-template, such as the titles of a series, would all meet on the part that they share.
+template, such as the titles of a series, would all meet on the part that they share. Where many still do,
+the shared segment is taken out of both sides and the rest is cut up again, since it is within ``k`` edits too.
 """
 
 from __future__ import annotations
@@ -15,13 +16,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, tiled_join, union_all
 from playmart.operators.ranking import top_per_group
+from playmart.storage.scratch import materialize
 
 # A long text is cut into segments of at least this many characters; longer ones, if there would be too many.
 SEGMENT_LENGTH = 6
 MAX_SEGMENTS = 16
 
+# A segment is crowded if it makes more than this many pairs for each text that has it.
+PAIRS_PER_TEXT = 16
+
+# What is crowded but too short to cut again is joined in tiles of this many sought texts.
+_TILE_SIZE = 256
+
 
 def near_pairs(
     sought: DataFrame, offered: DataFrame, equal: Sequence[str], text: str, max_distance: int
@@ -41,15 +49,53 @@ def candidate_pairs(
     sought: DataFrame, offered: DataFrame, equal: Sequence[str], text: str, max_distance: int
 ) -> DataFrame:
     """The pairs that ``near_pairs`` has to measure, with the offered text as ``_other``."""
-    needed = max_distance + 1
-    place = [*equal, "_length", "_segment", "_piece"]
-    sized = offered.withColumnRenamed(text, "_other").selectExpr("*", "length(_other) AS _length", "0 AS _shift")
-    segments = _with_segments(sized, "_other", needed)
+    offered = offered.withColumnRenamed(text, "_other")
+    key, found = [*equal, "_group"], []
+
+    def own_columns(probes: DataFrame, offers: DataFrame, *added: Column | str) -> tuple[DataFrame, DataFrame]:
+        return probes.select(*sought.columns, "_group", *added), offers.select(*offered.columns, "_group", *added)
+
+    def joined(probes: DataFrame, offers: DataFrame) -> DataFrame:
+        probes, offers = own_columns(probes, offers)
+        return probes.join(offers, key)
+
+    # ``_group`` is a hash of the segments taken out so far, and ``_rest`` is what they leave of a text.
+    left = sought.withColumns({"_group": F.lit(0), "_rest": F.col(text)})
+    right = offered.withColumns({"_group": F.lit(0), "_rest": F.col("_other")})
+    while True:
+        sides = _keyed(_probes(left, "_rest", max_distance)), _keyed(_offers(right, equal, max_distance + 1))
+        crowds = materialize(_crowds(*sides, key))
+        if crowds.isEmpty():
+            return union_all([*found, joined(*sides)]).drop("_group")
+        found.append(joined(*(lookup_join(side, crowds, key, "left_anti") for side in sides)))
+        crowded = [materialize(lookup_join(side, crowds, key, "inner")) for side in sides]
+        is_spent = F.col("_length") <= max_distance
+        spent = own_columns(*(side.where(is_spent) for side in crowded), "_sought")
+        found.append(tiled_join(*spent, [*key, "_sought"], F.col("_sought") / _TILE_SIZE, text).drop("_sought"))
+        rest = F.expr("overlay(_rest PLACING '' FROM _start + 1 FOR length(_piece)) AS _rest")
+        left, right = (side.distinct() for side in own_columns(*(side.where(~is_spent) for side in crowded), rest))
+
+
+def _keyed(segments: DataFrame) -> DataFrame:
+    return segments.withColumn("_group", F.xxhash64("_group", "_length", "_segment", "_piece"))
+
+
+def _crowds(probes: DataFrame, offers: DataFrame, key: list[str]) -> DataFrame:
+    """The crowded keys, each with the number of ``_sought`` texts that have it."""
+    both = probes.select(*key, F.lit(True).alias("is_sought")).union(offers.select(*key, F.lit(False)))
+    counts = both.groupBy(key).agg(F.count_if("is_sought").alias("_sought"), F.count("*").alias("_texts"))
+    return counts.where(f"double(_sought) * (_texts - _sought) > {PAIRS_PER_TEXT} * _texts").drop("_texts")
+
+
+def _offers(offered: DataFrame, equal: Sequence[str], needed: int) -> DataFrame:
+    """The ``needed`` rarest segments of each offered text."""
+    place = [*equal, "_group", "_length", "_segment", "_piece"]
+    sized = offered.selectExpr("*", "length(_rest) AS _length", "0 AS _shift")
+    segments = _with_segments(sized, "_rest", needed)
     spare = segments.where(F.col("_segments") > needed).distinct()
     counted = lookup_join(spare, spare.groupBy(place).agg(F.count("*").alias("_texts")), place)
     rarest = top_per_group(counted, sized.columns, ["_texts", "_segment"], needed).select(segments.columns)
-    index = segments.where(F.col("_segments") == needed).unionByName(rarest).drop("_shift", "_segments")
-    return _probes(sought, text, max_distance).join(index, place)
+    return materialize(segments.where(F.col("_segments") == needed).unionByName(rarest))
 
 
 def _probes(sought: DataFrame, text: str, max_distance: int) -> DataFrame:
@@ -74,6 +120,7 @@ def _with_segments(rows: DataFrame, text: str, at_least: int) -> DataFrame:
     return (
         rows.selectExpr("*", f"{count} AS _segments")
         .selectExpr("*", "explode(sequence(0, _segments - 1)) AS _segment")
-        .where(f"{start} + _shift >= 0")
-        .selectExpr("*", f"substring(`{text}`, {start} + _shift + 1, {end} - {start}) AS _piece")
+        .selectExpr("*", f"{start} + _shift AS _start")
+        .where("_start >= 0")
+        .selectExpr("*", f"substring(`{text}`, _start + 1, {end} - {start}) AS _piece")
     )

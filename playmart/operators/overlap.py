@@ -12,13 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, tiled_join
 from playmart.operators.ranking import number_within, top_per_group
 from playmart.storage.scratch import materialize
 
 # A group with more members than this is large: its pairs are avoided where possible, and split otherwise.
 TILE_SIZE = 256
 
+# A set of at most this many tokens is light. Its rarest may still be a hit, so it meets others on two tokens at once.
+LIGHT_SIZE = 12
+
 # Keeps floating-point error from tightening a bound; the final test uses the exact counts.
 _SLACK = 1e-9
 
@@ -40,7 +43,7 @@ def co_occurring(
 
     def count_pairs(memberships: DataFrame) -> DataFrame:
         left, right = (memberships.withColumnRenamed("id", side) for side in "ab")
-        pairs = _tiled_join(left, right, [*group, "size"], F.col("size") / tile_size, "a")
+        pairs = tiled_join(left, right, [*group, "size"], F.col("size") / tile_size, "a")
         return pairs.where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
 
     in_large = sized.where(F.col("size") > tile_size)
@@ -67,49 +70,87 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1, tile
     tokens, so one that everybody has pairs nobody. The bounds on size and position are those of Xiao, Wang,
     Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (2008).
     """
+    ranked = ranked_tokens(members, min_size, tile_size)
+    heavy = candidate_sets(ranked, min_jaccard, tile_size).distinct()
+    offered = lookup_join(heavy, ranked.selectExpr("owner AS owner_a", "token"), "owner_a", "inner")
+    both = offered.join(ranked.selectExpr("owner AS owner_b", "token"), ["owner_b", "token"], "left_semi")
+
+    lists = materialize(token_lists(ranked, min_jaccard))
+    light = light_candidate_sets(lists, min_jaccard, tile_size).distinct()
+    for side in "ab":
+        tokens = lists.selectExpr(f"owner AS owner_{side}", f"tokens AS tokens_{side}")
+        light = lookup_join(light, tokens, f"owner_{side}", "inner")
+    light = light.select(*heavy.columns, F.size(F.array_intersect("tokens_a", "tokens_b")))
+
+    measured = both.groupBy(heavy.columns).count().union(light).selectExpr(
+        "least(owner_a, owner_b) AS owner_a",
+        "greatest(owner_a, owner_b) AS owner_b",
+        "count AS shared",
+        "count / (size_a + size_b - count) AS jaccard",
+    )
+    return measured.where(F.col("jaccard") >= min_jaccard)
+
+
+def ranked_tokens(members: DataFrame, min_size: int, tile_size: int = TILE_SIZE) -> DataFrame:
+    """The memberships that others share, with the set's ``size`` and the tokens ``remaining`` from rare to common."""
     sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     sized = materialize(lookup_join(members, sizes, "owner", "inner"))
     holders = sized.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     # Counted from the commonest token, a position is the number of tokens that are left from there on.
     commonness = -(F.col("holders") * tile_size + F.pmod(F.xxhash64("token"), F.lit(tile_size)))
     shareable = lookup_join(sized, holders, "token", "inner")
-    ranked = materialize(number_within(shareable, "remaining", ["owner"], commonness, ["token"]))
+    return materialize(number_within(shareable, "remaining", ["owner"], commonness, ["token"]))
+
+
+def candidate_sets(ranked: DataFrame, min_jaccard: float, tile_size: int = TILE_SIZE) -> DataFrame:
+    """The pairs that share a rare enough token, and whose smaller set is not light."""
+    part = _shared_part(min_jaccard)
+    smaller = ranked.where((F.col("remaining") >= 2 * part * F.col("size")) & ~_is_light(min_jaccard))
+    larger = ranked.where(F.col("remaining") >= (min_jaccard - _SLACK) * F.col("size"))
+    return _meetings(smaller, larger, part, tile_size)
+
 
-    # A similar pair shares at least this part of the sum of its two sizes.
-    part = min_jaccard / (1 + min_jaccard) - _SLACK
+def token_lists(ranked: DataFrame, min_jaccard: float) -> DataFrame:
+    """The ``tokens``, commonest first, of each set that is light or can be similar to a light one."""
+    in_order = F.array_sort(F.collect_list(F.struct("remaining", "token")))["token"].alias("tokens")
+    return ranked.where(F.col("size") * (min_jaccard - _SLACK) <= LIGHT_SIZE).groupBy("owner", "size").agg(in_order)
 
-    def side(name: str, least_overlap: float) -> DataFrame:
-        prefix = ranked.where(F.col("remaining") >= least_overlap * F.col("size"))
-        return prefix.withColumnsRenamed({column: f"{column}_{name}" for column in ("owner", "size", "remaining")})
 
-    smaller, larger = side("a", 2 * part), side("b", min_jaccard - _SLACK)
-    pair = ["owner_a", "owner_b", "size_a", "size_b"]
-    candidates = (
-        _tiled_join(smaller, larger, ["token", "holders"], F.col("holders") / tile_size, "owner_a")
+def light_candidate_sets(lists: DataFrame, min_jaccard: float, tile_size: int = TILE_SIZE) -> DataFrame:
+    """The pairs whose smaller set is light, and that share two tokens which could be the rarest two they share."""
+    part = _shared_part(min_jaccard)
+    # If the commoner of the two is at this place, the sets share at most the tokens up to it, and the rarer one.
+    commoner = lists.select("*", F.posexplode("tokens")).withColumn("remaining", F.col("pos") + 2)
+    commoner = commoner.where(F.col("remaining") >= (min_jaccard - _SLACK) * F.col("size"))
+    both = commoner.withColumn("rarer", F.explode(F.slice("tokens", "remaining", F.size("tokens"))))
+    both = both.select("owner", "size", "remaining", F.struct("col", "rarer").alias("token"))
+    holders = both.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    larger = materialize(lookup_join(both, holders, "token", "inner"))
+    smaller = larger.where((F.col("remaining") >= 2 * part * F.col("size")) & _is_light(min_jaccard))
+    return _meetings(smaller, larger, part, tile_size)
+
+
+def _shared_part(min_jaccard: float) -> float:
+    """A similar pair shares at least this part of the sum of its two sizes."""
+    return min_jaccard / (1 + min_jaccard) - _SLACK
+
+
+def _is_light(min_jaccard: float) -> Column:
+    """Sets so small that one shared token can make them similar are not light."""
+    return (F.col("size") <= LIGHT_SIZE) & (2 * _shared_part(min_jaccard) * F.col("size") > 1)
+
+
+def _meetings(smaller: DataFrame, larger: DataFrame, part: float, tile_size: int) -> DataFrame:
+    a, b = (
+        side.withColumnsRenamed({column: f"{column}_{name}" for column in ("owner", "size", "remaining")})
+        for side, name in ((smaller, "a"), (larger, "b"))
+    )
+    return (
+        tiled_join(a, b, ["token", "holders"], F.col("holders") / tile_size, "owner_a")
         .where("size_a < size_b OR (size_a = size_b AND owner_a < owner_b)")
         .where(F.least("remaining_a", "remaining_b") >= part * (F.col("size_a") + F.col("size_b")))
-        .select(pair)
-        .distinct()
-    )
-    offered = lookup_join(candidates, ranked.selectExpr("owner AS owner_a", "token"), "owner_a", "inner")
-    both = offered.join(ranked.selectExpr("owner AS owner_b", "token"), ["owner_b", "token"], "left_semi")
-    measured = both.groupBy(pair).count().selectExpr(
-        "least(owner_a, owner_b) AS owner_a",
-        "greatest(owner_a, owner_b) AS owner_b",
-        "count AS shared",
-        "count / (size_a + size_b - count) AS jaccard",
+        .select("owner_a", "owner_b", "size_a", "size_b")
     )
-    return measured.where(F.col("jaccard") >= min_jaccard)
-
-
-def _tiled_join(left: DataFrame, right: DataFrame, on: list[str], tiles: Column, spread_by: str) -> DataFrame:
-    """An inner join salted by each key's own size: left rows pick one of its tiles, right rows visit all."""
-    count = F.ceil(tiles)
-    picked = left.withColumn("_tile", F.pmod(F.xxhash64(spread_by), count))
-    visiting = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), count - 1)))
-    # The join gives far more rows than it takes, so its input must not be merged into a few small partitions.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return picked.repartition(partitions, *on, "_tile").join(visiting, [*on, "_tile"]).drop("_tile")
 
 
 def _add_skipped(found: DataFrame, skipped: DataFrame, in_large: DataFrame, group: Sequence[str]) -> DataFrame:
