@@ -78,7 +78,8 @@ def delivery_growth(warehouse: Warehouse, delivery_id: str) -> DataFrame:
     """``rows_added`` and ``row_count`` of all eleven tables. The derived ones count from when the delivery began."""
     before = warehouse.table(SIZES_BEFORE).read_load(delivery_id).toDF("table_name", "rows_before")
     derived = _derived_sizes(warehouse).join(before, "table_name")
-    return growth(warehouse, delivery_id).union(derived.selectExpr("table_name", "row_count - rows_before", "row_count"))
+    gains = derived.selectExpr("table_name", "row_count - rows_before", "row_count")
+    return growth(warehouse, delivery_id).union(gains)
 
 
 def _derived_sizes(warehouse: Warehouse) -> DataFrame:

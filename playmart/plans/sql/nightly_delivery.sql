@@ -24,6 +24,7 @@ WITH events AS (
         (SELECT count(DISTINCT start_time::DATE) FROM events WHERE page = 'NextSong' AND userid IS NOT NULL)),
     ('daily_song_plays',
         (SELECT count(DISTINCT start_time::DATE || song_id) FROM songplays),
-        (SELECT count(DISTINCT start_time::DATE || song_id) FROM events JOIN songs ON song = title AND artist = artist_name))
+        (SELECT count(DISTINCT start_time::DATE || song_id)
+         FROM events JOIN songs ON song = title AND artist = artist_name))
 )
 SELECT table_name, later - earlier AS rows_added, later AS row_count FROM sizes

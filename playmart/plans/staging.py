@@ -86,12 +86,14 @@ def stage(
 def settle_errors(warehouse: Warehouse, load_id: str | None = None) -> None:
     """Add to ``load_errors`` what the latest load of each staging table refused, unless that is done."""
     errors = warehouse.table(LOAD_ERRORS)
-    latest = ((stored, stored.journal.latest()) for stored in map(warehouse.table, STAGING_TABLES))
-    screened = [(stored, last["folder"], last["screening"]) for stored, last in latest if last and last.get("screening")]
     settled = {folder for entry in errors.journal.entries() for folder in entry.get("settles", ())}
-    if due := [load for load in screened if load[1] not in settled]:
-        refused = union_all(_refused(*load) for load in due).hint("rebalance")
-        errors.commit(errors.write(refused), load_id, settles=[folder for _, folder, _ in due])
+    due = {
+        last["folder"]: _refused(stored, last["folder"], last["screening"])
+        for stored in map(warehouse.table, STAGING_TABLES)
+        if (last := stored.journal.latest()) and last.get("screening") and last["folder"] not in settled
+    }
+    if due:
+        errors.commit(errors.write(union_all(due.values()).hint("rebalance")), load_id, settles=list(due))
 
 
 def events_with_origin(warehouse: Warehouse) -> DataFrame:

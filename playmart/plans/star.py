@@ -31,7 +31,7 @@ def catalogue(records: DataFrame, *columns: str) -> DataFrame:
 
 def play_requests(events: DataFrame) -> DataFrame:
     """The event's half of a play, for each event that names a song, on whatever page."""
-    return events.dropna(subset=TRACK).select(
+    return events.where("artist IS NOT NULL AND song IS NOT NULL").select(
         *TRACK,
         start_time("ts").alias("start_time"),
         F.col("userid").alias("user_id"),

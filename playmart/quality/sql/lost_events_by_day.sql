@@ -7,7 +7,8 @@ WITH items AS (
     FROM items WINDOW in_order AS (PARTITION BY sessionid ORDER BY item)
 ), homes AS (
     SELECT stray.iteminsession,
-           first(gaps.sessionid ORDER BY least(abs(stray.ts - gaps.ts), abs(stray.ts - ts_before)), gaps.sessionid) AS home
+           first(gaps.sessionid ORDER BY least(abs(stray.ts - gaps.ts), abs(stray.ts - ts_before)), gaps.sessionid)
+           AS home
     FROM (SELECT *, row_number() OVER () AS event_no FROM distinct_events WHERE sessionid IS NULL) AS stray
     JOIN gaps ON stray.iteminsession > item_before AND stray.iteminsession < item
     WHERE least(abs(stray.ts - gaps.ts), abs(stray.ts - ts_before)) <= 3600000

@@ -89,6 +89,6 @@ def test_the_artist_join_shuffles_only_the_counts_of_buckets_that_are_too_large(
     store(warehouse, Star.of_history(spark, sample_data), colocation.ARTIST_TABLES)
     in_place, split = colocation.artist_totals(warehouse), colocation.artist_totals(warehouse, max_bucket_bytes=50_000)
     assert "Exchange" not in executed_plan(in_place)
-    ordinary, hot = re.split(r"\n   \+- ", executed_plan(split))
+    ordinary, hot = re.split(r"\n +\+- ", executed_plan(split).partition("Union")[2], maxsplit=1)
     assert "Exchange" not in ordinary and "Bucketed: true" in ordinary and "Exchange" in hot
     assert_same(split, in_place)

@@ -135,8 +135,9 @@ def test_partitions_are_replaced_one_by_one(spark, warehouse):
 def test_a_stop_while_a_partitioned_table_is_replaced_keeps_the_earlier_rows(spark, warehouse):
     table, earlier = warehouse.partitioned(DAYS), frame(spark, "day value", [(date(2019, 1, 1), 1)])
     table.replace(earlier)
+    failing = spark.range(9).selectExpr("current_date AS day", "assert_true(id < 8, 'stands for a crash') AS value")
     with pytest.raises(Exception, match="stands for a crash"):
-        table.replace(spark.range(9).selectExpr("current_date AS day", "assert_true(id < 8, 'stands for a crash') value"))
+        table.replace(failing)
     assert rows(table.read()) == rows(earlier)
 
 
