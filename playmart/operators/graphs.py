@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup_join, union_all
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import iterate, materialize
 
 # This many PageRank iterations run as one job, which shuffles the edges once for all of them.
 ITERATIONS_PER_JOB = 5
@@ -16,6 +16,11 @@ ITERATIONS_PER_JOB = 5
 # A node with more outgoing edges than this is a hub, whose edges must not all go to one task.
 HUB_EDGES = 1_000_000
 
+# Up to this many bytes of edges, each node's smallest neighbour is broadcast instead of shuffled to its edges.
+MAX_BROADCAST_BYTES = 32 << 20
+
+Hint = Callable[[DataFrame], DataFrame]
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node that is not itself a root.
@@ -25,9 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014).
     """
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(ends.where("high != low").distinct())
-    while not _all_stars(edges):
-        edges = materialize(_relink_smaller(_relink_larger(edges)))
+    edges = iterate(ends.where("high != low").distinct(), _relink, _all_stars)
     return edges.toDF("node", "root")
 
 
@@ -38,16 +41,22 @@ def _all_stars(edges: DataFrame) -> bool:
     return degrees.where("has_smaller AND degree > 1").isEmpty()
 
 
-def _relink_larger(edges: DataFrame) -> DataFrame:
+def _relink(edges: DataFrame) -> DataFrame:
+    [size] = edges.selectExpr("sum(16 + octet_length(string(high)) + octet_length(string(low)))").first()
+    hinted = F.broadcast if size <= MAX_BROADCAST_BYTES else lambda rows: rows
+    return _relink_smaller(_relink_larger(edges, hinted), hinted)
+
+
+def _relink_larger(edges: DataFrame, hinted: Hint) -> DataFrame:
     """Move each node's larger neighbours to its smallest neighbour, if that is smaller than itself."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return lookup_join(edges, smallest, "low").selectExpr("high", "coalesce(smallest, low) AS low")
+    return lookup_join(edges, hinted(smallest), "low").selectExpr("high", "coalesce(smallest, low) AS low")
 
 
-def _relink_smaller(edges: DataFrame) -> DataFrame:
+def _relink_smaller(edges: DataFrame, hinted: Hint) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    moved = lookup_join(edges, smallest, "high", "inner")
+    moved = lookup_join(edges, hinted(smallest), "high", "inner")
     return moved.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 

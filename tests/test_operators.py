@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playmart.operators import graphs, sequences
+from playmart.operators import edit_distance as near
+from playmart.operators import graphs, overlap, sequences
 from playmart.operators.days import with_adjacent
 from playmart.operators.edit_distance import candidate_pairs, near_pairs
 from playmart.operators.graphs import connected_components, page_rank
@@ -59,7 +60,9 @@ def test_numbering_is_gapless_and_follows_the_order(spark):
     assert numbered == sorted(numbered, key=lambda row: (-1 if row[1] is None else row[1], -row[2]))
 
 
-def test_components_of_long_chains_hubs_and_cycles(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_components_of_long_chains_hubs_and_cycles(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(3)
     nodes = draw.sample(range(10_000), 700)
     chain, hub, ring = nodes[:400], nodes[400:690], nodes[690:]
@@ -95,8 +98,9 @@ def edit_distance(one: str, other: str) -> int:
     return previous[-1]
 
 
-@pytest.mark.parametrize("limit", [0, 1, 2, 3])
-def test_near_pairs_misses_none(spark, limit):
+@pytest.mark.parametrize("limit, pairs_per_text", [(0, 16), (1, 16), (2, 16), (3, 16), (2, 2)])
+def test_near_pairs_misses_none(spark, monkeypatch, limit, pairs_per_text):
+    monkeypatch.setattr(near, "PAIRS_PER_TEXT", pairs_per_text)
     draw = random.Random(limit)
     sought, offered = (
         {(draw.randrange(2), "".join(draw.choices("ab🎶", k=draw.randrange(10)))) for _ in range(250)}
@@ -126,6 +130,17 @@ def test_titles_from_one_template_are_found_without_all_meeting(spark):
     assert candidate_pairs(sought, offered, [], "text", 2).count() < 10 * len(titles)
 
 
+def test_numbered_titles_are_found_without_all_meeting(spark):
+    draw = random.Random(4)
+    sought, offered = (["track " + "".join(draw.choices("0123456789", k=6)) for _ in range(1000)] for _ in range(2))
+    given = frame(spark, "text", zip(sought)), frame(spark, "text found", zip(offered, offered))
+    candidates = candidate_pairs(*given, [], "text", 2)
+    every = given[0].crossJoin(given[1].select("found"))
+    assert candidates.count() < len(sought) * len(offered) / 10
+    is_near = F.levenshtein("text", "found") <= 2
+    assert_same(candidates.where(is_near).select("text", "found").distinct(), every.where(is_near).distinct())
+
+
 @pytest.mark.parametrize("min_shared, tile_size", [(3, 4), (3, 1000), (1, 4), (2, 9)])
 def test_co_occurrence_is_exact_however_large_the_groups(spark, min_shared, tile_size):
     draw = random.Random(5)
@@ -162,6 +177,14 @@ def test_similar_sets_misses_none(spark, threshold, tile_size):
     assert sorted(rows(found)) == [pair for pair in measured if pair[3] >= threshold]
 
 
-def test_adjacent_days_stay_within_the_calendar():
-    assert with_adjacent({date.min, None}) == {date.min, date(1, 1, 2), None}
-    assert with_adjacent(None) is None
+def test_light_listeners_of_hits_hardly_meet(spark):
+    draw = random.Random(2)
+    members = [(owner, token) for owner in range(1000) for token in draw.sample(range(100), 5)]
+    ranked = overlap.ranked_tokens(frame(spark, "owner token", members), 5)
+    assert overlap.candidate_sets(ranked, 0.5).isEmpty()
+    assert overlap.light_candidate_sets(overlap.token_lists(ranked, 0.5), 0.5).count() < 3000
+
+
+def test_days_beside_the_plausible_ones_are_filed_with_the_broken_clocks():
+    first, second, last = date(2000, 1, 1), date(2000, 1, 2), date(2099, 12, 31)
+    assert with_adjacent({first}) == {None, first, second} and with_adjacent({None}) == {None, first, last}
