@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm import probminhash
 from playmart.llm.corpus import doc_id
-from playmart.llm.selection import join_side, survivors
+from playmart.llm.selection import Hint, join_hint, join_side, survivors
 from playmart.llm.tasks import Batches, map_slices, task_text
 from playmart.operators.graphs import connected_components
 from playmart.operators.joins import lookup_join
@@ -31,6 +31,7 @@ TILE_BYTES = 2 << 20
 _TEXT_OVERHEAD_BYTES = 2048
 
 _FINGERPRINT = ["high_bits", "low_bits"]
+_TILE = ["crowd", "y", "x"]
 _ROUNDING = 1e-9
 
 
@@ -61,14 +62,15 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     named = signed.where(F.col("doc_id").isNotNull())
     copies = materialize(_copies(named))
     members = materialize(_bucket_members(named.join(join_side(copies), ["doc_id", *_FINGERPRINT], "left_anti")))
-    wanted = materialize(members.select("doc_id").distinct())
-    candidates = materialize(texts.join(join_side(wanted), "doc_id", "left_semi"))
+    # No table of ids that is derived from the members has more rows than they do.
+    hinted = join_hint(members.count())
+    candidates = materialize(texts.join(hinted(members.select("doc_id")), "doc_id", "left_semi"))
 
-    settled = connected_components(_verified_links(_around_leaders(members), candidates, likeness))
-    further = _verified_links(_unsettled(members, settled), candidates, likeness)
+    settled = connected_components(_verified_links(_around_leaders(members), candidates, likeness, hinted))
+    further = _verified_links(_unsettled(members, settled, hinted), candidates, likeness, hinted)
     roots = connected_components(settled.union(further).union(copies.select("doc_id", "original")))
 
-    classed = lookup_join(signed.select("doc_id"), roots.toDF("doc_id", "root"), "doc_id")
+    classed = lookup_join(signed.select("doc_id"), join_side(roots.toDF("doc_id", "root")), "doc_id")
     return classed.selectExpr("doc_id", "coalesce(root, doc_id) AS class_id", "root IS NULL AS kept")
 
 
@@ -102,8 +104,8 @@ def _copies(signed: DataFrame) -> DataFrame:
     """The documents that have the very shingles of one with a smaller id, their ``original``."""
     prints = signed.select("doc_id", *_FINGERPRINT)
     groups = prints.groupBy(*_FINGERPRINT).agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
-    originals = groups.where("original < last").drop("last")
-    return lookup_join(prints, originals, _FINGERPRINT, "inner").where("doc_id != original")
+    originals = materialize(groups.where("original < last").drop("last"))
+    return lookup_join(prints, join_side(originals), _FINGERPRINT, "inner").where("doc_id != original")
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
@@ -118,18 +120,18 @@ def _around_leaders(members: DataFrame) -> DataFrame:
     return members.selectExpr("leader AS crowd", "doc_id", "size", "doc_id AS root", "doc_id = leader AS probing")
 
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, roots: DataFrame, hinted: Hint) -> DataFrame:
     """The buckets that hold several classes besides their leader. Those with the same largest class are one crowd."""
-    followers = lookup_join(members.where("doc_id != leader"), roots.toDF("doc_id", "root"), "doc_id")
+    followers = lookup_join(members.where("doc_id != leader"), hinted(roots.toDF("doc_id", "root")), "doc_id")
     followers = materialize(followers.selectExpr("bucket", "doc_id", "size", "coalesce(root, doc_id) AS root"))
     classes = followers.groupBy("bucket", "root").count()
     largest = F.min(F.struct(-F.col("count"), "root"))["root"]
     mixed = classes.groupBy("bucket").agg(largest.alias("crowd"), F.count("*").alias("classes")).where("classes > 1")
-    crowded = lookup_join(followers, mixed, "bucket", "inner")
+    crowded = lookup_join(followers, hinted(mixed), "bucket", "inner")
     return crowded.selectExpr("crowd", "doc_id", "size", "root", "root != crowd AS probing")
 
 
-def _verified_links(crowds: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _verified_links(crowds: DataFrame, texts: DataFrame, likeness: Likeness, hinted: Hint) -> DataFrame:
     """Enough links to connect each ``probing`` member of a ``crowd`` with every member that it resembles.
 
     A crowd is a grid of tiles: the probing members are dealt over its rows, and all members over its columns.
@@ -140,19 +142,19 @@ def _verified_links(crowds: DataFrame, texts: DataFrame, likeness: Likeness) ->
         F.ceil(F.sum("size") / TILE_BYTES).alias("width"),
     )
     draw = F.xxhash64("doc_id")
-    dealt = lookup_join(crowds, grids, "crowd", "inner").withColumns(
+    dealt = lookup_join(crowds, hinted(grids), "crowd", "inner").withColumns(
         {"own_y": F.when(F.col("probing"), F.pmod(draw, "height")), "own_x": F.pmod(draw, "width")}
     )
-    tiles = dealt.withColumn("y", F.expr("explode(sequence(0, height - 1))")).withColumn(
+    filled = lookup_join(texts, hinted(dealt), "doc_id", "inner")
+    tiles = filled.withColumn("y", F.expr("explode(sequence(0, height - 1))")).withColumn(
         "x", F.expr("explode(IF(y = own_y, sequence(0, width - 1), array(own_x)))")
     )
-    seats = tiles.selectExpr("crowd", "y", "x", "doc_id", "root", "y <=> own_y AS in_row", "x = own_x AS in_column")
+    seats = tiles.selectExpr(*_TILE, "doc_id", "text", "root", "y <=> own_y AS in_row", "x = own_x AS in_column")
 
     def link(tile):
         return _spanning_links(tile, likeness)
 
-    filled = lookup_join(seats, texts, "doc_id", "inner")
-    return filled.groupBy("crowd", "y", "x").applyInArrow(link, "one bigint, other bigint")
+    return seats.groupBy(*_TILE).applyInArrow(link, "one bigint, other bigint")
 
 
 def _spanning_links(tile: pa.Table, likeness: Likeness) -> pa.Table:

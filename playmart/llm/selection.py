@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,17 @@ from playmart.storage.scratch import materialize
 # The most rows of ids and hashes that are broadcast. They take up to 100 MB in each executor.
 MAX_BROADCAST_KEYS = 1_000_000
 
+Hint = Callable[[DataFrame], DataFrame]
+
+
+def join_hint(at_most: int) -> Hint:
+    """Marks up to this many rows of fixed width for broadcast if they are few, else for a join that need not sort."""
+    return F.broadcast if at_most <= MAX_BROADCAST_KEYS else lambda keys: keys.hint("shuffle_hash")
+
 
 def join_side(keys: DataFrame) -> DataFrame:
-    """Stored rows of fixed width, marked for broadcast if they are few, and else for a join that need not sort."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.hint("shuffle_hash")
+    """Count stored rows and give them their ``join_hint``."""
+    return join_hint(keys.count())(keys)
 
 
 def survivors(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
