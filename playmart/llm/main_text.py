@@ -48,7 +48,8 @@ class BlockLabeller:
 
     @classmethod
     def from_pages(cls, pages: Sequence[Page], seed: int = 0) -> BlockLabeller:
-        layouts = Layouts([word for page in pages for block in page.blocks for word in block.text.split()], Random(seed))
+        words = [word for page in pages for block in page.blocks for word in block.text.split()]
+        layouts = Layouts(words, Random(seed))
         examples = [self_labelled(page) for page in pages if len(page.blocks) <= _MAX_TRAINING_BLOCKS]
         examples = [*filter(None, examples), *(layouts.draw() for _ in range(_LAYOUTS))]
         seen = Counter(mark for page, _ in examples for element in page.elements for mark in element.marks)

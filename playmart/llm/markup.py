@@ -38,6 +38,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+
+# Classes such as "has-sidebar" and "tag-cookies" say what an element holds or is about, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -68,6 +71,7 @@ class Page:
                 self._add_tag(tag.lower(), bool(closing), attributes)
         self._add_text(parts[-1])
         self._end_block()
+        self._unmark_frame()
 
     def inherited(self, flags: dict[str, int]) -> list[int]:
         """For each block, the bitwise or of the flags of all marks on its tag path."""
@@ -79,6 +83,13 @@ class Page:
             paths.append(path)
         return [paths[block.element] for block in self.blocks]
 
+    def _unmark_frame(self) -> None:
+        """What encloses the ``main`` element only frames the page, even if it is a form or named after a sidebar."""
+        around = next((parent for parent, marks in self.elements if "<main>" in marks), 0)
+        while around:
+            self.elements[around] = Element(self.elements[around].parent, ())
+            around = self.elements[around].parent
+
     def _add_text(self, text: str) -> None:
         if text:
             self._texts.append(_decoded(text))
@@ -135,13 +146,13 @@ def _decoded(text: str) -> str:
 @lru_cache(maxsize=1024)
 def _marks(tag: str, attributes: str) -> tuple[str, ...]:
     marks = [f"<{tag}>"]
-    # The classes of these describe the whole page, as in "has-sidebar".
+    # The classes of these describe the whole page.
     if tag in ("html", "body"):
         return tuple(marks)
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            marks.extend(part.lower() for part in _NAME_PART.findall(value))
+            marks.extend(part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", value)))
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             marks.append("hidden")
     return tuple(marks)

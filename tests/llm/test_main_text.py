@@ -26,8 +26,9 @@ NEWS_PAGE = """<!DOCTYPE html><html><head><title>Tides</title><style>p {margin:
 <div class="ad-slot"><p>Boats for sale at prices that you will not find anywhere else on this coast.</p></div>
 <h2>Spring tides</h2><ul><li>New moon<li>Full moon</ul><blockquote>Time and tide wait for none.</blockquote>
 <section class="comments"><article><p>I have sailed for forty years, and never knew any of this.</p></article></section>
-</article><aside><h3>Related</h3><p>Ten knots that everyone should know, and how to tie them in the dark.</p></aside></main>
-<form><label>Your address</label><input name="mail"><button>Join</button></form><footer>&copy; The Post</footer>"""
+</article><aside><h3>Related</h3><p>Ten knots that everyone should know, and how to tie them in the dark.</p></aside>
+</main><form><label>Your address</label><input name="mail"><button>Join</button></form>
+<footer>&copy; The Post</footer>"""
 
 
 @pytest.fixture(scope="module")
@@ -94,11 +95,17 @@ def test_an_article_is_freed_of_everything_around_and_inside_it(labeller):
     ]
 
 
+def test_misleading_names_around_the_article_do_not_hide_it(labeller):
+    source = '<form><div class="sidebar-layout"><main class="has-ads"><article class="tag-cookies"><p>Bake for an hour.'
+    assert labeller.extract(pa.array([source])).to_pylist() == ["Bake for an hour."]
+
+
 def test_a_page_without_any_telling_name_is_read_from_its_shape(labeller):
     story = [prose(seed, 60) for seed in range(4)]
     menu = f"<div><ul>{'<li><a href=x>Link</a>' * 5}</ul></div>"
     source = f"<body>{menu}<div><p>{'<p>'.join(story)}</div>{menu}</body>"
-    assert labeller.extract(pa.array([source, "Nothing but text."])).to_pylist() == ["\n".join(story), "Nothing but text."]
+    bare = "Nothing but text."
+    assert labeller.extract(pa.array([source, bare])).to_pylist() == ["\n".join(story), bare]
 
 
 def test_unseen_layouts_are_labelled_well(labeller):
@@ -120,5 +127,6 @@ def test_every_sample_page_gives_its_article(spark, sample_data):
 def test_odd_pages_all_get_a_text_and_no_pages_none(spark, odd_corpus, empty_corpus):
     repeated = (4, "u", "Twice & again 🎶", 15)
     wanted = [(1, None, "", 0), (2, "u", "", 0), (3, "u", "<", 1), repeated, repeated]
-    assert Counter(rows(queries.page_texts(spark, odd_corpus))) == Counter([*wanted, (None, "u", LONG_TEXT, len(LONG_TEXT))])
+    wanted.append((None, "u", LONG_TEXT, len(LONG_TEXT)))
+    assert Counter(rows(queries.page_texts(spark, odd_corpus))) == Counter(wanted)
     assert rows(queries.page_texts(spark, empty_corpus)) == []
