@@ -5,6 +5,8 @@ Each stage is a function of the session, the documents that the stage before kep
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.llm import toxicity
@@ -12,6 +14,7 @@ from playmart.llm.corpus import Corpus
 from playmart.llm.exact_dedup import DigestIndex
 from playmart.llm.near_dedup import drop_near_duplicates
 from playmart.llm.queries import pack_documents, training_labels
+from playmart.session import build_session
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
@@ -53,3 +56,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)

@@ -64,7 +64,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     members = materialize(_bucket_members(named.join(join_side(copies), ["doc_id", *_FINGERPRINT], "left_anti")))
     # No table of ids that is derived from the members has more rows than they do.
     hinted = join_hint(members.count())
-    candidates = materialize(texts.join(hinted(members.select("doc_id")), "doc_id", "left_semi"))
+    candidates = materialize(texts.join(hinted(members.select("doc_id")), "doc_id", "left_semi").distinct())
 
     settled = connected_components(_verified_links(_around_leaders(members), candidates, likeness, hinted))
     further = _verified_links(_unsettled(members, settled, hinted), candidates, likeness, hinted)

@@ -49,7 +49,7 @@ class ForestIndex:
         return cls(materialize(shards.groupBy("dimensions", "shard").applyInArrow(grow, schema)))
 
     def search(self, queries: DataFrame, count: int, recall: float = 0.95) -> DataFrame:
-        """Each query's ``count`` nearest rows, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """Each query's ``count`` nearest rows, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Every shard is searched as far as it takes to reach ``recall`` on a sample of the queries; 1 asks for brute
         force. Scores are exact and ties go to the smaller id. A query finds neither the row with its own id nor

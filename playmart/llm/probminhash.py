@@ -16,8 +16,8 @@ from playmart.llm.words import GOLDEN, offsets_of, places, scramble, split_words
 # About this many arrivals are drawn at a time.
 _ARRIVALS_PER_STEP = 1 << 16
 
-# The width of the dense matrices by which many texts are compared at once.
-_SHINGLES_PER_STRIP = 512
+# The size of the dense matrices, of texts by shingles, through which many texts are compared at once.
+_CELLS_PER_STRIP = 1 << 20
 
 
 class Shingles(NamedTuple):
@@ -120,14 +120,15 @@ def similarity_bounds(shingles: Shingles, rows: np.ndarray, columns: np.ndarray)
     If the shared shingles carry the parts a and b of two texts' weights, it is 1 / (1/a + 1/b - 1). That is the
     similarity itself unless the shared shingles repeat unequally.
     """
-    text = np.repeat(np.arange(len(shingles.offsets) - 1), np.diff(shingles.offsets))
+    texts = len(shingles.offsets) - 1
+    text = np.repeat(np.arange(texts), np.diff(shingles.offsets))
     _, kind, holders = np.unique(shingles.hashes, return_inverse=True, return_counts=True)
     shared = np.flatnonzero(holders[kind] > 1)
-    strip, place = np.divmod(np.cumsum(holders > 1)[kind[shared]] - 1, _SHINGLES_PER_STRIP)
+    strip, place = np.divmod(np.cumsum(holders > 1)[kind[shared]] - 1, _CELLS_PER_STRIP // texts)
     of_row, of_column = np.zeros((2, len(rows), len(columns)))
-    for number in np.unique(strip):
+    for number in range(strip.max(initial=-1) + 1):
         here = strip == number
-        weights = np.zeros((len(shingles.offsets) - 1, place[here].max() + 1))
+        weights = np.zeros((texts, place[here].max() + 1))
         weights[text[shared[here]], place[here]] = shingles.weights[shared[here]]
         of_row += weights[rows] @ np.sign(weights[columns]).T
         of_column += np.sign(weights[rows]) @ weights[columns].T

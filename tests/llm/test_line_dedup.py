@@ -4,7 +4,7 @@ import pytest
 
 from playmart.llm import line_dedup, queries
 from tests.llm.support import CLASHING, LONG_TEXT, ODD_DOCUMENTS, documents, stated_in_sql, with_clashing_columns
-from tests.support import assert_same, rows
+from tests.support import assert_same, frame, rows
 
 
 @pytest.mark.parametrize("corpus", ["sample_data", "empty_corpus"])
@@ -30,7 +30,7 @@ def test_spread_over_sites_counts_and_repetition_does_not(spark):
 
 def test_lines_that_sketches_cannot_tell_apart_are_counted_exactly_across_crawls(spark):
     spreads = [10, 1500, *range(2990, 3010), 6000]
-    lines = spark.createDataFrame(zip(spreads), "spread int").selectExpr("spread", "explode(sequence(1, spread)) source")
+    lines = frame(spark, "spread", zip(spreads)).selectExpr("spread", "explode(sequence(1, spread)) AS source")
     docs = lines.selectExpr("spread AS doc_id", "concat('on ', spread, ' sites') AS text", "source")
     crawls = [line_dedup.line_sightings(docs.where(half)) for half in ("source <= 2000", "source > 1000")]
     sightings, merged = crawls[0].union(crawls[1]), line_dedup.merge_sketches(*map(line_dedup.site_sketches, crawls))

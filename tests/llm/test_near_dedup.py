@@ -35,7 +35,8 @@ def by_definition(one: dict, other: dict) -> float:
 
 BASE = prose(1, 150)
 REFRAIN = " la li lu le lo lax"
-TEXTS = [BASE, BASE.upper(), edited(BASE, 3, 1), BASE + REFRAIN * 9, BASE + REFRAIN * 2, prose(2, 3000), "", "a b", "b a"]
+TEXTS = [BASE, BASE.upper(), edited(BASE, 3, 1), BASE + REFRAIN * 9, BASE + REFRAIN * 2, prose(2, 3000)]
+TEXTS += ["", "a b", "b a"]
 
 
 def test_similarities_and_their_bounds_follow_the_definition():
@@ -98,6 +99,12 @@ def test_a_third_of_the_rows_may_be_near_copies_of_one_text(spark):
     assert classes.where("class_id = IF(doc_id % 3 = 0, 0, doc_id)").count() == 30_000
 
 
+def test_a_row_with_any_number_of_repeats_is_verified_once(spark):
+    repeated = spark.range(70_001).selectExpr("IF(id = 0, 1, 2) AS doc_id")
+    docs = repeated.selectExpr("doc_id", "concat('a b c d e f g h i j k l m n o p ', doc_id) AS text")
+    assert rows(near_dedup.near_duplicate_classes(docs).groupBy("class_id").count()) == [(1, 70_001)]
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_DOCUMENTS, (12, f"new start {LONG_TEXT}")]))
     kept = near_dedup.drop_near_duplicates(docs)

@@ -26,7 +26,8 @@ def test_every_row_gets_a_place_and_equal_texts_share_a_shard(spark, request, co
     manifest = rows(queries.shard_manifest(spark, folder).select("doc_id", "size", "text_crc32", "shard", "slot"))
     given = rows(pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]))
     encoded = ((doc_id, (text or "").encode()) for doc_id, text in given)
-    assert Counter(row[:3] for row in manifest) == Counter((key, len(raw) + 16, zlib.crc32(raw)) for key, raw in encoded)
+    wanted = Counter((doc_id, len(raw) + 16, zlib.crc32(raw)) for doc_id, raw in encoded)
+    assert Counter(row[:3] for row in manifest) == wanted
     places = defaultdict(list)
     for *_, shard, place in manifest:
         places[shard].append(place)
