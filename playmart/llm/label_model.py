@@ -18,6 +18,10 @@ UNKNOWN = -1
 _PRIOR_SHARE, _PRIOR_RATES = 0.1, np.array([0.005, 0.3])
 _ITERATIONS = 200
 
+# No such model is exactly true, so enough unlabelled texts would bend it to fit them at the cost of the known labels.
+# All of them together count for this share of the labelled ones, or for this many texts if that is more.
+_UNLABELLED_SHARE, _UNLABELLED_TEXTS = 0.1, 1000
+
 # Two voters are tied if one explains this much of the other's entropy. Weaker ties would explain away the label itself.
 _MIN_DEPENDENCE = 0.1
 
@@ -33,10 +37,12 @@ class LabelModel:
     @classmethod
     def fit(cls, ballots: np.ndarray, labels: np.ndarray, counts: np.ndarray, voters: int) -> LabelModel:
         """``counts`` texts have each ballot and label. Most labels may be ``UNKNOWN``; known ones are held fixed."""
-        votes = _votes(ballots, voters)
+        votes, is_open = _votes(ballots, voters), labels == UNKNOWN
+        weight = max(_UNLABELLED_SHARE * counts[~is_open].sum(), _UNLABELLED_TEXTS)
+        counts = np.where(is_open, counts * weight / max(counts[is_open].sum(), weight), counts)
         model = cls(_PRIOR_SHARE, np.full(voters, -1), np.tile(_PRIOR_RATES[:, None, None], (1, voters, 2)))
         for _ in range(_ITERATIONS):
-            belief = np.where(labels == UNKNOWN, model.posterior(ballots), labels)
+            belief = np.where(is_open, model.posterior(ballots), labels)
             texts = np.stack([counts * (1 - belief), counts * belief])
             together = np.stack([_pair_counts(votes, of_label) for of_label in texts])
             parents = _heaviest_trees(_mutual_information(together[:, :voters, :, :voters]).sum(axis=0))

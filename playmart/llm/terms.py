@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from playmart.llm.words import split_words
 
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 
 _NOT_IN_WORDS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
@@ -51,6 +51,11 @@ def find_terms(texts: pa.Array, terms: pa.Array | None = None) -> Hits:
     return Hits(terms, text_terms >> 32, text_terms & 0xFFFFFFFF, uses, forms, words.per_text, matches)
 
 
+def family(term: str) -> str:
+    """What a word has in common with its stems and with their other words."""
+    return term[: min(STEM_LENGTHS)]
+
+
 def _terms_of(words: pa.Array) -> pa.Array:
     """The words, and then their stems of each length, null for the words that are not longer than that."""
     characters, parts = pc.utf8_length(words), [words]

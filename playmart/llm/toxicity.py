@@ -3,8 +3,8 @@
 1. A panel of lexicons and patterns votes on every document. Hand labels, if there are any, add lexicons of the terms
    that they single out, which is how the panel comes to cover a corpus's own languages and slang.
 2. A label model learns from the tally of all ballots how accurate and how redundant each voter is.
-3. A logistic regression on words and stems is trained on the label model's posteriors. It alone scores, so it also
-   knows terms that no voter has, and a score depends on nothing but the text.
+3. A logistic regression on words and stems is trained on the label model's posteriors. It alone scores: it weighs
+   each term by itself and knows word forms that no voter has, and a score depends on nothing but the text.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from playmart.llm.corpus import doc_id
 from playmart.llm.label_model import UNKNOWN, LabelModel, logistic
 from playmart.llm.selection import bounded_sample, join_side
 from playmart.llm.tasks import Batches, map_slices, task_text, text_function
-from playmart.llm.terms import find_terms
+from playmart.llm.terms import family, find_terms
 from playmart.llm.voters import LEXICONS, PATTERNS, Panel, mined_lexicons
 from playmart.storage.scratch import materialize
 
@@ -31,6 +31,9 @@ THRESHOLD = 0.7
 # A term is telling if this share of its evidence lies in toxic texts. One text gives no more than a few units of it.
 _MIN_PURITY, _EVIDENCE_PER_TEXT = 0.8, 4
 
+# A toxic text with this many uses of stronger terms says nothing about weaker ones.
+_EXPLAINING_USES = 2
+
 _STEPS, _STEP_SIZE, _PENALTY = 400, 1.0, 0.02
 
 
@@ -72,8 +75,8 @@ def train(
     documents, every text scores as clean.
     """
     texts = docs.select(doc_id(), task_text()).join(join_side(_hand_labels(labels, sample_rows)), "doc_id", "left")
-    labelled = materialize(texts.where("toxic IS NOT NULL").selectExpr("text", "CAST(toxic AS double) AS target"))
-    panel = Panel({**lexicons, **mined_lexicons(_telling_terms(labelled, max_terms))}, patterns)
+    labelled = materialize(texts.where("toxic IS NOT NULL").groupBy("text").agg(F.avg("toxic").alias("target")))
+    panel = Panel({**_vetted(lexicons, labelled), **mined_lexicons(_telling_terms(labelled, max_terms))}, patterns)
 
     spark = docs.sparkSession
     ballot = text_function(spark, lambda batch: pa.array(panel.ballots(batch)), "bigint")("text")
@@ -83,8 +86,9 @@ def train(
 
     posterior = text_function(spark, lambda batch: pa.array(label_model.posterior(panel.ballots(batch))), "double")
     others = bounded_sample(texts.where("toxic IS NULL").select("text"), "text", sample_rows)
-    examples = labelled.union(materialize(others.withColumn("target", posterior("text"))))
-    terms = pa.array(sorted({*panel.terms.to_pylist(), *_telling_terms(examples, max_terms)}), pa.string())
+    others = others.join(labelled, "text", "left_anti").withColumn("target", posterior("text"))
+    examples = labelled.union(materialize(others))
+    terms = pa.concat_arrays([panel.terms, pa.array(_telling_terms(examples, max_terms), pa.string())]).unique()
     precisions = dict(zip(panel.names, label_model.precisions(ballots, counts).tolist()))
     return ToxicityModel(terms, _fit_weights(examples, terms), precisions)
 
@@ -97,6 +101,16 @@ def _hand_labels(labels: DataFrame, size: int) -> DataFrame:
     return materialize(clean.union(toxic))
 
 
+def _vetted(lexicons: Mapping[str, Sequence[str]], labelled: DataFrame) -> dict[str, list[str]]:
+    """The lexicons without the terms that the labels show to be harmless here, as those of another language may be."""
+    terms = Panel(lexicons, {}).terms
+    row, feature, _, target = _feature_matrix(labelled, terms)
+    toxic, clean = (np.bincount(feature, share[row], len(terms) + 2) for share in (target, 1 - target))
+    is_harmless = (clean > 1.5) & (toxic * clean[-1] <= 3 * clean * toxic[-1])
+    harmless = set(terms.filter(is_harmless[:-2]).to_pylist())
+    return {name: [term for term in lexicon if term not in harmless] for name, lexicon in lexicons.items()}
+
+
 def _telling_terms(examples: DataFrame, at_most: int) -> list[str]:
     """Terms that several toxic texts have and clean ones hardly do, more so than chance explains among so many."""
 
@@ -108,8 +122,7 @@ def _telling_terms(examples: DataFrame, at_most: int) -> list[str]:
             sums = {name: np.bincount(hits.term, part).astype(np.float32) for name, part in parts.items()}
             yield pa.record_batch({"term": hits.terms, **sums})
 
-    distinct = examples.groupBy("text").agg(F.avg("target").alias("target"))
-    partial = map_slices(distinct, weigh, "term string, texts float, toxic float, clean float", 2 << 20)
+    partial = map_slices(examples, weigh, "term string, texts float, toxic float, clean float", 2 << 20)
     sums = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "clean")))
     sums = materialize(sums.where("toxic + clean > 1.5"))
     tried, toxic, clean = sums.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
@@ -122,7 +135,23 @@ def _telling_terms(examples: DataFrame, at_most: int) -> list[str]:
 
     rated = sums.withColumn("surprise", F.round(surprise("toxic", toxic) + surprise("clean", clean), 3))
     telling = rated.where(f"texts > 1.5 AND toxic >= {_MIN_PURITY} * (toxic + clean) AND surprise > {math.log(tried)}")
-    return [row["term"] for row in telling.orderBy(F.desc("surprise"), "term").limit(at_most).collect()]
+    ranked = telling.orderBy(F.desc("surprise"), "term").limit(at_most).collect()
+    return _without_bystanders([row["term"] for row in ranked], examples)
+
+
+def _without_bystanders(ranked: list[str], examples: DataFrame) -> list[str]:
+    """The families of the terms that explain several toxic texts which stronger terms do not.
+
+    Otherwise every rare word of a toxic text with many near copies would pass for abuse.
+    """
+    row, feature, value, target = _feature_matrix(examples, pa.array(ranked, pa.string()))
+    uses, needed = np.zeros(len(target)), set()
+    for term, entries in zip(ranked, np.split(np.argsort(feature), np.cumsum(np.bincount(feature)))):
+        texts = row[entries]
+        if target[texts][uses[texts] < _EXPLAINING_USES].sum() > 1.5:
+            needed.add(family(term))
+            uses[texts] += np.rint(np.expm1(value[entries]))
+    return [term for term in ranked if family(term) in needed]
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,8 +164,8 @@ def _features(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray,
     )
 
 
-def _fit_weights(examples: DataFrame, terms: pa.Array) -> np.ndarray:
-    """Tasks reduce the examples to their few features, and the regression is fitted on those by AdaGrad."""
+def _feature_matrix(examples: DataFrame, terms: pa.Array) -> tuple[np.ndarray, ...]:
+    """The few ``_features`` to which tasks reduce the examples, and each row's target."""
 
     def featurise(batches: Batches) -> Batches:
         for batch in batches:
@@ -144,16 +173,21 @@ def _fit_weights(examples: DataFrame, terms: pa.Array) -> np.ndarray:
             entries = {name: batch[name].take(row) for name in ("key", "target")}
             yield pa.record_batch({**entries, "feature": feature, "value": value})
 
-    keyed = examples.groupBy("text").agg(F.avg("target").alias("target")).withColumn("key", F.xxhash64("text"))
+    keyed = examples.withColumn("key", F.xxhash64("text"))
     entries = map_slices(keyed, featurise, "key bigint, target double, feature bigint, value double")
     key, target, feature, value = _columns(entries, ["key", "feature"])
     _, firsts, row = np.unique(key, return_index=True, return_inverse=True)
+    return row, feature, value, target[firsts]
 
+
+def _fit_weights(examples: DataFrame, terms: pa.Array) -> np.ndarray:
+    """Logistic regression by RMSProp."""
+    row, feature, value, target = _feature_matrix(examples, terms)
     # The penalty pulls towards a model that finds every text clean.
     resting = np.append(np.zeros(len(terms) + 1), -3.0)
     weights, squares = resting.copy(), np.full(len(resting), 1e-6)
     for _ in range(_STEPS):
-        errors = logistic(np.bincount(row, value * weights[feature])) - target[firsts]
+        errors = logistic(np.bincount(row, value * weights[feature])) - target
         gradient = np.bincount(feature, value * errors[row], len(weights)) + _PENALTY * (weights - resting)
         squares = 0.95 * squares + gradient**2
         weights -= _STEP_SIZE * gradient / np.sqrt(squares + 1)

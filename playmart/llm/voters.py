@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playmart.llm.terms import STEM_LENGTHS, find_terms
+from playmart.llm.terms import family, find_terms
 
 # Common abusive words by theme and language. A star stands for one or more further characters.
 LEXICONS = {
@@ -42,7 +42,7 @@ def mined_lexicons(terms: Iterable[str]) -> dict[str, list[str]]:
     """Deal terms found in labelled texts to several voters. A word stays with its stems, which fire with it anyway."""
     lexicons: dict[str, list[str]] = {}
     for term in terms:
-        share = zlib.crc32(term[: min(STEM_LENGTHS)].encode()) % _MINED_LEXICONS
+        share = zlib.crc32(family(term).encode()) % _MINED_LEXICONS
         lexicons.setdefault(f"mined_{share}", []).append(term)
     return lexicons
 

@@ -53,14 +53,13 @@ def test_the_label_model_finds_accuracies_and_an_echoing_voter_without_labels():
     assert model.posterior(np.array([0b110000]))[0] == pytest.approx(truth[echo_alone].mean(), abs=0.03)
 
 
-def test_without_labels_the_classifier_learns_a_word_that_no_voter_has(spark):
-    insults = ["idiot", "loser", "disgusting", "jerk", "grobnik"]
+def test_without_labels_the_classifier_catches_word_forms_that_no_voter_has(spark):
+    insults = ["idiot", "loser", "disgusting", "pathetic"]
     texts = [abusive(seed, insults) if seed % 6 == 0 else prose(seed, 60) for seed in range(1, 900)]
     model = toxicity.train(documents(spark, enumerate(texts)), spark.createDataFrame(table("labels", [])))
-    unseen = documents(spark, enumerate([abusive(5000, insults[:4]), prose(5001, 60), None]))
-    assert [doc_id for doc_id, *_ in rows(model.drop_toxic(unseen))] == [1, 2]
-    weights = dict(zip(model.terms.to_pylist(), model.weights))
-    assert weights["grobnik"] > 0.1 and model.voter_precisions["stupidity"] > 0.9
+    unseen = [abusive(5000, insults), abusive(5001, ["disgustingly", "pathetically"]), prose(5002, 60), None]
+    assert [doc_id for doc_id, *_ in rows(model.drop_toxic(documents(spark, enumerate(unseen))))] == [2, 3]
+    assert not Panel(LEXICONS, PATTERNS).ballots(pa.array(unseen[1:2])) and model.voter_precisions["stupidity"] > 0.9
 
 
 def test_slang_is_learnt_from_the_training_labels_and_never_from_the_held_out_ones(spark, tmp_path_factory):
@@ -76,8 +75,19 @@ def test_slang_is_learnt_from_the_training_labels_and_never_from_the_held_out_on
     assert_same(misled, honest)
 
 
+def test_words_that_only_accompany_abuse_or_are_harmless_here_are_not_held_against_a_text(spark):
+    texts = [abusive(key, ["idiot", "loser"]) if key % 5 == 0 else f"{prose(key, 60)} trash" for key in range(300)]
+    texts += [f"{abusive(5, ['idiot'])} quokka {key}" for key in range(30)]
+    labels = table("labels", [(key, int("trash" not in text)) for key, text in enumerate(texts)])
+    model = toxicity.train(documents(spark, enumerate(texts)), spark.createDataFrame(labels))
+    unseen = documents(spark, enumerate(["trash " * 9, "quokka " * 9, abusive(999, ["idiot"])]))
+    assert [doc_id for doc_id, *_ in rows(model.drop_toxic(unseen))] == [0, 1]
+    assert not {"trash", "quokka"}.intersection(model.terms.to_pylist())
+
+
 def test_held_out_documents_are_judged_well(spark, large_data):
-    judged = queries.toxicity_scores(spark, large_data).where("held_out").join(Corpus(spark, large_data).labels(), "doc_id")
+    held_out = queries.toxicity_scores(spark, large_data).where("held_out")
+    judged = held_out.join(Corpus(spark, large_data).labels(), "doc_id")
     outcomes = Counter(rows(judged.select("toxic", "predicted")))
     assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[0, 1] <= 0.005 * outcomes[0, 0]
 
