@@ -17,12 +17,21 @@ import numpy as np
 
 from playmart.llm.words import GOLDEN, Words, offsets_of, scramble
 
-# The contexts are the last 1, 3 and 5 bytes, and the last eight or fewer of the current word.
+# The contexts are the last 1, 3 and 5 bytes, and the last seven or fewer of the current word.
 _ORDERS = (1, 3, 5)
 _CONTEXTS = len(_ORDERS) + 1
-_SEEDS = scramble(np.arange(_CONTEXTS, dtype=np.uint64) + GOLDEN)
+_HASHERS = scramble(np.arange(_CONTEXTS, dtype=np.uint64) + GOLDEN) | 1
+
+# For each byte, how far the counters of its two halves lie from the start of the context's slot. The slots for second
+# halves follow that for the first, which keeps them close in memory.
+_HALVES = np.array([(byte >> 4, 16 + byte) for byte in range(256)], "<u4").view("<u8").ravel()
 
 _CHUNK = 256
+
+# So many chunks are worked on at a time, for the arrays to stay in the processor's cache.
+_GROUP = 16
+_STRIDE = 2 * _GROUP * _CHUNK
+
 _GATES = 8
 _MIXER_RATE, _MAP_RATE = 0.002, 0.01
 
@@ -34,17 +43,18 @@ _ODDS_UNIT, _PRIOR_COUNT = 1 / 12, 0.3
 
 _SPACE, _END = b" \n"
 _SUM_OVER_CONTEXTS = np.tile(np.eye(8, dtype=np.float32), (_CONTEXTS, 1))
+_COPY_TO_CONTEXTS = _SUM_OVER_CONTEXTS.T.copy()
+_MAP_CENTRES = np.tile(np.arange(_GROUP * 8, dtype="f4").reshape(-1, 1, 8) + 0.5, (1, _CHUNK, 1)) * (2 * _MAP_STEPS + 1)
 
 
 class Spelling(NamedTuple):
     """Texts as the model reads them: each word and a space, then an end mark, in whole chunks.
 
-    For each byte, ``cells`` has the counter of each of its halves in each context, ``gates`` its place in the word,
-    and ``real`` is false for filling. Text ``t`` has the chunks ``firsts[t]:firsts[t + 1]`` and ``lengths[t]`` bytes.
+    Each byte has a ``window`` of 64 bits, with itself in the highest place and the seven bytes before it below, and is
+    ``real`` unless it is filling. Text ``t`` has the chunks ``firsts[t]:firsts[t + 1]`` and ``lengths[t]`` bytes.
     """
 
-    cells: np.ndarray
-    gates: np.ndarray
+    windows: np.ndarray
     real: np.ndarray
     firsts: np.ndarray
     lengths: np.ndarray
@@ -57,51 +67,43 @@ class Mixer(NamedTuple):
     shifts: np.ndarray = np.zeros((8, 2 * _MAP_STEPS + 1), np.float32)
 
 
-def spell(words: Words, slot_bits: int) -> Spelling:
-    """Find the counters of every byte in a table of ``2 ** slot_bits`` slots."""
+def spell(words: Words) -> Spelling:
     spaced = words.offsets + np.arange(len(words.offsets))
     lengths = np.diff(spaced[words.firsts]) + 1
-    # Eight end marks follow each text, so that no context of the next one reaches into it.
-    firsts = offsets_of((lengths + 7 + _CHUNK) // _CHUNK)
+    # Seven end marks follow each text, so that no context of the next one reaches into it.
+    firsts = offsets_of((lengths + 6 + _CHUNK) // _CHUNK)
     size = firsts[-1] * _CHUNK
     left = np.repeat(lengths + firsts[:-1] * _CHUNK, np.diff(firsts)) - np.arange(0, size, _CHUNK)
     real = np.arange(_CHUNK) < left[:, None]
 
-    buffer = np.full(size + 8, _END, np.uint8)
-    stream, is_letter = buffer[8:], real.ravel().copy()
+    buffer = np.full(size + 7, _END, np.uint8)
+    stream, is_letter = buffer[7:], real.ravel().copy()
     spaces = spaced[1:] - 1 + np.repeat(firsts[:-1] * _CHUNK - spaced[words.firsts[:-1]], words.per_text)
     is_letter[spaces] = is_letter[firsts[:-1] * _CHUNK + lengths - 1] = False
     stream[spaces], stream[is_letter] = _SPACE, words.data
+    return Spelling(np.ndarray(real.shape, "<u8", buffer, strides=(_CHUNK, 1)), real, firsts, lengths)
 
-    in_word, unbroken = np.zeros(size, np.uint8), np.ones(size, bool)
-    for back in range(1, 9):
-        unbroken &= np.roll(is_letter, back)
-        in_word += unbroken
-    # The eight bytes before each one as a number, the latest in the highest place.
-    history = np.ndarray(size, "<u8", buffer, strides=1)
-    cells = np.empty((size, _CONTEXTS, 2), np.uint32)
-    for start in range(0, size, 32 * _CHUNK):
-        part = slice(start, start + 32 * _CHUNK)
-        _find_cells(history[part].copy(), in_word[part], stream[part].astype(np.uint32), slot_bits, cells[part])
-    gates = np.minimum(in_word, _GATES - 1).reshape(-1, _CHUNK)
-    return Spelling(cells.reshape(-1, _CHUNK, 2 * _CONTEXTS), gates, real, firsts, lengths)
-
-
-def _find_cells(history: np.ndarray, in_word: np.ndarray, byte: np.ndarray, slot_bits: int, cells: np.ndarray) -> None:
-    contexts = [history >> (64 - 8 * order) for order in _ORDERS] + [history >> (64 - 8 * in_word.astype(np.uint64))]
-    high, low, slot_mask = byte >> 4, byte & 15, ((1 << slot_bits) - 1) << 4
-    # The second half's slots follow the first half's, which keeps them close in memory.
-    onward = (high + 1) << 4
-    for number, context in enumerate(contexts):
-        slot = (((context ^ (context >> 29)) + _SEEDS[number]) * GOLDEN >> (60 - slot_bits)).astype(np.uint32)
-        cells[:, number, 0] = slot & slot_mask | high
-        cells[:, number, 1] = (slot + onward) & slot_mask | low
+
+def find_cells(windows: np.ndarray, counters: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window's byte, the counter of each of its halves in each context, and its place in its word, up to 7."""
+    content = windows.view(np.uint8)
+    # The exponent of this number says which of the earlier bytes is the latest that separates words.
+    separators = ((content == _SPACE) | (content == _END)).view("<i8") << 8 | 1
+    earlier_bits = (separators.astype(np.float64).view(np.uint64) >> 52) - 1023
+    history, halves, slots = windows << 8, _HALVES.take(content[7::8]), np.uint64(counters // 16 - 16)
+    cells = np.empty((len(windows), _CONTEXTS), "<u8")
+    for number, unused in enumerate([*(64 - 8 * order for order in _ORDERS), earlier_bits + 8]):
+        slot = ((history >> unused) * _HASHERS[number] >> 32) * slots >> 32
+        np.add(slot * np.uint64(16 << 32 | 16), halves, out=cells[:, number])
+    return cells.view("<u4"), 7 - (earlier_bits >> 3)
 
 
 def count_into(counts: np.ndarray, spelling: Spelling, times: int = 1) -> None:
-    """Add the texts to a table of counters, sixteen to a slot."""
-    cells = spelling.cells.reshape(-1, 2 * _CONTEXTS).compress(spelling.real.ravel(), axis=0)
-    np.add.at(counts, cells.ravel(), times)
+    """Add the texts to a table of counters, sixteen to a slot. Equal windows are hashed once."""
+    windows, repeats = np.unique(spelling.windows[spelling.real], return_counts=True)
+    for start in range(0, len(windows), _STRIDE):
+        cells, _ = find_cells(windows[start : start + _STRIDE], len(counts))
+        np.add.at(counts, cells.ravel(), np.repeat(times * repeats[start : start + _STRIDE], 2 * _CONTEXTS))
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -119,47 +121,62 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
 
 def code_lengths(spelling: Spelling, odds: np.ndarray, start: Mixer) -> np.ndarray:
     """The bits that each text takes. Each has its own copy of the mixer, so it does not matter what is read with it."""
-    chunks = np.diff(spelling.firsts)
+    evidence, chunks = _evidence(spelling, odds), np.diff(spelling.firsts)
     longest_first = np.argsort(-chunks)
     weights, shifts = (np.repeat(state[None], len(chunks), axis=0) for state in start)
-    bits = np.zeros(len(chunks))
+    nats = np.zeros(len(spelling.windows))
     for step in range(chunks.max()):
-        reading = longest_first[: np.count_nonzero(chunks > step)]
-        for first in range(0, len(reading), 16):
-            # A few texts at a time, for the arrays to stay in the processor's cache.
-            group = slice(first, min(first + 16, len(reading)))
-            rows = spelling.firsts[reading[group]] + step
-            bits[reading[group]] += _read_chunks(spelling, rows, odds, weights[group], shifts[group])
-    return bits
+        reading = spelling.firsts[longest_first[: np.count_nonzero(chunks > step)]] + step
+        for first in range(0, len(reading), _GROUP):
+            group = slice(first, min(first + _GROUP, len(reading)))
+            rows = reading[group]
+            nats[rows] = _read_chunks(*(known[rows] for known in evidence), weights[group], shifts[group])
+    # Filling passes no gate, so its odds were even and it cost eight bits a byte.
+    return np.add.reduceat(nats, spelling.firsts[:-1]) / np.log(2) - 8 * (chunks * _CHUNK - spelling.lengths)
 
 
 def warmed_up(spelling: Spelling, odds: np.ndarray) -> Mixer:
     """The mixer after it has read all chunks of these texts, in a shuffled order. The odds should not know them."""
-    weights, shifts = (state[None].copy() for state in Mixer())
+    evidence, (weights, shifts) = _evidence(spelling, odds), (state[None].copy() for state in Mixer())
     for rows in np.random.default_rng(0).permutation(spelling.firsts[-1])[:, None]:
-        _read_chunks(spelling, rows, odds, weights, shifts)
+        _read_chunks(*(known[rows] for known in evidence), weights, shifts)
     return Mixer(weights[0], shifts[0])
 
 
-def _read_chunks(spelling: Spelling, rows: np.ndarray, odds: np.ndarray, weights: np.ndarray, shifts: np.ndarray):
-    """The bits that each chunk takes under its own weights and shifts, which then take a gradient step in place.
+def _evidence(spelling: Spelling, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte, every context's log odds for each of its bits, and its gate."""
+    windows = spelling.windows.reshape(-1)
+    inputs, gates = np.empty((len(windows), 2 * _CONTEXTS), np.uint32), np.empty(len(windows), np.uint8)
+    for start in range(0, len(windows), _STRIDE):
+        part = slice(start, start + _STRIDE)
+        cells, gates[part] = find_cells(windows[part].copy(), len(odds))
+        odds.take(cells, out=inputs[part], mode="wrap")
+    gates[~spelling.real.ravel()] = _GATES
+    return inputs.view(np.int8).reshape(-1, _CHUNK, 8 * _CONTEXTS), gates.reshape(-1, _CHUNK)
+
+
+def _read_chunks(inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """The nats that each chunk takes under its own weights and shifts, which then take a gradient step in place.
 
     All log odds are in favour of the bit that came. Mixer and map are odd functions, so this tells them nothing.
     """
-    real, texts = spelling.real[rows], len(rows)
-    inputs = odds.take(spelling.cells[rows]).view(np.int8).astype(np.float32)
-    gate = ((spelling.gates[rows, None] == np.arange(_GATES, dtype=np.uint8)[:, None]) & real[:, None]).astype("f4")
-    mixed = (gate.swapaxes(1, 2) @ (weights * _ODDS_UNIT) * inputs) @ _SUM_OVER_CONTEXTS
-
-    centres = np.arange(_MAP_STEPS, shifts.size, shifts.shape[-1], dtype=np.float32).reshape(texts, 8)
-    steps = np.rint(2 * mixed).clip(-_MAP_STEPS, _MAP_STEPS).reshape(texts, -1) + np.tile(centres, _CHUNK)
-    steps = steps.astype(np.intp).reshape(mixed.shape)
-    against = np.exp(-(mixed + shifts.take(steps)).clip(-20, 20))
-    nats = np.log1p(against).reshape(texts, -1).sum(axis=1, dtype=np.float64)
-
-    error = against / (1 + against)
-    weights += _MIXER_RATE * _ODDS_UNIT * (gate @ (error @ _SUM_OVER_CONTEXTS.T * inputs))
-    pull = np.bincount(steps.ravel(), error.ravel(), shifts.size).reshape(shifts.shape)
+    inputs = inputs.astype(np.float32)
+    gate = (gates[:, None] == np.arange(_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
+    terms = gate.swapaxes(1, 2) @ (weights * _ODDS_UNIT)
+    terms *= inputs
+    mixed = terms @ _SUM_OVER_CONTEXTS
+
+    steps = ((2 * mixed).clip(-_MAP_STEPS, _MAP_STEPS) + _MAP_CENTRES[: len(mixed)]).astype(np.int32).astype(np.intp)
+    mixed += shifts.take(steps, mode="wrap")
+    error = np.exp(np.negative(mixed.clip(-20, 20, out=mixed), out=mixed), out=mixed)
+    surprise = error + 1
+    error /= surprise
+
+    np.matmul(error, _COPY_TO_CONTEXTS, out=terms)
+    terms *= inputs
+    weights += _MIXER_RATE * _ODDS_UNIT * (gate @ terms)
+    # Given the type object of an unpickled array, ``add.at`` would be twenty times as slow.
+    pull = np.zeros(shifts.shape, np.float32)
+    np.add.at(pull.reshape(-1), steps.ravel(), error.ravel())
     shifts += _MAP_RATE * (pull - pull[..., ::-1])
-    # Filling passes no gate, so its odds were even and it cost exactly eight bits a byte.
-    return nats / np.log(2) - 8 * (_CHUNK - real.sum(axis=1))
+    return np.log(surprise, out=surprise).reshape(len(mixed), -1).sum(axis=1)

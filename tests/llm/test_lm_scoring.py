@@ -18,7 +18,13 @@ SLOT_BITS = 14
 
 
 def spelt(*texts: str) -> mixing.Spelling:
-    return mixing.spell(split_words(pa.array(texts)), SLOT_BITS)
+    return mixing.spell(split_words(pa.array(texts)))
+
+
+def cells_and_gates(spelling: mixing.Spelling) -> tuple[np.ndarray, np.ndarray]:
+    """The counters by byte, context and half, and each byte's place in its word."""
+    cells, gates = mixing.find_cells(spelling.windows.flatten(), 16 << SLOT_BITS)
+    return cells.reshape(len(gates), -1, 2), gates
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +41,7 @@ def test_the_bits_are_those_of_a_coder_that_sees_only_the_past(trained):
     text = prose(7, 130)
     spelling, by_bit = spelt(text), odds.view(np.int8).reshape(-1, 4) / 12
     weights, shifts = mixer.weights.reshape(8, -1, 8).astype(float), mixer.shifts.astype(float)
-    cells, gates, bits = spelling.cells.reshape(-1, weights.shape[1], 2), spelling.gates.ravel(), 0.0
+    (cells, gates), bits = cells_and_gates(spelling), 0.0
     for place, byte in enumerate(f"{text} \n".encode()):
         if place % 256 == 0:
             used_weights, used_shifts = weights.copy(), shifts.copy()
@@ -55,8 +61,9 @@ def test_the_bits_are_those_of_a_coder_that_sees_only_the_past(trained):
 def test_a_byte_has_no_say_in_its_own_slots_or_earlier_ones():
     words = [b"bako" + bytes([last]) for last in range(33, 256)]
     given = Words(np.frombuffer(b"".join(words), np.uint8), np.arange(len(words) + 1) * 5, np.arange(len(words) + 1))
-    cells = mixing.spell(given, SLOT_BITS).cells
-    assert (cells[:, :4] == cells[0, :4]).all() and (cells[:, 4, ::2] >> 4 == cells[0, 4, ::2] >> 4).all()
+    cells = cells_and_gates(mixing.spell(given))[0].reshape(len(words), 256, -1, 2)
+    assert (cells[:, :4] == cells[0, :4]).all() and (cells[:, 4, :, 0] >> 4 == cells[0, 4, :, 0] >> 4).all()
+    assert cells_and_gates(spelt("ab longerthanseven"))[1][:12].tolist() == [0, 1, 2, 0, 1, 2, 3, 4, 5, 6, 7, 7]
 
 
 def test_a_text_scores_the_same_alone_and_among_others(trained):
@@ -83,7 +90,8 @@ def test_the_base_scores_follow_their_definition(spark, request, monkeypatch, co
     total, wanted = counts.total(), []
     for key, held_out, tokens in given:
         base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)
-        wanted.append((key, held_out, len(tokens), sum(token in counts for token in tokens), total, pytest.approx(base)))
+        known = sum(token in counts for token in tokens)
+        wanted.append((key, held_out, len(tokens), known, total, pytest.approx(base)))
     found = sorted(rows(queries.language_scores(spark, folder)), key=lambda row: repr(row[:4]))
     assert [row[:6] for row in found] == sorted(wanted, key=lambda row: repr(row[:4]))
     assert all(-math.inf < score < 0 < bits_per_byte for *_, score, bits_per_byte in found)
@@ -92,7 +100,8 @@ def test_the_base_scores_follow_their_definition(spark, request, monkeypatch, co
 def test_unseen_texts_rank_by_how_much_they_resemble_the_corpus(spark):
     random, phrases = Random(1), [prose(seed, 6) for seed in range(40)]
     *corpus, fluent = (" ".join(random.choices(phrases, k=30)) for _ in range(301))
-    shuffled, noise = " ".join(random.sample(fluent.split(), 180)), " ".join(f"{random.random():.4f}" for _ in range(180))
+    shuffled = " ".join(random.sample(fluent.split(), 180))
+    noise = " ".join(f"{random.random():.4f}" for _ in range(180))
     model = lm_scoring.train(documents(spark, enumerate(corpus)), SLOT_BITS)
     scored = lm_scoring.score(documents(spark, enumerate([fluent, shuffled, noise])), model).orderBy("doc_id").collect()
     assert 1.5 * scored[0].bits_per_byte < scored[1].bits_per_byte < scored[2].bits_per_byte / 1.5
