@@ -23,8 +23,8 @@ from playmart.llm.words import offsets_of, places
 from playmart.operators.ranking import number_within
 from playmart.storage.scratch import materialize
 
-# The pieces of one length, and most are full, are ranked in this many parts that can go to different tasks.
-_PARTS_PER_LENGTH = 4096
+# The pieces of one length, and half may be full, are ranked in parts that can go to different tasks.
+_MIN_PARTS, _PIECES_PER_PART = 256, 1_000_000
 
 _SEAT_COLUMNS = ("seat_length", "first_rank", "last_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -71,7 +71,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(pieces.groupBy("length").count().collect())
     seats = _seats(pieces.sparkSession, plan_bins(histogram, capacity))
 
-    part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(_PARTS_PER_LENGTH))
+    parts = max(_MIN_PARTS, sum(histogram.values()) // _PIECES_PER_PART)
+    part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(parts))
     ranked = number_within(pieces, "rank", ["length"], part, ["doc_id", "piece", "ids_crc32"])
     seated = ranked.join(F.broadcast(seats), F.expr("length = seat_length AND rank BETWEEN first_rank AND last_rank"))
     return seated.selectExpr(
