@@ -52,6 +52,10 @@ def _quoted(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _bucket_of_file(path: str) -> Column:
     return F.regexp_extract(path, r"_(\d+)\.[^/]*$", 1).cast("int")
 
@@ -204,7 +208,7 @@ class JournaledTable(StoredTable, ABC):
 
     def _receipt(self, load_id: str) -> str:
         """Where the entry of a superseded load is kept, so that a retry finds it without reading the whole journal."""
-        return f"{self.path}/_receipts/{hashlib.sha256(load_id.encode()).hexdigest()}.json"
+        return f"{self.path}/_receipts/{_digest(load_id)}.json"
 
     def _load(self, rows: DataFrame, load_id: str | None, **details: Any) -> int:
         if load_id and (earlier := self.commit_of(load_id)):
@@ -216,12 +220,13 @@ class JournaledTable(StoredTable, ABC):
     def _register(self) -> bool:
         """List the table in the catalog, and say whether it is new there."""
         if self.spark.catalog.tableExists(self.sql_name):
-            known = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name} ('table_folder')").collect()
-            if known[0]["value"] != self.path:
+            known = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name} ('folder_digest')").collect()
+            if known[0]["value"] != _digest(self.path):
                 raise TableConflict(f"The catalog's {self.sql_name} is not the table at {self.path}")
             return False
         properties = {
-            "table_folder": self.path,
+            # Spark would hide a path that happens to contain a word such as "url".
+            "folder_digest": _digest(self.path),
             "primary_key": self.table.primary_key,
             "layout_key": self.table.layout_key,
             **{f"width.{name}": width for name, width in self.table.widths.items()},
