@@ -50,7 +50,8 @@ def stream_hourly_activity(warehouse: Warehouse, events: DataFrame, interval: st
     def handle(batch: Batch) -> None:
         days = touched_days(batch.rows, "day")
         new_events = seen.admit(batch.rows, days, batch.number)
-        new_users = present.admit(new_events.select("day", "hour_start", "level", "userid"), days, batch.number)
+        visits = new_events.where("userid IS NOT NULL").select("day", "hour_start", "level", "userid")
+        new_users = present.admit(visits, days, batch.number)
         gains = new_events.selectExpr("*", "1 AS events", "int(is_song) song_events", "int(is_error) error_events")
         gains = gains.unionByName(new_users.withColumn("users", F.lit(1)), allowMissingColumns=True)
         hours = table.read().unionByName(gains.select(HOURLY_ACTIVITY.columns)).groupBy("hour_start", "level")
