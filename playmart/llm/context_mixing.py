@@ -44,7 +44,9 @@ _ODDS_UNIT, _PRIOR_COUNT = 1 / 12, 0.3
 _SPACE, _END = b" \n"
 _SUM_OVER_CONTEXTS = np.tile(np.eye(8, dtype=np.float32), (_CONTEXTS, 1))
 _COPY_TO_CONTEXTS = _SUM_OVER_CONTEXTS.T.copy()
-_MAP_CENTRES = np.tile(np.arange(_GROUP * 8, dtype="f4").reshape(-1, 1, 8) + 0.5, (1, _CHUNK, 1)) * (2 * _MAP_STEPS + 1)
+
+# For each bit in a group of chunks, where its steps begin among the group's shifts.
+_MAP_STARTS = np.tile(np.arange(_GROUP * 8).reshape(-1, 1, 8), (1, _CHUNK, 1)) * (2 * _MAP_STEPS + 1)
 
 
 class Spelling(NamedTuple):
@@ -166,7 +168,7 @@ def _read_chunks(inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray, shi
     terms *= inputs
     mixed = terms @ _SUM_OVER_CONTEXTS
 
-    steps = ((2 * mixed).clip(-_MAP_STEPS, _MAP_STEPS) + _MAP_CENTRES[: len(mixed)]).astype(np.int32).astype(np.intp)
+    steps = ((2 * mixed).clip(-_MAP_STEPS, _MAP_STEPS) + (_MAP_STEPS + 0.5)).astype(np.int32) + _MAP_STARTS[: len(mixed)]
     mixed += shifts.take(steps, mode="wrap")
     error = np.exp(np.negative(mixed.clip(-20, 20, out=mixed), out=mixed), out=mixed)
     surprise = error + 1

@@ -69,7 +69,7 @@ def test_a_byte_has_no_say_in_its_own_slots_or_earlier_ones():
 def test_a_text_scores_the_same_alone_and_among_others(trained):
     texts = ["", prose(1, 700), "x" * 247, prose(2, 3), *(prose(seed, 60) for seed in range(20))]
     alone = [mixing.code_lengths(spelt(text), *trained)[0] for text in texts]
-    assert mixing.code_lengths(spelt(*texts), *trained) == pytest.approx(alone, rel=1e-5)
+    assert mixing.code_lengths(spelt(*texts), *trained).tolist() == alone
 
 
 def test_the_mixer_adapts_to_a_text_that_its_contexts_mispredict(trained):
