@@ -71,7 +71,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str =
     hits = lookup_join(sightings.drop("site"), boilerplate, "line", "left_semi")
     cuts = hits.groupBy("doc").agg(F.collect_set("position").alias("positions"))
 
-    marked = docs.join(cuts.hint("shuffle_hash"), _doc_key() == cuts["doc"], "left")
+    marked = docs.join(cuts, _doc_key() == cuts["doc"], "left")
     positions = cuts["positions"]
     cleaned = F.when(positions.isNull(), whole_text()).otherwise(_without(positions))
     removed = F.coalesce(F.array_size(positions), F.lit(0))

@@ -16,8 +16,8 @@ Hint = Callable[[DataFrame], DataFrame]
 
 
 def join_hint(at_most: int) -> Hint:
-    """Marks up to this many rows of fixed width for broadcast if they are few, else for a join that need not sort."""
-    return F.broadcast if at_most <= MAX_BROADCAST_KEYS else lambda keys: keys.hint("shuffle_hash")
+    """Marks up to this many rows of fixed width for broadcast if they are few, and else leaves them to Spark."""
+    return F.broadcast if at_most <= MAX_BROADCAST_KEYS else lambda keys: keys
 
 
 def join_side(keys: DataFrame) -> DataFrame:
