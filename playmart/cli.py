@@ -23,7 +23,7 @@ from playmart.storage.tables import TableConflict
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.runner import event_stream
 
-_COMPACTABLE = {table.name: table for table in (*WAREHOUSE_TABLES, EVENTS_BY_TRACK, LOADED_TRACKS)}
+_COMPACTABLE = {table.name: table for table in (*WAREHOUSE_TABLES, LOAD_ERRORS, EVENTS_BY_TRACK, LOADED_TRACKS)}
 
 
 class Commands:

@@ -86,14 +86,14 @@ def stage(
 def settle_errors(warehouse: Warehouse, load_id: str | None = None) -> None:
     """Add to ``load_errors`` what the latest load of each staging table refused, unless that is done."""
     errors = warehouse.table(LOAD_ERRORS)
-    settled = {folder for entry in errors.journal.entries() for folder in entry.get("settles", ())}
-    due = {
-        last["folder"]: _refused(stored, last["folder"], last["screening"])
-        for stored in map(warehouse.table, STAGING_TABLES)
-        if (last := stored.journal.latest()) and last.get("screening") and last["folder"] not in settled
-    }
+    settled, due = dict(errors.progress() or {}), []
+    for stored in map(warehouse.table, STAGING_TABLES):
+        last = stored.journal.latest()
+        if last and last.get("screening") and settled.get(stored.table.name) != last["folder"]:
+            settled[stored.table.name] = last["folder"]
+            due.append(_refused(stored, last["folder"], last["screening"]))
     if due:
-        errors.commit(errors.write(union_all(due.values()).hint("rebalance")), load_id, settles=list(due))
+        errors.commit(errors.write(union_all(due).hint("rebalance")), load_id, progress=settled)
 
 
 def events_with_origin(warehouse: Warehouse) -> DataFrame:

@@ -263,7 +263,7 @@ class AppendTable(JournaledTable):
         if self.table.identity and "next_id" not in details:
             [greatest] = self._read_folders(f"{self.path}/{draft.folder}").agg(F.max(self.table.identity)).first()
             details["next_id"] = self._next_id() if greatest is None else greatest + 1
-        super().commit(draft, load_id, **details)
+        super().commit(draft, load_id, **{"progress": self.progress(), **details})
         self.sweep()
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], loads: Collection[int] | None = None) -> None:
@@ -280,7 +280,7 @@ class AppendTable(JournaledTable):
         spans = [self._span(part) for part in old]
         details = {"loads": [min(span[0] for span in spans), max(span[-1] for span in spans)]}
         details |= {"base": True} if old == self.parts() else {"replaces": [part["number"] for part in old]}
-        self.commit(draft, next_id=self._next_id(), progress=self.progress(), **details)
+        self.commit(draft, next_id=self._next_id(), **details)
 
     def compact(self) -> None:
         """Merge all parts into one, with few large files. Opening the table then reads a single journal entry."""
@@ -341,8 +341,8 @@ class AppendTable(JournaledTable):
         """Like ``read_loads``, with each row's origin and ``load_no``."""
         return self.read_loads(numbers, self._bookkeeping)
 
-    def progress(self) -> int:
-        """How far a table that follows another has come, as the ``progress`` detail of its loads says."""
+    def progress(self) -> Any:
+        """How far a table that follows others has come: the latest ``progress`` detail given to a commit, or 0."""
         return (self.journal.latest() or {}).get("progress", 0)
 
     def read_months(self, months: Mapping[int, set[int]]) -> DataFrame:
