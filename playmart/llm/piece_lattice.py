@@ -40,6 +40,21 @@ class _Edges(NamedTuple):
     total: np.ndarray
 
 
+class PieceSpeller:
+    """Turns ids back into bytes."""
+
+    def __init__(self, model: bytes):
+        vocabulary = SentencePieceProcessor(model_proto=model)
+        spellings = _spellings(vocabulary) | {piece: bytes([byte]) for byte, piece in enumerate(_byte_ids(vocabulary))}
+        self._spellings = pa.array([spellings.get(piece, b"") for piece in range(len(vocabulary))], pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids spells, without the space that encoding puts first."""
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        spaced = pc.binary_join(pa.ListArray.from_arrays(offsets, self._spellings.take(ids.flatten())), b"")
+        return pc.if_else(pc.starts_with(spaced, " "), pc.binary_replace_slice(spaced, 0, 1, b""), spaced)
+
+
 class PieceLattice:
     """A vocabulary with byte fallback. A segmentation's probability is that of its pieces, to the power ``alpha``.
 
@@ -49,20 +64,12 @@ class PieceLattice:
 
     def __init__(self, model: bytes, alpha: float):
         vocabulary = SentencePieceProcessor(model_proto=model)
-        self._byte_ids = np.array([vocabulary.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
-        if not all(vocabulary.is_byte(self._byte_ids.tolist())):
-            raise ValueError("Only a vocabulary with byte fallback can encode every text")
-        special = (vocabulary.is_byte, vocabulary.is_control, vocabulary.is_unknown, vocabulary.is_unused)
-        ordinary = [piece for piece in range(len(vocabulary)) if not any(test(piece) for test in special)]
-        spellings = {piece: vocabulary.id_to_piece(piece).replace("▁", " ").encode() for piece in ordinary}
-        self._build_trie(spellings)
-        spellings |= {int(piece): bytes([byte]) for byte, piece in enumerate(self._byte_ids)}
-        self._spellings = pa.array([spellings.get(piece, b"") for piece in range(len(vocabulary))], pa.binary())
-
+        self._byte_ids = np.array(_byte_ids(vocabulary), np.int32)
+        self._build_trie(spellings := _spellings(vocabulary))
         scores = np.array(vocabulary.get_score(list(range(len(vocabulary)))))
         if (scores == np.rint(scores)).all():
             zipf = 1 / np.arange(1, len(scores) + 1)
-            scores = np.log(zipf / zipf[ordinary].sum())
+            scores = np.log(zipf / zipf[list(spellings)].sum())
         self.log_weights = alpha * scores
 
     def sample(self, texts: pa.Array, seeds: np.ndarray) -> pa.ListArray:
@@ -91,12 +98,6 @@ class PieceLattice:
         starts = np.flatnonzero(piece_at >= 0)
         return pa.ListArray.from_arrays(starts.searchsorted(bounds), piece_at[starts])
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The bytes that each list of ids spells, without the space that encoding puts first."""
-        offsets = pc.subtract(ids.offsets, ids.offsets[0])
-        spaced = pc.binary_join(pa.ListArray.from_arrays(offsets, self._spellings.take(ids.flatten())), b"")
-        return pc.if_else(pc.starts_with(spaced, " "), pc.binary_replace_slice(spaced, 0, 1, b""), spaced)
-
     def _build_trie(self, spellings: dict[int, bytes]) -> None:
         """Node 0 is the root, and also stands for no way on. ``_joinable`` has the byte pairs that an edge may span."""
         prefixes = sorted({spelling[:end] for spelling in spellings.values() for end in range(len(spelling) + 1)})
@@ -154,6 +155,20 @@ class PieceLattice:
         return _Edges(piece, end - start, ceiling, first, floor, total), offsets[1:] + np.arange(len(stretches))
 
 
+def _byte_ids(vocabulary: SentencePieceProcessor) -> list[int]:
+    ids = [vocabulary.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+    if not all(vocabulary.is_byte(ids)):
+        raise ValueError("Only a vocabulary with byte fallback can encode every text")
+    return ids
+
+
+def _spellings(vocabulary: SentencePieceProcessor) -> dict[int, bytes]:
+    """The text of each ordinary piece."""
+    special = (vocabulary.is_byte, vocabulary.is_control, vocabulary.is_unknown, vocabulary.is_unused)
+    ordinary = (piece for piece in range(len(vocabulary)) if not any(test(piece) for test in special))
+    return {piece: vocabulary.id_to_piece(piece).replace("▁", " ").encode() for piece in ordinary}
+
+
 def _draw_edges(edges: _Edges, node: np.ndarray, draws: np.ndarray) -> np.ndarray:
     chance = edges.floor[node] + ((draws >> 32).view(np.int64) * edges.total[node] >> 32)
     edge = edges.first[node]

@@ -75,12 +75,11 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """A sampled segmentation of every document, and whether decoding it gives a text with the same hash."""
+    """A sampled segmentation of every document, and whether decoding it gives back the text."""
     sampler = PieceSampler(spark, tokenizer_file(PIECE_VOCABULARY))
-    docs = Corpus(spark, folder).documents().select(doc_id(), whole_text().alias("text"))
-    encoded = docs.select("doc_id", sampler.encode().alias("ids"), F.xxhash64("text").alias("text_hash"))
-    lossless = F.xxhash64(sampler.decode()) == F.col("text_hash")
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), lossless.alias("lossless"))
+    return sampler.encode_checked(Corpus(spark, folder).documents()).select(
+        "doc_id", "ids", F.size("ids").alias("n_pieces"), "lossless"
+    )
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""SentencePiece encoding with sampled segmentations, and its exact inverse, as column functions."""
+"""SentencePiece encoding with sampled segmentations, and its exact inverse."""
 
 from __future__ import annotations
 
@@ -7,18 +7,22 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.piece_lattice import PieceLattice
-from playmart.llm.tasks import ship_library, task_text, text_function
+from playmart.llm.corpus import doc_id
+from playmart.llm.piece_lattice import PieceLattice, PieceSpeller
+from playmart.llm.tasks import Batches, map_slices, task_text, text_function
+
+# The lattice takes about two hundred times the bytes of its text.
+_SLICE_SIZE = 1 << 19
 
 
 class PieceSampler:
     """Encodes with the vocabulary in a ``.model`` file. The lower ``alpha``, the more the segmentations vary."""
 
     def __init__(self, spark: SparkSession, model_path: str, alpha: float = 0.3):
-        ship_library(spark)
         self._spark = spark
         self._settings = spark.sparkContext.broadcast((Path(model_path).read_bytes(), alpha))
 
@@ -33,20 +37,43 @@ class PieceSampler:
         def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
             return _lattice(*settings.value).sample(texts, seeds.to_numpy().view(np.uint64))
 
-        return text_function(self._spark, sample, "array<int>")(task_text(text), F.xxhash64(F.lit(epoch), key))
+        return text_function(self._spark, sample, "array<int>", _SLICE_SIZE)(task_text(text), _seed(key, epoch))
 
     def decode(self, ids: str = "ids") -> Column:
         """The text that the ids spell, whichever segmentation they are. Control ids and null spell nothing."""
         settings = self._settings
 
         def spell(lists: pa.Array) -> pa.Array:
-            return _lattice(*settings.value).decode(lists)
+            return _speller(settings.value[0]).decode(lists)
 
         given = F.coalesce(F.col(ids), F.array().cast("array<int>"))
-        return F.arrow_udf(spell, "binary")(given).cast("string")
+        return text_function(self._spark, spell, "binary", _SLICE_SIZE)(given).cast("string")
+
+    def encode_checked(self, docs: DataFrame, epoch: int = 0) -> DataFrame:
+        """Each row's ``doc_id``, its ``ids`` as ``encode`` gives them, and whether decoding them is ``lossless``."""
+        settings = self._settings
+
+        def round_trip(batches: Batches) -> Batches:
+            lattice, speller = _lattice(*settings.value), _speller(settings.value[0])
+            for batch in batches:
+                ids = lattice.sample(batch["text"], batch["seed"].to_numpy().view(np.uint64))
+                lossless = pc.equal(speller.decode(ids), batch["text"].cast(pa.binary()))
+                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "lossless": lossless})
+
+        given = docs.select(doc_id(), task_text(), _seed("doc_id", epoch))
+        return map_slices(given, round_trip, "doc_id bigint, ids array<int>, lossless boolean", _SLICE_SIZE)
+
+
+def _seed(key: str, epoch: int) -> Column:
+    return F.xxhash64(F.lit(epoch), key).alias("seed")
 
 
 @lru_cache(maxsize=1)
 def _lattice(model: bytes, alpha: float) -> PieceLattice:
     """Built once per worker process, from a file that is a sixtieth of its size."""
     return PieceLattice(model, alpha)
+
+
+@lru_cache(maxsize=1)
+def _speller(model: bytes) -> PieceSpeller:
+    return PieceSpeller(model)

@@ -35,8 +35,9 @@ def task_text(column: str = "text") -> Column:
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Runs of whole rows that hold about this many bytes each."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)
+    """Runs of whole rows that hold about this many bytes each, or ids if the texts are lists of those."""
+    lengths = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    ends = np.cumsum(lengths.to_numpy().astype(np.int64) + _ROW_BYTES)
     starts = np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1))
     return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)])]
 

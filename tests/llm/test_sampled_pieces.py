@@ -1,7 +1,6 @@
 import math
 from collections import Counter
 from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from playmart.llm import queries
 from playmart.llm.corpus import tokenizer_file
-from playmart.llm.piece_lattice import PieceLattice
+from playmart.llm.piece_lattice import PieceLattice, PieceSpeller
 from playmart.llm.sampled_pieces import PieceSampler
 from tests.llm.support import documents, prose
 from tests.support import rows
@@ -26,7 +25,12 @@ def vocabulary() -> SentencePieceProcessor:
 
 @cache
 def lattice() -> PieceLattice:
-    return PieceLattice(Path(tokenizer_file(queries.PIECE_VOCABULARY)).read_bytes(), alpha=0.15)
+    return PieceLattice(vocabulary().serialized_model_proto(), alpha=0.15)
+
+
+@cache
+def speller() -> PieceSpeller:
+    return PieceSpeller(vocabulary().serialized_model_proto())
 
 
 def segmentations(text: str) -> list[tuple[int, ...]]:
@@ -54,7 +58,7 @@ def test_segmentations_come_as_often_as_their_probability_says(text):
 @given(st.lists(st.text() | st.text(" ▁\r\nab<0x41>"), min_size=1, max_size=5))
 def test_any_text_comes_back_exactly_also_from_the_sentencepiece_library(texts):
     ids = lattice().sample(pa.array(texts, pa.string()), np.arange(len(texts), dtype=np.uint64))
-    assert lattice().decode(ids).cast(pa.string()).to_pylist() == texts
+    assert speller().decode(ids).cast(pa.string()).to_pylist() == texts
     assert [vocabulary().decode(pieces) for pieces in ids.to_pylist()] == texts
     assert lattice().sample(pa.array(texts[-1:]), np.array([len(texts) - 1], np.uint64))[0] == ids[-1]
 
@@ -70,6 +74,8 @@ def test_the_draw_follows_the_key_and_the_epoch_but_not_the_partitioning(spark):
     first = drawn(1, epoch=0)
     assert first == drawn(4, epoch=0) and len({ids for _, ids in first}) == len(first) == 4
     assert not first & drawn(1, epoch=1)
+    checked = rows(sampler.encode_checked(docs).select("doc_id", "ids", sampler.decode()))
+    assert Counter((key, tuple(ids)) for key, ids, text in checked if text == prose(1, 80)) == first
 
 
 def test_null_and_control_ids_spell_nothing(spark):
