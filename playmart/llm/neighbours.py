@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.projection_forest import Forest
-from playmart.llm.tasks import ship_library
+from playmart.llm.tasks import prepare_session
 from playmart.operators.ranking import top_per_group
 from playmart.storage.scratch import materialize
 
@@ -38,7 +38,7 @@ class ForestIndex:
         Rows take no part, here or as queries, if the id is null or the vector is null, empty or zero or has a null or
         non-finite component. Of rows that share an id, that with the least vector counts.
         """
-        ship_library(rows.sparkSession)
+        prepare_session(rows.sparkSession)
 
         def grow(shard):
             forest = Forest.grow(*_ids_and_vectors(shard), trees, leaf_size)
@@ -55,7 +55,7 @@ class ForestIndex:
         force. Scores are exact and ties go to the smaller id. A query finds neither the row with its own id nor
         vectors of another length.
         """
-        ship_library(queries.sparkSession)
+        prepare_session(queries.sparkSession)
         blocks = math.ceil(queries.count() / QUERIES_PER_BLOCK)
         shards = (self.forests.agg(F.max("shard")).first()[0] or 0) + 1
         asked = _usable(queries).withColumn("block", _dealt_to(blocks)).withColumn("shard", _each_of(shards))

@@ -26,6 +26,9 @@ SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 512
 
+# Spark's default for this is eight times as much, and a batch is held several times over outside the JVM's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _ARCHIVE = "playmart-tasks.zip"
 
 
@@ -46,9 +49,10 @@ def map_slices(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """``mapInArrow`` with batches sized by the bytes of their ``text`` column."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
 
     def task(batches: Batches) -> Batches:
+        _release_memory()
         return work(batch[part] for batch in batches for part in slices(batch["text"], slice_bytes))
 
     return rows.mapInArrow(task, schema)
@@ -58,16 +62,30 @@ def text_function(
     spark: SparkSession, compute: Callable[..., pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function that calls ``compute`` on slices of its arguments, of which the first is a text."""
-    ship_library(spark)
+    prepare_session(spark)
 
     def by_slices(*columns: pa.Array) -> pa.Array:
+        _release_memory()
         results = [compute(*(column[part] for column in columns)) for part in slices(columns[0], slice_bytes)]
         return pa.concat_arrays(results)
 
     return F.arrow_udf(by_slices, result_type)
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Send this library to the tasks, and give them small batches unless the session has chosen a size."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers are reused, and would otherwise hold on to the peak of every kind of work that they have done."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let tasks import this library, unless it was submitted as an archive and so is with them already."""
     package, context = Path(__file__).parents[1], spark.sparkContext
     if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):

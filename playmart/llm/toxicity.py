@@ -122,7 +122,7 @@ def _telling_terms(examples: DataFrame, at_most: int) -> list[str]:
             sums = {name: np.bincount(hits.term, part).astype(np.float32) for name, part in parts.items()}
             yield pa.record_batch({"term": hits.terms, **sums})
 
-    partial = map_slices(examples, weigh, "term string, texts float, toxic float, clean float", 2 << 20)
+    partial = map_slices(examples, weigh, "term string, texts float, toxic float, clean float")
     sums = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "clean")))
     sums = materialize(sums.where("toxic + clean > 1.5"))
     tried, toxic, clean = sums.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
