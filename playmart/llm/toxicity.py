@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from playmart.llm.corpus import doc_id
 from playmart.llm.label_model import UNKNOWN, LabelModel, logistic
-from playmart.llm.selection import bounded_sample, join_side
+from playmart.llm.near_dedup import near_duplicate_classes
+from playmart.llm.selection import bounded_sample, hashes_low, join_side
 from playmart.llm.tasks import Batches, map_slices, task_text, text_function
 from playmart.llm.terms import family, find_terms
 from playmart.llm.voters import LEXICONS, PATTERNS, Panel, mined_lexicons
@@ -65,40 +66,65 @@ def train(
     lexicons: Mapping[str, Sequence[str]] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     sample_rows: int = 20_000,
-    max_terms: int = 5_000,
+    terms_per_pass: int = 5_000,
 ) -> ToxicityModel:
     """Learn from ``docs`` and from ``labels``, which has ``doc_id`` and ``toxic`` for some of them, or none.
 
     Ballots are tallied over all documents. Lexicons are mined from about ``sample_rows`` labels, half of each kind if
-    there are so many, and the classifier is fitted on those and about ``sample_rows`` further documents; both keep the
-    ``max_terms`` strongest terms. Null and contradictory labels are ignored, as are all other columns. With no
-    documents, every text scores as clean.
+    there are so many, and the classifier is fitted on those and about ``sample_rows`` further documents. In both, near
+    copies with the same label count once. Every telling term is examined, ``terms_per_pass`` at a time, which does not
+    affect the result. Null and contradictory labels are ignored, as are all other columns. With no documents, every
+    text scores as clean.
     """
-    texts = docs.select(doc_id(), task_text()).join(join_side(_hand_labels(labels, sample_rows)), "doc_id", "left")
-    labelled = materialize(texts.where("toxic IS NOT NULL").groupBy("text").agg(F.avg("toxic").alias("target")))
-    panel = Panel({**_vetted(lexicons, labelled), **mined_lexicons(_telling_terms(labelled, max_terms))}, patterns)
+    texts = docs.select(doc_id(), task_text())
+    drawn = _distinct_examples(texts, _hand_labels(labels), sample_rows)
+    by_hand = drawn.where("toxic IS NOT NULL")
+    labelled = materialize(by_hand.groupBy("text").agg(F.avg("toxic").alias("target")))
+    mined = mined_lexicons(_telling_terms(labelled, terms_per_pass))
+    panel = Panel({**_vetted(lexicons, labelled), **mined}, patterns)
 
     spark = docs.sparkSession
     ballot = text_function(spark, lambda batch: pa.array(panel.ballots(batch)), "bigint")("text")
-    voted = texts.select(ballot.alias("ballot"), F.coalesce("toxic", F.lit(UNKNOWN)).alias("label"))
+    marked = texts.join(join_side(by_hand.select("doc_id", "toxic").distinct()), "doc_id", "left")
+    voted = marked.select(ballot.alias("ballot"), F.coalesce("toxic", F.lit(UNKNOWN)).alias("label"))
     ballots, known, counts = _columns(voted.groupBy("ballot", "label").count(), ["ballot", "label"])
     label_model = LabelModel.fit(ballots, known, counts, len(panel.names))
 
     posterior = text_function(spark, lambda batch: pa.array(label_model.posterior(panel.ballots(batch))), "double")
-    others = bounded_sample(texts.where("toxic IS NULL").select("text"), "text", sample_rows)
-    others = others.join(labelled, "text", "left_anti").withColumn("target", posterior("text"))
+    others = drawn.where("toxic IS NULL").select("text", posterior("text").alias("target"))
     examples = labelled.union(materialize(others))
-    terms = pa.concat_arrays([panel.terms, pa.array(_telling_terms(examples, max_terms), pa.string())]).unique()
+    terms = pa.concat_arrays([panel.terms, pa.array(_telling_terms(examples, terms_per_pass), pa.string())]).unique()
     precisions = dict(zip(panel.names, label_model.precisions(ballots, counts).tolist()))
     return ToxicityModel(terms, _fit_weights(examples, terms), precisions)
 
 
-def _hand_labels(labels: DataFrame, size: int) -> DataFrame:
+def _hand_labels(labels: DataFrame) -> DataFrame:
     given = labels.select(doc_id(), F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     agreed = given.groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
-    agreed = materialize(agreed.where("toxic = most").drop("most"))
-    clean, toxic = (bounded_sample(agreed.where(F.col("toxic") == label), "doc_id", size // 2) for label in (0, 1))
-    return materialize(clean.union(toxic))
+    return materialize(agreed.where("toxic = most").drop("most"))
+
+
+def _distinct_examples(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """About ``size`` texts with ``toxic`` and as many where it is null, each standing for its class of near copies.
+
+    Classes are found among all labelled texts before any is drawn, so a crowd takes one place for each label in it.
+    """
+    unlabelled = texts.count() - min(labels.count(), size)
+    marked = texts.join(join_side(labels), "doc_id", "left").withColumns(
+        {"key": F.xxhash64("doc_id", "text"), "further": hashes_low("text", size / max(unlabelled, 1))}
+    )
+    pool = materialize(marked.where("toxic IS NOT NULL OR further"))
+    classes = near_duplicate_classes(pool.selectExpr("key AS doc_id", "text")).selectExpr("doc_id AS key", "class_id")
+    members = pool.select("key", "toxic", "further").join(classes.distinct(), "key")
+    heads = members.groupBy("class_id", "toxic").agg(F.min("key").alias("key"), F.max("further").alias("further"))
+    heads = materialize(heads)
+
+    clean, toxic = (bounded_sample(heads.where(F.col("toxic") == label), "key", size // 2) for label in (0, 1))
+    by_hand = clean.union(toxic)
+    others = heads.where("further").join(by_hand.select("class_id"), "class_id", "left_anti")
+    others = others.groupBy("class_id").agg(F.min("key").alias("key")).select("key", F.lit(None).cast("int"))
+    chosen = materialize(by_hand.select("key", "toxic").union(others))
+    return materialize(pool.select("key", "doc_id", "text").join(join_side(chosen), "key").dropDuplicates(["key"]))
 
 
 def _vetted(lexicons: Mapping[str, Sequence[str]], labelled: DataFrame) -> dict[str, list[str]]:
@@ -111,7 +137,7 @@ def _vetted(lexicons: Mapping[str, Sequence[str]], labelled: DataFrame) -> dict[
     return {name: [term for term in lexicon if term not in harmless] for name, lexicon in lexicons.items()}
 
 
-def _telling_terms(examples: DataFrame, at_most: int) -> list[str]:
+def _telling_terms(examples: DataFrame, terms_per_pass: int) -> list[str]:
     """Terms that several toxic texts have and clean ones hardly do, more so than chance explains among so many."""
 
     def weigh(batches: Batches) -> Batches:
@@ -135,22 +161,25 @@ def _telling_terms(examples: DataFrame, at_most: int) -> list[str]:
 
     rated = sums.withColumn("surprise", F.round(surprise("toxic", toxic) + surprise("clean", clean), 3))
     telling = rated.where(f"texts > 1.5 AND toxic >= {_MIN_PURITY} * (toxic + clean) AND surprise > {math.log(tried)}")
-    ranked = telling.orderBy(F.desc("surprise"), "term").limit(at_most).collect()
-    return _without_bystanders([row["term"] for row in ranked], examples)
+    ranked = telling.select("surprise", "term").toArrow().sort_by([("surprise", "descending"), ("term", "ascending")])
+    return _without_bystanders(ranked["term"].to_pylist(), examples, terms_per_pass)
 
 
-def _without_bystanders(ranked: list[str], examples: DataFrame) -> list[str]:
+def _without_bystanders(ranked: list[str], examples: DataFrame, terms_per_pass: int) -> list[str]:
     """The families of the terms that explain several toxic texts which stronger terms do not.
 
-    Otherwise every rare word of a toxic text with many near copies would pass for abuse.
+    Otherwise every rare word of a passage that many toxic texts quote would pass for abuse.
     """
-    row, feature, value, target = _feature_matrix(examples, pa.array(ranked, pa.string()))
-    uses, needed = np.zeros(len(target)), set()
-    for term, entries in zip(ranked, np.split(np.argsort(feature), np.cumsum(np.bincount(feature)))):
-        texts = row[entries]
-        if target[texts][uses[texts] < _EXPLAINING_USES].sum() > 1.5:
-            needed.add(family(term))
-            uses[texts] += np.rint(np.expm1(value[entries]))
+    uses, needed = np.zeros(examples.count()), set()
+    for start in range(0, len(ranked), terms_per_pass):
+        page = ranked[start : start + terms_per_pass]
+        # Every text has the constant feature, and so the same row in each pass.
+        row, feature, value, target = _feature_matrix(examples, pa.array(page, pa.string()))
+        for term, entries in zip(page, np.split(np.argsort(feature), np.cumsum(np.bincount(feature)))):
+            texts = row[entries]
+            if target[texts][uses[texts] < _EXPLAINING_USES].sum() > 1.5:
+                needed.add(family(term))
+                uses[texts] += np.rint(np.expm1(value[entries]))
     return [term for term in ranked if family(term) in needed]
 
 

@@ -85,6 +85,26 @@ def test_words_that_only_accompany_abuse_or_are_harmless_here_are_not_held_again
     assert not {"trash", "quokka"}.intersection(model.terms.to_pylist())
 
 
+def test_hundreds_of_near_copies_of_a_long_toxic_text_do_not_crowd_out_rarer_slang(spark):
+    slang = [f"zarg{ending}" for ending in ("o", "ak", "ins", "ule", "emo", "iz")]
+    ordinary = [f"w{number:04d}" for number in range(6000)]
+    texts = [abusive(key, slang) if key % 20 == 0 else prose(key, 60) for key in range(400)]
+    texts += [" ".join([*ordinary, "idiot loser moron", str(key)]) for key in range(300)]
+    labels = table("labels", [(key, int(key % 20 == 0 or key >= 400)) for key in range(len(texts))])
+    model = toxicity.train(documents(spark, enumerate(texts)), spark.createDataFrame(labels))
+    unseen = documents(spark, enumerate([abusive(999, slang), texts[-1], " ".join(ordinary[:60]), prose(998, 60)]))
+    assert [doc_id for doc_id, *_ in rows(model.drop_toxic(unseen))] == [2, 3]
+
+
+def test_all_telling_terms_are_found_however_few_are_examined_at_a_time(spark):
+    slang = ["zarg", "hixx", "wyfl"]
+    given = [(f"{prose(key, 20)} {slang[key % 3]}" + " zarg quokka" * (key % 6 == 0), 1.0) for key in range(60)]
+    given += [(prose(key, 20), 0.0) for key in range(60, 400)]
+    examples = spark.createDataFrame(given, "text string, target double")
+    found = toxicity._telling_terms(examples, 4)
+    assert found == toxicity._telling_terms(examples, 5000) and set(slang) <= set(found) and "quokka" not in found
+
+
 def test_held_out_documents_are_judged_well(spark, large_data):
     held_out = queries.toxicity_scores(spark, large_data).where("held_out")
     judged = held_out.join(Corpus(spark, large_data).labels(), "doc_id")
