@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, replace
 
+from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -71,10 +72,18 @@ class SourceFolder:
 
     def hidden_files(self, spark: SparkSession) -> DataFrame | None:
         """``file_path`` and ``modified_at`` of the files that Spark's readers pass over, or None if there are none."""
-        if not (names := self._hidden_names(FileSystem(spark, self.root))):
+        files = FileSystem(spark, self.root)
+        if inventory.reachable_by_arrow(spark, self) and files.exists(self.root):
+            listed = inventory.list_files(spark, self).where(F.col("file_path").rlike(_HIDDEN)).drop("size_bytes")
+            try:
+                return None if listed.isEmpty() else listed
+            except PythonException:
+                # Arrow may lack the libraries or credentials that Hadoop has, which matters only for hidden files.
+                if self._hidden_names(files):
+                    raise
+                return None
+        if not (names := self._hidden_names(files)):
             return None
-        if inventory.reachable_by_arrow(spark, self):
-            return inventory.list_files(spark, self).where(F.col("file_path").rlike(_HIDDEN)).drop("size_bytes")
         unknown = F.lit(None).cast("timestamp_ntz")
         return literal_rows(spark, list(zip(names)), ["file_path"]).withColumn("modified_at", unknown)
 
@@ -98,7 +107,7 @@ class SourceFolder:
         return start + ("[^_.]*" if start.endswith("/") else "*")
 
     def _hidden_names(self, files: FileSystem) -> list[str]:
-        """The topmost hidden files and folders, found by one pattern for each level of the tree."""
+        """The topmost hidden files and folders of a tree that tasks can't list, by one pattern for each level."""
         level = escape_glob(self.place) + ("" if self.exact else "*")
         found, skipped = files.matches(level), len(files.qualified(self.root).rstrip("/")) + 1
         while not self.exact and files.matches(f"{level}/*", 1):

@@ -6,7 +6,7 @@ import os
 from datetime import datetime
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from playmart.sources.folders import SourceFolder
 from playmart.sources.inventory import list_files, read_files, source_inventory
@@ -114,6 +114,21 @@ def test_a_hidden_file_is_refused_with_its_line_or_as_a_whole_if_tasks_cannot_op
     assert refused() == [("log_data/_b.json", 1), ("log_data/a.json", 3)]
 
 
+def test_hidden_files_are_found_by_tasks_without_globbing_the_tree(spark, tmp_path, monkeypatch):
+    logs = land(tmp_path, {"log_data/a/b/c/_d.json": ["{}"], "log_data/e/f.json": ["{}"]}).logs
+    monkeypatch.setattr("playmart.storage.filesystem.FileSystem.matches", lambda *_: pytest.fail("globbed"))
+    assert rows(logs.hidden_files(spark).select("file_path")) == [("log_data/a/b/c/_d.json",)]
+    assert logs.with_prefix("log_data/e").hidden_files(spark) is None
+
+
+def test_a_store_that_arrow_fails_to_open_is_an_error_only_if_it_has_hidden_files(spark, tmp_path, monkeypatch):
+    logs = land(tmp_path, {"log_data/a/_b.json": ["{}"], "log_data/e/f.json": ["{}"]}).logs
+    monkeypatch.setattr("playmart.sources.inventory._arrow_uri", lambda *_: f"file:{tmp_path}/absent")
+    assert logs.with_prefix("log_data/e").lines(spark).count() == 1
+    with pytest.raises(PythonException):
+        logs.lines(spark)
+
+
 def test_an_unused_prefix_is_empty_but_a_missing_root_or_file_is_an_error(spark, tmp_path):
     logs = land(tmp_path, {}).logs
     assert logs.lines(spark).isEmpty()
