@@ -1,9 +1,9 @@
 """A language model that predicts a text bit by bit, in the manner of context-mixing compressors.
 
-Each of several contexts hashes to a slot that has counted the half-bytes which followed it in the corpus, and so gives
-odds for the next bit. A mixer adds up the log odds with weights that are gated by the place in the word and in the
-byte, and an adaptive map refines the sum. Weights and map go on learning while a text is read. See Mahoney, "Adaptive
-Weighing of Context Models for Lossless Data Compression" (2005).
+A gram is a byte with one of several contexts. The counts of the grams that share its context give odds for each of its
+bits. A mixer adds up the log odds with weights that are gated by the place in the word and in the byte, and an adaptive
+map refines the sum. Weights and map go on learning while a text is read. See Mahoney, "Adaptive Weighing of Context
+Models for Lossless Data Compression" (2005).
 
 Texts are read a chunk at a time and many side by side. What a chunk teaches applies from the next one on, so every
 prediction depends only on what came before it, and the probabilities of all texts sum to at most 1.
@@ -11,26 +11,21 @@ prediction depends only on what came before it, and the probabilities of all tex
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from playmart.llm.words import GOLDEN, Words, offsets_of, scramble
+from playmart.llm.words import Words, offsets_of
 
 # The contexts are the last 1, 3 and 5 bytes, and the last seven or fewer of the current word.
 _ORDERS = (1, 3, 5)
-_CONTEXTS = len(_ORDERS) + 1
-_HASHERS = scramble(np.arange(_CONTEXTS, dtype=np.uint64) + GOLDEN) | 1
-
-# For each byte, how far the counters of its two halves lie from the start of the context's slot. The slots for second
-# halves follow that for the first, which keeps them close in memory.
-_HALVES = np.array([(byte >> 4, 16 + byte) for byte in range(256)], "<u4").view("<u8").ravel()
+CONTEXTS = len(_ORDERS) + 1
 
 _CHUNK = 256
 
 # So many chunks are worked on at a time, for the arrays to stay in the processor's cache.
 _GROUP = 16
-_STRIDE = 2 * _GROUP * _CHUNK
 
 _GATES = 8
 _MIXER_RATE, _MAP_RATE = 0.002, 0.01
@@ -42,7 +37,8 @@ _MAP_STEPS = 16
 _ODDS_UNIT, _PRIOR_COUNT = 1 / 12, 0.3
 
 _SPACE, _END = b" \n"
-_SUM_OVER_CONTEXTS = np.tile(np.eye(8, dtype=np.float32), (_CONTEXTS, 1))
+_SPACES = np.frombuffer(b" " * 8, "<u8")[0]
+_SUM_OVER_CONTEXTS = np.tile(np.eye(8, dtype=np.float32), (CONTEXTS, 1))
 _COPY_TO_CONTEXTS = _SUM_OVER_CONTEXTS.T.copy()
 
 # For each bit in a group of chunks, where its steps begin among the group's shifts.
@@ -62,10 +58,27 @@ class Spelling(NamedTuple):
     lengths: np.ndarray
 
 
+class Table(NamedTuple):
+    """Distinct ``grams`` of one kind of context in ascending order, and the count or the packed odds of each."""
+
+    grams: np.ndarray = np.empty(0, np.uint64)
+    values: np.ndarray = np.empty(0, np.int64)
+
+    def take(self, chosen: np.ndarray) -> Table:
+        return Table(self.grams[chosen], self.values[chosen])
+
+    def look_up(self, grams: np.ndarray) -> np.ndarray:
+        """The value of each gram, or 0 if it is not in the table."""
+        if not len(self.grams):
+            return np.zeros(len(grams), np.int64)
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        return self.values[at] * (self.grams[at] == grams)
+
+
 class Mixer(NamedTuple):
     """What learns online: ``weights`` by gate, context and bit, and the map's ``shifts`` by bit and step."""
 
-    weights: np.ndarray = np.full((_GATES, _CONTEXTS * 8), 1 / _CONTEXTS, np.float32)
+    weights: np.ndarray = np.full((_GATES, CONTEXTS * 8), 1 / CONTEXTS, np.float32)
     shifts: np.ndarray = np.zeros((8, 2 * _MAP_STEPS + 1), np.float32)
 
 
@@ -86,42 +99,58 @@ def spell(words: Words) -> Spelling:
     return Spelling(np.ndarray(real.shape, "<u8", buffer, strides=(_CHUNK, 1)), real, firsts, lengths)
 
 
-def find_cells(windows: np.ndarray, counters: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window's byte, the counter of each of its halves in each context, and its place in its word, up to 7."""
+def find_grams(windows: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each window's byte, its gram in each context, and its place in its word, up to 7.
+
+    A gram is the window with blanks for the bytes before the context, so no two contexts have one in common.
+    """
     content = windows.view(np.uint8)
     # The exponent of this number says which of the earlier bytes is the latest that separates words.
     separators = ((content == _SPACE) | (content == _END)).view("<i8") << 8 | 1
     earlier_bits = (separators.astype(np.float64).view(np.uint64) >> 52) - 1023
-    history, halves, slots = windows << 8, _HALVES.take(content[7::8]), np.uint64(counters // 16 - 16)
-    cells = np.empty((len(windows), _CONTEXTS), "<u8")
-    for number, unused in enumerate([*(64 - 8 * order for order in _ORDERS), earlier_bits + 8]):
-        slot = ((history >> unused) * _HASHERS[number] >> 32) * slots >> 32
-        np.add(slot * np.uint64(16 << 32 | 16), halves, out=cells[:, number])
-    return cells.view("<u4"), 7 - (earlier_bits >> 3)
+    marked = windows ^ _SPACES
+    grams = [marked >> unused << unused ^ _SPACES for unused in (*(56 - 8 * order for order in _ORDERS), earlier_bits)]
+    return grams, (7 - (earlier_bits >> 3)).astype(np.uint8)
 
 
-def count_into(counts: np.ndarray, spelling: Spelling, times: int = 1) -> None:
-    """Add the texts to a table of counters, sixteen to a slot. Equal windows are hashed once."""
+def count_grams(spelling: Spelling) -> list[Table]:
+    """For each kind of context, how often the texts have each gram."""
     windows, repeats = np.unique(spelling.windows[spelling.real], return_counts=True)
-    for start in range(0, len(windows), _STRIDE):
-        cells, _ = find_cells(windows[start : start + _STRIDE], len(counts))
-        np.add.at(counts, cells.ravel(), np.repeat(times * repeats[start : start + _STRIDE], 2 * _CONTEXTS))
+    return [summed([_sum_runs(grams, repeats)]) for grams in find_grams(windows)[0]]
+
 
+def summed(tables: Iterable[Table]) -> Table:
+    """One table with the grams of all, which may come in any order, and the sum of each one's values."""
+    grams, values = (np.concatenate(column) for column in zip(Table(), *tables))
+    order = np.argsort(grams, kind="stable")
+    return _sum_runs(grams[order], values[order])
 
-def log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each counter, the log odds in favour of each of the four bits of its half-byte, packed into 32 bits."""
-    odds, half_byte = np.empty((len(counts) // 16, 16, 4), np.int8), np.arange(16)
-    for start in range(0, len(odds), 4096):
-        slots = slice(start, start + 4096)
-        sums = counts.reshape(-1, 16)[slots].astype(np.float32)
-        for later_bits in range(4):
-            logs, taken = np.log(sums + _PRIOR_COUNT) / _ODDS_UNIT, half_byte >> later_bits
-            odds[slots, :, 3 - later_bits] = np.rint(logs[:, taken] - logs[:, taken ^ 1]).clip(-127, 127)
-            sums = sums[:, ::2] + sums[:, 1::2]
-    return odds.view(np.uint32).ravel()
 
+class Predictor:
+    """Gives odds from counts that hold, of each context, either all grams or none."""
 
-def code_lengths(spelling: Spelling, odds: np.ndarray, start: Mixer) -> np.ndarray:
+    def __init__(self, counts: Table):
+        keys = _context_first(counts.grams)
+        order = np.argsort(keys)
+        self._keys, self._totals = keys[order], offsets_of(counts.values[order])
+
+    def log_odds(self, grams: np.ndarray) -> Table:
+        """The log odds in favour of each bit of each gram's byte, packed into 64 bits; 0 in an unseen context."""
+        keys = _context_first(grams)
+        order = np.argsort(keys)
+        keys, odds = keys[order], np.empty((len(keys), 8), np.int8)
+        low = self._totals[np.searchsorted(self._keys, keys >> 8 << 8)]
+        high = self._totals[np.searchsorted(self._keys, keys | 255, "right")]
+        for later_bits in reversed(range(8)):
+            middle = self._totals[np.searchsorted(self._keys, (keys >> later_bits | 1) << later_bits)]
+            for_one = np.log((high - middle + _PRIOR_COUNT) / (middle - low + _PRIOR_COUNT)) / _ODDS_UNIT
+            is_one = (keys >> later_bits & 1).astype(bool)
+            odds[order, 7 - later_bits] = np.rint(np.where(is_one, for_one, -for_one)).clip(-127, 127)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return Table(grams, odds.view(np.int64).ravel())
+
+
+def code_lengths(spelling: Spelling, odds: Sequence[Table], start: Mixer) -> np.ndarray:
     """The bits that each text takes. Each has its own copy of the mixer, so it does not matter what is read with it."""
     evidence, chunks = _evidence(spelling, odds), np.diff(spelling.firsts)
     longest_first = np.argsort(-chunks)
@@ -137,7 +166,7 @@ def code_lengths(spelling: Spelling, odds: np.ndarray, start: Mixer) -> np.ndarr
     return np.add.reduceat(nats, spelling.firsts[:-1]) / np.log(2) - 8 * (chunks * _CHUNK - spelling.lengths)
 
 
-def warmed_up(spelling: Spelling, odds: np.ndarray) -> Mixer:
+def warmed_up(spelling: Spelling, odds: Sequence[Table]) -> Mixer:
     """The mixer after it has read all chunks of these texts, in a shuffled order. The odds should not know them."""
     evidence, (weights, shifts) = _evidence(spelling, odds), (state[None].copy() for state in Mixer())
     for rows in np.random.default_rng(0).permutation(spelling.firsts[-1])[:, None]:
@@ -145,16 +174,30 @@ def warmed_up(spelling: Spelling, odds: np.ndarray) -> Mixer:
     return Mixer(weights[0], shifts[0])
 
 
-def _evidence(spelling: Spelling, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _context_first(grams: np.ndarray) -> np.ndarray:
+    return grams << 8 | grams >> 56
+
+
+def _run_starts(grams: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(grams) > 0, grams[1:] != grams[:-1]))
+
+
+def _sum_runs(grams: np.ndarray, values: np.ndarray) -> Table:
+    starts = _run_starts(grams)
+    return Table(grams[starts], np.add.reduceat(values, starts))
+
+
+def _evidence(spelling: Spelling, odds: Sequence[Table]) -> tuple[np.ndarray, np.ndarray]:
     """For each byte, every context's log odds for each of its bits, and its gate."""
-    windows = spelling.windows.reshape(-1)
-    inputs, gates = np.empty((len(windows), 2 * _CONTEXTS), np.uint32), np.empty(len(windows), np.uint8)
-    for start in range(0, len(windows), _STRIDE):
-        part = slice(start, start + _STRIDE)
-        cells, gates[part] = find_cells(windows[part].copy(), len(odds))
-        odds.take(cells, out=inputs[part], mode="wrap")
+    windows, window_of = np.unique(spelling.windows.reshape(-1), return_inverse=True)
+    by_context, gates = find_grams(windows)
+    inputs = np.empty((len(windows), CONTEXTS), np.int64)
+    for context, grams in enumerate(by_context):
+        starts = _run_starts(grams)
+        inputs[:, context] = np.repeat(odds[context].look_up(grams[starts]), np.diff(starts, append=len(grams)))
+    inputs, gates = inputs.take(window_of, axis=0), gates.take(window_of)
     gates[~spelling.real.ravel()] = _GATES
-    return inputs.view(np.int8).reshape(-1, _CHUNK, 8 * _CONTEXTS), gates.reshape(-1, _CHUNK)
+    return inputs.view(np.int8).reshape(-1, _CHUNK, 8 * CONTEXTS), gates.reshape(-1, _CHUNK)
 
 
 def _read_chunks(inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray, shifts: np.ndarray) -> np.ndarray:

@@ -8,46 +8,59 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from playmart.llm import context_counts, lm_scoring, queries
 from playmart.llm import context_mixing as mixing
-from playmart.llm import lm_scoring, queries
 from playmart.llm.words import Words, split_words
 from tests.llm.support import documents, prose
 from tests.support import rows
 
-SLOT_BITS = 14
+COMMON_BITS = 14
+TRAINING = [prose(seed, 200) for seed in range(60)]
 
 
 def spelt(*texts: str) -> mixing.Spelling:
     return mixing.spell(split_words(pa.array(texts)))
 
 
-def cells_and_gates(spelling: mixing.Spelling) -> tuple[np.ndarray, np.ndarray]:
-    """The counters by byte, context and half, and each byte's place in its word."""
-    cells, gates = mixing.find_cells(spelling.windows.flatten(), 16 << SLOT_BITS)
-    return cells.reshape(len(gates), -1, 2), gates
+def odds_for(spelling: mixing.Spelling, counts: list[mixing.Table]) -> list[mixing.Table]:
+    return [mixing.Predictor(table).log_odds(own.grams) for table, own in zip(counts, mixing.count_grams(spelling))]
+
+
+def bits_of(spelling: mixing.Spelling, counts: list[mixing.Table], mixer: mixing.Mixer) -> np.ndarray:
+    return mixing.code_lengths(spelling, odds_for(spelling, counts), mixer)
+
+
+def contexts_before(stream: bytes, place: int) -> list[tuple[int, bytes]]:
+    past = (b"\n" * 7 + stream[:place])[-7:]
+    return list(enumerate([past[-1:], past[-3:], past[-5:], past.replace(b"\n", b" ").rpartition(b" ")[2]]))
 
 
 @pytest.fixture(scope="module")
-def trained() -> tuple[np.ndarray, mixing.Mixer]:
-    counts = np.zeros(16 << SLOT_BITS, np.int64)
-    mixing.count_into(counts, spelt(*(prose(seed, 200) for seed in range(60))))
-    odds = mixing.log_odds(counts)
-    return odds, mixing.warmed_up(spelt(*(prose(seed, 200) for seed in range(100, 130))), odds)
+def trained() -> tuple[list[mixing.Table], mixing.Mixer]:
+    counts, sample = mixing.count_grams(spelt(*TRAINING)), spelt(*(prose(seed, 200) for seed in range(100, 130)))
+    return counts, mixing.warmed_up(sample, odds_for(sample, counts))
 
 
 def test_the_bits_are_those_of_a_coder_that_sees_only_the_past(trained):
     """It predicts every bit as a 1, from the counters that the bits before it select, and only then looks at it."""
-    odds, mixer = trained
-    text = prose(7, 130)
-    spelling, by_bit = spelt(text), odds.view(np.int8).reshape(-1, 4) / 12
+    seen = Counter(
+        (context, bit, byte >> (7 - bit))
+        for stream in (f"{text} \n".encode() for text in TRAINING)
+        for place, byte in enumerate(stream)
+        for context in contexts_before(stream, place)
+        for bit in range(8)
+    )
+    text, mixer = prose(7, 130), trained[1]
+    spelling = spelt(text)
     weights, shifts = mixer.weights.reshape(8, -1, 8).astype(float), mixer.shifts.astype(float)
-    (cells, gates), bits = cells_and_gates(spelling), 0.0
+    gates, bits = mixing.find_grams(spelling.windows.flatten())[1], 0.0
     for place, byte in enumerate(f"{text} \n".encode()):
         if place % 256 == 0:
             used_weights, used_shifts = weights.copy(), shifts.copy()
         for bit in range(8):
-            with_a_one = ((byte >> (7 - bit) | 1) << (3 - bit % 4)) & 15
-            inputs = by_bit[cells[place, :, bit // 4] >> 4 << 4 | with_a_one, bit % 4]
+            with_a_one, contexts = byte >> (7 - bit) | 1, contexts_before(f"{text} \n".encode(), place)
+            odds = [(seen[each, bit, with_a_one] + 0.3) / (seen[each, bit, with_a_one - 1] + 0.3) for each in contexts]
+            inputs = np.rint(12 * np.log(odds)).clip(-127, 127) / 12
             mixed = inputs @ used_weights[gates[place], :, bit]
             step = int(np.clip(round(2 * mixed), -16, 16))
             error = (byte >> (7 - bit) & 1) - 1 / (1 + math.exp(-mixed - used_shifts[bit, 16 + step]))
@@ -55,26 +68,27 @@ def test_the_bits_are_those_of_a_coder_that_sees_only_the_past(trained):
             weights[gates[place], :, bit] += 0.002 * error * inputs
             shifts[bit, 16 + step] += 0.01 * error
             shifts[bit, 16 - step] -= 0.01 * error
-    assert mixing.code_lengths(spelling, odds, mixer)[0] == pytest.approx(bits, rel=1e-4)
+    assert bits_of(spelling, *trained)[0] == pytest.approx(bits, rel=1e-4)
 
 
-def test_a_byte_has_no_say_in_its_own_slots_or_earlier_ones():
+def test_a_byte_has_no_say_in_its_own_contexts_or_earlier_ones():
     words = [b"bako" + bytes([last]) for last in range(33, 256)]
     given = Words(np.frombuffer(b"".join(words), np.uint8), np.arange(len(words) + 1) * 5, np.arange(len(words) + 1))
-    cells = cells_and_gates(mixing.spell(given))[0].reshape(len(words), 256, -1, 2)
-    assert (cells[:, :4] == cells[0, :4]).all() and (cells[:, 4, :, 0] >> 4 == cells[0, 4, :, 0] >> 4).all()
-    assert cells_and_gates(spelt("ab longerthanseven"))[1][:12].tolist() == [0, 1, 2, 0, 1, 2, 3, 4, 5, 6, 7, 7]
+    grams = np.column_stack(mixing.find_grams(mixing.spell(given).windows.flatten())[0]).reshape(len(words), 256, -1)
+    assert (grams[:, :4] == grams[0, :4]).all() and (grams[:, 4] << 8 == grams[0, 4] << 8).all()
+    gates = mixing.find_grams(spelt("ab longerthanseven").windows.flatten())[1]
+    assert gates[:12].tolist() == [0, 1, 2, 0, 1, 2, 3, 4, 5, 6, 7, 7]
 
 
 def test_a_text_scores_the_same_alone_and_among_others(trained):
     texts = ["", prose(1, 700), "x" * 247, prose(2, 3), *(prose(seed, 60) for seed in range(20))]
-    alone = [mixing.code_lengths(spelt(text), *trained)[0] for text in texts]
-    assert mixing.code_lengths(spelt(*texts), *trained).tolist() == alone
+    alone = [bits_of(spelt(text), *trained)[0] for text in texts]
+    assert bits_of(spelt(*texts), *trained).tolist() == alone
 
 
 def test_the_mixer_adapts_to_a_text_that_its_contexts_mispredict(trained):
     strange = prose(3, 3000)[::-1]
-    short, long = (mixing.code_lengths(s, *trained)[0] / s.lengths[0] for s in (spelt(strange[:200]), spelt(strange)))
+    short, long = (bits_of(s, *trained)[0] / s.lengths[0] for s in (spelt(strange[:200]), spelt(strange)))
     assert long < 0.8 * short
 
 
@@ -102,12 +116,24 @@ def test_unseen_texts_rank_by_how_much_they_resemble_the_corpus(spark):
     *corpus, fluent = (" ".join(random.choices(phrases, k=30)) for _ in range(301))
     shuffled = " ".join(random.sample(fluent.split(), 180))
     noise = " ".join(f"{random.random():.4f}" for _ in range(180))
-    model = lm_scoring.train(documents(spark, enumerate(corpus)), SLOT_BITS)
+    model = lm_scoring.train(documents(spark, enumerate(corpus)), COMMON_BITS)
     scored = lm_scoring.score(documents(spark, enumerate([fluent, shuffled, noise])), model).orderBy("doc_id").collect()
     assert 1.5 * scored[0].bits_per_byte < scored[1].bits_per_byte < scored[2].bits_per_byte / 1.5
     assert scored[0].score > scored[0].base_score == pytest.approx(scored[1].base_score)
 
 
+@pytest.mark.parametrize("common_bits", [6, 21])
+def test_every_context_keeps_its_own_counts_however_few_are_broadcast(spark, monkeypatch, trained, common_bits):
+    monkeypatch.setattr(context_counts, "SHARD_BYTES", 10_000)
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 5_000)
+    model = lm_scoring.train(documents(spark, enumerate(TRAINING)), common_bits)
+    assert model.contexts.shards > 5 and sum(len(table.grams) for table in model.odds) <= 1 << common_bits
+    texts = ["", "nothing like the corpus", *(prose(seed, 200) for seed in range(55, 70))]
+    scored = lm_scoring.score(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    wanted = bits_of(spelt(*texts), trained[0], model.mixer) * -math.log10(2)
+    assert [row.score for row in scored] == pytest.approx(wanted, rel=1e-9)
+
+
 def test_a_model_of_nothing_takes_eight_bits_a_byte(spark):
-    scored = lm_scoring.score(documents(spark, [(1, "any text")]), lm_scoring.train(documents(spark, []), SLOT_BITS))
+    scored = lm_scoring.score(documents(spark, [(1, "any text")]), lm_scoring.train(documents(spark, []), COMMON_BITS))
     assert rows(scored.drop("score")) == [(1, 3, 0, 0.0, pytest.approx(8, abs=1e-4))]
