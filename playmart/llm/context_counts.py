@@ -88,7 +88,9 @@ class ContextCounts:
         def predict(batches: Batches) -> Batches:
             for parcel in unpacked(batches):
                 if part := shared.value.get(parcel[:2]):
-                    others = summed([parcel.table, Table(part.grams, -part.values)])
+                    grams, counts = summed([parcel.table, Table(part.grams, -part.values)])
+                    # The edges of a piece of a text have grams that the whole text lacks.
+                    others = Table(grams, np.maximum(counts, 0))
                     yield from packed([parcel._replace(table=Predictor(others).log_odds(part.grams))])
 
         return by_context(unpacked([self.parcels.mapInArrow(predict, PARCELS).toArrow()]))

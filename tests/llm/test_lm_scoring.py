@@ -134,6 +134,13 @@ def test_every_context_keeps_its_own_counts_however_few_are_broadcast(spark, mon
     assert [row.score for row in scored] == pytest.approx(wanted, rel=1e-9)
 
 
+def test_the_mixer_is_fitted_on_a_corpus_of_long_texts_too(spark):
+    texts = [prose(seed, 30_000) for seed in range(6)]
+    assert min(len(text.encode()) for text in texts) > 1 << 17
+    mixer = lm_scoring.train(documents(spark, enumerate(texts)), COMMON_BITS).mixer
+    assert np.isfinite(mixer.weights).all() and not np.allclose(mixer.weights, mixing.Mixer().weights)
+
+
 def test_a_model_of_nothing_takes_eight_bits_a_byte(spark):
     scored = lm_scoring.score(documents(spark, [(1, "any text")]), lm_scoring.train(documents(spark, []), COMMON_BITS))
     assert rows(scored.drop("score")) == [(1, 3, 0, 0.0, pytest.approx(8, abs=1e-4))]
