@@ -5,6 +5,7 @@ The labeller is trained on a bounded sample and is a few kilobytes; extraction i
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -22,41 +23,60 @@ from playmart.llm.page_examples import KNOWN_MARKS, Example, Layouts, self_label
 from playmart.llm.selection import bounded_sample
 from playmart.llm.tasks import task_text, text_function
 from playmart.llm.words import offsets_of, places, split_words
+from playmart.storage.scratch import materialize
 
 _MARKS, _WORD_BUCKETS = 192, 128
 
-# Longer pages are labelled like any other, but would slow training down.
-_MAX_TRAINING_BYTES, _MAX_TRAINING_BLOCKS = 1 << 17, 300
+# A training step reads a random run of this many blocks of a longer page.
+_BLOCKS_PER_RUN = 300
 
 _LAYOUTS, _STEPS, _PAGES_PER_STEP = 2000, 400, 32
 _SLICE_BYTES = 1 << 19
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BlockLabeller:
-    """``marks`` gives a bit to each tag and class word that the network knows; others are passed over."""
+    """``marks`` gives a bit to each tag and class word that the network knows; others are passed over.
+
+    Training had the words of ``real_pages`` pages, and the markup of the ``marked_pages`` that mark their article.
+    """
 
     marks: dict[str, int]
     weights: lstm.Weights
+    real_pages: int
+    marked_pages: int
 
     @classmethod
-    def train(cls, pages: DataFrame, html: str = "html", sample_pages: int = 500, seed: int = 0) -> BlockLabeller:
-        """Learn from about ``sample_pages`` pages, and from random layouts of their words. No pages are needed."""
+    def train(
+        cls, pages: DataFrame, html: str = "html", sample_pages: int = 500, seed: int = 0, sample_bytes: int = 64 << 20
+    ) -> BlockLabeller:
+        """Learn from about ``sample_pages`` pages, and from random layouts of their words. No pages are needed.
+
+        Pages of any length are taken whole, in a random order, until together they reach ``sample_bytes``.
+        """
         sample = bounded_sample(pages.select(task_text(html)), "text", sample_pages)
-        sample = sample.where(F.octet_length("text") <= _MAX_TRAINING_BYTES).toArrow()["text"].to_pylist()
-        return cls.from_pages([Page(source) for source in sorted(sample)], seed)
+        sample = materialize(sample.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")}))
+        drawn = sample.select("draw", "size").toArrow().sort_by("draw")
+        taken = drawn["draw"].filter(offsets_of(drawn["size"].to_numpy())[:-1] < sample_bytes).to_pylist()
+        sources = sample.where(F.col("draw").isin(taken)).toArrow()["text"].to_pylist()
+        labeller = cls.from_pages([Page(source) for source in sorted(sources)], seed)
+        level = logging.INFO if labeller.marked_pages else logging.WARNING
+        _log.log(level, "Trained on %d real pages, of which %d mark their article", len(sources), labeller.marked_pages)
+        return labeller
 
     @classmethod
     def from_pages(cls, pages: Sequence[Page], seed: int = 0) -> BlockLabeller:
         words = [word for page in pages for block in page.blocks for word in block.text.split()]
         layouts = Layouts(words, Random(seed))
-        examples = [self_labelled(page) for page in pages if len(page.blocks) <= _MAX_TRAINING_BLOCKS]
-        examples = [*filter(None, examples), *(layouts.draw() for _ in range(_LAYOUTS))]
+        marked = list(filter(None, map(self_labelled, pages)))
+        examples = [*marked, *(layouts.draw() for _ in range(_LAYOUTS))]
         seen = Counter(mark for page, _ in examples for element in page.elements for mark in element.marks)
         ranked = dict.fromkeys([*KNOWN_MARKS, *(mark for mark, _ in seen.most_common())])
         marks = {mark: 1 << bit for bit, mark in zip(range(_MARKS), ranked)}
         random = np.random.default_rng(seed)
-        return cls(marks, lstm.fit(_batches(examples, marks, random), _STEPS, random))
+        return cls(marks, lstm.fit(_batches(examples, marks, random), _STEPS, random), len(pages), len(marked))
 
     def main_text(self, spark: SparkSession, html: str = "html") -> Column:
         """The blocks of each whole page that are main text, in order and joined by line feeds.
@@ -105,9 +125,12 @@ def _batches(examples: Sequence[Example], marks: dict[str, int], random: np.rand
     inputs = _inputs([page for page, _ in examples], marks)
     labels = np.concatenate([labels for _, labels in examples]).astype(np.float32)
     firsts = offsets_of(inputs.lengths)
+    [cutting] = random.spawn(1)
     while True:
         pages = random.choice(len(examples), _PAGES_PER_STEP)
-        lengths = inputs.lengths[pages]
-        rows = np.repeat(firsts[pages], lengths) + places(lengths)
+        runs = np.maximum(-(-inputs.lengths[pages] // _BLOCKS_PER_RUN), 1)
+        skipped = cutting.integers(runs) * _BLOCKS_PER_RUN
+        lengths = np.minimum(inputs.lengths[pages] - skipped, _BLOCKS_PER_RUN)
+        rows = np.repeat(firsts[pages] + skipped, lengths) + places(lengths)
         shown = random.random((len(rows), 1)) < 0.5
         yield lstm.Inputs(inputs.marks[rows], inputs.words[rows] * shown, inputs.measures[rows], lengths), labels[rows]

@@ -114,6 +114,16 @@ def test_unseen_layouts_are_labelled_well(labeller):
     assert (np.concatenate(labeller.label(pages)) == np.concatenate(labels)).mean() > 0.98
 
 
+def test_long_pages_are_learnt_from_and_counted(spark):
+    many_blocks = f"<article class=almanac>{''.join(f'<p>{prose(seed, 8)}' for seed in range(400))}</article>"
+    many_bytes = f"<article class=gazette><p>{prose(1, 30_000)}</article>"
+    pages = spark.createDataFrame([(many_blocks,), (many_bytes,), ("<p>No article here.",)], "html string")
+    trained = BlockLabeller.train(pages)
+    assert {"almanac", "gazette"} <= trained.marks.keys() and (trained.real_pages, trained.marked_pages) == (3, 2)
+    assert trained.label([Page(many_blocks)])[0].all()
+    assert BlockLabeller.train(pages, sample_bytes=1).real_pages == 1
+
+
 def test_every_sample_page_gives_its_article(spark, sample_data):
     wanted = []
     for page_id, url, source in rows(pq.read_table(f"{sample_data}/pages.parquet")):
