@@ -15,6 +15,16 @@ def test_a_second_session_inherits_settings_and_keeps_its_own(spark):
     assert (other.conf.get(OPEN_COST), spark.conf.get(OPEN_COST, None)) == ("1k", None)
 
 
+def test_a_second_session_inherits_a_checkpoint_folder_that_was_set_after_the_start(spark, tmp_path):
+    setting = "spark.checkpoint.dir"
+    before = spark.conf.get(setting)
+    try:
+        other = with_settings(spark.builder.config(setting, str(tmp_path)).getOrCreate(), {})
+    finally:
+        spark.builder.config(setting, before).getOrCreate()
+    assert other.conf.get(setting) == str(tmp_path)
+
+
 def test_jobs_run_together_give_their_results_in_order(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
 
