@@ -33,6 +33,9 @@ SHARD_BYTES = 4 << 20
 # A task counts this much text at once, and sends its counts off whenever they have grown to this many grams.
 _SLICE_BYTES, HELD_GRAMS = 4 << 20, 1 << 22
 
+# Requests are answered together until they ask for this many grams.
+_ASKED_AT_ONCE = 1 << 18
+
 
 class Parcel(NamedTuple):
     """Only a request for odds has a ``sender``."""
@@ -80,33 +83,20 @@ class ContextCounts:
 
         return by_context(unpacked([self.parcels.groupBy("to").applyInArrow(pick, PARCELS).toArrow()]))
 
-    def odds_without(self, own: Sequence[Table]) -> list[Table]:
-        """The odds that the grams of a few of the counted texts would have if those had not been counted."""
-        by_address = {parcel[:2]: parcel.table for parcel in addressed(own, self.shards)}
-        shared = self.parcels.sparkSession.sparkContext.broadcast(by_address)
-
-        def predict(batches: Batches) -> Batches:
-            for parcel in unpacked(batches):
-                if part := shared.value.get(parcel[:2]):
-                    grams, counts = summed([parcel.table, Table(part.grams, -part.values)])
-                    # The edges of a piece of a text have grams that the whole text lacks.
-                    others = Table(grams, np.maximum(counts, 0))
-                    yield from packed([parcel._replace(table=Predictor(others).log_odds(part.grams))])
+    def answer(self, requests: DataFrame, left_out: int = 0) -> DataFrame:
+        """Parcels to the senders of ``addressed`` requests, with the odds of those of their grams that aren't even.
 
-        return by_context(unpacked([self.parcels.mapInArrow(predict, PARCELS).toArrow()]))
-
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """Parcels to the senders of ``addressed`` requests, with the odds of those of their grams that aren't even."""
+        ``left_out`` is as in ``Predictor.log_odds``.
+        """
 
         def answers(batches: Batches) -> Iterator[Parcel]:
             for _, parcels in groupby(unpacked(batches), lambda parcel: parcel[:2]):
                 predictor = Predictor(Table())
-                for _, context, sender, table in parcels:
-                    if sender is None:
-                        predictor = Predictor(table)
+                for is_request, run in groupby(parcels, lambda parcel: parcel.sender is not None):
+                    if is_request:
+                        yield from _answered(run, predictor, left_out)
                     else:
-                        odds = predictor.log_odds(table.grams)
-                        yield Parcel(sender, context, None, odds.take(odds.values != 0))
+                        predictor = Predictor(next(run).table)
 
         return _delivered(self.parcels.union(requests)).mapInArrow(lambda batches: packed(answers(batches)), PARCELS)
 
@@ -159,6 +149,23 @@ def _numbers(planes: bytes, number_type: type) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(8, -1).T.flatten().view(number_type)
 
 
+def _next_requests(requests: Iterator[Parcel]) -> list[Parcel]:
+    some, grams = [], 0
+    while grams < _ASKED_AT_ONCE and (asked := next(requests, None)):
+        some.append(asked)
+        grams += len(asked.table.grams)
+    return some
+
+
+def _answered(requests: Iterator[Parcel], predictor: Predictor, left_out: int) -> Iterator[Parcel]:
+    """Requests are small and have much in common, so several are worked out at once."""
+    while some := _next_requests(requests):
+        grams, places = np.unique(np.concatenate([asked.table.grams for asked in some]), return_inverse=True)
+        odds = predictor.log_odds(grams, left_out).values[places]
+        for asked, own in zip(some, np.split(odds, np.cumsum([len(asked.table.grams) for asked in some]))):
+            yield Parcel(asked.sender, asked.context, None, Table(asked.table.grams, own).take(own != 0))
+
+
 def _delivered(parcels: DataFrame) -> DataFrame:
     """The parcels for each shard and kind of context in a run, with the counts before the requests."""
     return parcels.repartition("to", "context").sortWithinPartitions("to", "context", F.asc_nulls_first("sender"))

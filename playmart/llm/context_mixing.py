@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from playmart.llm.words import Words, offsets_of
+from playmart.llm.words import GOLDEN, Words, offsets_of
 
 # The contexts are the last 1, 3 and 5 bytes, and the last seven or fewer of the current word.
 _ORDERS = (1, 3, 5)
@@ -27,14 +27,14 @@ _CHUNK = 256
 # So many chunks are worked on at a time, for the arrays to stay in the processor's cache.
 _GROUP = 16
 
-_GATES = 8
+GATES = 8
 _MIXER_RATE, _MAP_RATE = 0.002, 0.01
 
 # The adaptive map has a step for each half unit of log odds, this many to either side of even.
 _MAP_STEPS = 16
 
 # Log odds are stored as bytes in these units, after this much is added to the counts of both outcomes.
-_ODDS_UNIT, _PRIOR_COUNT = 1 / 12, 0.3
+ODDS_UNIT, _PRIOR_COUNT = 1 / 12, 0.3
 
 _SPACE, _END = b" \n"
 _SPACES = np.frombuffer(b" " * 8, "<u8")[0]
@@ -78,7 +78,7 @@ class Table(NamedTuple):
 class Mixer(NamedTuple):
     """What learns online: ``weights`` by gate, context and bit, and the map's ``shifts`` by bit and step."""
 
-    weights: np.ndarray = np.full((_GATES, CONTEXTS * 8), 1 / CONTEXTS, np.float32)
+    weights: np.ndarray = np.full((GATES, CONTEXTS * 8), 1 / CONTEXTS, np.float32)
     shifts: np.ndarray = np.zeros((8, 2 * _MAP_STEPS + 1), np.float32)
 
 
@@ -119,6 +119,13 @@ def count_grams(spelling: Spelling) -> list[Table]:
     return [summed([_sum_runs(grams, repeats)]) for grams in find_grams(windows)[0]]
 
 
+def longest_grams(counts: Sequence[Table]) -> Table:
+    """The grams that reach further back than all others of their bytes. Every counted byte has exactly one."""
+    fixed, in_word = counts[-2:]
+    early, late = find_grams(fixed.grams)[1] < _ORDERS[-1], find_grams(in_word.grams)[1] >= _ORDERS[-1]
+    return summed([fixed.take(early), in_word.take(late)])
+
+
 def summed(tables: Iterable[Table]) -> Table:
     """One table with the grams of all, which may come in any order, and the sum of each one's values."""
     grams, values = (np.concatenate(column) for column in zip(Table(), *tables))
@@ -134,8 +141,11 @@ class Predictor:
         order = np.argsort(keys)
         self._keys, self._totals = keys[order], offsets_of(counts.values[order])
 
-    def log_odds(self, grams: np.ndarray) -> Table:
-        """The log odds in favour of each bit of each gram's byte, packed into 64 bits; 0 in an unseen context."""
+    def log_odds(self, grams: np.ndarray, left_out: int = 0) -> Table:
+        """The log odds in favour of each bit of each gram's byte, packed into 64 bits; 0 in an unseen context.
+
+        Each gram is predicted as if it had been counted ``left_out`` times less.
+        """
         keys = _context_first(grams)
         order = np.argsort(keys)
         keys, odds = keys[order], np.empty((len(keys), 8), np.int8)
@@ -143,10 +153,11 @@ class Predictor:
         high = self._totals[np.searchsorted(self._keys, keys | 255, "right")]
         for later_bits in reversed(range(8)):
             middle = self._totals[np.searchsorted(self._keys, (keys >> later_bits | 1) << later_bits)]
-            for_one = np.log((high - middle + _PRIOR_COUNT) / (middle - low + _PRIOR_COUNT)) / _ODDS_UNIT
-            is_one = (keys >> later_bits & 1).astype(bool)
-            odds[order, 7 - later_bits] = np.rint(np.where(is_one, for_one, -for_one)).clip(-127, 127)
+            is_one, both = (keys >> later_bits & 1).astype(bool), high - low
             low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+            alike = high - low
+            in_favour = np.log((alike - left_out + _PRIOR_COUNT) / (both - alike + _PRIOR_COUNT)) / ODDS_UNIT
+            odds[order, 7 - later_bits] = np.rint(in_favour).clip(-127, 127)
         return Table(grams, odds.view(np.int64).ravel())
 
 
@@ -174,6 +185,21 @@ def warmed_up(spelling: Spelling, odds: Sequence[Table]) -> Mixer:
     return Mixer(weights[0], shifts[0])
 
 
+def window_evidence(windows: np.ndarray, odds: Sequence[Table]) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, every context's packed log odds, and its gate. It is fastest if they are nearly in order."""
+    by_context, gates = find_grams(windows)
+    inputs = np.empty((len(windows), CONTEXTS), np.int64)
+    for context, grams in enumerate(by_context):
+        starts = _run_starts(grams)
+        inputs[:, context] = np.repeat(odds[context].look_up(grams[starts]), np.diff(starts, append=len(grams)))
+    return inputs, gates
+
+
+def map_steps(mixed: np.ndarray) -> np.ndarray:
+    """The step of the adaptive map on which each of these log odds lies."""
+    return ((2 * mixed).clip(-_MAP_STEPS, _MAP_STEPS) + (_MAP_STEPS + 0.5)).astype(np.int32)
+
+
 def _context_first(grams: np.ndarray) -> np.ndarray:
     return grams << 8 | grams >> 56
 
@@ -187,16 +213,28 @@ def _sum_runs(grams: np.ndarray, values: np.ndarray) -> Table:
     return Table(grams[starts], np.add.reduceat(values, starts))
 
 
+def _without_repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows without most of their repeats, ordered by their last four bytes, and where each is among those.
+
+    Sorting numbers that end in their own place is several times as fast as ``argsort``.
+    """
+    place_bits = len(windows).bit_length()
+    keys = (windows >> 32 << 32 | windows * GOLDEN >> 32) >> place_bits << place_bits
+    keys |= np.arange(len(windows), dtype=np.uint64)
+    keys.sort()
+    order = keys.view(np.int64) & (1 << place_bits) - 1
+    ordered, found_at = windows.take(order), np.empty(len(windows), np.int64)
+    starts = _run_starts(ordered)
+    found_at[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(windows)))
+    return ordered[starts], found_at
+
+
 def _evidence(spelling: Spelling, odds: Sequence[Table]) -> tuple[np.ndarray, np.ndarray]:
     """For each byte, every context's log odds for each of its bits, and its gate."""
-    windows, window_of = np.unique(spelling.windows.reshape(-1), return_inverse=True)
-    by_context, gates = find_grams(windows)
-    inputs = np.empty((len(windows), CONTEXTS), np.int64)
-    for context, grams in enumerate(by_context):
-        starts = _run_starts(grams)
-        inputs[:, context] = np.repeat(odds[context].look_up(grams[starts]), np.diff(starts, append=len(grams)))
+    windows, window_of = _without_repeats(spelling.windows.flatten())
+    inputs, gates = window_evidence(windows, odds)
     inputs, gates = inputs.take(window_of, axis=0), gates.take(window_of)
-    gates[~spelling.real.ravel()] = _GATES
+    gates[~spelling.real.ravel()] = GATES
     return inputs.view(np.int8).reshape(-1, _CHUNK, 8 * CONTEXTS), gates.reshape(-1, _CHUNK)
 
 
@@ -206,12 +244,12 @@ def _read_chunks(inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray, shi
     All log odds are in favour of the bit that came. Mixer and map are odd functions, so this tells them nothing.
     """
     inputs = inputs.astype(np.float32)
-    gate = (gates[:, None] == np.arange(_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
-    terms = gate.swapaxes(1, 2) @ (weights * _ODDS_UNIT)
+    gate = (gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype(np.float32)
+    terms = gate.swapaxes(1, 2) @ (weights * ODDS_UNIT)
     terms *= inputs
     mixed = terms @ _SUM_OVER_CONTEXTS
 
-    steps = ((2 * mixed).clip(-_MAP_STEPS, _MAP_STEPS) + (_MAP_STEPS + 0.5)).astype(np.int32) + _MAP_STARTS[: len(mixed)]
+    steps = map_steps(mixed) + _MAP_STARTS[: len(mixed)]
     mixed += shifts.take(steps, mode="wrap")
     error = np.exp(np.negative(mixed.clip(-20, 20, out=mixed), out=mixed), out=mixed)
     surprise = error + 1
@@ -219,7 +257,7 @@ def _read_chunks(inputs: np.ndarray, gates: np.ndarray, weights: np.ndarray, shi
 
     np.matmul(error, _COPY_TO_CONTEXTS, out=terms)
     terms *= inputs
-    weights += _MIXER_RATE * _ODDS_UNIT * (gate @ terms)
+    weights += _MIXER_RATE * ODDS_UNIT * (gate @ terms)
     # Given the type object of an unpickled array, ``add.at`` would be twenty times as slow.
     pull = np.zeros(shifts.shape, np.float32)
     np.add.at(pull.reshape(-1), steps.ravel(), error.ravel())

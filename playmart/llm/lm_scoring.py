@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from playmart.llm import context_mixing as mixing
 from playmart.llm.context_counts import PARCELS, ContextCounts, addressed, as_table, by_context, unpacked
 from playmart.llm.corpus import doc_id
-from playmart.llm.selection import hashes_low
+from playmart.llm.mixer_fit import fit_mixer
 from playmart.llm.tasks import Batches, map_slices, slices, task_text
 from playmart.llm.words import offsets_of, split_words
 from playmart.operators.joins import lookup_join
@@ -51,12 +51,11 @@ class LanguageModel:
     kinds: int
 
 
-def train(docs: DataFrame, common_bits: int = 21, warm_up_bytes: int = 1 << 20) -> LanguageModel:
+def train(docs: DataFrame, common_bits: int = 21) -> LanguageModel:
     """Count the words and contexts of every row's whole text; a null one is empty, and repeated rows count again.
 
     Up to ``1 << common_bits`` grams are broadcast, at 16 bytes each; no score depends on that. The mixer's starting
-    weights are fitted on a sample of about ``warm_up_bytes``, at most a fifth of the corpus, against counts from which
-    that sample is taken out.
+    state is fitted on every byte of these texts too.
     """
     texts = docs.select(task_text())
     vocabulary = materialize(_word_counts(texts))
@@ -71,7 +70,7 @@ def train(docs: DataFrame, common_bits: int = 21, warm_up_bytes: int = 1 << 20)
 
     counts = ContextCounts.of(texts, size)
     odds = counts.commonest_odds(1 << common_bits)
-    mixer = _fit_mixer(_sample(texts, min(0.2, warm_up_bytes / max(size, 1)), warm_up_bytes), counts)
+    mixer = fit_mixer(counts)
     common = _common_words(vocabulary, {level["level"]: level["kinds"] for level in levels})
     return LanguageModel(counts, odds, mixer, vocabulary, common, rows, tokens + rows, kinds + (rows > 0))
 
@@ -167,20 +166,3 @@ def _look_up(texts: pa.Array, common: pa.RecordBatch) -> dict:
         "log_counts": np.bincount(text, np.log10(counts + 1), len(texts)).astype(np.float64),
         "rare": pa.ListArray.from_arrays(rare_offsets, strings.filter(is_rare)),
     }
-
-
-def _sample(texts: DataFrame, share: float, size: int) -> pa.Array:
-    """Distinct texts that make up about this share of the corpus. Those over an eighth of ``size`` come in pieces."""
-    # A character has up to four bytes.
-    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{max(size // 32, 1)}}}+"), 0)
-    parts = F.when(F.octet_length("text") > size // 8, pieces).otherwise(F.array("text"))
-    drawn = texts.select(F.explode(parts).alias("text")).where(hashes_low("text", share))
-    return drawn.distinct().toArrow()["text"].combine_chunks().sort()
-
-
-def _fit_mixer(sample: pa.Array, counts: ContextCounts) -> mixing.Mixer:
-    """Long contexts would look better than they are if they had counted the sample."""
-    if not len(sample):
-        return mixing.Mixer()
-    spelling = mixing.spell(split_words(sample))
-    return mixing.warmed_up(spelling, counts.odds_without(mixing.count_grams(spelling)))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from playmart.llm import context_counts, lm_scoring, queries
+from playmart.llm import context_counts, lm_scoring, mixer_fit, queries
 from playmart.llm import context_mixing as mixing
 from playmart.llm.words import Words, split_words
 from tests.llm.support import documents, prose
@@ -141,6 +141,35 @@ def test_the_mixer_is_fitted_on_a_corpus_of_long_texts_too(spark):
     assert np.isfinite(mixer.weights).all() and not np.allclose(mixer.weights, mixing.Mixer().weights)
 
 
+def test_the_mixer_learns_from_every_byte_with_that_byte_left_out_of_the_counts(spark, monkeypatch):
+    monkeypatch.setattr(context_counts, "SHARD_BYTES", 1_000)
+    texts = [*TRAINING[:3], TRAINING[0], "a longerthanseven é"]
+    streams = [f"{text} \n".encode() for text in texts]
+    read = [(contexts_before(stream, place), byte) for stream in streams for place, byte in enumerate(stream)]
+    seen = Counter((each, bit, byte >> (7 - bit)) for contexts, byte in read for each in contexts for bit in range(8))
+
+    def odds(context, bit, byte):
+        came = byte >> (7 - bit)
+        return round(12 * math.log((seen[context, bit, came] - 1 + 0.3) / (seen[context, bit, came ^ 1] + 0.3)))
+
+    wanted = Counter(
+        (len(contexts[-1][1]), *(odds(each, bit, byte) for bit in range(8) for each in contexts))
+        for contexts, byte in read
+    )
+    found, model = Counter(), lm_scoring.train(documents(spark, enumerate(texts)), COMMON_BITS)
+    for gate, inputs, counts in rows(mixer_fit.examples(model.contexts)):
+        for example, count in zip(np.frombuffer(inputs, np.int8).reshape(32, -1).T, np.frombuffer(counts, np.int64)):
+            found[(gate, *example.tolist())] += count
+    assert model.contexts.shards > 1 and found == wanted
+
+
+def test_a_single_text_is_enough_to_fit_the_mixer(spark):
+    text, unseen = prose(1, 2000), spelt(prose(2, 30))
+    mixer = lm_scoring.train(documents(spark, [(1, text)]), COMMON_BITS).mixer
+    counts = mixing.count_grams(spelt(text))
+    assert bits_of(unseen, counts, mixer) < bits_of(unseen, counts, mixing.Mixer())
+
+
 def test_a_model_of_nothing_takes_eight_bits_a_byte(spark):
     scored = lm_scoring.score(documents(spark, [(1, "any text")]), lm_scoring.train(documents(spark, []), COMMON_BITS))
     assert rows(scored.drop("score")) == [(1, 3, 0, 0.0, pytest.approx(8, abs=1e-4))]
