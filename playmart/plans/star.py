@@ -6,12 +6,13 @@ reduce a dimension to one row per key before they join it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart import schema
 from playmart.functions.epoch import calendar_parts, start_time, time_from_seconds, valid_millis, whole_seconds
 from playmart.functions.text import cut
+from playmart.operators.spread import Spread, dealt
 from playmart.schema import PLAY, TRACK, Table
 from playmart.sources.dataset import Dataset
 from playmart.storage.warehouse import Warehouse
@@ -52,8 +53,21 @@ def pair_with_songs(requests: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def match_plays(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """The distinct plays that these requests and song records give."""
-    return pair_with_songs(requests, records).distinct()
+    """The distinct plays that these requests and song records give.
+
+    Many requests are dealt evenly between tasks, a hit song's too, by one shuffle that serves both to collapse repeats
+    and to join. After that, only a song that has several names can give a play twice, so only its plays move again.
+    """
+    spread = Spread.of(requests, TRACK)
+    if spread.fits_one_task:
+        return pair_with_songs(requests, records).distinct()
+    ids = ["song_id", "artist_id"]
+    known = catalogue(records, *ids).repartition(*ids).distinct()
+    known = spread.in_every_lane(known.withColumn("names", F.count("*").over(Window.partitionBy(ids))))
+    asked = requests.select(*TRACK, *(name for name in PLAY if name not in ids))
+    asked = dealt(spread.in_one_lane(asked), spread.on, spread.count)
+    named_once = asked.distinct().join(known.where("names = 1"), spread.on).select(PLAY)
+    return named_once.union(asked.join(known.where("names > 1"), spread.on).select(PLAY).distinct())
 
 
 def songplays(events: DataFrame, records: DataFrame) -> DataFrame:

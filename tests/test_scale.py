@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators import spread
 from playmart.operators.joins import lookup_join, resembling
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import Timeline
@@ -52,6 +53,36 @@ def test_the_fact_join_splits_a_hot_song(hot):
     assert "SortMergeJoin(skew=true)" in executed_plan(hot.plays)
 
 
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Tasks are meant for few rows, while Spark itself would put everything into two."""
+    for name, value in {"TASK_ROWS": 3_000, "LANE_ROWS": 500, "SMALL_BYTES": 0}.items():
+        monkeypatch.setattr(spread, name, value)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
+def rows_by_task(result) -> list[int]:
+    return [count for _, count in rows(result.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+
+
+def test_plays_are_matched_in_even_tasks_whatever_the_shuffle_partitions(hot, small_tasks):
+    counts = rows_by_task(hot.plays)
+    assert sum(counts) == ROWS and max(counts) < ROWS / 10
+
+
+def test_many_events_are_scanned_and_shuffled_once_to_be_matched(spark, hot, small_tasks):
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert executed_plan(hot.plays).count(f"Range (0, {ROWS},") == 1
+
+
+def test_a_song_that_is_played_under_two_names_at_once_gives_one_play(hot, small_tasks):
+    events = hot.events.union(hot.events.where("userid < 5").withColumn("song", F.lit("alias")))
+    records = hot.records.union(hot.records.where("int(title) < 5").withColumn("title", F.lit("alias")))
+    unnamed = records.withColumn("song_id", F.nullif("song_id", F.lit("3")))
+    assert Star(events.union(events), unnamed.union(unnamed)).plays.count() == ROWS
+
+
 def test_a_lookup_splits_a_hot_key_between_aggregations_on_that_key(hot):
     first_seen = hot.events.groupBy("userid").agg(F.min("ts").alias("first"))
     ages = lookup_join(hot.events, first_seen, "userid").groupBy("userid").agg(F.expr("max(ts - first)"))
