@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.spread import count_unless_small, dealt
 from playmart.plans import (
     colocation,
     dimensions,
@@ -109,7 +110,8 @@ def refresh_daily_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
         return plays
 
     known, delivered = run_together(spark, [count_history, partial(_delivered_plays, spark, data_dir)])
-    incremental.recount_days(warehouse, known.union(delivered).distinct(), delivered, "delivery")
+    plays = dealt(known.union(delivered), known.columns, count_unless_small(known) + count_unless_small(delivered))
+    incremental.recount_days(warehouse, plays.distinct(), delivered, "delivery")
     counts = warehouse.partitioned(incremental.DAILY_SONG_PLAYS).read()
     return counts.withColumn("refreshed", counts.counted_by == "delivery").drop("counted_by")
 
