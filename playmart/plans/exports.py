@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import calendar_parts
-from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import number_rows
+from playmart.operators.spread import Spread, is_small
 from playmart.plans.star import Star
 from playmart.schema import FACT_SONGPLAY, PLAY, Table, fields
 from playmart.sources.folders import SourceFolder
 from playmart.sources.inventory import read_files
 from playmart.sources.records import Delivery, decode_songs
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
 PLAYS_WIDE = Table(
@@ -39,9 +40,9 @@ def wide_plays(star: Star) -> DataFrame:
     titles = star.songs.groupBy("song_id").agg(F.min("title").alias("title"))
     names = star.artists.groupBy("artist_id").agg(F.min("name").alias("artist_name"))
     genders = star.users.groupBy("user_id").agg(F.min("gender").alias("gender"))
-    wide = star.plays
+    wide = plays = star.plays if is_small(star.events) else materialize(star.plays)
     for key, attribute in {"song_id": titles, "artist_id": names, "user_id": genders}.items():
-        wide = lookup_join(wide, attribute, key)
+        wide = Spread.of(plays, [key]).join(wide, attribute)
     return wide.withColumns(calendar_parts("start_time")).select(PLAYS_WIDE.columns)
 
 

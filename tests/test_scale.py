@@ -123,3 +123,12 @@ def test_the_artist_join_shuffles_only_the_counts_of_buckets_that_are_too_large(
     ordinary, hot = re.split(r"\n +\+- ", executed_plan(split).partition("Union")[2], maxsplit=1)
     assert "Exchange" not in ordinary and "Bucketed: true" in ordinary and "Exchange" in hot
     assert_same(split, in_place)
+
+
+def test_a_counted_hot_key_is_joined_by_many_tasks(spark, hot, small_tasks):
+    lookup = spark.range(1000).selectExpr("id AS userid", "-id AS found")
+    joined = spread.Spread.of(hot.events, ["userid"]).join(hot.events, lookup)
+    with settings(spark, {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}):
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("found"))
+        assert max(count for _, count in rows(tasks)) < ROWS / 10
+    assert_same(joined, hot.events.join(lookup, "userid", "left"))
