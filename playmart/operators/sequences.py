@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.epoch import MILLIS_PER_HOUR
 from playmart.operators.ranking import number_within
+from playmart.operators.spread import dealt
 
 # With more large groups than this, they are not listed, and all groups are sliced.
 MAX_LISTED_GROUPS = 1_000
@@ -58,25 +59,29 @@ class Timeline:
 
     def _with_neighbours(self, rows: DataFrame, wanted: _Neighbours) -> DataFrame:
         group = F.xxhash64(*self.keys)
-        large = self._large_groups(rows, group)
+        count, large = self._sizes(rows, group)
         if not large:
-            return self._whole(rows, wanted)
+            return self._whole(rows, wanted, count)
         slice_millis = max(self.slice_millis * SLICE_ROWS // max(SLICE_ROWS, *large.values()), 1)
         if len(large) > MAX_LISTED_GROUPS:
             return self._sliced(rows, wanted, slice_millis)
         is_large = group.isin(*large)
         sliced = self._sliced(rows.where(is_large), wanted, slice_millis)
-        return self._whole(rows.where(~is_large), wanted).unionByName(sliced)
+        return self._whole(rows.where(~is_large), wanted, count).unionByName(sliced)
 
-    def _large_groups(self, rows: DataFrame, group: Column) -> dict[int, int]:
-        """The rows in the fullest slice of each large group, for one group more than can be listed."""
+    def _sizes(self, rows: DataFrame, group: Column) -> tuple[int, dict[int, int]]:
+        """All rows, and those in the fullest slice of each large group, for more groups than can be listed."""
         slices = rows.groupBy(group.alias("group"), self._slice(self.slice_millis)).count()
         groups = slices.groupBy("group").agg(F.sum("count").alias("rows"), F.max("count").alias("fullest"))
-        large = groups.where(F.col("rows") > self.large_group).select("group", "fullest")
-        return dict(large.orderBy(F.desc("fullest")).limit(MAX_LISTED_GROUPS + 1).collect())
-
-    def _whole(self, rows: DataFrame, wanted: _Neighbours) -> DataFrame:
-        gathered = self._without_copies(rows.repartition(*self.keys))
+        named = groups.withColumn("group", F.when(F.col("rows") > self.large_group, F.col("group")))
+        sizes = named.rollup("group").agg(F.sum("rows").alias("rows"), F.max("fullest").alias("fullest"))
+        # Two sizes have no group: that of all rows, which comes first, and that of the ordinary groups together.
+        first = sizes.orderBy(F.desc("fullest"), F.desc("rows")).limit(MAX_LISTED_GROUPS + 3).collect()
+        return first[0]["rows"] if first else 0, {group: fullest for group, _, fullest in first if group is not None}
+
+    def _whole(self, rows: DataFrame, wanted: _Neighbours, count: int) -> DataFrame:
+        # Of two shuffles in a row, Spark runs only the last.
+        gathered = self._without_copies(dealt(rows.repartition(*self.keys), self.keys, count))
         return gathered.withColumns(wanted.over(self._window(wanted.backward)))
 
     def _sliced(self, rows: DataFrame, wanted: _Neighbours, slice_millis: int) -> DataFrame:

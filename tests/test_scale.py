@@ -132,3 +132,8 @@ def test_a_counted_hot_key_is_joined_by_many_tasks(spark, hot, small_tasks):
         tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("found"))
         assert max(count for _, count in rows(tasks)) < ROWS / 10
     assert_same(joined, hot.events.join(lookup, "userid", "left"))
+
+
+def test_ordinary_sessions_are_ordered_by_more_tasks_the_more_rows_they_have(hot, small_tasks):
+    counts = rows_by_task(Timeline(["sessionid"]).with_next(hot.events.where("sessionid > 0"), ["ts"]))
+    assert max(counts) < ROWS / 10
