@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.epoch import start_time
+from playmart.operators.days import on_days, touched_days
 from playmart.operators.joins import lookup_join, marked_if_in, missing_from, resembling
 from playmart.plans import star
 from playmart.plans.dimensions import forget_users
@@ -104,6 +105,19 @@ def _delete(stored: AppendTable, keys: DataFrame) -> None:
 
 
 def _revise(stored: AppendTable, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-    """Rewrite the parts in which a row equals one of the distinct, stored ``keys``. Those rows are ``_listed``."""
-    loads = marked_if_in(stored.read_traced(), keys, "_listed").where("_listed").select(LOAD_NO).distinct().collect()
-    stored.rewrite(lambda rows: change(marked_if_in(rows, keys, "_listed")), [number for (number,) in loads])
+    """Rewrite the parts in which a row equals one of the distinct, stored ``keys``. Those rows are ``_listed``.
+
+    If the keys have a ``start_time``, only the rows of their days are compared with them.
+    """
+    day = F.to_date("start_time")
+    near = on_days(day, touched_days(keys, day)).eqNullSafe(True) if "start_time" in keys.columns else F.lit(True)
+
+    def marked(rows: DataFrame) -> DataFrame:
+        others = rows.where(~near).withColumn("_listed", F.lit(False))
+        return marked_if_in(rows.where(near), keys, "_listed").union(others)
+
+    # Hashes only choose the loads. If two were equal by chance, a part would be rewritten unchanged.
+    content = F.xxhash64(*keys.columns).alias("_hash")
+    held = stored.read_traced().where(near).select(content, LOAD_NO)
+    loads = held.join(keys.select(content), "_hash", "left_semi").select(LOAD_NO).distinct().collect()
+    stored.rewrite(lambda rows: change(marked(rows)), [number for (number,) in loads])

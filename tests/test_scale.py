@@ -137,3 +137,10 @@ def test_a_counted_hot_key_is_joined_by_many_tasks(spark, hot, small_tasks):
 def test_ordinary_sessions_are_ordered_by_more_tasks_the_more_rows_they_have(hot, small_tasks):
     counts = rows_by_task(Timeline(["sessionid"]).with_next(hot.events.where("sessionid > 0"), ["ts"]))
     assert max(counts) < ROWS / 10
+
+
+def test_a_delivery_too_large_to_broadcast_still_leaves_a_large_table_unshuffled(hot, monkeypatch):
+    monkeypatch.setattr("playmart.operators.joins.MAX_BROADCAST_HASHES", 100)
+    delivery = hot.events.withColumn("ts", F.expr("IF(ts < 10 * 61001, ts, ts + 1)"))
+    candidates = resembling(hot.events, delivery)
+    assert "hashpartitioning" not in executed_plan(candidates) and candidates.count() == 10
