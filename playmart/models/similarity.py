@@ -11,6 +11,7 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.overlap import similar_sets
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import Timeline
+from playmart.operators.spread import count_unless_small, dealt
 from playmart.schema import TRACK
 from playmart.storage.scratch import materialize
 
@@ -27,13 +28,15 @@ def similar_songs(events: DataFrame, count: int = 10, reach: int = 4, shrinkage:
     """
     starts = song_starts(events)
     pairs = materialize(_close_pairs(starts, reach))
-    directed = pairs.selectExpr("stack(2, a, b, b, a) AS (track, other)", "evidence", "listeners")
-    totals = materialize(directed.groupBy("track").agg(F.sum("evidence").alias("total")))
-    weighed = lookup_join(lookup_join(directed, totals, "track"), totals.toDF("other", "other_total"), "other")
+    ends = pairs.selectExpr("stack(2, a, b) AS track", "evidence")
+    totals = materialize(ends.groupBy("track").agg(F.sum("evidence").alias("total")))
+    weighed = lookup_join(lookup_join(pairs, totals.toDF("a", "total_a"), "a"), totals.toDF("b", "total_b"), "b")
     evidence = F.col("evidence")
-    similarity = evidence / F.sqrt(F.col("total") * F.col("other_total")) * evidence / (evidence + shrinkage)
-    scored = weighed.select("track", "other", similarity.alias("similarity"), "listeners")
-    nearest = top_per_group(scored, ["track"], [F.desc("similarity"), "other"], count)
+    similarity = evidence / F.sqrt(F.col("total_a") * F.col("total_b")) * evidence / (evidence + shrinkage)
+    # Likeness is mutual, so a pair is scored once and only then listed under both of its tracks.
+    scored = weighed.withColumn("similarity", similarity)
+    directed = scored.selectExpr("stack(2, a, b, b, a) AS (track, other)", "similarity", "listeners")
+    nearest = top_per_group(directed, ["track"], [F.desc("similarity"), "other"], count)
 
     names = track_names(starts)
     named = lookup_join(lookup_join(nearest, names, "track"), names.toDF("other", *NEIGHBOUR), "other")
@@ -52,12 +55,13 @@ def similar_listeners(events: DataFrame, min_jaccard: float = 0.5, min_tracks: i
 
 def _close_pairs(starts: DataFrame, reach: int) -> DataFrame:
     """Track keys ``a`` < ``b`` played within ``reach`` of each other: the ``evidence``, and its ``listeners``."""
-    listens = starts.select(*SESSION, "ts", track_key()).distinct()
+    listens = starts.select(*SESSION, "ts", track_key())
     ahead = Timeline(SESSION, ties=["track"]).with_following(listens, ["track"], reach)
     near = ahead.select("userid", "track", F.posexplode("following.track").alias("gap", "other"))
-    votes = (
-        near.where("track != other")
-        .groupBy("userid", F.least("track", "other").alias("a"), F.greatest("track", "other").alias("b"))
-        .agg((1 - F.min("gap") / reach).alias("vote"))
+    met = near.where("track != other").selectExpr(
+        "least(track, other) AS a", "greatest(track, other) AS b", "userid", "gap"
     )
+    # One shuffle serves both groupings.
+    met = dealt(met, ["a", "b"], reach * count_unless_small(starts))
+    votes = met.groupBy("a", "b", "userid").agg((1 - F.min("gap") / reach).alias("vote"))
     return votes.groupBy("a", "b").agg(F.sum("vote").alias("evidence"), F.count("*").alias("listeners"))
