@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from playmart.llm import context_mixing as mixing
 from playmart.llm.context_mixing import CONTEXTS, Predictor, Table, summed
 from playmart.llm.tasks import Batches, map_slices
-from playmart.llm.words import scramble, split_words
+from playmart.llm.words import offsets_of, scramble, split_words
 from playmart.storage.scratch import materialize
 
 PARCELS = "to bigint, context bigint, sender bigint, grams binary, values binary"
@@ -105,10 +105,10 @@ def addressed(tables: Sequence[Table], shards: int, sender: int | None = None) -
     """Deal a table for each kind of context to the shards that hold its contexts."""
     for context, table in enumerate(tables):
         shard = (scramble(table.grams << 8) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-        order = np.argsort(shard, kind="stable")
-        numbers, starts = np.unique(shard[order], return_index=True)
-        for number, chosen in zip(numbers.tolist(), np.split(order, starts[1:])):
-            yield Parcel(number, context, sender, table.take(chosen))
+        ordered, sizes = table.take(np.argsort(shard, kind="stable")), np.bincount(shard)
+        starts = offsets_of(sizes)
+        for number in np.flatnonzero(sizes).tolist():
+            yield Parcel(number, context, sender, ordered.take(slice(*starts[number : number + 2])))
 
 
 def by_context(parcels: Iterable[Parcel]) -> list[Table]:

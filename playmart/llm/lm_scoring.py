@@ -20,7 +20,7 @@ from playmart.llm.context_counts import PARCELS, ContextCounts, addressed, as_ta
 from playmart.llm.corpus import doc_id
 from playmart.llm.mixer_fit import fit_mixer
 from playmart.llm.tasks import Batches, map_slices, slices, task_text
-from playmart.llm.words import offsets_of, split_words
+from playmart.llm.words import Words, offsets_of, split_words
 from playmart.operators.joins import lookup_join
 from playmart.storage.scratch import materialize
 
@@ -116,15 +116,16 @@ def _read_blocks(texts: DataFrame, model: LanguageModel) -> DataFrame:
         return as_table(addressed(wanted, shards, block["block"][0].as_py()))
 
     def read(block, answers):
+        # Texts are read side by side, which takes the fewest steps if their lengths are alike.
+        block = block.take(pc.sort_indices(pc.binary_length(block["text"])))
         (odds, mixer, common), text = shared.value, block["text"].combine_chunks()
-        odds = list(map(mixing.summed, zip(odds, by_context(unpacked([answers])))))
-        bits, lengths = [], []
-        for part in slices(text, _BIT_SLICE_BYTES):
-            spelling = mixing.spell(split_words(text[part]))
+        odds = mixing.IndexedOdds(odds, by_context(unpacked([answers])))
+        words, bits, lengths = [split_words(text[part]) for part in slices(text, _BIT_SLICE_BYTES)], [], []
+        for spelling in map(mixing.spell, words):
             bits.append(mixing.code_lengths(spelling, odds, mixer))
             lengths.append(spelling.lengths)
         coded = {"doc_id": block["doc_id"], "bits": np.concatenate(bits), "bytes": np.concatenate(lengths)}
-        return pa.table(coded | _look_up(text, common))
+        return pa.table(coded | _look_up(words, common))
 
     [size] = texts.agg(F.sum(F.octet_length("text").cast("bigint") + _TEXT_OVERHEAD_BYTES)).first()
     count = (size or 0) // BLOCK_BYTES + 1
@@ -154,15 +155,16 @@ def _common_words(vocabulary: DataFrame, kinds_by_level: dict[int, int]) -> pa.R
     return pa.record_batch([column.combine_chunks() for column in common.columns], common.column_names)
 
 
-def _look_up(texts: pa.Array, common: pa.RecordBatch) -> dict:
+def _look_up(parts: list[Words], common: pa.RecordBatch) -> dict:
     """Each text's number of words, the sum of log10(count + 1) over its common ones, and a list of the others."""
-    words = split_words(texts)
-    strings, text = words.strings(), words.text_of()
+    per_text = np.concatenate([words.per_text for words in parts])
+    strings = pa.concat_arrays([words.strings() for words in parts])
+    text = np.repeat(np.arange(len(per_text)), per_text)
     counts = common["count"].take(pc.index_in(strings, common["word"])).fill_null(0).to_numpy()
     is_rare = counts == 0
-    rare_offsets = offsets_of(np.bincount(text[is_rare], minlength=len(texts)))
+    rare_offsets = offsets_of(np.bincount(text[is_rare], minlength=len(per_text)))
     return {
-        "words": words.per_text,
-        "log_counts": np.bincount(text, np.log10(counts + 1), len(texts)).astype(np.float64),
+        "words": per_text,
+        "log_counts": np.bincount(text, np.log10(counts + 1), len(per_text)).astype(np.float64),
         "rare": pa.ListArray.from_arrays(rare_offsets, strings.filter(is_rare)),
     }

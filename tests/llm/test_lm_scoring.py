@@ -86,6 +86,27 @@ def test_a_text_scores_the_same_alone_and_among_others(trained):
     assert bits_of(spelt(*texts), *trained).tolist() == alone
 
 
+@pytest.mark.parametrize("size", [0, 1, 200_000])
+def test_hashed_rows_give_each_gram_its_own_value_and_others_none(size):
+    random = np.random.default_rng(size)
+    grams = np.unique(random.integers(0, 1 << 48, 2 * size, np.uint64) << 16)
+    table = mixing.Table(grams, random.integers(-(1 << 63), 1 << 63, len(grams))).take(slice(0, None, 2))
+    asked = np.append(random.permutation(grams), np.uint64(0))
+    found, absent = mixing.HashedRows(*table).find(asked)
+    assert found[:, 1].tolist() == table.look_up(asked).tolist()
+    assert sorted(absent) == np.flatnonzero(~np.isin(asked, table.grams)).tolist()
+
+
+def test_indexed_odds_are_those_that_searching_each_table_finds(trained):
+    spelling = spelt("", "nothing like the corpus", prose(1, 9000), *TRAINING[:20])
+    odds = odds_for(spelling, trained[0])
+    wanted, wanted_gates = mixing.window_evidence(spelling.windows[spelling.real], odds)
+    parts = ([table.take(np.flatnonzero(table.values)[first::2]) for table in odds] for first in range(2))
+    inputs, gates = mixing.IndexedOdds(*parts).evidence(spelling, np.arange(len(spelling.windows)))
+    assert (inputs[:, spelling.real].T == wanted).all() and (gates[spelling.real] == wanted_gates).all()
+    assert not inputs[:, ~spelling.real].any()
+
+
 def test_the_mixer_adapts_to_a_text_that_its_contexts_mispredict(trained):
     strange = prose(3, 3000)[::-1]
     short, long = (bits_of(s, *trained)[0] / s.lengths[0] for s in (spelt(strange[:200]), spelt(strange)))
