@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.spread import dealt_in_order
 from playmart.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -41,14 +42,15 @@ def number_within(rows: DataFrame, name: str, group: Sequence[str], part: Column
     return parted.join(offsets, [*group, "_part"]).select(*rows.columns, position.alias(name))
 
 
-def number_rows(rows: DataFrame, name: str, order: Order = (), first: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, order: Order = (), first: int = 0, expected: int = 0) -> DataFrame:
     """Add a gapless ``bigint`` numbering from ``first``, following ``order`` if one is given.
 
     Each task numbers its own rows; the counts of the tasks before it give its offset. The rows are stored in
     between, because range bounds are sampled and would differ if the rows were computed a second time.
+    The more rows are ``expected``, the more tasks sort them; the estimate changes no number.
     """
     if order:
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = dealt_in_order(rows, order, expected)
     placed = materialize(
         rows.withColumns({"_task": F.spark_partition_id(), "_local": F.monotonically_increasing_id()})
     )

@@ -56,7 +56,8 @@ def numbered_plays(star: Star) -> DataFrame:
 
     Stored ids are only unique. This is for systems that need repeatable keys, or keys that fit 32 bits.
     """
-    return number_rows(star.plays, "songplay_id", order=PLAY).select(FACT_SONGPLAY.columns)
+    numbered = number_rows(star.plays, "songplay_id", order=PLAY, expected=star.expected_plays())
+    return numbered.select(FACT_SONGPLAY.columns)
 
 
 def archive_songs(warehouse: Warehouse, songs: SourceFolder) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart import schema
 from playmart.functions.epoch import calendar_parts, start_time, time_from_seconds, valid_millis, whole_seconds
 from playmart.functions.text import cut
-from playmart.operators.spread import Spread, dealt
+from playmart.operators.spread import Spread, count_unless_small, dealt
 from playmart.schema import PLAY, TRACK, Table
 from playmart.sources.dataset import Dataset
 from playmart.storage.warehouse import Warehouse
@@ -152,6 +152,10 @@ class Star:
 
         return match_plays(slimmed(play_requests(self.events)), slimmed(self.records)).select(*columns)
 
+    def expected_plays(self) -> int:
+        """About how many plays there are, without matching them; 0 if they are too few for it to matter."""
+        return count_unless_small(self.events)
+
     @property
     def plays(self) -> DataFrame:
         return self.rows(schema.FACT_SONGPLAY)
@@ -185,3 +189,6 @@ class StoredStar(Star):
 
     def plays_with(self, *columns: str) -> DataFrame:
         return self.plays.select(*columns)
+
+    def expected_plays(self) -> int:
+        return count_unless_small(self.plays)

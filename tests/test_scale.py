@@ -11,9 +11,11 @@ from playmart.operators.joins import lookup_join, resembling
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import Timeline
 from playmart.plans import colocation
+from playmart.plans.exports import numbered_plays
 from playmart.plans.load import store
 from playmart.plans.star import Star
 from playmart.schema import FACT_SONGPLAY
+from playmart.storage.scratch import materialize
 from tests.support import assert_same, executed_plan, rows, settings
 
 ROWS = 60_000
@@ -144,3 +146,16 @@ def test_a_delivery_too_large_to_broadcast_still_leaves_a_large_table_unshuffled
     delivery = hot.events.withColumn("ts", F.expr("IF(ts < 10 * 61001, ts, ts + 1)"))
     candidates = resembling(hot.events, delivery)
     assert "hashpartitioning" not in executed_plan(candidates) and candidates.count() == 10
+
+
+def test_plays_are_numbered_by_more_tasks_the_more_there_are(hot, small_tasks, monkeypatch):
+    sorted_rows = []
+
+    def recorded(placed):
+        sorted_rows.append(materialize(placed))
+        return sorted_rows[-1]
+
+    monkeypatch.setattr("playmart.operators.ranking.materialize", recorded)
+    numbered = numbered_plays(hot).orderBy("start_time").select("songplay_id")
+    assert numbered.toArrow()["songplay_id"].to_pylist() == list(range(ROWS))
+    assert max(count for _, count in rows(sorted_rows[0].groupBy("_task").count())) < ROWS / 10
