@@ -30,23 +30,28 @@ def plays_by_weekday_hour(star: Star) -> DataFrame:
 def plays_calendar_rollup(star: Star) -> DataFrame:
     """Plays and exact distinct listeners and songs per day, month and year, and in all.
 
-    Plays are first reduced to each day's users and each day's songs; only those are copied for every grain.
+    Plays are first reduced to each month's users, songs and days, with a bit for each day on which they occur. So
+    what a task holds follows the users and songs, not the days on which each was active.
     """
-    period = ["year", "month", "day"]
-    plays = star.plays_with("start_time", "user_id", "song_id")
-    dated = plays.where("start_time IS NOT NULL").withColumn("date", F.to_date("start_time"))
-    daily = dated.groupingSets([["date", "user_id"], ["date", "song_id"]], "date", "user_id", "song_id").agg(
-        (F.grouping("user_id") == 0).alias("per_user"), measures.plays()
+    period, member = ["year", "month", "day"], ["user_id", "song_id", "played_on"]
+    plays = star.plays_with("start_time", "user_id", "song_id").where("start_time IS NOT NULL")
+    parts = {"year": F.year, "month": F.month, "played_on": F.dayofmonth}
+    dated = plays.withColumns({name: part("start_time") for name, part in parts.items()})
+    monthly = (
+        dated.withColumn("days", F.expr("shiftleft(1L, played_on)"))
+        .groupingSets([["year", "month", name] for name in member], "year", "month", *member)
+        .agg(F.bit_or("days").alias("days"), measures.plays())
     )
-    member = ["user_id", "song_id"]
-    grains = [[*period[:depth], *member] for depth in range(len(period) + 1)]
-    members = (
-        daily.withColumns({"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")})
-        .groupingSets(grains, *period, *member)
-        .agg(sum_if(F.col("per_user"), "plays").alias("plays"))
+    grains = [[*period[:depth], *member] for depth in range(len(period))]
+    members = monthly.groupingSets(grains, "year", "month", *member).agg(
+        F.bit_or("days").alias("days"), F.sum("plays").alias("plays")
     )
-    totals = members.groupBy(period).agg(
-        F.sum("plays").alias("plays"), F.count("user_id").alias("listeners"), F.count("song_id").alias("songs")
+    # Each member counts for its whole period, which has no day, and a month's member for each of its days too.
+    by_day = members.withColumn("day", F.explode(F.lit([None, *range(1, 32)])))
+    totals = by_day.where("day IS NULL OR month IS NOT NULL AND getbit(days, day) = 1").groupBy(period).agg(
+        sum_if(F.isnotnull("played_on"), "plays").alias("plays"),
+        F.count("user_id").alias("listeners"),
+        F.count("song_id").alias("songs"),
     )
     grain = F.coalesce(*(F.when(F.isnotnull(part), part) for part in reversed(period)), F.lit("all"))
     return totals.select(grain.alias("grain"), "*")

@@ -14,6 +14,7 @@ from playmart.plans import colocation
 from playmart.plans.exports import numbered_plays
 from playmart.plans.load import store
 from playmart.plans.star import Star
+from playmart.reports.periods import plays_calendar_rollup
 from playmart.schema import FACT_SONGPLAY
 from playmart.storage.scratch import materialize
 from tests.support import assert_same, executed_plan, rows, settings
@@ -159,3 +160,25 @@ def test_plays_are_numbered_by_more_tasks_the_more_there_are(hot, small_tasks, m
     numbered = numbered_plays(hot).orderBy("start_time").select("songplay_id")
     assert numbered.toArrow()["songplay_id"].to_pylist() == list(range(ROWS))
     assert max(count for _, count in rows(sorted_rows[0].groupBy("_task").count())) < ROWS / 10
+
+
+def test_the_calendar_rollup_moves_a_listener_once_a_month_rather_than_once_a_day(spark, capsys):
+    users, days = 500, 31
+
+    class DailyListeners(Star):
+        def plays_with(self, *columns):
+            return spark.range(users * days, numPartitions=2).selectExpr(
+                f"make_timestamp_ntz(2019, 1, int(id % {days}) + 1, 0, 0, 0) AS start_time",
+                f"id DIV {days} AS user_id",
+                "'hit' AS song_id",
+            )
+
+    result = plays_calendar_rollup(DailyListeners(None, None))
+    totals = list(map(tuple, result.collect()))
+    result.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .* rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < 4 * users
+    whole = [("all", None, None), ("year", 2019, None), ("month", 2019, 1)]
+    wanted = [(*period, None, users * days, users, 1) for period in whole]
+    wanted += [("day", 2019, 1, day + 1, users, users, 1) for day in range(days)]
+    assert sorted(totals, key=repr) == sorted(wanted, key=repr)
