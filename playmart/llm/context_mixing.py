@@ -12,6 +12,7 @@ prediction depends only on what came before it, and the probabilities of all tex
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from copy import copy
 from itertools import islice
 from typing import NamedTuple
 
@@ -39,6 +40,7 @@ ODDS_UNIT, _PRIOR_COUNT = 1 / 12, 0.3
 
 _SPACE, _END = b" \n"
 _SPACES = np.frombuffer(b" " * 8, "<u8")[0]
+_ALL_BITS = ~np.uint64(0)
 
 # For each chunk in a group, where its gates begin among the group's weights.
 _GATE_STARTS = np.arange(_GROUP)[:, None] * GATES
@@ -85,9 +87,10 @@ class HashedRows:
     """
 
     def __init__(self, grams: np.ndarray, *values: np.ndarray):
-        self._rows = np.column_stack([grams.view(np.int64), *values])
+        """Without further ``values``, ``grams`` are the whole rows, and are not copied."""
+        self._rows = np.column_stack([grams.view(np.int64), *values]) if values else grams
         self._levels: list[tuple[np.uint64, int, np.ndarray]] = []
-        left = np.arange(len(grams), dtype=np.int32)
+        grams, left = self._rows[:, 0].view(np.uint64), np.arange(len(grams), dtype=np.int32)
         while len(left):
             factor = np.uint64(pow(int(GOLDEN), len(self._levels) + 1, 1 << 64))
             bits = max(len(left).bit_length() + 1, 16)
@@ -105,11 +108,12 @@ class HashedRows:
         named = slots.take(self._slot(grams, factor, bits), mode="wrap")
         rows = self._rows.take(named, axis=0, mode="clip")
         missed = np.flatnonzero(rows[:, 0] != grams.view(np.int64))
-        is_taken = named[missed] >= 0
-        absent, displaced = missed[~is_taken], missed[is_taken]
-        rows[absent] = 0
-        rows[displaced], also_absent = self.find(grams[displaced], level + 1)
-        return rows, np.append(absent, displaced[also_absent])
+        is_taken = named.take(missed) >= 0
+        absent, displaced = missed.compress(~is_taken), missed.compress(is_taken)
+        further, also_absent = self.find(grams.take(displaced), level + 1)
+        _put_rows(rows, absent, np.zeros_like(rows[:1]))
+        _put_rows(rows, displaced, further)
+        return rows, np.append(absent, displaced.take(also_absent))
 
     @staticmethod
     def _slot(grams: np.ndarray, factor: np.uint64, bits: int) -> np.ndarray:
@@ -121,30 +125,67 @@ class HashedRows:
 class IndexedOdds:
     """The odds of grams in all kinds of context, arranged once for reading many texts.
 
-    The longest gram of a fixed length settles the shorter ones, so its row holds their odds too.
+    A byte's longest gram settles all its others, so one row holds their odds. The few bytes that have no such row are
+    searched for in each table.
     """
 
     def __init__(self, *parts: Sequence[Table]):
         """Each of the parts has a table for each kind of context. No gram may be in two parts."""
-        *shorter, longest, in_word = zip(*parts)
-        self._shorter = list(map(summed, shorter))
-        longest, in_word = (Table(*map(np.concatenate, zip(*tables))) for tables in (longest, in_word))
-        self._fixed = HashedRows(longest.grams, *self._shorter_odds(longest.grams), longest.values)
-        self._in_word = HashedRows(*in_word)
+        self._parts, self._rows = (), ()
+        for part in parts:
+            self._add(part)
+
+    def plus(self, part: Sequence[Table]) -> IndexedOdds:
+        """These odds and those of one more part, which is all that has to be arranged."""
+        extended = copy(self)
+        extended._add(part)
+        return extended
+
+    def lacking(self, spellings: Iterable[Spelling]) -> list[Table]:
+        """For each kind of context, the grams of these texts that have no odds here, or even ones."""
+        # The rows are in the order of their grams, so grams that come in order find them with few cache misses.
+        distinct = (_distinct(_longest_of_bytes(spelling)) for spelling in spellings)
+        runs = (run for grams in distinct for run in np.array_split(grams, len(grams) // _WINDOWS_AT_ONCE + 1))
+        longest = np.concatenate([run.take(self._find(run)[1]) for run in runs])
+        wanted = [Table(grams, np.zeros(len(grams), np.int64)) for grams in map(_distinct, find_grams(longest)[0])]
+        for part in self._parts:
+            wanted = [table.take(known.look_up(table.grams) == 0) for table, known in zip(wanted, part)]
+        return wanted
 
     def evidence(self, spelling: Spelling, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For the bytes of these chunks, each context's packed log odds, which are even for filling, and the gates."""
-        windows = spelling.windows[chunks].ravel()
-        (in_word, gates), inputs = _word_grams(windows), np.empty((CONTEXTS, len(windows)), np.int64)
-        fixed, absent = self._fixed.find(_fixed_grams(windows, _ORDERS[-1]))
-        inputs[:-1] = fixed.T[1:]
-        inputs[:-2, absent] = self._shorter_odds(windows[absent])
-        inputs[-1] = self._in_word.find(in_word)[0][:, 1]
-        inputs[:, np.flatnonzero(~spelling.real[chunks])] = 0
-        return inputs.reshape(CONTEXTS, -1, _CHUNK), gates.reshape(-1, _CHUNK)
-
-    def _shorter_odds(self, windows: np.ndarray) -> list[np.ndarray]:
-        return [_look_up_runs(table, _fixed_grams(windows, order)) for table, order in zip(self._shorter, _ORDERS)]
+        longest, gates = _word_grams(spelling.windows[chunks].ravel(), _ORDERS[-1])
+        (rows, absent), real = self._find(longest), spelling.real[chunks].ravel()
+        absent = absent[real[absent]]
+        absent = absent[np.argsort(longest[absent])]
+        rows[absent, 1:] = self._searched(longest[absent])
+        _put_rows(rows, np.flatnonzero(~real), np.zeros_like(rows[:1]))
+        return rows.T[1:].copy().reshape(CONTEXTS, -1, _CHUNK), gates.reshape(-1, _CHUNK)
+
+    def _add(self, part: Sequence[Table]) -> None:
+        """A gram gets a row only if none of its odds are missing, because a later part may bring those."""
+        self._parts += (part,)
+        longest = longest_grams(part).grams
+        rows, size = np.empty((len(longest), 1 + CONTEXTS), np.int64), 0
+        for first in range(0, len(longest), _WINDOWS_AT_ONCE):
+            grams = longest[first : first + _WINDOWS_AT_ONCE]
+            odds = self._searched(grams)
+            whole = np.column_stack([grams.view(np.int64), odds]).compress(odds.all(axis=1), axis=0)
+            rows[size : size + len(whole)] = whole
+            size += len(whole)
+        self._rows += (HashedRows(rows[:size]),)
+
+    def _find(self, longest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``HashedRows.find``, over all parts."""
+        rows, absent = self._rows[0].find(longest)
+        for later in self._rows[1:]:
+            further, still_absent = later.find(longest.take(absent))
+            _put_rows(rows, absent, further)
+            absent = absent.take(still_absent)
+        return rows, absent
+
+    def _searched(self, longest: np.ndarray) -> np.ndarray:
+        return sum(window_evidence(longest, part)[0] for part in self._parts)
 
 
 class Mixer(NamedTuple):
@@ -182,7 +223,7 @@ def find_grams(windows: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
 
 def count_grams(spelling: Spelling) -> list[Table]:
     """For each kind of context, how often the texts have each gram."""
-    windows = spelling.windows[spelling.real]
+    windows = _longest_of_bytes(spelling)
     windows.sort()
     starts = _run_starts(windows)
     windows, repeats = windows.take(starts), np.diff(starts, append=len(windows))
@@ -196,7 +237,7 @@ def count_grams(spelling: Spelling) -> list[Table]:
 def longest_grams(counts: Sequence[Table]) -> Table:
     """The grams that reach further back than all others of their bytes. Every counted byte has exactly one."""
     fixed, in_word = counts[-2:]
-    early, late = find_grams(fixed.grams)[1] < _ORDERS[-1], find_grams(in_word.grams)[1] >= _ORDERS[-1]
+    early, late = _word_grams(fixed.grams)[1] < _ORDERS[-1], _word_grams(in_word.grams)[1] >= _ORDERS[-1]
     return summed([fixed.take(early), in_word.take(late)])
 
 
@@ -278,8 +319,11 @@ def _fixed_grams(windows: np.ndarray, order: int) -> np.ndarray:
     return grams
 
 
-def _word_grams(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each window's byte, its gram in the current word, and its place in that word."""
+def _word_grams(windows: np.ndarray, at_least: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """For each window's byte, its gram in the current word, and its place in that word.
+
+    A context of fewer than ``at_least`` bytes is extended to that many.
+    """
     grams, places = np.empty(len(windows), np.uint64), np.empty(len(windows), np.uint8)
     for first in range(0, len(windows), _WINDOWS_AT_ONCE):
         part = slice(first, first + _WINDOWS_AT_ONCE)
@@ -287,11 +331,35 @@ def _word_grams(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # The exponent of this number says which of the earlier bytes is the latest that separates words.
         separators = ((content == _SPACE) | (content == _END)).view("<i8") << 8 | 1
         earlier_bits = (separators.astype(np.float64).view(np.uint64) >> 52) - 1023
-        np.bitwise_xor((windows[part] ^ _SPACES) >> earlier_bits << earlier_bits, _SPACES, out=grams[part])
+        kept = _ALL_BITS << earlier_bits | _ALL_BITS << 56 - 8 * at_least
+        np.bitwise_xor((windows[part] ^ _SPACES) & kept, _SPACES, out=grams[part])
         places[part] = earlier_bits
     return grams, 7 - places // 8
 
 
+def _longest_of_bytes(spelling: Spelling) -> np.ndarray:
+    """The longest gram of every byte that is not filling."""
+    grams, size = np.empty(spelling.lengths.sum(), np.uint64), 0
+    for first in range(0, len(spelling.windows), _WINDOWS_AT_ONCE // _CHUNK):
+        chunks = slice(first, first + _WINDOWS_AT_ONCE // _CHUNK)
+        longest = _word_grams(spelling.windows[chunks][spelling.real[chunks]], _ORDERS[-1])[0]
+        grams[size : size + len(longest)] = longest
+        size += len(longest)
+    return grams
+
+
+def _put_rows(rows: np.ndarray, places: np.ndarray, new: np.ndarray) -> None:
+    """``rows[places] = new``, several times as fast because each row moves as one value."""
+    row = np.dtype((np.void, rows.shape[1] * rows.itemsize))
+    rows.view(row).put(places, new.view(row))
+
+
+def _distinct(grams: np.ndarray) -> np.ndarray:
+    """Sorts the grams in place."""
+    grams.sort()
+    return grams.take(_run_starts(grams))
+
+
 def _context_first(grams: np.ndarray) -> np.ndarray:
     return grams << 8 | grams >> 56
 
@@ -347,7 +415,8 @@ def _read_chunks(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray, shift
     error = np.exp(np.negative(mixed.clip(-20, 20, out=mixed), out=mixed), out=mixed)
     surprise = error + 1
     error /= surprise
-    nats = np.log(surprise, out=surprise).reshape(len(mixed), -1).sum(axis=1)
+    # One logarithm serves four bits, whose product is at most e ** 80 and so fits the type.
+    nats = np.log(surprise.reshape(len(mixed), 4, -1).prod(axis=1)).sum(axis=1)
 
     # Given the type object of an unpickled array, ``add.at`` would be twenty times as slow.
     pull = np.zeros(shifts.shape, np.float32)

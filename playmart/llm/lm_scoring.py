@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,10 @@ from playmart.llm import context_mixing as mixing
 from playmart.llm.context_counts import PARCELS, ContextCounts, addressed, as_table, by_context, unpacked
 from playmart.llm.corpus import doc_id
 from playmart.llm.mixer_fit import fit_mixer
-from playmart.llm.tasks import Batches, map_slices, slices, task_text
+from playmart.llm.tasks import Batches, map_slices, release_memory, slices, task_text
 from playmart.llm.words import Words, offsets_of, split_words
 from playmart.operators.joins import lookup_join
+from playmart.operators.spread import TASK_ROWS
 from playmart.storage.scratch import materialize
 
 # At most this many words of at most this many bytes are broadcast.
@@ -51,6 +53,20 @@ class LanguageModel:
     kinds: int
 
 
+@dataclass
+class _Shared:
+    """The part of a model that is broadcast. A worker keeps it between tasks, and so builds the ``index`` once."""
+
+    odds: list[mixing.Table]
+    mixer: mixing.Mixer
+    common: pa.RecordBatch
+
+    @cached_property
+    def index(self) -> mixing.IndexedOdds:
+        release_memory()
+        return mixing.IndexedOdds(self.odds)
+
+
 def train(docs: DataFrame, common_bits: int = 21) -> LanguageModel:
     """Count the words and contexts of every row's whole text; a null one is empty, and repeated rows count again.
 
@@ -88,7 +104,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scanned = _read_blocks(docs.select(doc_id(), task_text()), model)
     scanned = materialize(scanned.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
 
-    found = lookup_join(scanned.select("row", F.explode("rare").alias("word")), model.vocabulary, "word", "inner")
+    found = lookup_join(scanned.select("row", F.explode("rare").alias("word")), _joinable(model), "word", "inner")
     rare = found.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
     tokens = F.col("words") + 1
     log_counts = F.col("log_counts") + F.coalesce("logs", F.lit(0.0)) + math.log10(model.texts + 1)
@@ -102,30 +118,33 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _joinable(model: LanguageModel) -> DataFrame:
+    """The vocabulary, to be joined without sorting any words if a task can hold its share."""
+    partitions = int(model.vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return model.vocabulary.hint("shuffle_hash") if model.kinds <= partitions * TASK_ROWS else model.vocabulary
+
+
 def _read_blocks(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Each text's ``bits`` and ``bytes`` under the mixing model, and its words as ``_look_up`` gives them."""
-    shared = texts.sparkSession.sparkContext.broadcast((model.odds, model.mixer, model.common))
+    shared = texts.sparkSession.sparkContext.broadcast(_Shared(model.odds, model.mixer, model.common))
     shards = model.contexts.shards
 
     def ask(block):
-        odds, text = shared.value[0], block["text"].combine_chunks()
+        text = block["text"].combine_chunks()
         spellings = (mixing.spell(split_words(text[part])) for part in slices(text, _GRAM_SLICE_BYTES))
-        grams = map(mixing.summed, zip(*map(mixing.count_grams, spellings)))
-        rare = [table.take(known.look_up(table.grams) == 0) for table, known in zip(grams, odds)]
-        wanted = [table._replace(values=np.zeros_like(table.values)) for table in rare]
-        return as_table(addressed(wanted, shards, block["block"][0].as_py()))
+        return as_table(addressed(shared.value.index.lacking(spellings), shards, block["block"][0].as_py()))
 
     def read(block, answers):
         # Texts are read side by side, which takes the fewest steps if their lengths are alike.
         block = block.take(pc.sort_indices(pc.binary_length(block["text"])))
-        (odds, mixer, common), text = shared.value, block["text"].combine_chunks()
-        odds = mixing.IndexedOdds(odds, by_context(unpacked([answers])))
+        known, text = shared.value, block["text"].combine_chunks()
+        odds = known.index.plus(by_context(unpacked([answers])))
         words, bits, lengths = [split_words(text[part]) for part in slices(text, _BIT_SLICE_BYTES)], [], []
         for spelling in map(mixing.spell, words):
-            bits.append(mixing.code_lengths(spelling, odds, mixer))
+            bits.append(mixing.code_lengths(spelling, odds, known.mixer))
             lengths.append(spelling.lengths)
         coded = {"doc_id": block["doc_id"], "bits": np.concatenate(bits), "bytes": np.concatenate(lengths)}
-        return pa.table(coded | _look_up(words, common))
+        return pa.table(coded | _look_up(words, known.common))
 
     [size] = texts.agg(F.sum(F.octet_length("text").cast("bigint") + _TEXT_OVERHEAD_BYTES)).first()
     count = (size or 0) // BLOCK_BYTES + 1

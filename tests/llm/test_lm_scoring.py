@@ -12,7 +12,7 @@ from playmart.llm import context_counts, lm_scoring, mixer_fit, queries
 from playmart.llm import context_mixing as mixing
 from playmart.llm.words import Words, split_words
 from tests.llm.support import documents, prose
-from tests.support import rows
+from tests.support import assert_same, executed_plan, rows, settings
 
 COMMON_BITS = 14
 TRAINING = [prose(seed, 200) for seed in range(60)]
@@ -107,6 +107,33 @@ def test_indexed_odds_are_those_that_searching_each_table_finds(trained):
     assert not inputs[:, ~spelling.real].any()
 
 
+def test_an_index_asks_for_exactly_what_it_lacks_and_is_unchanged_by_the_answers(trained):
+    spelling = spelt("", "nothing like the corpus", prose(1, 9000), *TRAINING[:20])
+    odds, random = odds_for(spelling, trained[0]), np.random.default_rng(0)
+    is_known = [(random.random(len(table.grams)) < 0.7) & (table.values != 0) for table in odds]
+    others = [table.take(~known) for table, known in zip(odds, is_known)]
+    index = mixing.IndexedOdds([table.take(known) for table, known in zip(odds, is_known)])
+    inputs = index.plus(others).evidence(spelling, np.arange(len(spelling.windows)))[0]
+    assert (inputs[:, spelling.real].T == mixing.window_evidence(spelling.windows[spelling.real], odds)[0]).all()
+    assert [table.grams.tolist() for table in index.lacking([spelling])] == [table.grams.tolist() for table in others]
+
+
+def test_rare_words_are_sorted_only_if_a_task_cannot_hold_its_share_of_the_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "COMMON_WORDS", 10)
+    docs = documents(spark, enumerate(TRAINING))
+    model = lm_scoring.train(docs, COMMON_BITS)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
+    }
+    with settings(spark, as_if_large):
+        hashed = lm_scoring.score(docs, model)
+        monkeypatch.setattr(lm_scoring, "TASK_ROWS", 1)
+        merged = lm_scoring.score(docs, model)
+        assert "Sort [word" not in executed_plan(hashed) and "Sort [word" in executed_plan(merged)
+        assert_same(hashed, merged)
+
+
 def test_the_mixer_adapts_to_a_text_that_its_contexts_mispredict(trained):
     strange = prose(3, 3000)[::-1]
     short, long = (bits_of(s, *trained)[0] / s.lengths[0] for s in (spelt(strange[:200]), spelt(strange)))
